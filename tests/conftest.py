@@ -6,10 +6,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import session_settings
-from tunetable.operators.joins import BLOCK_SETTING
-from tunetable.operators.ordering import LARGE_GROUP_SETTING
-from tunetable.session import build_session
+from tunetable.operators.skew import PAIRING_LIMIT_SETTING, TASK_LIMIT_SETTING
+from tunetable.session import build_session, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -46,5 +44,5 @@ def small_dir() -> str:
 @pytest.fixture
 def every_group_is_large(spark) -> Iterator[None]:
     """Send even groups of a few rows down the routes for hot keys."""
-    with session_settings(spark, {LARGE_GROUP_SETTING: "4", BLOCK_SETTING: "3"}):
+    with session_settings(spark, {TASK_LIMIT_SETTING: "4", PAIRING_LIMIT_SETTING: "3"}):
         yield

@@ -6,13 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunetable.operators.skew import GROUP_ROWS, large_groups
+from tunetable.operators.skew import GROUP_ROWS, large_groups, pairing_limit
 from tunetable.session import shuffle_partitions
 
-# Session setting for the rows of one key that `join_in_blocks` sends to the same task. It never changes a result.
-BLOCK_SETTING = "spark.tunetable.joinBlockRows"
-BLOCK_ROWS = 1000
-
 _BLOCK = "_block"
 
 Ids = str | Iterable[str] | DataFrame | None
@@ -37,10 +33,10 @@ def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     """
     spark = left.sparkSession
     on = list(keys)
-    block_rows = int(spark.conf.get(BLOCK_SETTING, str(BLOCK_ROWS)))
-    large = large_groups(left, keys, block_rows)
+    limit = pairing_limit(spark)
+    large = large_groups(left, keys, limit)
     if large is not None:
-        blocks = F.coalesce(F.ceil(F.col(GROUP_ROWS) / block_rows), F.lit(1))
+        blocks = F.coalesce(F.ceil(F.col(GROUP_ROWS) / limit), F.lit(1))
         left = left.join(large, on, "left").withColumn(_BLOCK, F.pmod(F.xxhash64(*left.columns), blocks))
         right = right.join(large, on, "left").withColumn(_BLOCK, F.explode(F.sequence(F.lit(0), blocks - 1)))
         on = [*keys, _BLOCK]

@@ -11,14 +11,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tunetable.operators.skew import large_groups
+from tunetable.operators.skew import large_groups, task_limit
 from tunetable.session import shuffle_partitions
 from tunetable.sources.scratch import materialize
 
-# Session setting for the number of rows above which a group is cut into slices. It never changes a result.
-LARGE_GROUP_SETTING = "spark.tunetable.largeGroupRows"
-LARGE_GROUP_ROWS = 100_000
-
 _SLICE = "_slice"
 _CARRIED = "_carried"
 
@@ -121,8 +117,7 @@ def ordered_groups(
     """
     if not keys:
         return OrderedGroups(keys, order, None, _slice(rows, order))
-    limit = int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS)))
-    large = large_groups(rows if sized_like is None else sized_like, keys, limit)
+    large = large_groups(rows if sized_like is None else sized_like, keys, task_limit(rows.sparkSession))
     if large is None:
         return OrderedGroups(keys, order, rows, None)
     sliced = _slice(rows.join(large, list(keys), "left_semi"), [*keys, *order])

@@ -2,17 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetable.sources.scratch import materialize
 
+# Session settings that decide when a group is split. They never change a result.
+TASK_LIMIT_SETTING = "spark.tunetable.maxGroupRowsPerTask"
+PAIRING_LIMIT_SETTING = "spark.tunetable.maxGroupRowsToPair"
+
 GROUP_ROWS = "_group_rows"
 
 # A group that is just large is expected to leave this many rows in the sample from which sizes are estimated.
 _SAMPLED_ROWS = 200
 
 
+def task_limit(spark: SparkSession) -> int:
+    """The most rows of one group that a single task should sort or hold."""
+    return int(spark.conf.get(TASK_LIMIT_SETTING, "100000"))
+
+
+def pairing_limit(spark: SparkSession) -> int:
+    """The most rows of one group that a single task should pair with others."""
+    return int(spark.conf.get(PAIRING_LIMIT_SETTING, "1000"))
+
+
 def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """The keys with more than about `limit` rows and their estimated sizes, or None if there are none.
 

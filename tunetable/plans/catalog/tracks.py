@@ -65,6 +65,20 @@ def features_object() -> Column:
     return F.struct(*SCALED_MEASURES, F.col("key_signature").alias("key"), "mode")
 
 
+def track_usage(catalog: Catalog) -> DataFrame:
+    """Every track with its energy and its numbers of playlists and distinct artists."""
+    track_id = F.col("track_id").alias("id")
+    playlists = catalog.playlist_tracks.groupBy(track_id).agg(F.count("*").alias("playlist_count"))
+    artists = catalog.track_artists.groupBy(track_id).agg(F.count_distinct("artist_id").alias("artist_count"))
+    return (
+        with_features(catalog.tracks, catalog)
+        .select("id", "name", "popularity", "album_id", "energy")
+        .join(playlists, "id", "left")
+        .join(artists, "id", "left")
+        .fillna(0, ["playlist_count", "artist_count"])
+    )
+
+
 def album_summary(catalog: Catalog) -> DataFrame:
     """For each album with a listed track: its size, how much of it is listed and where, and its leading track."""
     memberships = catalog.playlist_tracks.select("playlist_id", F.col("track_id").alias("id"))

@@ -4,7 +4,7 @@ A state holds a sketch of the distinct tracks, and sums and counts in place of m
 readers merge those of a key, so late events need no update, and compaction saves work without changing answers.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -78,10 +78,14 @@ def daily_figures(states: DataFrame) -> DataFrame:
     return merge_states(states).select(*ROLLUP.key, *finished_values())
 
 
-def backfill(store: Store, events: DataFrame) -> None:
-    """Replace the rollup with the states of `events`."""
+def backfill(store: Store, events: DataFrame, progress: Mapping[str, int] | None = None) -> None:
+    """Replace the rollup with the states of `events`.
+
+    Args:
+        progress: The last batch of each source that the events include, which `add_batch` will then skip.
+    """
     store.replace(ROLLUP, daily_states(events))
-    store.publish()
+    store.publish(progress)
 
 
 def add_batch(store: Store, events: DataFrame, source: str, batch: int) -> None:

@@ -135,11 +135,12 @@ class Store:
         kept = [folder for folder in self._folders.get(table.name, []) if _partition_value(folder) not in dropped]
         self._folders[table.name] = kept + self._write(table, rows)
 
-    def compact(self, table: Table, merge: Callable[[DataFrame], DataFrame], max_folders: int = MAX_FOLDERS) -> None:
-        """Rewrite, through `merge`, the partitions that appends have spread over more than `max_folders` folders."""
-        scattered = [partition for partition, folders in self.partitions(table).items() if folders > max_folders]
+    def compact(self, table: Table, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite the partitions that appends have spread over too many folders, through `merge` if there is one."""
+        scattered = [partition for partition, folders in self.partitions(table).items() if folders > MAX_FOLDERS]
         if scattered:
-            self.replace_partitions(table, scattered, merge(self.read(table, scattered)))
+            rows = self.read(table, scattered)
+            self.replace_partitions(table, scattered, rows if merge is None else merge(rows))
 
     def publish(self, progress: Mapping[str, int] | None = None) -> None:
         """Show all changes to readers that open the location from now on.
