@@ -39,6 +39,11 @@ def parse_boolean(text: Column) -> Column:
     return F.when(text.isin("true", "false"), text == "true")
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The nearest value from `low` to `high`."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def round_half_even(value: Column, places: int) -> Column:
     """Scale a double, take the nearest whole number with halves going to the even one, and scale back."""
     return F.rint(value * 10**places) / 10**places

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tunetable.session import configure
+from tunetable.sources.files import Files
 from tunetable.sources.schemas import Table
 from tunetable.sources.tables import Catalog, empty_table, table_path
 
@@ -20,43 +21,6 @@ from tunetable.sources.tables import Catalog, empty_table, table_path
 MAX_FOLDERS = 32
 
 
-class _Files:
-    """The few operations on small files that a store needs, on any file system that Spark can reach."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _list(self, folder: str):
-        return self._system.listStatus(self._path(folder)) if self._system.exists(self._path(folder)) else []
-
-    def names(self, folder: str) -> list[str]:
-        return sorted(entry.getPath().getName() for entry in self._list(folder))
-
-    def last_match(self, pattern: str) -> str | None:
-        matches = self._system.globStatus(self._path(pattern))
-        return matches[-1].getPath().toString() if matches else None
-
-    def read(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create(self, path: str, text: str) -> None:
-        """Make a file appear with all of its text at once."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self._system.exists(self._path(path)) or not self._system.rename(draft, self._path(path)):
-            raise FileExistsError(f"another job has published {path}")
-
-
 def _partition_value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
@@ -67,7 +31,7 @@ class Store:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = configure(spark)
         self.location = location.rstrip("/")
-        self._files = _Files(spark, self.location)
+        self._files = Files(spark, self.location)
         newest = self._files.last_match(f"{self.location}/_versions/*.json")
         published = json.loads(self._files.read(newest)) if newest else {}
         self.version: int = published.get("version", 0)

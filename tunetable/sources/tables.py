@@ -1,8 +1,9 @@
 """Readers for a data folder, which holds each table as a Parquet file or folder named `<table>.parquet`."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tunetable.session import configure
@@ -26,6 +27,12 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).where("false")
 
 
+def small_table(spark: SparkSession, table: Table, rows: Sequence[tuple]) -> DataFrame:
+    """A few rows that were worked out in Python, such as a model's parameters, as a DataFrame."""
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(table.columns)}
+    return spark.createDataFrame(pa.table(columns), table.ddl) if rows else empty_table(spark, table)
+
+
 class Catalog:
     """The seven catalog tables, each opened only when a job asks for it."""
 
