@@ -1,7 +1,5 @@
 """Expressions that build arrays in a defined order."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,9 +13,3 @@ def collect_in_order(value: Column, *order: Column) -> Column:
 def or_empty(values: Column | str) -> Column:
     """The array, or an empty one if it is null."""
     return F.coalesce(values, F.array())
-
-
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names whose condition is true, in the order given."""
-    names = [F.when(condition, F.lit(name)) for name, condition in conditions.items()]
-    return F.array_compact(F.array(*names).cast("array<string>"))

@@ -13,19 +13,24 @@ def trim_name(name: Column | str) -> Column:
     return F.regexp_replace(name, rf"\A{WHITE_SPACE}+|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
 
 
+def _column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
+
+def is_filled(text: Column | str) -> Column:
+    """True if the text is neither null nor empty, and false otherwise."""
+    return F.isnotnull(text) & (_column(text) != "")
+
+
 def empty_to_null(text: Column | str) -> Column:
     """The text, or null if it is empty."""
-    return F.nullif(text, F.lit(""))
+    text = _column(text)
+    return F.when(text != "", text)
 
 
 def or_default(text: Column | str, default: str) -> Column:
     """The text, or `default` if it is null or empty."""
-    return F.coalesce(empty_to_null(text), F.lit(default))
-
-
-def is_filled(text: Column | str) -> Column:
-    """True if the text is neither null nor empty, and false otherwise."""
-    return F.isnotnull(text) & (F.octet_length(text) > 0)
+    return empty_to_null(text).otherwise(default)
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -73,7 +73,8 @@ def top_partners(members: DataFrame, limit: int) -> DataFrame:
         return top_per_group(candidates, ["item"], [F.desc("shared"), "partner"], limit, "rank")
 
     aside = _set_aside(members)
-    met = best(_met_pairs(members, aside).selectExpr("stack(2, a, b, b, a) AS (item, partner)", "met + unmet AS shared"))
+    pairs = _met_pairs(members, aside)
+    met = best(pairs.selectExpr("stack(2, a, b, b, a) AS (item, partner)", "met + unmet AS shared"))
     if aside is None:
         return met
     circles = _circles(aside)

@@ -4,9 +4,7 @@ Distances and PageRank take distinct rows of `item` and `group`, in which two it
 holds both. They pass values through the group itself, so a large group costs its size and not its square.
 """
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetable.operators.joins import lookup, union_all
@@ -19,18 +17,24 @@ DIRECT_GROUP_SIZE = 16
 ITERATIONS_PER_WRITE = 5
 
 
+def _by_hash(node: str) -> Column:
+    return F.struct(F.xxhash64(node).alias("hash"), F.col(node).alias("id"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each `node` of the edges `a`-`b` with its `component`, the smallest node that it is connected to.
+    """Give each `node` of the edges `a`-`b` its `component`, the smallest node it reaches, and `component_size`.
 
-    Uses randomized contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour, or
-    itself, with the lowest hash. The graph shrinks by a constant factor per step even if it is one long chain.
+    Every node merges into the neighbour, or itself, with the lowest hash, and then into that node's choice, until
+    no edge is left. As hashes are in no order, the graph shrinks by a constant factor per step even if it is one
+    long chain.
     """
     merges = []
     remaining = materialize(edges.select("a", "b"))
-    for seed in count():
-        ends = remaining.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, target)")
-        lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "target"), "target"))["target"]
-        merge = materialize(ends.groupBy("node").agg(lowest.alias("target")))
+    while not merges or not remaining.isEmpty():
+        ends = remaining.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+        lowest = F.least(_by_hash("node"), F.min(_by_hash("neighbour")))["id"]
+        choices = materialize(ends.groupBy("node").agg(lowest.alias("choice")))
+        merge = choices.join(choices.toDF("choice", "target"), "choice").select("node", "target")
         merges.append(merge)
         remaining = materialize(
             remaining.join(merge.toDF("a", "new_a"), "a")
@@ -39,8 +43,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
             .distinct()
         )
-        if remaining.isEmpty():
-            break
     # A root is a node of its own component, so roots that were reached in different steps cannot clash.
     roots = merges.pop()
     while merges:

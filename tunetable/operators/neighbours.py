@@ -30,7 +30,9 @@ def _curve_position(cell_size: float) -> Column:
     return position
 
 
-def nearest_neighbours(points: DataFrame, k: int, cell_size: float, curves: int = 4, block_size: int = 512) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, k: int, cell_size: float, curves: int = 4, block_size: int = 512
+) -> DataFrame:
     """For each row of string `id` and array `point`, `k` near other points, or all others if there are fewer.
 
     Args:

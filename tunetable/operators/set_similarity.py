@@ -49,8 +49,10 @@ class SimilarSets:
     threshold: Fraction
 
     def pairs(self) -> DataFrame:
-        """All sets `a` < `b` that reach the threshold, with the sizes `shared` and `either` of their overlap and union."""
-        copied = self.copies.where("set != model").selectExpr("model AS a", "model AS b", "size AS shared", "size AS either")
+        """All similar sets `a` < `b`, with their numbers of `shared` items and items in `either`."""
+        copied = self.copies.where("set != model").selectExpr(
+            "model AS a", "model AS b", "size AS shared", "size AS either"
+        )
         links = materialize(self._verify(self._candidates(self.rare, self.rare)).unionByName(copied.distinct()))
         half = join_in_blocks(self.copies.selectExpr("model AS a", "set AS set_a"), links, ["a"])
         whole = join_in_blocks(self.copies.selectExpr("model AS b", "set AS set_b"), half, ["b"])

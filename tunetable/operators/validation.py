@@ -1,7 +1,7 @@
 """Checks of incoming records against a table's declared types, limits and links.
 
 A checked record carries `problem` and `fields`. The problem is null for a good record and otherwise the first of
-"missing", "invalid" and "orphan" that applies; `fields` lists the columns that have it, in table order.
+"missing", "invalid" and "orphan" that applies; `fields` joins the columns that have it with commas.
 """
 
 from collections.abc import Mapping
@@ -9,9 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunetable.functions.arrays import names_where
 from tunetable.functions.numbers import parse_boolean, parse_decimal, parse_whole
-from tunetable.functions.text import is_filled, json_document
+from tunetable.functions.text import json_document
 from tunetable.functions.times import parse_release_date
 from tunetable.operators.joins import lookup
 from tunetable.sources.schemas import Table
@@ -27,13 +26,21 @@ def accepted(records: DataFrame) -> DataFrame:
 
 
 def rejected(records: DataFrame) -> DataFrame:
-    """The checked records with a problem."""
-    return records.where("problem IS NOT NULL")
+    """The checked records with a problem, each with its submitted values as JSON in `record`."""
+    typed = json_document(*records.schema["raw"].dataType.names)
+    record = F.when(F.isnull("raw"), typed).otherwise(json_document("raw.*"))
+    return records.where("problem IS NOT NULL").withColumn("record", record)
 
 
-def breaks_limit(table: Table, column: str) -> Column:
-    """True if the column has a value outside its declared limit."""
-    return F.expr(f"({table.limits.get(column, 'true')}) IS FALSE")
+def breaks_limit(table: Table, column: str) -> str:
+    """A SQL condition that is true if the column has a value outside its declared limit."""
+    return f"({table.limits.get(column, 'true')}) IS FALSE"
+
+
+def _names_where(conditions: Mapping[str, str]) -> Column:
+    """The names whose SQL condition is true, joined by commas."""
+    names = "".join(f", if({condition}, '{name}', NULL)" for name, condition in conditions.items())
+    return F.expr(f"concat_ws(','{names})")
 
 
 def _convert(text: Column, sql_type: str) -> Column:
@@ -49,35 +56,27 @@ def _convert(text: Column, sql_type: str) -> Column:
 def check_values(table: Table, records: DataFrame) -> DataFrame:
     """Convert text columns to the table's types and check required fields and limits.
 
-    Links are left to `check_links`. Records with a problem keep their values as submitted, as JSON in `record`.
+    Links are left to `check_links`. Records with a problem keep their values as submitted in the struct `raw`.
     """
     columns = [*table.key, *table.values]
     given = dict(records.dtypes)
     converted = {
         name: _convert(F.col(name), table.columns[name]) for name in columns if given[name] != table.columns[name]
     }
-    missing = names_where(
-        {name: F.isnull(f"raw.{name}") for name in (*table.key, *table.required)}
-        | {name: ~is_filled(f"raw.{name}") for name in table.required if given[name] == "string"}
-    )
-    invalid = names_where(
-        {
-            name: F.expr(f"{name} IS NULL AND raw.{name} IS NOT NULL") | breaks_limit(table, name)
-            for name in columns
-            if name not in table.links
-        }
-    )
-    judged = records.withColumns({"raw": F.struct(*columns), **converted}).withColumns(
-        {"missing": missing, "invalid": invalid}
+    missing = {name: f"raw.{name} IS NULL" for name in (*table.key, *table.required)}
+    missing |= {name: f"(raw.{name} != '') IS NOT TRUE" for name in table.required if given[name] == "string"}
+    invalid = {name: breaks_limit(table, name) for name in columns if name not in table.links}
+    invalid |= {name: f"{name} IS NULL AND raw.{name} IS NOT NULL OR {invalid[name]}" for name in converted}
+    return (
+        records.withColumns({"raw": F.struct(*columns), **converted})
+        .withColumns({"missing": _names_where(missing), "invalid": _names_where(invalid)})
+        .selectExpr(
+            *records.columns,
+            f"CASE WHEN missing != '' THEN '{MISSING}' WHEN invalid != '' THEN '{INVALID}' END AS problem",
+            "CASE WHEN missing != '' THEN missing WHEN invalid != '' THEN invalid END AS fields",
+            "if(missing != '' OR invalid != '', raw, NULL) AS raw",
+        )
     )
-    problem = F.when(F.size("missing") > 0, MISSING).when(F.size("invalid") > 0, INVALID)
-    return judged.withColumns(
-        {
-            "problem": problem,
-            "fields": F.when(problem == MISSING, F.col("missing")).when(problem == INVALID, F.col("invalid")),
-            "record": F.when(problem.isNotNull(), json_document("raw.*")),
-        }
-    ).drop("raw", "missing", "invalid")
 
 
 def check_links(
@@ -96,15 +95,9 @@ def check_links(
     for column, ids in parents.items():
         since = f"{column}_since"
         linked = lookup(linked, ids.selectExpr(f"id AS {column}", f"{order or 0} AS {since}"), column, "left")
-        lacking[column] = F.expr(f"{column} IS NOT NULL AND ({since} <= {order or 0}) IS NOT TRUE")
-    is_orphan = F.expr("problem IS NULL AND size(lacking) > 0")
+        lacking[column] = f"{column} IS NOT NULL AND ({since} <= {order or 0}) IS NOT TRUE"
     verdict = {
-        "problem": F.lit(ORPHAN),
-        "fields": F.col("lacking"),
-        "record": json_document(*table.key, *table.values),
+        "problem": F.expr(f"coalesce(problem, if(lacking != '', '{ORPHAN}', NULL))"),
+        "fields": F.expr("coalesce(fields, if(lacking != '', lacking, NULL))"),
     }
-    return (
-        linked.withColumn("lacking", names_where(lacking))
-        .withColumns({name: F.when(is_orphan, value).otherwise(F.col(name)) for name, value in verdict.items()})
-        .select(*records.columns)
-    )
+    return linked.withColumn("lacking", _names_where(lacking)).withColumns(verdict).select(*records.columns)

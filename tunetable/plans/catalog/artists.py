@@ -109,7 +109,9 @@ def summaries(
         overall = with_features(catalog.tracks, catalog, "inner").agg(*_means(), counted.alias("tracks_with_features"))
         summarized = _attach_row(top, overall)
     rank = F.col("track_rank").alias("rank_by_popularity")
-    return summarized.select("artist_id", *TRACK_COLUMNS, *ALBUM_COLUMNS, *MEASURES, rank, *MEANS, "tracks_with_features")
+    return summarized.select(
+        "artist_id", *TRACK_COLUMNS, *ALBUM_COLUMNS, *MEASURES, rank, *MEANS, "tracks_with_features"
+    )
 
 
 def artist_documents(

@@ -15,11 +15,11 @@ from tunetable.operators.upsert import upsert
 from tunetable.operators.validation import accepted, check_links, check_values, rejected
 from tunetable.session import run_together
 from tunetable.sources.schemas import ALBUMS, CATALOG_TABLES, PLAYLIST_TRACKS, PLAYLISTS, TRACKS, Table
-from tunetable.sources.scratch import caching
+from tunetable.sources.scratch import staging
 from tunetable.sources.store import Store
 
 REJECTED_ADDITIONS = Table(
-    "rejected_additions", {"request_id": "bigint", "problem": "string", "fields": "array<string>", "record": "string"}
+    "rejected_additions", {"request_id": "bigint", "problem": "string", "fields": "string", "record": "string"}
 )
 
 
@@ -45,8 +45,8 @@ def add_tracks(store: Store, additions: DataFrame, as_of: datetime) -> None:
     """
     table = PLAYLIST_TRACKS
     records = check_values(table, additions.withColumn("added_at", F.coalesce("added_at", instant(as_of))))
-    with caching() as keep:
-        checked = keep(check_links(table, records, {name: store.read(parent) for name, parent in table.links.items()}))
+    with staging(store.spark) as stage:
+        checked = stage(check_links(table, records, {name: store.read(parent) for name, parent in table.links.items()}))
         store.append(REJECTED_ADDITIONS, rejected(checked).select(*REJECTED_ADDITIONS.columns))
         merged = upsert(table, store.read(table), accepted(checked), "request_id", as_of, nulls_overwrite=True)
         _publish(store, {table: merged})

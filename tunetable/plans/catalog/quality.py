@@ -1,12 +1,8 @@
 """Checks of the stored catalog: broken constraints, dangling links, gaps in the features and duplicates."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunetable.functions.text import is_filled
 from tunetable.operators.joins import join_in_blocks, union_all
 from tunetable.operators.ordering import ordered_groups
 from tunetable.operators.validation import breaks_limit
@@ -17,12 +13,12 @@ from tunetable.sources.tables import Catalog
 
 def audit_table(table: Table, rows: DataFrame) -> DataFrame:
     """Count, in one scan, the rows that lack a required value, exceed a limit or repeat an earlier row's key."""
-    lacks = [~is_filled(name) for name in table.key]
-    lacks += [~is_filled(name) if name == "name" else F.isnull(name) for name in table.required]
+    lacks = [f"{name} IS NULL" for name in (*table.key, *table.required)]
+    lacks += [f"{name} = ''" for name in (*table.key, "name") if name in table.columns]
     per_key = rows.groupBy(*table.key).agg(
         F.count("*").alias("copies"),
-        F.count_if(reduce(or_, lacks)).alias("required"),
-        F.count_if(reduce(or_, [breaks_limit(table, name) for name in table.limits])).alias("limits"),
+        F.count_if(F.expr(" OR ".join(lacks))).alias("required"),
+        F.count_if(F.expr(" OR ".join(breaks_limit(table, name) for name in table.limits))).alias("limits"),
     )
     totals = per_key.agg(
         F.lit(table.name).alias("table_name"),

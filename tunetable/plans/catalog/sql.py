@@ -56,7 +56,8 @@ WITH members AS (
     FROM playlist_tracks m JOIN tracks t ON t.id = m.track_id LEFT JOIN audio_features f ON f.track_id = t.id
 ), jumps AS (
     SELECT playlist_id,
-           abs(energy::DOUBLE - lag(energy) OVER (PARTITION BY playlist_id ORDER BY position, added_at, track_id)) AS jump
+           abs(energy::DOUBLE - lag(energy) OVER (PARTITION BY playlist_id ORDER BY position, added_at, track_id))
+               AS jump
     FROM members WHERE energy IS NOT NULL
 )
 SELECT p.id AS playlist_id, count(track_id) AS track_count, coalesce(sum(duration_ms), 0)::BIGINT AS total_duration_ms,
@@ -93,7 +94,8 @@ FROM own_top WINDOW own AS (PARTITION BY artist_id)"""
 CATALOG_SUMMARY_PER_ARTIST = f"""{_RANKED}
 SELECT artists.id AS artist_id, place AS rank_by_popularity, t.id, t.name, t.popularity, album_id, album_name, means.*
 FROM artists, catalog_top t,
-     (SELECT {_means()}, count(*) AS tracks_with_features FROM audio_features SEMI JOIN tracks ON id = track_id) means"""
+     (SELECT {_means()}, count(*) AS tracks_with_features
+      FROM audio_features SEMI JOIN tracks ON id = track_id) means"""
 
 ARTIST_DOCUMENTS = f"""{_RANKED}, nested AS (
     SELECT artist_id, {_means()}, count(*) AS found, count(analysed) AS analysed,

@@ -3,7 +3,8 @@
 RELATED_TRACKS = """
 WITH counted AS (SELECT *, count(*) OVER (PARTITION BY track_id) AS listings FROM playlist_tracks)
 SELECT a.track_id,
-       (row_number() OVER (PARTITION BY a.track_id ORDER BY count(*) DESC, b.listings, b.track_id))::INT AS related_rank,
+       (row_number() OVER (PARTITION BY a.track_id ORDER BY count(*) DESC, b.listings, b.track_id))::INT
+           AS related_rank,
        b.track_id AS related_id, count(*) AS shared_playlists, count(*) / sqrt(a.listings * b.listings) AS similarity
 FROM counted a JOIN counted b ON a.playlist_id = b.playlist_id AND a.track_id <> b.track_id
 GROUP BY a.track_id, a.listings, b.track_id, b.listings QUALIFY related_rank <= 10"""

@@ -42,7 +42,8 @@ SELECT DISTINCT m.playlist_id, m.track_id, coalesce(c.artist_id, '') AS artist_i
 FROM playlist_tracks m JOIN tracks t ON t.id = m.track_id
 LEFT JOIN track_artists c ON c.track_id = t.id LEFT JOIN audio_features f ON f.track_id = t.id"""
 
-_FIGURES = "count(DISTINCT track_id) AS unique_tracks_added, avg(popularity) AS avg_popularity, count(*) AS total_additions"
+_FIGURES = """count(DISTINCT track_id) AS unique_tracks_added, avg(popularity) AS avg_popularity,
+       count(*) AS total_additions"""
 _CHART_ORDER = "unique_tracks_added DESC, avg_popularity DESC, artist_id"
 
 
@@ -90,7 +91,8 @@ JOIN {ADDS} e ON e.artist_id = d.artist_id AND e.date BETWEEN d.date - 6 AND d.d
 GROUP BY ALL"""
 
 PLAYLIST_TOP_ARTISTS = f"""
-SELECT playlist_id, (row_number() OVER (PARTITION BY playlist_id ORDER BY count(*) DESC, artist_id))::INT AS artist_rank,
+SELECT playlist_id,
+       (row_number() OVER (PARTITION BY playlist_id ORDER BY count(*) DESC, artist_id))::INT AS artist_rank,
        artist_id, count(*) AS estimated_additions,
        (sum(count(*)) OVER (PARTITION BY playlist_id))::BIGINT AS total_tracks
 FROM {MEASURED} GROUP BY playlist_id, artist_id QUALIFY artist_rank <= 5"""

@@ -60,7 +60,7 @@ def run_statistics(exports: Exports) -> DataFrame:
 def strict_verdicts(exports: Exports, stored_tracks: DataFrame) -> DataFrame:
     """Per playlist file, whether its run would pass a strict ingest on its own, and else where it would stop.
 
-    The exports are scanned once per stage, so they should be cached or written out.
+    The exports are scanned once per stage, so they should be `staged`.
     """
     features = check_values(AUDIO_FEATURES, exports.audio_features())
     own_tracks = exports.items.select("run_id", F.col("track.id").alias("track_id"))

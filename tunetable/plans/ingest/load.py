@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +16,10 @@ from tunetable.operators.validation import MISSING, accepted, check_links, check
 from tunetable.plans.ingest.records import Exports
 from tunetable.session import run_together
 from tunetable.sources.exports import MALFORMED
-from tunetable.sources.schemas import CATALOG_TABLES, PLAYLIST_TRACKS, Table, with_parents
-from tunetable.sources.scratch import caching
+from tunetable.sources.schemas import CATALOG_TABLES, PLAYLIST_TRACKS, Table, generations
+from tunetable.sources.scratch import staging
 from tunetable.sources.store import Store
-from tunetable.sources.tables import Catalog
+from tunetable.sources.tables import Catalog, small_table
 
 log = logging.getLogger(__name__)
 
@@ -84,11 +84,12 @@ class Submission:
             )
             for table, records in self.checked.items()
         ]
-        phrases = F.transform("fields", lambda name: F.concat(F.lit(MISSING_PHRASE), name))
+        names = F.split("fields", ",")
+        phrases = F.transform(names, lambda name: F.concat(F.lit(MISSING_PHRASE), name))
         message = F.when(F.col("problem") == MISSING, F.concat(F.lit(MISSING_HEADING), F.array_join(phrases, ", ")))
         return (
             union_all([files, *records])
-            .withColumns({"fields": F.array_join(F.sort_array("fields"), ","), "message": message})
+            .withColumns({"fields": F.array_join(F.sort_array(names), ","), "message": message})
             .select(*QUARANTINE.columns)
             .hint("rebalance")
         )
@@ -105,19 +106,22 @@ def _parent_ids(stored: DataFrame, checked: DataFrame) -> DataFrame:
 def check_exports(
     exports: Exports, catalog: Catalog, tables: Iterable[Table] = CATALOG_TABLES, parents_in_run_order: bool = False
 ) -> Iterator[Submission]:
-    """Check the records for `tables` and their parents, which stay cached until the block ends.
+    """Check the records for `tables` and their parents, which stay written out until the block ends.
 
     Parents are checked first, so the children of a rejected new parent are rejected too.
     """
-    with caching() as keep:
-        exports = replace(exports, items=keep(exports.items), features=keep(exports.features))
+    spark = exports.items.sparkSession
+    with staging(spark) as stage:
+        exports = exports.staged(stage)
         checked: dict[Table, DataFrame] = {}
-        for table in with_parents(tables):
-            parents = {
-                column: _parent_ids(catalog.read(parent), checked[parent]) for column, parent in table.links.items()
-            }
+
+        def check(table: Table) -> DataFrame:
+            parents = {name: _parent_ids(catalog.read(parent), checked[parent]) for name, parent in table.links.items()}
             records = check_values(table, exports.records(table))
-            checked[table] = keep(check_links(table, records, parents, "run_id" if parents_in_run_order else None))
+            return stage(check_links(table, records, parents, "run_id" if parents_in_run_order else None))
+
+        for generation in generations(tables):
+            checked.update(zip(generation, run_together(spark, [partial(check, table) for table in generation])))
         yield Submission(exports, checked)
 
 
@@ -137,20 +141,15 @@ def write_submission(store: Store, submission: Submission) -> None:
 
 def _report(store: Store, submission: Submission) -> DataFrame:
     """Count from the written files, where the upsert has left its mark on every row that it changed."""
-    parts = []
+    parts = [small_table(store.spark, REPORT, [(table.name, 0, 0, 0, 0, 0) for table in submission.checked])]
     for table, records in submission.checked.items():
-        name = F.lit(table.name).alias("table_name")
+        name = f"'{table.name}'"
         written = store.read(replace(table, columns={CHANGE: "string"}))
-        parts.append(records.agg(name, F.count("*").alias("submitted"), F.count("problem").alias("rejected")))
-        parts.append(
-            written.agg(
-                name,
-                F.count_if(F.col(CHANGE) == INSERTED).alias("inserted"),
-                F.count_if(F.col(CHANGE) == UPDATED).alias("updated"),
-                F.count("*").alias("rows_after"),
-            )
-        )
-    return union_all(parts).groupBy("table_name").agg(*[F.max(name).alias(name) for name in REPORT.values])
+        changes = [f"int({CHANGE} <=> '{change}')" for change in (INSERTED, UPDATED)]
+        parts.append(records.selectExpr(name, "1", "int(problem IS NOT NULL)", "0", "0", "0"))
+        parts.append(written.selectExpr(name, "0", "0", *changes, "1"))
+    sums = [F.sum(name).alias(name) for name in REPORT.values]
+    return reduce(DataFrame.union, parts).groupBy("table_name").agg(*sums)
 
 
 def ingest(

@@ -1,6 +1,5 @@
 """Ready-made ingest jobs over a data folder. Those that write do so in the session's shared folder."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from tunetable.plans.ingest import inspection, load
 from tunetable.plans.ingest.records import Exports
 from tunetable.sources import schemas
 from tunetable.sources.schemas import Table
-from tunetable.sources.scratch import caching, materialize
+from tunetable.sources.scratch import materialize
 from tunetable.sources.tables import read_catalog, read_table
 
 
@@ -86,10 +85,8 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_strict_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run, the exit code of a strict ingest of that run alone, and the stage at which it would stop."""
-    exports = _exports(spark, data_dir)
-    with caching() as keep:
-        cached = replace(exports, items=keep(exports.items), features=keep(exports.features))
-        return materialize(inspection.strict_verdicts(cached, read_table(spark, data_dir, schemas.TRACKS)))
+    exports = _exports(spark, data_dir).staged(materialize)
+    return inspection.strict_verdicts(exports, read_table(spark, data_dir, schemas.TRACKS))
 
 
 def ingest_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:

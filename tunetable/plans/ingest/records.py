@@ -4,8 +4,10 @@ Every record carries its `run_id` and an `arrival` by which a later record wins.
 data, never from partitions. Records without an id are skipped.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from tunetable.functions.text import empty_to_null, is_filled, or_default, trim_
 from tunetable.functions.times import instant, parse_export_time
 from tunetable.operators.joins import union_all
 from tunetable.operators.ordering import first_per_group
+from tunetable.session import run_together
 from tunetable.sources import schemas
 from tunetable.sources.exports import MALFORMED, feature_entries, playlist_entries
 from tunetable.sources.schemas import Table
@@ -58,6 +61,12 @@ class Exports:
             feature_files = empty_table(playlist_files.sparkSession, schemas.FEATURE_FILES)
         return cls(playlist_entries(playlist_files), feature_entries(feature_files), as_of)
 
+    def staged(self, stage: Callable[[DataFrame], DataFrame]) -> "Exports":
+        """The same exports written out by `stage`, so that the JSON is parsed once and each table reads its columns."""
+        writes = [partial(stage, self.items), partial(stage, self.features)]
+        items, features = run_together(self.items.sparkSession, writes)
+        return replace(self, items=items, features=features)
+
     def records(self, table: Table) -> DataFrame:
         """The records for one of the catalog tables."""
         extract = {

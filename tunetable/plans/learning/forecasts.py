@@ -35,9 +35,9 @@ def forecast_week(events: DataFrame, first_day: date, half_life_days: float = 10
     expected = sum(0.5 ** ((last_seen - day).days / half_life_days) * volumes[day.weekday()] for day in totals)
     weight = F.pow(F.lit(0.5), F.datediff(F.lit(last_seen), "date") / half_life_days)
 
+    fortnight = [F.sum(F.when(age == -day, F.col("count")).otherwise(0)) for day in range(-DAYS, DAYS)]
     artists = daily.groupBy("artist_id").agg(
-        F.sum(F.when(age > 0, weight * F.col("count"))).alias("weighted"),
-        F.array(*[F.sum(F.when(age == -day, F.col("count")).otherwise(0)) for day in range(-DAYS, DAYS)]).alias("counts"),
+        F.sum(F.when(age > 0, weight * F.col("count"))).alias("weighted"), F.array(*fortnight).alias("counts")
     )
     week = [
         F.struct(

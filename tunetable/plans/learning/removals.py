@@ -49,7 +49,8 @@ def _predictors() -> list[Column]:
     """Popularity and energy, each 0 and flagged where it is unknown or off its scale."""
     popularity = F.when(F.col("popularity").between(0, 100), F.col("popularity") / 100)
     energy = F.when(F.col("energy") <= 1, F.col("energy").cast("double"))
-    return [term for value in (popularity, energy) for term in (F.coalesce(value, F.lit(0.0)), value.isNull().cast("double"))]
+    values = [popularity, energy]
+    return [F.coalesce(value, F.lit(0.0)) for value in values] + [value.isNull().cast("double") for value in values]
 
 
 def _fit(training: DataFrame) -> Column:
@@ -71,9 +72,10 @@ def predict(events: DataFrame, train_before: datetime, start: datetime, end: dat
     `start` should be a week or more after `train_before`, when the outcome of every training row is known.
     """
     labelled = materialize(labelled_additions(events))
-    probability = _fit(labelled.where(F.col("added_at") < instant(train_before)))
+    model = _fit(labelled.where(F.col("added_at") < instant(train_before)))
+    probability = clamp(model, LEAST_PROBABILITY, 1 - LEAST_PROBABILITY)
     return labelled.where((F.col("added_at") >= instant(start)) & (F.col("added_at") < instant(end))).select(
-        *PAIR, "added_at", "removed_early", clamp(probability, LEAST_PROBABILITY, 1 - LEAST_PROBABILITY).alias("probability")
+        *PAIR, "added_at", "removed_early", probability.alias("probability")
     )
 
 

@@ -87,7 +87,7 @@ def _scaling(analysed: DataFrame) -> SoundModel | None:
 
 
 def _members(model: SoundModel, analysed: DataFrame) -> list[Row]:
-    """Per non-empty cluster, by ascending mean energy: its mean measures and its farthest member's distance and point."""
+    """Per non-empty cluster, by ascending mean energy: its mean measures and its farthest member."""
     farthest = F.max(F.struct("distance", F.array(*model.point()).alias("point"))).alias("farthest")
     means = [decimal_mean(name).alias(name) for name in SCALED_MEASURES]
     clusters = model.assign(analysed).groupBy("cluster").agg(farthest, *means).collect()

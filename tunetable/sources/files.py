@@ -1,6 +1,8 @@
 """Small files, such as version lists and reports, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,16 +33,30 @@ class Files:
             stream.close()
 
     def create(self, path: str, text: str) -> None:
-        """Make a new file appear with all of its text at once.
-
-        Raises:
-            FileExistsError: The file is there already.
-        """
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        """Make a new file appear with all of its text at once."""
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(self._path(path)) or not self._system.rename(draft, self._path(path)):
+        self.reveal(draft, path)
+
+    def reveal(self, draft: str, path: str) -> None:
+        """Give a finished file or folder the name under which readers look for it.
+
+        Raises:
+            FileExistsError: That name is taken.
+        """
+        if self._system.exists(self._path(path)) or not self._system.rename(self._path(draft), self._path(path)):
             raise FileExistsError(f"another job has written {path}")
+
+    @contextmanager
+    def own_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder with a random name, and remove that folder alone when the block ends."""
+        folder = f"{parent}/staging-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)

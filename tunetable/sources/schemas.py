@@ -1,6 +1,6 @@
 """The tables that the jobs read and write: columns, keys, constraints and file layout."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 
 
@@ -196,10 +196,15 @@ EVENT_FEED = Table(
 )
 
 
-def with_parents(tables: Iterable[Table]) -> list[Table]:
-    """The given catalog tables and all that they depend on, parents first."""
-    needed = set(tables)
+def generations(tables: Iterable[Table]) -> Iterator[list[Table]]:
+    """The given catalog tables and all that they depend on, in groups whose parents are all in earlier groups."""
+    waiting = set(tables)
+    if not waiting.issubset(CATALOG_TABLES):
+        raise ValueError("only catalog tables have generations")
     for table in reversed(CATALOG_TABLES):
-        if table in needed:
-            needed.update(table.links.values())
-    return [table for table in CATALOG_TABLES if table in needed]
+        if table in waiting:
+            waiting.update(table.links.values())
+    while waiting:
+        ready = [table for table in CATALOG_TABLES if table in waiting and waiting.isdisjoint(table.links.values())]
+        waiting.difference_update(ready)
+        yield ready

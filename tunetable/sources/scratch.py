@@ -1,13 +1,15 @@
-"""Intermediate results: cached for the length of a job, or written where every executor can reach them."""
+"""Intermediate results, written where every executor can reach them."""
 
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunetable.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,9 +29,19 @@ def shared_folder(spark: SparkSession) -> str:
     return _local_folder().name
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/tunetable-{spark.sparkContext.applicationId}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/tunetable-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def _write_and_read(rows: DataFrame, parent: str) -> DataFrame:
+    path = f"{parent}/step-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,23 +50,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and it gives the optimizer the true size
     of the rows for the joins that follow.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, _application_folder(rows.sparkSession))
 
 
 @contextmanager
-def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that persists a DataFrame until the block ends."""
-    cached: list[DataFrame] = []
-
-    def keep(rows: DataFrame) -> DataFrame:
-        cached.append(rows.persist())
-        return rows
-
-    try:
-        yield keep
-    finally:
-        for rows in reversed(cached):
-            rows.unpersist()
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like `materialize` whose files are removed when the block ends."""
+    parent = _application_folder(spark)
+    with Files(spark, parent).own_folder(parent) as folder:
+        yield partial(_write_and_read, parent=folder)

@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunetable.functions.times import month_number, month_of, utc_date, week_start
+from tunetable.functions.times import month_of, utc_date, week_start
 from tunetable.operators.ordering import top_per_group
 from tunetable.plans.catalog.tracks import with_album
 from tunetable.plans.events.charts import CHART_SIZE, chart_order
 from tunetable.plans.events.filters import action_counts, additions, edits, has_energy, is_add
 from tunetable.session import run_together
 from tunetable.sources.schemas import Table
-from tunetable.sources.scratch import caching
+from tunetable.sources.scratch import staging
 from tunetable.sources.store import Store
 from tunetable.sources.tables import Catalog
-from tunetable.streaming.sinks import distinct_values, fold_rows, replace_rows, start_updating
+from tunetable.streaming.sinks import distinct_values, fold_rows, read_days, replace_rows, start_updating, with_day
 
 _ARTIST_DAY = {"date": "date", "artist_id": "string", "month": "int"}
 
@@ -78,18 +78,14 @@ def _sum_gains(gains: DataFrame) -> DataFrame:
 
 
 def _update_chart(store: Store, events: DataFrame, limit: int) -> None:
-    added = additions(events).withColumn("date", utc_date("added_at")).withColumn("month", month_of("date"))
+    added = with_day(additions(events))
     days = distinct_values(added, "date")
-
-    def on_those_days(table: Table) -> DataFrame:
-        return store.read(table, map(month_number, days)).where(F.col("date").isin(days))
-
     tracks = added.groupBy(*COUNTED_TRACKS.columns).agg(
         F.count("*").alias("additions"), F.sum("popularity").alias("popularity_sum")
     )
-    counted = on_those_days(COUNTED_TRACKS).withColumn("new_tracks", F.lit(0))
-    with caching() as keep:
-        marked = keep(tracks.join(counted, list(COUNTED_TRACKS.columns), "left").fillna(1, ["new_tracks"]))
+    counted = read_days(store, COUNTED_TRACKS, days).withColumn("new_tracks", F.lit(0))
+    with staging(store.spark) as stage:
+        marked = stage(tracks.join(counted, list(COUNTED_TRACKS.columns), "left").fillna(1, ["new_tracks"]))
         new = marked.where("new_tracks = 1").select(*COUNTED_TRACKS.columns)
         run_together(
             store.spark,
@@ -97,7 +93,7 @@ def _update_chart(store: Store, events: DataFrame, limit: int) -> None:
         )
     store.compact(COUNTED_TRACKS)
     store.compact(ARTIST_GAINS, _sum_gains)
-    figures = _sum_gains(on_those_days(ARTIST_GAINS)).selectExpr(
+    figures = _sum_gains(read_days(store, ARTIST_GAINS, days)).selectExpr(
         *_ARTIST_DAY, "new_tracks AS unique_tracks_added", "popularity_sum / additions AS avg_popularity"
     )
     replace_rows(store, DAILY_CHART, top_per_group(figures, ["date"], chart_order(), limit, "daily_rank"))

@@ -1,74 +1,94 @@
 """Streams that compare events with one another: dropping redeliveries and spotting quick removals.
 
-A copy or a partner may arrive any time later, so by default Spark remembers every distinct event, on disk and
-spread over all executors. Where senders can promise a greatest delay, `max_delay` lets it forget older ones.
+A copy or a partner may arrive any time later. Spark's own deduplication and stream joins would therefore have to
+hold the whole log as operator state. These jobs look earlier events up in Parquet, and only on the days in question.
 """
 
-from collections.abc import Iterator
+import math
+from datetime import timedelta
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunetable.functions.times import SECOND, seconds_between, time_slot
-from tunetable.plans.events.filters import ADD, PAIR, REMOVE
+from tunetable.functions.times import DAY, SECOND, seconds_between, time_slot
+from tunetable.plans.events.filters import PAIR, edits, is_add
+from tunetable.session import run_together
 from tunetable.sources.schemas import EVENT_FIELDS, Table
-from tunetable.streaming.sinks import start_appending
+from tunetable.sources.scratch import staging
+from tunetable.sources.store import Store
+from tunetable.streaming.sinks import distinct_values, read_days, start_updating, with_day
 
-DISTINCT_EVENTS = Table("distinct_events", EVENT_FIELDS)
+_DAY = {"date": "date", "month": "int"}
+_PAIR_TIME = {"playlist_id": "string", "track_id": "string", "added_at": "timestamp"}
+
+DISTINCT_EVENTS = Table("distinct_events", {**EVENT_FIELDS, **_DAY}, partition="month", order=("date",))
+
+EDIT_TIMES = Table("edit_times", {**_PAIR_TIME, "action": "string", **_DAY}, partition="month", order=("date",))
 
 QUICK_REMOVALS = Table(
     "quick_removals",
-    {
-        "playlist_id": "string",
-        "track_id": "string",
-        "added_at": "timestamp",
-        "removed_at": "timestamp",
-        "seconds_kept": "int",
-    },
+    {**_PAIR_TIME, "removed_at": "timestamp", "seconds_kept": "int", "month": "int"},
+    key=(*_PAIR_TIME, "removed_at"),
+    partition="month",
 )
 
 
-def _distinct(events: DataFrame, max_delay: str | None) -> DataFrame:
-    """Drop repeated rows from a stream. Each task first drops its own, so a flood of copies is never shuffled."""
+def _append_new_events(store: Store, events: DataFrame) -> None:
+    arrived = with_day(events.select(*EVENT_FIELDS))
+    stored = read_days(store, DISTINCT_EVENTS, distinct_values(arrived, "date"))
+    # A small batch is broadcast for this first join, and then the stored days are never shuffled.
+    known = stored.join(arrived.distinct(), list(EVENT_FIELDS), "left_semi")
+    store.append(DISTINCT_EVENTS, arrived.distinct().join(known, list(EVENT_FIELDS), "left_anti"))
+    store.compact(DISTINCT_EVENTS)
 
-    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
 
-    thinned = events.mapInArrow(drop_local_copies, events.schema)
-    return (thinned if max_delay is None else thinned.withWatermark("added_at", max_delay)).dropDuplicates()
+def start_deduplication(events: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
+    """Append each distinct event to `DISTINCT_EVENTS` once, whenever and however often it is delivered."""
+    return start_updating(events, location, DISTINCT_EVENTS.name, _append_new_events, interval)
 
 
-def start_deduplication(
-    events: DataFrame, folder: str, max_delay: str | None = None, interval: str | None = None
-) -> StreamingQuery:
-    """Append each distinct event to a folder once, whenever and however often it is delivered."""
-    # State is keyed by bytes, so every NaN and both zeros must be spelled one way.
-    energy = F.when(F.isnan("energy"), float("nan")).when(F.col("energy") == 0, 0).otherwise(F.col("energy"))
-    canonical = events.select(*EVENT_FIELDS).withColumn("energy", energy.cast("float"))
-    return start_appending(_distinct(canonical, max_delay), folder, interval)
+def _new_matches(times: DataFrame, seconds: int) -> DataFrame:
+    """The quick removals among distinct edits of which at least one `is_new`.
 
+    The join is on a time slot too, so a track that is added and removed all the time is spread over many keys,
+    and a removal looks only at the additions of its own slot and the one before.
+    """
+    slot = time_slot("added_at", max(seconds, 1) * SECOND)
+    added = times.where(is_add()).withColumn("slot", slot)
+    removed = times.where(~is_add()).select(
+        *PAIR,
+        F.explode(F.array(slot, slot - 1)).alias("slot"),
+        F.col("added_at").alias("removed_at"),
+        F.col("is_new").alias("removal_is_new"),
+    )
+    return (
+        added.join(removed, [*PAIR, "slot"])
+        .where(f"removed_at BETWEEN added_at AND added_at + INTERVAL {seconds:d} SECONDS")
+        .where("is_new OR removal_is_new")
+        .withColumn("seconds_kept", seconds_between("added_at", "removed_at").cast("int"))
+        .select(*QUICK_REMOVALS.columns)
+    )
 
-def start_quick_removals(
-    events: DataFrame, folder: str, seconds: int = 600, max_delay: str | None = None, interval: str | None = None
-) -> StreamingQuery:
-    """Append each distinct pair of an addition and a removal of that track at most `seconds` later.
 
-    The two streams are joined on a time slot as well, so a track that is added and removed all the time is spread
-    over many keys, and a removal looks only at the additions of its own slot and the one before.
-    """
+def _append_quick_removals(store: Store, events: DataFrame, seconds: int) -> None:
+    arrived = with_day(edits(events)).select(*EDIT_TIMES.columns)
+    reach = math.ceil(seconds * SECOND / DAY)
+    days = {day + timedelta(shift) for day in distinct_values(arrived, "date") for shift in range(-reach, reach + 1)}
+    known = read_days(store, EDIT_TIMES, days).join(arrived.select(*PAIR).distinct(), PAIR, "left_semi")
+    marked = arrived.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+    with staging(store.spark) as stage:
+        times = stage(marked.groupBy(*EDIT_TIMES.columns).agg(F.bool_and("is_new").alias("is_new")))
+        appends = {EDIT_TIMES: times.where("is_new").drop("is_new"), QUICK_REMOVALS: _new_matches(times, seconds)}
+        run_together(store.spark, [partial(store.append, table, rows) for table, rows in appends.items()])
+    for table in appends:
+        store.compact(table)
 
-    def times_of(action: str) -> DataFrame:
-        return _distinct(events.where(F.col("action") == action).select(*PAIR, "added_at"), max_delay)
 
-    slot = time_slot("added_at", max(seconds, 1) * SECOND)
-    added = times_of(ADD).withColumn("slot", slot)
-    removed = times_of(REMOVE).withColumn("slot", F.explode(F.array(slot, slot - 1)))
-    matches = added.join(removed.withColumnRenamed("added_at", "removed_at"), [*PAIR, "slot"]).where(
-        f"removed_at >= added_at AND removed_at <= added_at + INTERVAL {seconds:d} SECONDS"
-    )
-    timed = matches.withColumn("seconds_kept", seconds_between("added_at", "removed_at").cast("int"))
-    return start_appending(timed.select(*QUICK_REMOVALS.columns), folder, interval)
+def start_quick_removals(
+    events: DataFrame, location: str, seconds: int = 600, interval: str | None = None
+) -> StreamingQuery:
+    """Append to `QUICK_REMOVALS` each distinct addition and removal of a track that lie at most `seconds` apart."""
+    update = partial(_append_quick_removals, seconds=seconds)
+    return start_updating(events, location, QUICK_REMOVALS.name, update, interval)

@@ -15,7 +15,7 @@ from tunetable.plans.events.filters import PAIR, action_counts, edits
 from tunetable.plans.events.history import is_held, latest_edits
 from tunetable.session import run_together
 from tunetable.sources.schemas import Table
-from tunetable.sources.scratch import caching
+from tunetable.sources.scratch import staging
 from tunetable.sources.store import Store
 from tunetable.streaming.sinks import distinct_values, replace_rows, start_updating
 
@@ -87,8 +87,8 @@ def _size_changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _update_sizes(store: Store, events: DataFrame) -> None:
-    with caching() as keep:
-        fresh = keep(latest_edits(events).withColumn("bucket", F.pmod(F.hash("playlist_id"), F.lit(BUCKETS))))
+    with staging(store.spark) as stage:
+        fresh = stage(latest_edits(events).withColumn("bucket", F.pmod(F.hash("playlist_id"), F.lit(BUCKETS))))
         buckets = distinct_values(fresh, "bucket")
         sizes = (
             store.read(PLAYLIST_SIZES, buckets)
@@ -100,10 +100,8 @@ def _update_sizes(store: Store, events: DataFrame) -> None:
                 F.max("last_event_at").alias("last_event_at"),
             )
         )
-        run_together(
-            store.spark,
-            [partial(store.replace_partitions, PLAYLIST_SIZES, buckets, sizes), partial(store.append, PAIR_EDITS, fresh)],
-        )
+        write_sizes = partial(store.replace_partitions, PLAYLIST_SIZES, buckets, sizes)
+        run_together(store.spark, [write_sizes, partial(store.append, PAIR_EDITS, fresh)])
     store.compact(PAIR_EDITS, _merge_edits)
 
 
@@ -138,8 +136,8 @@ def _update_sessions(store: Store, events: DataFrame, gap_seconds: int) -> None:
     recent = store.read(EDIT_SESSIONS, [week for week in store.partitions(EDIT_SESSIONS) if week >= str(first_week)])
     spans = _number_sessions(union_all([fresh, recent.join(fresh, "playlist_id", "left_semi")]), gap)
     is_touched = F.count("slot").over(Window.partitionBy("playlist_id", "session")) > 0
-    with caching() as keep:
-        touched = keep(spans.withColumn("touched", is_touched).where("touched"))
+    with staging(store.spark) as stage:
+        touched = stage(spans.withColumn("touched", is_touched).where("touched"))
         sessions = touched.groupBy("playlist_id", "session").agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),

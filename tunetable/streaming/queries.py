@@ -21,23 +21,15 @@ from tunetable.streaming.sources import EXPORT_FILES, replay
 Job = Callable[[DataFrame, str], StreamingQuery]
 
 
-def _replay_log(spark: SparkSession, data_dir: str, job: Job, table: Table) -> str:
+def _replayed(spark: SparkSession, data_dir: str, job: Job, table: Table, deliveries: int = 2) -> DataFrame:
     location = new_folder(spark, table.name)
-    replay(read_table(spark, data_dir, EVENTS), EVENTS, "inserted_at", lambda events: job(events, location))
-    return location
-
-
-def _updated_table(spark: SparkSession, data_dir: str, job: Job, table: Table) -> DataFrame:
-    return Store(spark, _replay_log(spark, data_dir, job, table)).read(table)
-
-
-def _appended_table(spark: SparkSession, data_dir: str, job: Job, table: Table) -> DataFrame:
-    return spark.read.schema(table.ddl).parquet(_replay_log(spark, data_dir, job, table))
+    replay(read_table(spark, data_dir, EVENTS), EVENTS, "inserted_at", lambda rows: job(rows, location), deliveries)
+    return Store(spark, location).read(table)
 
 
 def stream_artist_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of the daily artist rollup, after maintaining it batch by batch."""
-    return rollup.daily_figures(_updated_table(spark, data_dir, loading.start_rollup, rollup.ROLLUP))
+    return rollup.daily_figures(_replayed(spark, data_dir, loading.start_rollup, rollup.ROLLUP, deliveries=3))
 
 
 def stream_feed_to_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,32 +54,32 @@ def stream_ingest_catalog(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log without redelivered events."""
-    return _appended_table(spark, data_dir, matching.start_deduplication, matching.DISTINCT_EVENTS)
+    return _replayed(spark, data_dir, matching.start_deduplication, matching.DISTINCT_EVENTS).drop("date", "month")
 
 
 def stream_quick_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks that left a playlist within ten minutes of being added."""
-    return _appended_table(spark, data_dir, matching.start_quick_removals, matching.QUICK_REMOVALS)
+    return _replayed(spark, data_dir, matching.start_quick_removals, matching.QUICK_REMOVALS).drop("month")
 
 
 def stream_playlist_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every playlist's current and removed tracks, kept from events that arrive out of order."""
-    return _updated_table(spark, data_dir, playlists.start_playlist_sizes, playlists.PLAYLIST_SIZES).drop("bucket")
+    return _replayed(spark, data_dir, playlists.start_playlist_sizes, playlists.PLAYLIST_SIZES).drop("bucket")
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every playlist's editing sessions, separated by more than half an hour of quiet."""
-    return _updated_table(spark, data_dir, playlists.start_edit_sessions, playlists.EDIT_SESSIONS).drop("end_week")
+    return _replayed(spark, data_dir, playlists.start_edit_sessions, playlists.EDIT_SESSIONS).drop("end_week")
 
 
 def stream_daily_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top five artists of every day, with past days revised as late events arrive."""
-    return _updated_table(spark, data_dir, charts.start_daily_chart, charts.DAILY_CHART).drop("month")
+    return _replayed(spark, data_dir, charts.start_daily_chart, charts.DAILY_CHART).drop("month")
 
 
 def stream_energy_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edits and the mean energy of additions in 24-hour windows that start every six hours."""
-    return _updated_table(spark, data_dir, charts.start_energy_windows, charts.ENERGY_WINDOWS).drop("month")
+    return _replayed(spark, data_dir, charts.start_energy_windows, charts.ENERGY_WINDOWS).drop("month")
 
 
 def stream_album_additions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,4 +88,4 @@ def stream_album_additions(spark: SparkSession, data_dir: str) -> DataFrame:
     def job(events: DataFrame, location: str) -> StreamingQuery:
         return charts.start_album_additions(events, read_catalog(spark, data_dir), location)
 
-    return _updated_table(spark, data_dir, job, charts.ALBUM_WEEKS)
+    return _replayed(spark, data_dir, job, charts.ALBUM_WEEKS)

@@ -3,37 +3,19 @@
 With `interval=None` a job works off what has arrived and stops. With an interval such as "1 minute" it keeps running.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tunetable.functions.times import month_number, month_of, utc_date
 from tunetable.operators.joins import union_all
-from tunetable.session import session_settings
 from tunetable.sources.schemas import Table
-from tunetable.sources.scratch import caching
+from tunetable.sources.scratch import staging
 from tunetable.sources.store import Store
 
-# Operator state lives on the executors' disks, not their heaps, and a batch uploads only what it changed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-def _start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
-    with session_settings(stream.sparkSession, STATE_SETTINGS):
-        return writer.option("checkpointLocation", checkpoint).start()
-
-
-def start_appending(stream: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Append a stream's rows to a folder, which `spark.read.parquet` reads as of the last finished batch."""
-    writer = stream.writeStream.format("parquet").option("path", folder)
-    return _start(stream, writer, f"{folder}/_checkpoint", interval)
-
 
 def start_batches(
     stream: DataFrame,
@@ -44,7 +26,8 @@ def start_batches(
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows and its number to `handle`, which may see a batch again after a stop."""
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    return _start(stream, writer, f"{location}/_checkpoints/{job}", interval)
+    writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
+    return writer.option("checkpointLocation", f"{location}/_checkpoints/{job}").start()
 
 
 def start_updating(
@@ -73,10 +56,21 @@ def distinct_values(rows: DataFrame, column: str) -> list:
     return [value for (value,) in rows.select(column).distinct().collect()]
 
 
+def with_day(events: DataFrame) -> DataFrame:
+    """Add the `date` and `month` in which each event happened, by which `read_days` finds it again."""
+    return events.withColumn("date", utc_date("added_at")).withColumn("month", month_of("date"))
+
+
+def read_days(store: Store, table: Table, days: Collection[date]) -> DataFrame:
+    """Some days of a table that is partitioned by `month` and sorted by `date`, skipping the other days' data."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days)) or "NULL"
+    return store.read(table, map(month_number, days)).where(F.expr(f"date IN ({listed})"))
+
+
 def replace_rows(store: Store, table: Table, rows: DataFrame, obsolete: DataFrame | None = None) -> None:
     """Put `rows` in place of those with the same keys and drop `obsolete` ones, rewriting only their partitions."""
-    with caching() as keep:
-        rows = keep(rows.select(*table.columns))
+    with staging(store.spark) as stage:
+        rows = stage(rows.select(*table.columns))
         leaving = rows if obsolete is None else rows.unionByName(obsolete.select(*table.columns))
         touched = distinct_values(leaving, table.partition)
         staying = store.read(table, touched).join(leaving, list(table.key), "left_anti")
@@ -85,6 +79,7 @@ def replace_rows(store: Store, table: Table, rows: DataFrame, obsolete: DataFram
 
 def fold_rows(store: Store, table: Table, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
     """Combine `rows` with the stored ones through `merge`, rewriting only the partitions that they fall into."""
-    with caching() as keep:
-        touched = distinct_values(keep(rows), table.partition)
+    with staging(store.spark) as stage:
+        rows = stage(rows)
+        touched = distinct_values(rows, table.partition)
         store.replace_partitions(table, touched, merge(union_all([store.read(table, touched), rows])))

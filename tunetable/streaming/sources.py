@@ -1,14 +1,16 @@
 """Streams of arriving files, and the replay of a stored table through a streaming job."""
 
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunetable.session import configure
+from tunetable.session import configure, run_together
 from tunetable.sources.exports import as_export_rows
+from tunetable.sources.files import Files
 from tunetable.sources.schemas import FEATURE_FILES, PLAYLIST_FILES, Table
 from tunetable.sources.scratch import new_folder
 
@@ -40,7 +42,7 @@ def read_export_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replay(
-    rows: DataFrame, table: Table, arrival: str, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 3
+    rows: DataFrame, table: Table, arrival: str, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 2
 ) -> None:
     """Run a streaming job over all rows of a stored table, unchanged and in the order in which they arrived.
 
@@ -53,10 +55,17 @@ def replay(
     """
     spark = rows.sparkSession
     inbox = new_folder(spark, "inbox")
-    shares = [part / deliveries for part in range(1, deliveries + 1)]
-    quantiles = rows.agg(F.percentile_approx(arrival, shares, 100)).toArrow()[0][0].as_py() or []
-    for after, through in pairwise([None, *sorted(set(quantiles[:-1])), None]):
+
+    def prepare(number: int, after: object, through: object) -> None:
         delivery = rows if after is None else rows.where(F.col(arrival) > after)
         delivery = delivery if through is None else delivery.where(F.col(arrival) <= through)
-        delivery.write.mode("append").parquet(inbox)
-        start(read_stream(spark, inbox, table)).awaitTermination()
+        delivery.write.parquet(f"{inbox}/pending-{number}")
+
+    shares = [part / deliveries for part in range(1, deliveries + 1)]
+    quantiles = rows.agg(F.percentile_approx(arrival, shares, 100)).toArrow()[0][0].as_py() or []
+    bounds = list(pairwise([None, *sorted(set(quantiles[:-1])), None]))
+    run_together(spark, [partial(prepare, number, *ends) for number, ends in enumerate(bounds)])
+    for number in range(len(bounds)):
+        Files(spark, inbox).reveal(f"{inbox}/pending-{number}", f"{inbox}/delivered-{number}")
+        # The files of a delivery are in no order, so they must not be spread over several batches.
+        start(spark.readStream.schema(table.ddl).parquet(f"{inbox}/delivered-*")).awaitTermination()
