@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import write_awkward_tables
 from tunetable.operators.skew import PAIRING_LIMIT_SETTING, TASK_LIMIT_SETTING
 from tunetable.session import build_session, session_settings
 
@@ -21,7 +22,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -41,6 +41,24 @@ def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    """A data folder with hot keys, ties, repeats, nulls and values on every boundary."""
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """A data folder whose tables have no rows."""
+    return write_awkward_tables(tmp_path_factory.mktemp("empty"), empty=True)
+
+
+@pytest.fixture
+def location(tmp_path) -> str:
+    """An unused location for a store."""
+    return str(tmp_path / "store")
+
+
 @pytest.fixture
 def every_group_is_large(spark) -> Iterator[None]:
     """Send even groups of a few rows down the routes for hot keys."""

@@ -1,18 +1,23 @@
 """Helpers for building small tables and comparing results."""
 
+import itertools
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tunetable.sources.schemas import Table
+from tunetable.sources.schemas import CATALOG_TABLES, Table
+from tunetable.sources.store import Store
 from tunetable.sources.tables import Catalog
 
 
@@ -49,6 +54,30 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in records(rows.select(*columns or ["*"]))), key=_sort_key)
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_before_publish(after: int = 0) -> Iterator[None]:
+    """Expect the job in the block to die just before a store publishes, once it has done so `after` times."""
+    publish, calls = Store.publish, itertools.count()
+
+    def publish_or_stop(store: Store, progress: Mapping[str, int] | None = None) -> None:
+        if next(calls) >= after:
+            raise Stopped("stopped for the test")
+        publish(store, progress)
+
+    with patch.object(Store, "publish", publish_or_stop), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
+def catalog_rows(spark: SparkSession, location: str) -> dict[str, list[tuple]]:
+    """Everything that a new reader finds in the catalog at a location."""
+    store = Store(spark, location)
+    return {table.name: tuples(store.read(table)) for table in CATALOG_TABLES}
+
+
 @cache
 def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()

@@ -1,7 +1,6 @@
 """Changes to a stored catalog outside an ingest. Each job publishes all the tables that it touches at once."""
 
 from collections.abc import Mapping
-from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -17,6 +16,7 @@ from tunetable.session import run_together
 from tunetable.sources.schemas import ALBUMS, CATALOG_TABLES, PLAYLIST_TRACKS, PLAYLISTS, TRACKS, Table
 from tunetable.sources.scratch import staging
 from tunetable.sources.store import Store
+from tunetable.sources.tables import Catalog
 
 REJECTED_ADDITIONS = Table(
     "rejected_additions", {"request_id": "bigint", "problem": "string", "fields": "string", "record": "string"}
@@ -33,6 +33,11 @@ def _existing(store: Store, table: Table, ids: Ids) -> DataFrame:
     return restrict(store.read(table), "id", [] if ids is None else ids).select("id")
 
 
+def import_catalog(store: Store, catalog: Catalog) -> None:
+    """Replace a store's seven tables with a copy of another catalog, in files that are sorted by key."""
+    _publish(store, {table: catalog.read(table).select(*table.columns) for table in CATALOG_TABLES})
+
+
 def add_tracks(store: Store, additions: DataFrame, as_of: datetime) -> None:
     """Add tracks to playlists or move them there, without shifting other tracks.
 
@@ -83,7 +88,7 @@ def delete_albums(store: Store, album_ids: Ids) -> DataFrame:
         .select(*TRACKS.columns, "detached")
     )
     _publish(store, {ALBUMS: store.read(ALBUMS).join(doomed, "id", "left_anti"), TRACKS: tracks})
-    return store.read(replace(TRACKS, columns={**TRACKS.columns, "detached": "boolean"}))
+    return store.read(TRACKS.plus(detached="boolean"))
 
 
 def renumber_positions(store: Store) -> DataFrame:
@@ -96,5 +101,5 @@ def renumber_positions(store: Store) -> DataFrame:
     numbered = ordered_groups(stored, ["playlist_id"], ["old_position", "added_at", "track_id"]).row_number("place")
     renumbered = numbered.rows.withColumn("position", (F.col("place") - 1).cast("int"))
     _publish(store, {PLAYLIST_TRACKS: renumbered.select(*PLAYLIST_TRACKS.columns, "old_position")})
-    written = store.read(replace(PLAYLIST_TRACKS, columns={**PLAYLIST_TRACKS.columns, "old_position": "int"}))
+    written = store.read(PLAYLIST_TRACKS.plus(old_position="int"))
     return written.selectExpr(*PLAYLIST_TRACKS.key, "old_position", "position", "position != old_position AS changed")

@@ -4,12 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunetable.functions.text import json_document
 from tunetable.operators.joins import Ids, union_all
 from tunetable.plans.catalog import artists, lookups, maintenance, playlists, quality, tracks
 from tunetable.plans.catalog.playlists import Threshold
-from tunetable.plans.defaults import AS_OF, ENERGETIC, working_catalog
+from tunetable.plans.defaults import AS_OF, ENERGETIC, new_store, working_catalog
 from tunetable.sources import schemas
-from tunetable.sources.tables import read_catalog, read_table
+from tunetable.sources.readers import read_catalog, read_table
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +64,12 @@ def artist_document(spark: SparkSession, data_dir: str, artist_ids: Ids = None)
     return artists.artist_documents(read_catalog(spark, data_dir), artist_ids)
 
 
+def artist_json(spark: SparkSession, data_dir: str, artist_ids: Ids = None) -> DataFrame:
+    """Every artist's id with its summary as JSON text, for loading into a cache or key-value store."""
+    documents = artist_document(spark, data_dir, artist_ids)
+    return documents.select(documents["artist.id"].alias("artist_id"), json_document("*").alias("document"))
+
+
 def artist_with_tracks(spark: SparkSession, data_dir: str, artist_ids: Ids = None) -> DataFrame:
     """Every artist row that has listed tracks, with an array of its top five."""
     return artists.artists_with_tracks(read_catalog(spark, data_dir), artist_ids)
@@ -115,6 +122,17 @@ def name_autocomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.name_suggestions(read_catalog(spark, data_dir))
 
 
+def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the catalog into typed tables of a new store, make them available to SQL, and count their rows."""
+    store = new_store(spark, "catalog")
+    maintenance.import_catalog(store, read_catalog(spark, data_dir))
+    store.catalog.create_views()
+    return union_all(
+        spark.sql(f"SELECT :name AS table_name, count(*) AS row_count FROM {table.name}", {"name": table.name})
+        for table in schemas.CATALOG_TABLES
+    )
+
+
 def add_playlist_tracks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The memberships after the waiting requests to add or move tracks are applied."""
     store = working_catalog(spark, data_dir)

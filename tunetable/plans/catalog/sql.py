@@ -265,6 +265,8 @@ _RULES = {
     ),
 }
 
+TABLE_SIZES = " UNION ALL ".join(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in _RULES)
+
 CONSTRAINT_VIOLATIONS = " UNION ALL ".join(
     f"""
 SELECT '{table}' AS table_name, unnest(['required', 'limits', 'unique']) AS rule, count(*) AS rows_checked,

@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from tunetable.sources.readers import table_paths
 from tunetable.sources.schemas import CATALOG_TABLES
 from tunetable.sources.scratch import new_folder
 from tunetable.sources.store import Store
@@ -22,7 +23,8 @@ def new_store(spark: SparkSession, label: str) -> Store:
 
 def working_catalog(spark: SparkSession, data_dir: str) -> Store:
     """A new store that starts from a data folder's catalog, so that a job can change it and leave the folder be."""
-    store = new_store(spark, "catalog")
-    store.adopt(data_dir, CATALOG_TABLES)
+    store, original = new_store(spark, "catalog"), Store(spark, data_dir)
+    for table in CATALOG_TABLES:
+        store.adopt(table, table_paths(original, table))
     store.publish()
     return store

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tunetable.plans.discovery import collaborations, similarity
+from tunetable.sources.readers import read_catalog, read_table
 from tunetable.sources.schemas import AUDIO_FEATURES, PLAYLIST_TRACKS
-from tunetable.sources.tables import read_catalog, read_table
 
 
 def related_tracks(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:

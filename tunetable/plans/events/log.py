@@ -1,6 +1,6 @@
 """Writing the event log: checking the raw feed, appending by month, and deriving events from the catalog."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetable.functions.numbers import parse_digits, parse_float
@@ -9,6 +9,7 @@ from tunetable.functions.times import month_of, parse_event_time, utc_date
 from tunetable.operators.joins import lookup
 from tunetable.operators.validation import INVALID, MISSING
 from tunetable.plans.catalog.tracks import with_features
+from tunetable.plans.events import rollup
 from tunetable.plans.events.filters import ADD, REMOVE
 from tunetable.session import run_together
 from tunetable.sources.schemas import EVENT_FEED, EVENT_FIELDS, EVENT_LOG, Table
@@ -88,6 +89,26 @@ def append_feed(store: Store, feed: DataFrame, source: str = EVENT_FEED.name, ba
     store.publish({source: batch})
 
 
+def insert_feed(feed: DataFrame, log_location: str, rollup_location: str, source: str, batch: int) -> None:
+    """The whole insert path: `append_feed`, and then the same batch into the daily rollup.
+
+    Log and rollup each note the last batch that they hold, so a job that stopped between the two writes completes
+    only the missing one. The two may share a location.
+    """
+    spark = feed.sparkSession
+    create_rollup(spark, log_location, rollup_location)
+    append_feed(Store(spark, log_location), feed, source, batch)
+    rollup.add_batch(Store(spark, rollup_location), valid_events(feed), source, batch)
+
+
+def create_rollup(spark: SparkSession, log_location: str, rollup_location: str) -> None:
+    """Build the rollup from the stored log, unless it exists."""
+    states = Store(spark, rollup_location)
+    if not states.has(rollup.ROLLUP):
+        stored = Store(spark, log_location)
+        rollup.backfill(states, stored.read(EVENT_LOG), stored.progress)
+
+
 def catalog_events(catalog: Catalog) -> DataFrame:
     """The stored memberships as add events, one per credited artist, with the log's stand-ins for unknown values."""
     credits = catalog.track_artists.withColumnRenamed("track_id", "id").distinct()

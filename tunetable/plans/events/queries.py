@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tunetable.functions.times import instant, utc_date
 from tunetable.plans.defaults import AS_OF, new_store
 from tunetable.plans.events import audiences, charts, energy, filters, history, log, rollup
+from tunetable.sources.readers import read_catalog, read_table
 from tunetable.sources.schemas import EVENT_FEED, EVENT_LOG, EVENTS, PLAYLIST_TRACKS
-from tunetable.sources.tables import read_catalog, read_table
 
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 

@@ -7,7 +7,10 @@ DAY = "timezone('UTC', added_at)::DATE"
 MONTH = f"(year({DAY}) * 100 + month({DAY}))::INT"
 ADDS = f"(SELECT *, {DAY} AS date FROM playlist_track_events WHERE action = 'add')"
 EDITS = "(SELECT * FROM playlist_track_events WHERE action IN ('add', 'remove'))"
-MEASURED = f"(SELECT * FROM {ADDS} WHERE energy > 0 AND NOT isnan(energy))"
+
+# DuckDB answers isnan() from Parquet statistics, which leave NaN out, so NaN is recognized by its text.
+HAS_ENERGY = "energy > 0 AND energy::VARCHAR NOT LIKE '%nan'"
+MEASURED = f"(SELECT * FROM {ADDS} WHERE {HAS_ENERGY})"
 
 _FIELD_RULES = {
     "playlist_id": "playlist_id IS NOT NULL",

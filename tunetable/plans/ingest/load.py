@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 
@@ -139,12 +139,17 @@ def write_submission(store: Store, submission: Submission) -> None:
     run_together(store.spark, [*writes, lambda: store.append(QUARANTINE, submission.rejects())])
 
 
+def changed_rows(store: Store, table: Table) -> DataFrame:
+    """The rows that the upsert which last wrote a table inserted or updated, with `last_change` saying which."""
+    return store.read(table.plus(**{CHANGE: "string"})).where(F.isnotnull(CHANGE))
+
+
 def _report(store: Store, submission: Submission) -> DataFrame:
     """Count from the written files, where the upsert has left its mark on every row that it changed."""
     parts = [small_table(store.spark, REPORT, [(table.name, 0, 0, 0, 0, 0) for table in submission.checked])]
     for table, records in submission.checked.items():
         name = f"'{table.name}'"
-        written = store.read(replace(table, columns={CHANGE: "string"}))
+        written = store.read(table.plus(**{CHANGE: "string"}))
         changes = [f"int({CHANGE} <=> '{change}')" for change in (INSERTED, UPDATED)]
         parts.append(records.selectExpr(name, "1", "int(problem IS NOT NULL)", "0", "0", "0"))
         parts.append(written.selectExpr(name, "0", "0", *changes, "1"))
@@ -153,12 +158,7 @@ def _report(store: Store, submission: Submission) -> DataFrame:
 
 
 def ingest(
-    store: Store,
-    playlist_files: DataFrame,
-    feature_files: DataFrame | None,
-    as_of: datetime,
-    tables: Iterable[Table] = CATALOG_TABLES,
-    strict: bool = False,
+    store: Store, playlist_files: DataFrame, feature_files: DataFrame | None, as_of: datetime, strict: bool = False
 ) -> DataFrame:
     """Load export files into the catalog of a store, as if they were applied in `run_id` order.
 
@@ -170,7 +170,6 @@ def ingest(
         playlist_files: Export rows, from a table or from `read_export_files`.
         feature_files: Export rows with audio features, if there are any.
         as_of: The time for audit columns and for items without a readable time.
-        tables: The tables to load. Their parents are loaded with them.
         strict: Whether to refuse the whole load, before any write, in place of setting rejects aside.
 
     Returns:
@@ -180,7 +179,7 @@ def ingest(
         IngestError: `strict` is set and something would be rejected.
     """
     exports = Exports.parse(playlist_files, feature_files, as_of)
-    with check_exports(exports, store.catalog, tables) as submission:
+    with check_exports(exports, store.catalog) as submission:
         if strict and (first := submission.rejects().orderBy("run_id", "table_name", "record_id").first()):
             detail = first.message or " ".join(filter(None, [first.problem, first.fields]))
             raise IngestError(f"run {first.run_id}, {first.table_name} {first.record_id or ''}".strip() + f": {detail}")
@@ -205,6 +204,6 @@ def rebuild(
     Readers keep the old catalog until the new one is complete.
     """
     reset_catalog(store)
-    report = ingest(store, playlist_files, feature_files, as_of, strict=strict)
+    report = ingest(store, playlist_files, feature_files, as_of, strict)
     store.catalog.create_views()
     return report

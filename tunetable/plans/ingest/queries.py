@@ -1,5 +1,6 @@
 """Ready-made ingest jobs over a data folder. Those that write do so in the session's shared folder."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,28 +10,34 @@ from tunetable.plans.defaults import AS_OF, ENERGETIC, new_store, working_catalo
 from tunetable.plans.ingest import inspection, load
 from tunetable.plans.ingest.records import Exports
 from tunetable.sources import schemas
+from tunetable.sources.readers import read_catalog, read_table
 from tunetable.sources.schemas import Table
 from tunetable.sources.scratch import materialize
-from tunetable.sources.tables import read_catalog, read_table
+from tunetable.sources.store import Store
 
 
 def _files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, schemas.PLAYLIST_FILES), read_table(spark, data_dir, schemas.FEATURE_FILES)
 
 
-def _exports(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, features: bool = True) -> Exports:
+def read_exports(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, features: bool = True) -> Exports:
+    """A data folder's parsed playlist files, with or without its feature files."""
     feature_files = read_table(spark, data_dir, schemas.FEATURE_FILES) if features else None
     return Exports.parse(read_table(spark, data_dir, schemas.PLAYLIST_FILES), feature_files, as_of)
 
 
-def _ingest_table(spark: SparkSession, data_dir: str, as_of: datetime, table: Table) -> DataFrame:
-    """Load one table, with the parents that it needs, and return it as written."""
+def ingested(spark: SparkSession, data_dir: str, as_of: datetime, tables: Sequence[Table]) -> Store:
+    """A working copy of a data folder's catalog, with its exports loaded into some tables and their parents."""
     store = working_catalog(spark, data_dir)
-    exports = _exports(spark, data_dir, as_of, features=table is schemas.AUDIO_FEATURES)
-    with load.check_exports(exports, store.catalog, [table]) as submission:
+    exports = read_exports(spark, data_dir, as_of, features=schemas.AUDIO_FEATURES in tables)
+    with load.check_exports(exports, store.catalog, tables) as submission:
         load.write_submission(store, submission)
     store.publish()
-    return store.read(table)
+    return store
+
+
+def _ingest_table(spark: SparkSession, data_dir: str, as_of: datetime, table: Table) -> DataFrame:
+    return ingested(spark, data_dir, as_of, [table]).read(table)
 
 
 def ingest_catalog(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -77,7 +84,7 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return what an ingest would refuse, with reasons, so that the exports can be repaired first."""
     store = new_store(spark, "quarantine")
     catalog = read_catalog(spark, data_dir)
-    with load.check_exports(_exports(spark, data_dir), catalog, inspection.EXPORTED_TABLES) as submission:
+    with load.check_exports(read_exports(spark, data_dir), catalog, inspection.EXPORTED_TABLES) as submission:
         store.append(load.QUARANTINE, submission.rejects())
     store.publish()
     return store.read(load.QUARANTINE).drop("record")
@@ -85,24 +92,24 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_strict_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run, the exit code of a strict ingest of that run alone, and the stage at which it would stop."""
-    exports = _exports(spark, data_dir).staged(materialize)
+    exports = read_exports(spark, data_dir).staged(materialize)
     return inspection.strict_verdicts(exports, read_table(spark, data_dir, schemas.TRACKS))
 
 
 def ingest_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run, how many records it submits to each table, before validation."""
-    return inspection.run_statistics(_exports(spark, data_dir))
+    return inspection.run_statistics(read_exports(spark, data_dir))
 
 
 def flatten_playlist_items(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every exported playlist item as a flat row, repeats and null items included."""
-    return inspection.item_history(_exports(spark, data_dir, as_of, features=False))
+    return inspection.item_history(read_exports(spark, data_dir, as_of, features=False))
 
 
 def playlist_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each playlist's newest export differs from its stored tracks."""
     memberships = read_table(spark, data_dir, schemas.PLAYLIST_TRACKS)
-    return inspection.snapshot_differences(_exports(spark, data_dir, features=False), memberships)
+    return inspection.snapshot_differences(read_exports(spark, data_dir, features=False), memberships)
 
 
 def rebuild_catalog(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

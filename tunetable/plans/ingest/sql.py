@@ -13,6 +13,10 @@ def _number(text: str, scale: int = 18) -> str:
     return f"CASE WHEN regexp_full_match({text}, {_NUMBER}) THEN try_cast({text} AS DECIMAL(38, {scale})) END"
 
 
+def _cast(text: str, sql_type: str) -> str:
+    return f"({_number(text, 3)})::{sql_type}"
+
+
 def _is_whole(text: str, low: int, high: int) -> str:
     return f"({_number(text)} BETWEEN {low} AND {high} AND {_number(text)} = floor({_number(text)}))"
 
@@ -171,41 +175,37 @@ _KEYS = {
     "audio_features": "track_id",
     "track_artists": "track_id, artist_id",
 }
+# Per table, the typed value of each column besides the key.
+_TYPED = {
+    "artists": {"name": "name", "popularity": _cast("popularity", "INT"), "followers": _cast("followers", "BIGINT")},
+    "albums": {"name": "name", "release_date": _RELEASE_DATE, "album_type": "album_type"},
+    "tracks": {
+        "name": "name",
+        "duration_ms": _cast("duration_ms", "BIGINT"),
+        "explicit": "explicit = 'true'",
+        "popularity": _cast("popularity", "INT"),
+        "album_id": "album_id",
+    },
+    "playlists": {name: name for name in ("name", "owner", "snapshot")},
+    "playlist_tracks": {name: name for name in ("added_at", "added_by", "position")},
+    "audio_features": {
+        "danceability": _cast("danceability", "DECIMAL(4, 3)"),
+        "energy": _cast("energy", "DECIMAL(4, 3)"),
+        "tempo": _cast("tempo", "DECIMAL(6, 3)"),
+        "key_signature": _cast("key_signature", "TINYINT"),
+        "mode": _cast("mode", "TINYINT"),
+        "valence": _cast("valence", "DECIMAL(4, 3)"),
+    },
+    "track_artists": {},
+}
 _RESULTS = {
-    "artists": _upserted(
-        "artists",
-        "id",
-        name="name",
-        popularity=f"({_number('popularity')})::INT",
-        followers=f"({_number('followers')})::BIGINT",
-    ),
-    "albums": _upserted("albums", "id", name="name", release_date=_RELEASE_DATE, album_type="album_type"),
-    "tracks": _upserted(
-        "tracks",
-        "id",
-        name="name",
-        duration_ms=f"({_number('duration_ms')})::BIGINT",
-        explicit="explicit = 'true'",
-        popularity=f"({_number('popularity')})::INT",
-        album_id="album_id",
-    ),
-    "playlists": _upserted("playlists", "id", name="name", owner="owner", snapshot="snapshot"),
+    **{table: _upserted(table, key, **_TYPED[table]) for table, key in _KEYS.items() if "," not in key},
     "playlist_tracks": f"""
     SELECT playlist_id, track_id, added_at, added_by, position,
            first_value(created_at) OVER (PARTITION BY playlist_id, track_id ORDER BY arrival NULLS FIRST) AS created_at
     FROM (SELECT * FROM playlist_tracks UNION ALL BY NAME
           SELECT *, {_AS_OF} AS created_at FROM checked_playlist_tracks WHERE {_ACCEPTED})
     QUALIFY row_number() OVER (PARTITION BY playlist_id, track_id ORDER BY arrival DESC NULLS LAST) = 1""",
-    "audio_features": _upserted(
-        "audio_features",
-        "track_id",
-        danceability=f"({_number('danceability', 3)})::DECIMAL(4, 3)",
-        energy=f"({_number('energy', 3)})::DECIMAL(4, 3)",
-        tempo=f"({_number('tempo', 3)})::DECIMAL(6, 3)",
-        key_signature=f"({_number('key_signature')})::TINYINT",
-        mode=f"({_number('mode')})::TINYINT",
-        valence=f"({_number('valence', 3)})::DECIMAL(4, 3)",
-    ),
     "track_artists": f"""
     SELECT * FROM track_artists UNION SELECT track_id, artist_id FROM checked_track_artists WHERE {_ACCEPTED}""",
 }
@@ -241,6 +241,54 @@ INGESTED_MEMBERSHIPS = _INGESTED + "SELECT * FROM final_playlist_tracks"
 INGESTED_FEATURES = _INGESTED + "SELECT * FROM final_audio_features"
 INGESTED_CREDITS = _INGESTED + "SELECT * FROM final_track_artists"
 
+
+def _normalized(table: str) -> str:
+    values = "".join(f", {value} AS {name}" for name, value in _TYPED[table].items())
+    return f"{_INGESTED}SELECT run_id, {_KEYS[table]}{values} FROM checked_{table} WHERE len(missing || invalid) = 0"
+
+
+NORMALIZED_ARTISTS = _normalized("artists")
+NORMALIZED_ALBUMS = _normalized("albums")
+NORMALIZED_TRACKS = _normalized("tracks")
+NORMALIZED_PLAYLISTS = _normalized("playlists")
+NORMALIZED_MEMBERSHIPS = _normalized("playlist_tracks")
+NORMALIZED_FEATURES = _normalized("audio_features")
+NORMALIZED_CREDITS = _normalized("track_artists")
+
+EXPORTED_PLAYLISTS = f"""WITH {_PARSED}
+SELECT run_id, shape, playlist_index, playlist_id, playlist ->> '$.name' AS playlist_name,
+       playlist ->> '$.owner.id' AS owner, playlist ->> '$.snapshot_id' AS snapshot,
+       if(json_type(playlist, '$.tracks.items') = 'ARRAY', json_array_length(playlist, '$.tracks.items')::INT, NULL)
+           AS item_count
+FROM playlist_documents LEFT JOIN exported USING (run_id)"""
+
+EXPORTED_FEATURES = f"""WITH {_PARSED}
+SELECT run_id, shape, arrival[2]::INT AS entry_index, track_id AS id,
+       try_cast(danceability AS DOUBLE) AS danceability, try_cast(energy AS DOUBLE) AS energy,
+       try_cast(valence AS DOUBLE) AS valence, try_cast(tempo AS DOUBLE) AS tempo,
+       try_cast(key_signature AS DOUBLE) AS key, try_cast(mode AS DOUBLE) AS mode
+FROM submitted_audio_features JOIN feature_documents USING (run_id)"""
+
+EXPORTED_CREDITS = f"""WITH {_PARSED}
+SELECT * EXCLUDE (artist), artist ->> '$.id' AS artist_id, artist ->> '$.name' AS artist_name
+FROM (SELECT run_id, playlist_index, position, {_elements("credits", "artist", "credit_index")} FROM items)"""
+
+
+def _changed(table: str) -> str:
+    key = _KEYS[table]
+    return f"""
+SELECT *, if([{key}] IN (SELECT [{key}] FROM {table}), 'updated', 'inserted') AS last_change
+FROM (FROM final_{table} EXCEPT FROM {table})"""
+
+
+CHANGED_MEMBERSHIPS = _INGESTED + _changed("playlist_tracks")
+
+CHANGED_ENTITIES = _INGESTED + " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, {key} AS id, last_change, created_at, updated_at FROM ({_changed(table)})"
+    for table, key in _KEYS.items()
+    if "," not in key
+)
+
 _WITHOUT_AUDIT = "COLUMNS(lambda name: name NOT IN ('created_at', 'updated_at'))"
 
 INGEST_COUNTS = _INGESTED + " UNION ALL ".join(
@@ -295,6 +343,9 @@ RUN_STATISTICS = f"""WITH {_PARSED}
 SELECT run_id, p.shape AS playlist_shape, f.shape AS feature_shape, {_SUBMITTED_IN_RUN}
 FROM playlist_documents p LEFT JOIN feature_documents f USING (run_id)"""
 
+SUBMITTED_TOTALS = f"""
+SELECT coalesce(sum(COLUMNS(* EXCLUDE (run_id, playlist_shape, feature_shape))), 0)::BIGINT FROM ({RUN_STATISTICS})"""
+
 ITEM_HISTORY = f"""WITH {_PARSED}
 SELECT run_id, playlist_index, position, playlist_id, track_id, {_trimmed("track ->> '$.name'")} AS track_name,
        album_id, list_filter(ids, lambda id, place: id <> '' AND list_position(ids, id) = place) AS artist_ids,

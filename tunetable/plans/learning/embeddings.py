@@ -4,7 +4,6 @@ Playlists are cut into stretches of consecutive tracks, and the matrix of stretc
 factorized by implicit ALS. Unlike Word2Vec, ALS keeps its vectors distributed, and no pair of tracks is ever formed.
 """
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from tunetable.operators.joins import lookup
 from tunetable.operators.ordering import ordered_groups, single_window
 from tunetable.operators.skew import task_limit
+from tunetable.plans.learning.estimators import k_means
 from tunetable.session import run_together, shuffle_partitions
 from tunetable.sources.scratch import materialize
 from tunetable.sources.tables import Catalog
@@ -84,7 +84,7 @@ def artist_scenes(catalog: Catalog, scenes: int = 16, dimensions: int = 16, seed
     if vectors.isEmpty():
         members = points.withColumn("prediction", F.lit(0))
     else:
-        members = KMeans(k=scenes, seed=seed, tol=0.001).fit(points).transform(points)
+        members = k_means(scenes, seed).fit(points).transform(points)
     leader = F.min_by(F.struct("item", "name"), F.struct(-F.col("stretches"), "item"))
     communities = (
         members.join(artists, "item")

@@ -16,10 +16,10 @@ from tunetable.plans.defaults import new_store
 from tunetable.plans.learning import embeddings, forecasts, recommendations, removals, sound
 from tunetable.session import run_together
 from tunetable.sources.files import Files
+from tunetable.sources.readers import read_catalog, read_table
 from tunetable.sources.schemas import AUDIO_FEATURES, EVENTS, PLAYLIST_TRACKS
 from tunetable.sources.scratch import materialize, new_folder
 from tunetable.sources.store import Store
-from tunetable.sources.tables import read_catalog, read_table
 
 log = logging.getLogger(__name__)
 

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from tunetable.functions.times import DAY, instant, time_slot
 from tunetable.operators.joins import lookup
 from tunetable.operators.ordering import single_window
 from tunetable.plans.events.filters import PAIR, REMOVE, additions, has_energy
+from tunetable.plans.learning.estimators import feature_vector, linear_score
 from tunetable.sources.scratch import materialize
 
 WEEK = 7 * DAY
@@ -58,12 +58,9 @@ def _fit(training: DataFrame) -> Column:
     total, removed = training.agg(F.count("*"), F.count_if("removed_early")).first()
     if removed in (0, total):
         return F.lit((removed + 1) / (total + 2))
-    examples = training.select(
-        array_to_vector(F.array(*_predictors())).alias("features"), F.col("removed_early").cast("double").alias("label")
-    )
+    examples = training.select(feature_vector(_predictors()), F.col("removed_early").cast("double").alias("label"))
     fit = LogisticRegression(regParam=1 / total, tol=1e-5).fit(examples)
-    logit = fit.intercept + sum(value * float(weight) for value, weight in zip(_predictors(), fit.coefficients))
-    return 1 / (1 + F.exp(-logit))
+    return 1 / (1 + F.exp(-linear_score(fit, _predictors())))
 
 
 def predict(events: DataFrame, train_before: datetime, start: datetime, end: datetime) -> DataFrame:

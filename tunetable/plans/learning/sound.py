@@ -6,8 +6,6 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from fractions import Fraction
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,6 +13,7 @@ from pyspark.sql import functions as F
 from tunetable.functions.numbers import clamp, decimal_mean
 from tunetable.functions.times import instant
 from tunetable.plans.catalog.tracks import SCALED_MEASURES
+from tunetable.plans.learning.estimators import feature_vector, k_means, linear_score
 from tunetable.session import shuffle_partitions
 from tunetable.sources.schemas import Table
 from tunetable.sources.store import Store
@@ -112,9 +111,9 @@ def learn_clusters(features: DataFrame, clusters: int = 8, seed: int = 0) -> tup
         .count()
         .repartition(shuffle_partitions(features.sparkSession), *SCALED_MEASURES)
         .sortWithinPartitions(*SCALED_MEASURES)
-        .select(array_to_vector(F.array(*model.point())).alias("features"), "count")
+        .select(feature_vector(model.point()), "count")
     )
-    fitted = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=50, tol=0.005).fit(points)
+    fitted = k_means(clusters, seed).setWeightCol("count").fit(points)
     model = replace(model, centres=[centre.round(9).tolist() for centre in fitted.clusterCenters()])
 
     # K-means may leave clusters empty. Each is started again at the point that is farthest from its centre.
@@ -137,15 +136,12 @@ def estimate_energy(features: DataFrame, train_before: datetime) -> DataFrame:
     usable = features.dropna(subset=list(ENERGY_PREDICTORS))
     predictors = [F.col(name).cast("double") for name in ENERGY_PREDICTORS]
     trains = F.coalesce(F.isnotnull("energy") & (F.col("created_at") < instant(train_before)), F.lit(False))
-    training = usable.where(trains).select(
-        array_to_vector(F.array(*predictors)).alias("features"), F.col("energy").cast("double").alias("label")
-    )
+    training = usable.where(trains).select(feature_vector(predictors), F.col("energy").cast("double").alias("label"))
     if training.isEmpty():
         usable, estimate = usable.where("false"), F.lit(0.0)
     else:
         # A trace of regularization keeps the fit defined when a measure is constant or there are very few rows.
-        fit = LinearRegression(regParam=1e-9).fit(training)
-        estimate = fit.intercept + sum(value * float(weight) for value, weight in zip(predictors, fit.coefficients))
+        estimate = linear_score(LinearRegression(regParam=1e-9).fit(training), predictors)
     return usable.where(~trains).select(
         "track_id", F.col("energy").alias("known_energy"), clamp(estimate, 0.0, 1.0).alias("estimated_energy")
     )

@@ -22,6 +22,10 @@ RUNTIME_SETTINGS = {
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # An ingest compiles more expressions than the default cache holds, and a stream would do so for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -12,12 +12,12 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str):
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
-    def names(self, folder: str) -> list[str]:
-        """The names in a folder, sorted."""
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+    def names(self, pattern: str) -> list[str]:
+        """The names of the files and folders that match a glob, sorted."""
+        return [match.getPath().getName() for match in self._system.globStatus(self._path(pattern)) or []]
 
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those that match a glob, if any."""

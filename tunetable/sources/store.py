@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tunetable.session import configure
 from tunetable.sources.files import Files
 from tunetable.sources.schemas import Table
-from tunetable.sources.tables import Catalog, empty_table, table_path
+from tunetable.sources.tables import Catalog, empty_table
 
 # How many appends a partition may collect before `Store.compact` rewrites it.
 MAX_FOLDERS = 32
@@ -37,7 +37,7 @@ class Store:
         self.version: int = published.get("version", 0)
         self.progress: dict[str, int] = published.get("progress", {})
         self._folders: dict[str, list[str]] = published.get("folders", {})
-        self._adopted: dict[str, str] = published.get("adopted", {})
+        self._adopted: dict[str, list[str]] = published.get("adopted", {})
 
     @property
     def catalog(self) -> Catalog:
@@ -56,26 +56,42 @@ class Store:
         """How many folders each partition of a table is spread over."""
         return Counter(map(_partition_value, self._folders.get(table.name, [])))
 
+    def paths(self, table: Table) -> list[str]:
+        """The files or folders that hold a table."""
+        own = [f"{self.location}/{table.name}/{folder}" for folder in self._folders.get(table.name, [])]
+        return self._adopted.get(table.name, own)
+
     def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
         """Scan a table, or some of its partitions. A table that was never written is empty."""
-        reader = self.spark.read.schema(table.ddl)
-        if table.name in self._adopted:
-            return reader.parquet(self._adopted[table.name])
-        folders = self._folders.get(table.name, [])
+        paths = self.paths(table)
         if partitions is not None:
             wanted = set(map(str, partitions))
-            folders = [folder for folder in folders if _partition_value(folder) in wanted]
-        if not folders:
+            paths = [path for path in paths if _partition_value(path) in wanted]
+        if not paths:
             return empty_table(self.spark, table)
-        base = f"{self.location}/{table.name}"
-        paths = [f"{base}/{folder}" for folder in folders]
-        return reader.option("basePath", base).parquet(*paths).select(*table.columns)
+        base = {"basePath": f"{self.location}/{table.name}"} if table.partition else {}
+        return self.spark.read.schema(table.ddl).options(**base).parquet(*paths).selectExpr(*table.columns)
 
-    def adopt(self, data_dir: str, tables: Iterable[Table]) -> None:
-        """Start tables from a data folder, without copying it. Its files are only ever read."""
-        for table in tables:
-            self._folders.pop(table.name, None)
-            self._adopted[table.name] = table_path(data_dir, table)
+    def unused_folders(self) -> list[str]:
+        """The table folders that this version does not use, left by earlier versions and stopped jobs.
+
+        They are only listed, as a reader of an earlier version or a running writer may still need them.
+        """
+        unused = []
+        for name, folders in self._folders.items():
+            loads = {folder.partition("/")[0] for folder in folders}
+            for load in self._files.names(f"{self.location}/{name}/load=*"):
+                if load not in loads:
+                    unused.append(f"{name}/{load}")
+                    continue
+                parts = [f"{load}/{part}" for part in self._files.names(f"{self.location}/{name}/{load}/*=*")]
+                unused += [f"{name}/{part}" for part in parts if part not in folders]
+        return [f"{self.location}/{folder}" for folder in unused]
+
+    def adopt(self, table: Table, paths: Iterable[str]) -> None:
+        """Start an unpartitioned table from Parquet files elsewhere, without copying them. They are only ever read."""
+        self._folders.pop(table.name, None)
+        self._adopted[table.name] = list(paths)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -132,4 +148,4 @@ class Store:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         balanced = rows.hint("rebalance", table.partition).sortWithinPartitions(table.partition, *order)
         balanced.write.partitionBy(table.partition).parquet(path)
-        return [f"{folder}/{name}" for name in self._files.names(path) if name.startswith(f"{table.partition}=")]
+        return [f"{folder}/{name}" for name in self._files.names(f"{path}/{table.partition}=*")]

@@ -1,26 +1,14 @@
-"""Readers for a data folder, which holds each table as a Parquet file or folder named `<table>.parquet`."""
+"""Declared tables as DataFrames, and the catalog as a group of them."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tunetable.session import configure
 from tunetable.sources import schemas
 from tunetable.sources.schemas import Table
 
 
-def table_path(data_dir: str, table: Table) -> str:
-    """Where a data folder keeps a table."""
-    return f"{data_dir}/{table.name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Scan a table with its declared schema."""
-    return configure(spark).read.schema(table.ddl).parquet(table_path(data_dir, table))
-
-
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """The table without rows, in a form that the optimizer removes from joins and unions."""
     nulls = [f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in table.columns.items()]
@@ -71,8 +59,3 @@ class Catalog:
         """Make the tables available to `spark.sql` under their names."""
         for table in schemas.CATALOG_TABLES:
             self.read(table).createOrReplaceTempView(table.name)
-
-
-def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    """The catalog in a data folder."""
-    return Catalog(partial(read_table, spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tunetable.plans.events import log, rollup
 from tunetable.plans.ingest.load import check_exports, write_submission
 from tunetable.plans.ingest.records import Exports
-from tunetable.sources.schemas import EVENT_LOG, FEATURE_FILES, PLAYLIST_FILES
+from tunetable.sources.schemas import FEATURE_FILES, PLAYLIST_FILES
 from tunetable.sources.store import Store
 from tunetable.streaming.sinks import start_batches, start_updating
 
@@ -30,16 +30,12 @@ def start_rollup(events: DataFrame, location: str, interval: str | None = None)
 def start_feed(feed: DataFrame, log_location: str, rollup_location: str, interval: str | None = None) -> StreamingQuery:
     """Check raw feed rows, append the valid ones to the log and the rollup, and quarantine the rest.
 
-    A rollup that does not exist yet is first built from the log. Log and rollup each note the last batch that they
-    hold, so a job that stopped between the two writes completes only the missing one.
+    A rollup that does not exist yet is first built from the stored log.
     """
-    stored_log, states = Store(feed.sparkSession, log_location), Store(feed.sparkSession, rollup_location)
-    if not states.has(rollup.ROLLUP):
-        rollup.backfill(states, stored_log.read(EVENT_LOG), stored_log.progress)
+    log.create_rollup(feed.sparkSession, log_location, rollup_location)
 
     def handle(batch: DataFrame, number: int) -> None:
-        log.append_feed(Store(batch.sparkSession, log_location), batch, FEED_JOB, number)
-        rollup.add_batch(Store(batch.sparkSession, rollup_location), log.valid_events(batch), FEED_JOB, number)
+        log.insert_feed(batch, log_location, rollup_location, FEED_JOB, number)
 
     return start_batches(feed, log_location, FEED_JOB, handle, interval)
 

@@ -11,10 +11,10 @@ from tunetable.operators.joins import union_all
 from tunetable.plans.catalog.tracks import track_usage
 from tunetable.plans.defaults import AS_OF, new_store, working_catalog
 from tunetable.plans.events import log, rollup
+from tunetable.sources.readers import read_catalog, read_table
 from tunetable.sources.schemas import EVENT_FEED, EVENTS, FEATURE_FILES, PLAYLIST_FILES, Table
 from tunetable.sources.scratch import new_folder
 from tunetable.sources.store import Store
-from tunetable.sources.tables import read_catalog, read_table
 from tunetable.streaming import charts, loading, matching, playlists
 from tunetable.streaming.sources import EXPORT_FILES, replay
 

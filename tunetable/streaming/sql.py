@@ -1,12 +1,8 @@
 """What the streaming jobs end with, stated as batch queries in DuckDB's SQL. The tests compare the two."""
 
-from tunetable.plans.events.sql import ADDS, ARTIST_DAYS, ARTIST_DAYS_WITH_FEED, EDITS, daily_chart, pair_states
+from tunetable.plans.events.sql import ADDS, EDITS, HAS_ENERGY, daily_chart, pair_states
 from tunetable.plans.ingest.sql import ingest_steps
 
-ROLLED_UP_LOG = ARTIST_DAYS
-
-ROLLED_UP_LOG_AND_FEED = ARTIST_DAYS_WITH_FEED
-
 TRACK_USAGE_AFTER_INGEST = f"""WITH {ingest_steps(parents_in_run_order=True)}
 SELECT id, name, popularity, album_id, energy,
        (SELECT count(*) FROM final_playlist_tracks m WHERE m.track_id = id) AS playlist_count,
@@ -40,7 +36,7 @@ DAILY_CHART = f"SELECT * EXCLUDE (total_additions) FROM ({daily_chart()})"
 ENERGY_WINDOWS = f"""
 SELECT to_timestamp(start) AS window_start, to_timestamp(start + 86400) AS window_end,
        count(*) FILTER (action = 'add') AS additions, count(*) FILTER (action = 'remove') AS removals,
-       avg(energy) FILTER (action = 'add' AND energy > 0 AND NOT isnan(energy)) AS avg_energy
+       avg(energy) FILTER (action = 'add' AND {HAS_ENERGY}) AS avg_energy
 FROM (SELECT *, (floor(epoch(added_at) / 21600) - unnest([0, 1, 2, 3])) * 21600 AS start FROM {EDITS})
 GROUP BY start"""
 
