@@ -63,10 +63,10 @@ def stopping_before_publish(after: int = 0) -> Iterator[None]:
     """Expect the job in the block to die just before a store publishes, once it has done so `after` times."""
     publish, calls = Store.publish, itertools.count()
 
-    def publish_or_stop(store: Store, progress: Mapping[str, int] | None = None) -> None:
+    def publish_or_stop(store: Store) -> None:
         if next(calls) >= after:
             raise Stopped("stopped for the test")
-        publish(store, progress)
+        publish(store)
 
     with patch.object(Store, "publish", publish_or_stop), pytest.raises(Exception, match="stopped for the test"):
         yield

@@ -32,7 +32,8 @@ def events(spark):
 
 
 def test_top_artists_ignore_removals_and_cut_at_the_hour(events):
-    assert tuples(charts.top_artists(events, AS_OF)) == [("ar1", 1, 85, 2, 2), ("ar2", 1, 92, 1, 1), ("ar3", 1, 78, 1, 3)]
+    chart = charts.top_artists(events, AS_OF)
+    assert tuples(chart) == [("ar1", 1, 85, 2, 2), ("ar2", 1, 92, 1, 1), ("ar3", 1, 78, 1, 3)]
     assert tuples(charts.top_artists(events, utc("2024-01-03T12:00"), days=1, limit=1)) == [("ar1", 1, 85, 1, 1)]
 
 

@@ -156,9 +156,11 @@ def test_a_rebuild_forgets_what_was_stored_and_serves_sql(spark, awkward_dir):
 
 
 def test_files_on_disk_take_their_run_from_their_name(spark, tmp_path):
-    for name in ("v2-playlists-10.json", "playlists-9.json", "plain.json"):
+    for name in ("v2-playlists-10.json", "playlists-9.json", "plain é.json"):
         (tmp_path / name).write_text('{"name": "é"}', encoding="utf-8")
-    assert tuples(read_export_files(spark, str(tmp_path)), "run_id", "body") == [(n, '{"name": "é"}') for n in (0, 9, 10)]
+    (tmp_path / "no bytes 11.json").touch()
+    expected = [(run, '{"name": "é"}') for run in (0, 9, 10)] + [(11, "")]
+    assert tuples(read_export_files(spark, str(tmp_path)), "run_id", "body") == expected
     (tmp_path / "again-9.json").write_text("{}")
     with pytest.raises(ValueError, match="run number 9"):
         read_export_files(spark, str(tmp_path))

@@ -53,7 +53,8 @@ def test_a_hot_key_is_split_when_it_meets_an_aggregate(spark, plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["artist_summary", "daily_top_artists", "name_autocomplete", "playlist_top_artists_approx", "related_tracks"]
+    "name",
+    ["artist_summary", "daily_top_artists", "name_autocomplete", "playlist_top_artists_approx", "related_tracks"],
 )
 def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](spark, small_dir)))

@@ -59,11 +59,17 @@ def test_compaction_rewrites_only_scattered_partitions(spark, location):
 
 def test_a_second_writer_of_the_same_version_is_refused(spark, location):
     first, second = Store(spark, location), Store(spark, location)
-    first.publish({"feed": 4})
+    first.publish()
     with pytest.raises(FileExistsError):
         second.publish()
-    reader = Store(spark, location)
-    assert reader.has_applied("feed", 4) and not reader.has_applied("feed", 5) and not reader.has_applied("other", 0)
+
+
+def test_batches_are_noted_per_table_and_source(spark, location):
+    writer = Store(spark, location)
+    writer.mark_applied(PLAIN, {"feed": 4})
+    writer.publish()
+    asked = [(PLAIN, "feed", 3), (PLAIN, "feed", 4), (PLAIN, "feed", 5), (PLAIN, "other", 0), (MONTHLY, "feed", 4)]
+    assert [Store(spark, location).has_applied(*batch) for batch in asked] == [True, True, False, False, False]
 
 
 def test_adopted_files_are_only_read(spark, location, tmp_path):

@@ -15,6 +15,7 @@ from tunetable.sources.readers import read_catalog, read_table
 from tunetable.sources.schemas import EVENT_FEED, EVENT_LOG, EVENTS
 from tunetable.sources.store import Store
 from tunetable.streaming import charts, loading, matching, playlists, sql
+from tunetable.streaming.sinks import STREAM
 from tunetable.streaming.sources import read_export_stream, read_stream
 
 JOBS = {
@@ -94,8 +95,8 @@ def test_a_feed_that_stops_between_log_and_rollup_ends_with_each_row_once(spark,
 
     with stopping_before_publish(after=2):
         catch_up()
-    assert Store(spark, log_location).has_applied(loading.FEED_JOB, 0)
-    assert not Store(spark, rollup_location).has_applied(loading.FEED_JOB, 0)
+    assert Store(spark, log_location).has_applied(EVENT_LOG, STREAM, 0)
+    assert not Store(spark, rollup_location).has_applied(rollup.ROLLUP, STREAM, 0)
     catch_up()
     assert_matches_sql(Store(spark, log_location).read(EVENT_LOG), awkward_dir, events_sql.LOG_WITH_FEED)
     figures = rollup.daily_figures(Store(spark, rollup_location).read(rollup.ROLLUP))

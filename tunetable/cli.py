@@ -74,11 +74,16 @@ def _watch_events(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the daily rollup with one built from the whole log."""
-    progress = Store(spark, args.log).progress
+    progress = Store(spark, args.log).progress(EVENTS)
     rollup.backfill(Store(spark, args.rollup), read_table(spark, args.log, EVENTS), progress)
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+def _compact_log(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the months of the log that many appends have scattered."""
+    event_log.compact(Store(spark, args.log))
+
+
+def _compact_rollup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the rollup's states to one per day and artist."""
     rollup.compact(Store(spark, args.rollup))
 
@@ -153,7 +158,8 @@ def _parser() -> argparse.ArgumentParser:
     append = command("append-events", _append_events, "feed", "log", "rollup")
     append.add_argument("--batch", type=int, required=True, help="skipped unless above every earlier number")
     command("backfill-rollup", _backfill, "log", "rollup")
-    command("compact-rollup", _compact, "rollup")
+    command("compact-log", _compact_log, "log")
+    command("compact-rollup", _compact_rollup, "rollup")
 
     watch_exports = command("watch-exports", _watch_exports, "inbox", "catalog")
     watch_events = command("watch-events", _watch_events, "inbox", "log", "rollup")

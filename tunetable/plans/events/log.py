@@ -69,15 +69,16 @@ def append_events(store: Store, events: DataFrame, source: str, batch: int = 0)
     A source numbers its batches in rising order. One that the store has already published is skipped, so a job
     that stopped at any point can be run again.
     """
-    if store.has_applied(source, batch):
+    if store.has_applied(EVENT_LOG, source, batch):
         return
     store.append(EVENT_LOG, with_month(events))
-    store.publish({source: batch})
+    store.mark_applied(EVENT_LOG, {source: batch})
+    store.publish()
 
 
 def append_feed(store: Store, feed: DataFrame, source: str = EVENT_FEED.name, batch: int = 0) -> None:
     """As `append_events` for raw feed rows. Those that do not fit go to the quarantine in the same step."""
-    if store.has_applied(source, batch):
+    if store.has_applied(EVENT_LOG, source, batch):
         return
     run_together(
         store.spark,
@@ -86,7 +87,15 @@ def append_feed(store: Store, feed: DataFrame, source: str = EVENT_FEED.name, ba
             lambda: store.append(FEED_QUARANTINE, feed_rejects(feed)),
         ],
     )
-    store.publish({source: batch})
+    store.mark_applied(EVENT_LOG, {source: batch})
+    store.publish()
+
+
+def compact(store: Store) -> None:
+    """Rewrite the months that many appends have scattered over small files. Appends themselves never do."""
+    store.compact(EVENT_LOG)
+    store.compact(FEED_QUARANTINE)
+    store.publish()
 
 
 def insert_feed(feed: DataFrame, log_location: str, rollup_location: str, source: str, batch: int) -> None:
@@ -106,7 +115,7 @@ def create_rollup(spark: SparkSession, log_location: str, rollup_location: str)
     states = Store(spark, rollup_location)
     if not states.has(rollup.ROLLUP):
         stored = Store(spark, log_location)
-        rollup.backfill(states, stored.read(EVENT_LOG), stored.progress)
+        rollup.backfill(states, stored.read(EVENT_LOG), stored.progress(EVENT_LOG))
 
 
 def catalog_events(catalog: Catalog) -> DataFrame:

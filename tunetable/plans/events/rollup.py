@@ -85,16 +85,18 @@ def backfill(store: Store, events: DataFrame, progress: Mapping[str, int] | None
         progress: The last batch of each source that the events include, which `add_batch` will then skip.
     """
     store.replace(ROLLUP, daily_states(events))
-    store.publish(progress)
+    store.mark_applied(ROLLUP, progress or {})
+    store.publish()
 
 
 def add_batch(store: Store, events: DataFrame, source: str, batch: int) -> None:
     """Append the states of a numbered batch of events, unless the store has published that batch already."""
-    if store.has_applied(source, batch):
+    if store.has_applied(ROLLUP, source, batch):
         return
     store.append(ROLLUP, daily_states(events))
     store.compact(ROLLUP, merge_states)
-    store.publish({source: batch})
+    store.mark_applied(ROLLUP, {source: batch})
+    store.publish()
 
 
 def compact(store: Store, months: Iterable[int] | None = None) -> None:

@@ -137,6 +137,7 @@ def write_submission(store: Store, submission: Submission) -> None:
 
     writes: list[Callable[[], None]] = [partial(merge, table) for table in submission.checked]
     run_together(store.spark, [*writes, lambda: store.append(QUARANTINE, submission.rejects())])
+    store.compact(QUARANTINE)
 
 
 def changed_rows(store: Store, table: Table) -> DataFrame:

@@ -5,6 +5,9 @@ to declared schemas whose leaves are all text. That way a value of the wrong kin
 place of an object reads as null, and a word in place of a number is left for validation to report.
 """
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,13 +47,24 @@ def as_export_rows(files: DataFrame) -> DataFrame:
     )
 
 
+def _file_names(files: DataFrame) -> DataFrame:
+    return files.select(F.substring_index("path", "/", -1).alias("path"))
+
+
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a JSON file, a folder of them or a glob as export rows, one per file.
 
     Raises:
         ValueError: Two files have the same run number, which would leave their order open.
     """
-    files = as_export_rows(spark.read.format("binaryFile").load(path))
+    scan = spark.read.format("binaryFile").load(path).select("path", "content")
+    # Spark lists a file of no bytes but gives it no row, and such an export must count as malformed.
+    listed = scan.inputFiles()
+    if scan.count() < len(listed):
+        everything = spark.createDataFrame(pa.table({"path": [unquote(uri) for uri in listed]}))
+        skipped = _file_names(everything).exceptAll(_file_names(scan))
+        scan = scan.unionByName(skipped.withColumn("content", F.lit(b"")))
+    files = as_export_rows(scan)
     clash = files.groupBy("run_id").count().where("count > 1").first()
     if clash:
         raise ValueError(f"{clash['count']} files in {path} have the run number {clash.run_id} in their names")

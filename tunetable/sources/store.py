@@ -22,7 +22,9 @@ MAX_FOLDERS = 32
 
 
 def _partition_value(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    """The partition that a folder holds. An unpartitioned table has a single one, without a name."""
+    column, _, value = folder.rpartition("/")[2].partition("=")
+    return "" if column == "load" else value
 
 
 class Store:
@@ -35,7 +37,7 @@ class Store:
         newest = self._files.last_match(f"{self.location}/_versions/*.json")
         published = json.loads(self._files.read(newest)) if newest else {}
         self.version: int = published.get("version", 0)
-        self.progress: dict[str, int] = published.get("progress", {})
+        self._progress: dict[str, dict[str, int]] = published.get("progress", {})
         self._folders: dict[str, list[str]] = published.get("folders", {})
         self._adopted: dict[str, list[str]] = published.get("adopted", {})
 
@@ -48,9 +50,17 @@ class Store:
         """Whether the table was ever written or adopted, even without rows."""
         return table.name in self._folders or table.name in self._adopted
 
-    def has_applied(self, source: str, batch: int) -> bool:
-        """Whether this numbered batch of a source, or a later one, has been published."""
-        return source in self.progress and batch <= self.progress[source]
+    def progress(self, table: Table) -> dict[str, int]:
+        """The number of the last batch that a table holds from each of its sources."""
+        return dict(self._progress.get(table.name, {}))
+
+    def has_applied(self, table: Table, source: str, batch: int) -> bool:
+        """Whether a table holds this batch of a source, or a later one."""
+        return batch <= self.progress(table).get(source, batch - 1)
+
+    def mark_applied(self, table: Table, progress: Mapping[str, int]) -> None:
+        """Note the batches that a table's changes come from. The note is published together with them."""
+        self._progress[table.name] = self.progress(table) | dict(progress)
 
     def partitions(self, table: Table) -> Counter[str]:
         """How many folders each partition of a table is spread over."""
@@ -122,16 +132,11 @@ class Store:
             rows = self.read(table, scattered)
             self.replace_partitions(table, scattered, rows if merge is None else merge(rows))
 
-    def publish(self, progress: Mapping[str, int] | None = None) -> None:
-        """Show all changes to readers that open the location from now on.
-
-        Args:
-            progress: The batch of each source that the changes come from, for `has_applied`.
-        """
-        self.progress.update(progress or {})
+    def publish(self) -> None:
+        """Show all changes to readers that open the location from now on."""
         state = {
             "version": self.version + 1,
-            "progress": self.progress,
+            "progress": self._progress,
             "folders": self._folders,
             "adopted": self._adopted,
         }

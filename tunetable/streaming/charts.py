@@ -103,7 +103,7 @@ def start_daily_chart(
     events: DataFrame, location: str, limit: int = CHART_SIZE, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `DAILY_CHART`, the top artists of every day by exact distinct tracks, current."""
-    return start_updating(events, location, DAILY_CHART.name, partial(_update_chart, limit=limit), interval)
+    return start_updating(events, location, DAILY_CHART, partial(_update_chart, limit=limit), interval)
 
 
 def start_energy_windows(
@@ -124,7 +124,7 @@ def start_energy_windows(
     def update(store: Store, changed: DataFrame) -> None:
         replace_rows(store, ENERGY_WINDOWS, changed)
 
-    return start_updating(windows, location, ENERGY_WINDOWS.name, update, interval)
+    return start_updating(windows, location, ENERGY_WINDOWS, update, interval)
 
 
 def start_album_additions(
@@ -149,4 +149,4 @@ def start_album_additions(
         )
         fold_rows(store, ALBUM_WEEKS, counts, merge)
 
-    return start_updating(events, location, ALBUM_WEEKS.name, update, interval)
+    return start_updating(events, location, ALBUM_WEEKS, update, interval)

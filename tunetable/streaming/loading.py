@@ -9,22 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 from tunetable.plans.events import log, rollup
 from tunetable.plans.ingest.load import check_exports, write_submission
 from tunetable.plans.ingest.records import Exports
-from tunetable.sources.schemas import FEATURE_FILES, PLAYLIST_FILES
+from tunetable.sources.schemas import EVENT_LOG, FEATURE_FILES, PLAYLIST_FILES, TRACKS
 from tunetable.sources.store import Store
-from tunetable.streaming.sinks import start_batches, start_updating
-
-ROLLUP_JOB = "rollup_stream"
-FEED_JOB = "feed_stream"
-INGEST_JOB = "ingest_stream"
+from tunetable.streaming.sinks import STREAM, start_batches, start_updating
 
 
 def start_rollup(events: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
     """Append each batch's states to the daily rollup. Spark holds no state, so no watermark can drop an event."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        rollup.add_batch(Store(batch.sparkSession, location), batch, ROLLUP_JOB, number)
+        rollup.add_batch(Store(batch.sparkSession, location), batch, STREAM, number)
 
-    return start_batches(events, location, ROLLUP_JOB, handle, interval)
+    return start_batches(events, location, rollup.ROLLUP.name, handle, interval)
 
 
 def start_feed(feed: DataFrame, log_location: str, rollup_location: str, interval: str | None = None) -> StreamingQuery:
@@ -35,9 +31,9 @@ def start_feed(feed: DataFrame, log_location: str, rollup_location: str, interva
     log.create_rollup(feed.sparkSession, log_location, rollup_location)
 
     def handle(batch: DataFrame, number: int) -> None:
-        log.insert_feed(batch, log_location, rollup_location, FEED_JOB, number)
+        log.insert_feed(batch, log_location, rollup_location, STREAM, number)
 
-    return start_batches(feed, log_location, FEED_JOB, handle, interval)
+    return start_batches(feed, log_location, EVENT_LOG.name, handle, interval)
 
 
 def start_ingest(
@@ -59,4 +55,4 @@ def start_ingest(
         with check_exports(exports, store.catalog, parents_in_run_order=True) as submission:
             write_submission(store, submission)
 
-    return start_updating(files, location, INGEST_JOB, update, interval)
+    return start_updating(files, location, TRACKS, update, interval)

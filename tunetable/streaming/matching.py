@@ -46,7 +46,7 @@ def _append_new_events(store: Store, events: DataFrame) -> None:
 
 def start_deduplication(events: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
     """Append each distinct event to `DISTINCT_EVENTS` once, whenever and however often it is delivered."""
-    return start_updating(events, location, DISTINCT_EVENTS.name, _append_new_events, interval)
+    return start_updating(events, location, DISTINCT_EVENTS, _append_new_events, interval)
 
 
 def _new_matches(times: DataFrame, seconds: int) -> DataFrame:
@@ -91,4 +91,4 @@ def start_quick_removals(
 ) -> StreamingQuery:
     """Append to `QUICK_REMOVALS` each distinct addition and removal of a track that lie at most `seconds` apart."""
     update = partial(_append_quick_removals, seconds=seconds)
-    return start_updating(events, location, QUICK_REMOVALS.name, update, interval)
+    return start_updating(events, location, QUICK_REMOVALS, update, interval)

@@ -111,7 +111,7 @@ def start_playlist_sizes(events: DataFrame, location: str, interval: str | None
     A track's state follows its latest event by time, with a removal winning a tie. A batch adjusts the counts by
     the tracks that it edits, so one edit to a huge playlist does not have that playlist counted again.
     """
-    return start_updating(events, location, PLAYLIST_SIZES.name, _update_sizes, interval)
+    return start_updating(events, location, PLAYLIST_SIZES, _update_sizes, interval)
 
 
 def _number_sessions(spans: DataFrame, gap: Column) -> DataFrame:
@@ -158,4 +158,4 @@ def start_edit_sessions(
     if gap_seconds < 1:
         raise ValueError(f"gap_seconds must be at least 1, not {gap_seconds}")
     update = partial(_update_sessions, gap_seconds=gap_seconds)
-    return start_updating(events, location, EDIT_SESSIONS.name, update, interval)
+    return start_updating(events, location, EDIT_SESSIONS, update, interval)

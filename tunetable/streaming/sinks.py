@@ -16,6 +16,9 @@ from tunetable.sources.schemas import Table
 from tunetable.sources.scratch import staging
 from tunetable.sources.store import Store
 
+# The name under which a store notes the batches of the stream that feeds a table.
+STREAM = "stream"
+
 
 def start_batches(
     stream: DataFrame,
@@ -33,22 +36,23 @@ def start_batches(
 def start_updating(
     stream: DataFrame,
     location: str,
-    job: str,
+    table: Table,
     update: Callable[[Store, DataFrame], None],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Let `update` change a store's tables for each batch, and publish the changes with the batch's number."""
+    """Let `update` change a table, and any that go with it, and publish the changes with each batch's number."""
 
     def handle(batch: DataFrame, number: int) -> None:
         store = Store(batch.sparkSession, location)
-        if store.has_applied(job, number):
+        if store.has_applied(table, STREAM, number):
             # Spark saves the state of a stream's operators only when their output is read.
             batch.write.format("noop").mode("append").save()
             return
         update(store, batch)
-        store.publish({job: number})
+        store.mark_applied(table, {STREAM: number})
+        store.publish()
 
-    return start_batches(stream, location, job, handle, interval)
+    return start_batches(stream, location, table.name, handle, interval)
 
 
 def distinct_values(rows: DataFrame, column: str) -> list:

@@ -34,7 +34,10 @@ def read_stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def read_export_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON files that arrive in a folder, as `EXPORT_FILES`. Those with "features" in their name hold features."""
+    """The JSON files that arrive in a folder, as `EXPORT_FILES`.
+
+    Those with "features" in their name hold audio features. Spark passes over files of no bytes.
+    """
     reader = configure(spark).readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     files = as_export_rows(reader.option("maxBytesPerTrigger", _batch_bytes(spark)).load(folder))
     kind = F.when(F.col("file_name").contains("features"), FEATURE_FILES.name).otherwise(PLAYLIST_FILES.name)
