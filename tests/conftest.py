@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
-from tunetable.operators.skew import PAIRING_LIMIT_SETTING, TASK_LIMIT_SETTING
+from tests.support import EVERY_GROUP_IS_LARGE
 from tunetable.session import build_session, session_settings
 
 
@@ -62,5 +62,5 @@ def location(tmp_path) -> str:
 @pytest.fixture
 def every_group_is_large(spark) -> Iterator[None]:
     """Send even groups of a few rows down the routes for hot keys."""
-    with session_settings(spark, {TASK_LIMIT_SETTING: "4", PAIRING_LIMIT_SETTING: "3"}):
+    with session_settings(spark, EVERY_GROUP_IS_LARGE):
         yield

@@ -16,10 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tunetable.operators.skew import PAIRING_LIMIT_SETTING, TASK_LIMIT_SETTING
 from tunetable.sources.schemas import CATALOG_TABLES, Table
 from tunetable.sources.store import Store
 from tunetable.sources.tables import Catalog
 
+# Session settings that send even groups of a few rows down the routes for hot keys.
+EVERY_GROUP_IS_LARGE = {
+    TASK_LIMIT_SETTING: "4",
+    PAIRING_LIMIT_SETTING: "3",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+}
+
 
 def utc(text: str) -> datetime:
     """The instant that an ISO time without a zone names in UTC."""
@@ -81,7 +89,7 @@ def catalog_rows(spark: SparkSession, location: str) -> dict[str, list[tuple]]:
 @cache
 def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
-    database.execute("SET TimeZone = 'UTC'")
+    database.execute("SET GLOBAL TimeZone = 'UTC'")
     for path in Path(data_dir).glob("*.parquet"):
         database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return database
@@ -89,7 +97,7 @@ def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
-    return _database(data_dir).sql(statement).to_arrow_table()
+    return _database(data_dir).cursor().sql(statement).to_arrow_table()
 
 
 def _sort_key(value: object) -> tuple:

@@ -17,6 +17,7 @@ from tunetable.operators.ordering import ordered_groups
 from tunetable.operators.quantiles import exact_quantiles
 from tunetable.operators.set_similarity import similar_sets
 from tunetable.operators.skew import large_groups
+from tunetable.session import session_settings
 
 MEMBERS = "item int, group int"
 
@@ -79,7 +80,8 @@ def test_a_hot_group_is_found_and_cut_into_even_slices(spark):
     rows = spark.range(600_000).selectExpr("if(id % 3 = 0, -1, id div 50) AS key", "id")
     assert tuples(large_groups(rows, ["key"], 100_000), "key") == [(-1,)]
     assert large_groups(rows, ["key"], 400_000) is None
-    slices = tuples(ordered_groups(rows, ["key"], ["id"]).sliced.groupBy("_slice").count(), "count")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        slices = tuples(ordered_groups(rows, ["key"], ["id"]).sliced.groupBy("_slice").count(), "count")
     assert sum(size for (size,) in slices) == 200_000 and max(slices) < (40_000,)
 
 

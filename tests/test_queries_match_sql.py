@@ -1,8 +1,11 @@
 """Every query with an exact result gives the columns, types and rows of its SQL statement."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import EVERY_GROUP_IS_LARGE, assert_matches_sql
 from tunetable.plans.catalog import queries as catalog
 from tunetable.plans.catalog import sql as catalog_sql
 from tunetable.plans.discovery import queries as discovery
@@ -12,6 +15,7 @@ from tunetable.plans.events import sql as events_sql
 from tunetable.plans.ingest import queries as ingest
 from tunetable.plans.ingest import sql as ingest_sql
 from tunetable.plans.ingest import stages as ingest_stages
+from tunetable.session import session_settings
 from tunetable.streaming import queries as streaming
 from tunetable.streaming import sql as streaming_sql
 
@@ -101,14 +105,23 @@ STATEMENTS = {
     discovery.artist_collaboration_distance: discovery_sql.COLLABORATION_DISTANCES,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
+def comparisons(request, spark) -> dict[Callable, Future]:
+    """The selected comparisons on a data folder. A single small query leaves cores idle, so several run at once."""
+    data_dir = request.getfixturevalue(request.param)
+    settings = EVERY_GROUP_IS_LARGE if request.param == "awkward_dir" else {}
+
+    def compare(query: Callable) -> None:
+        session = spark.newSession()
+        with session_settings(session, settings):
+            assert_matches_sql(query(session, data_dir), data_dir, STATEMENTS[query])
 
-@each_query
-def test_on_typical_tables(spark, small_dir, query):
-    assert_matches_sql(query(spark, small_dir), small_dir, STATEMENTS[query])
+    selected = [test.callspec.params["query"] for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, query) for query in STATEMENTS if query in selected}
 
 
-@each_query
-def test_on_awkward_tables_by_the_routes_for_hot_keys(spark, awkward_dir, every_group_is_large, query):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, STATEMENTS[query])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_statement(comparisons, query):
+    comparisons[query].result()

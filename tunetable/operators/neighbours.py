@@ -31,7 +31,7 @@ def _curve_position(cell_size: float) -> Column:
 
 
 def nearest_neighbours(
-    points: DataFrame, k: int, cell_size: float, curves: int = 4, block_size: int = 512
+    points: DataFrame, k: int, cell_size: float, curves: int = 3, block_size: int = 256
 ) -> DataFrame:
     """For each row of string `id` and array `point`, `k` near other points, or all others if there are fewer.
 

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tunetable.operators.skew import large_groups, task_limit
-from tunetable.session import shuffle_partitions
 from tunetable.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -126,5 +125,4 @@ def ordered_groups(
 
 def _slice(rows: DataFrame, order: Order) -> DataFrame:
     """Cut rows into consecutive slices. They are written out because Spark may draw other bounds on a retry."""
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
-    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))

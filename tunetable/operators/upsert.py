@@ -19,10 +19,14 @@ def upsert(
     """Merge records into a stored table on its key.
 
     The records are folded to one per key before the shuffle, so a key that is submitted a billion times costs
-    no more than any other in the join. New rows get `as_of` in their audit columns. A stored row gets it as
-    `updated_at` only if its values end up different, which makes a second merge of the same records a no-op.
+    no more than any other in the join. The stored table is only filtered by the submitted keys, so where Spark
+    finds those few enough to broadcast, it is copied without a shuffle.
+
+    New rows get `as_of` in their audit columns. A stored row gets it as `updated_at` only if its values end up
+    different, which makes a second merge of the same records a no-op.
 
     Args:
+        stored: The table as it is, without nulls in its key.
         records: Rows with the table's key and value columns.
         order: The column of `records` by which a later record wins.
         nulls_overwrite: Whether the last record wins as a whole. Otherwise each column takes its last non-null
@@ -34,22 +38,24 @@ def upsert(
     key = list(table.key)
     if nulls_overwrite:
         latest = [f"max_by(struct({', '.join(table.values)}), {order}).{name} AS new_{name}" for name in table.values]
-        final = {name: f"if(submitted, new_{name}, {name})" for name in table.values}
+        final = {name: f"new_{name}" for name in table.values}
     else:
         latest = [f"max_by({name}, if({name} IS NULL, NULL, {order})) AS new_{name}" for name in table.values]
         final = {name: f"coalesce(new_{name}, {name})" for name in table.values}
-    folded = records.groupBy(*key).agg(F.lit(True).alias("submitted"), *map(F.expr, latest))
+    folded = records.groupBy(*key).agg(*map(F.expr, latest)) if latest else records.select(*key).distinct()
 
     # A table that is all key may have been stored with repeated rows.
-    current = stored if table.values else stored.distinct()
-    joined = current.withColumn("known", F.lit(True)).join(folded, key, "full")
+    current = (stored if table.values else stored.distinct()).where(" AND ".join(f"{name} IS NOT NULL" for name in key))
+    touched, untouched = (current.join(folded.select(*key), key, how) for how in ("left_semi", "left_anti"))
+    joined = folded.join(touched.withColumn("known", F.lit(True)), key, "left")
 
     is_new = F.col("known").isNull()
     differs = F.expr(" OR ".join(f"NOT ({value} <=> {name})" for name, value in final.items()) or "false")
     columns = {name: F.col(name) for name in key} | {name: F.expr(value) for name, value in final.items()}
     columns["created_at"] = F.when(is_new, instant(as_of)).otherwise(F.col("created_at"))
     columns["updated_at"] = F.when(is_new | differs, instant(as_of)).otherwise(F.col("updated_at"))
-    return joined.select(
+    merged = joined.select(
         *[columns[name].alias(name) for name in table.columns],
         F.when(is_new, INSERTED).when(differs, UPDATED).alias(CHANGE),
     )
+    return merged.unionByName(untouched, allowMissingColumns=True)

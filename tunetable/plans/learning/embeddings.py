@@ -13,13 +13,16 @@ from tunetable.operators.joins import lookup
 from tunetable.operators.ordering import ordered_groups, single_window
 from tunetable.operators.skew import task_limit
 from tunetable.plans.learning.estimators import k_means
-from tunetable.session import run_together, shuffle_partitions
+from tunetable.session import run_together
 from tunetable.sources.scratch import materialize
 from tunetable.sources.tables import Catalog
 
 # Tracks count as neighbours within stretches of this many.
 STRETCH_LENGTH = 50
 
+# ALS holds a block of the matrix in one task's memory.
+CELLS_PER_BLOCK = 5_000_000
+
 
 def _stretches(memberships: DataFrame) -> DataFrame:
     """Each membership's `track_id` with a 64-bit id of its `stretch`."""
@@ -43,7 +46,8 @@ def _unit_vectors(occurrences: DataFrame, dimensions: int, seed: int) -> DataFra
     distinct = occurrences.select("item", "stretch").distinct()
     counted = lookup(distinct, distinct.groupBy("item").agg(F.count("*").alias("stretches")), "item")
     cells = materialize(counted.withColumn("part", F.pmod("stretch", F.ceil(F.col("stretches") / task_limit(spark)))))
-    if cells.isEmpty():
+    cell_count = cells.count()
+    if not cell_count:
         return cells.select("item", "stretches", F.array().cast("array<float>").alias("vector"))
     parts, stretches = run_together(
         spark,
@@ -54,7 +58,8 @@ def _unit_vectors(occurrences: DataFrame, dimensions: int, seed: int) -> DataFra
     )
     ratings = cells.join(parts, ["item", "part"]).join(stretches, "stretch").selectExpr("user", "id", "1F AS rating")
     als = ALS(rank=dimensions, maxIter=8, regParam=0.1, implicitPrefs=True, alpha=20, itemCol="id", seed=seed)
-    factors = als.setNumBlocks(shuffle_partitions(spark)).fit(ratings).itemFactors
+    blocks = max(spark.sparkContext.defaultParallelism, cell_count // CELLS_PER_BLOCK)
+    factors = als.setNumBlocks(blocks).fit(ratings).itemFactors
     summed = F.array(*[F.sum(F.col("features")[index]) for index in range(dimensions)])
     vectors = (
         factors.join(parts, "id")
@@ -99,7 +104,7 @@ def artist_scenes(catalog: Catalog, scenes: int = 16, dimensions: int = 16, seed
 
 def scene_cohesion(catalog: Catalog, scenes: DataFrame) -> DataFrame:
     """One row with the chance that two credits in a playlist share a community, and that chance for any two."""
-    placements = (
+    placements = materialize(
         catalog.playlist_tracks.join(catalog.track_artists.distinct(), "track_id")
         .join(scenes.where("community IS NOT NULL"), "artist_id")
         .groupBy("playlist_id", "community")
