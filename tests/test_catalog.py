@@ -127,7 +127,7 @@ def test_additions_move_tracks_set_rejects_aside_and_can_be_repeated(spark, stor
     assert rejects == [(4, "orphan", "track_id"), (5, "missing", "playlist_id")]
     once = catalog_rows(spark, location)
     maintenance.add_tracks(store, additions, NOW)
-    assert catalog_rows(spark, location) == once
+    assert catalog_rows(spark, location) == once and store.read(maintenance.REJECTED_ADDITIONS).count() == 2
 
 
 def test_a_deletion_shows_with_its_children_gone_or_not_at_all(spark, store, location):

@@ -142,11 +142,12 @@ def test_a_stopped_ingest_changes_nothing_and_a_repeated_one_nothing_more(spark,
     assert catalog_rows(spark, location) == before
 
     ingest(Store(spark, location), *exports, NOW)
-    once = catalog_rows(spark, location)
+    once, rejects = catalog_rows(spark, location), tuples(Store(spark, location).read(QUARANTINE))
     reordered = [rows.orderBy("body").repartition(3) for rows in exports]
     report = ingest(Store(spark, location), *reordered, NOW)
     assert before != once == catalog_rows(spark, location)
     assert set(tuples(report, "inserted", "updated")) == {(0, 0)}
+    assert tuples(Store(spark, location).read(QUARANTINE)) == rejects
 
 
 def test_a_rebuild_forgets_what_was_stored_and_serves_sql(spark, awkward_dir):

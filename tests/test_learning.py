@@ -167,6 +167,11 @@ def test_early_removal_predictions_beat_the_base_rate_and_match_popularity(spark
     assert area(chances) >= area(-truth.popularity.to_numpy()) - 0.02
     assert reported() == pytest.approx({"log_loss": log_loss(chances), "area_under_roc": area(chances)}, abs=1e-4)
 
+    start, moment = utc("2024-01-08T00:00"), utc("2024-01-16T09:00")
+    earlier = read_table(spark, sample_dir, EVENTS).where(F.col("added_at") < moment)
+    blind = removals.predict(earlier, utc("2024-01-01T00:00"), start, moment).drop("removed_early")
+    assert [row[3] for row in tuples(blind)] == pytest.approx([row[4] for row in result if row[2] < moment])
+
 
 def test_early_removal_without_training_rows_is_an_even_chance(spark):
     events = frame(spark, EVENTS, [("p", "t", "a", utc("2024-01-09T00:00"), "add", 65535, float("nan"))])
@@ -191,6 +196,14 @@ def test_forecasts_beat_last_week_without_seeing_their_own(spark, sample_dir, re
     assert np.allclose([row[4] for row in tuples(forecasts.forecast_week(past, first_day))], forecast)
 
 
+def test_forecasts_keep_the_weekly_rhythm_through_an_outage_and_a_flood(spark):
+    monday, rhythm = utc("2024-01-01T12:00"), [10, 10, 10, 10, 20, 40, 30]
+    counts = {day: rhythm[day % 7] for day in range(84)} | {30: 0, 40: 20_000}
+    rows = [("p", "t", "a", monday + timedelta(day), "add") for day, count in counts.items() for _ in range(count)]
+    week = forecasts.forecast_week(frame(spark, EVENTS, rows), (monday + timedelta(84)).date())
+    assert [forecast for _, forecast in tuples(week, "date", "forecast")] == pytest.approx(rhythm, rel=0.1)
+
+
 def test_embeddings_place_held_out_tracks_near_their_playlists(spark, sample_dir):
     memberships = read_table(spark, sample_dir, PLAYLIST_TRACKS)
     is_history = F.col("added_at") < HISTORY_ENDS

@@ -32,7 +32,7 @@ def plan_of(capsys):
 
 
 def test_a_time_bound_skips_months_and_reaches_the_scan_with_few_columns(spark, small_dir, location, plan_of):
-    log.append_events(Store(spark, location), read_table(spark, small_dir, EVENTS), "history")
+    log.append_events(Store(spark, location), read_table(spark, small_dir, EVENTS), "history", 0)
     plan = plan_of(QUERIES["top_artists"](spark, location))
     assert re.search(r"PartitionFilters: .*month#\d+ >= 202401", plan)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(added_at.*EqualTo\(action,add\)", plan)

@@ -67,6 +67,12 @@ def test_shuffled_batches_a_stop_a_replay_and_compaction(spark, awkward_dir, tmp
     assert_matches_sql(result.select(run_sql(awkward_dir, statement).column_names), awkward_dir, statement)
 
 
+def test_a_job_refuses_to_start_without_the_checkpoint_of_its_table(spark, tmp_path, location):
+    rollup.add_batch(Store(spark, location), frame(spark, EVENTS, []), STREAM, 0)
+    with pytest.raises(ValueError, match="checkpoint"):
+        loading.start_rollup(read_stream(spark, str(tmp_path / "inbox-*"), EVENTS), location)
+
+
 def test_a_late_event_joins_two_sessions_across_weeks_in_a_running_job(spark, tmp_path, location):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -87,7 +93,7 @@ def test_a_late_event_joins_two_sessions_across_weeks_in_a_running_job(spark, tm
 
 def test_a_feed_that_stops_between_log_and_rollup_ends_with_each_row_once(spark, awkward_dir, tmp_path):
     inbox, log_location, rollup_location = (str(tmp_path / name) for name in ("inbox", "log", "rollup"))
-    log.append_events(Store(spark, log_location), read_table(spark, awkward_dir, EVENTS), "history")
+    log.append_events(Store(spark, log_location), read_table(spark, awkward_dir, EVENTS), "history", 0)
     read_table(spark, awkward_dir, EVENT_FEED).write.parquet(inbox)
 
     def catch_up() -> None:

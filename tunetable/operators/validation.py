@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tunetable.functions.numbers import parse_boolean, parse_decimal, parse_whole
 from tunetable.functions.text import json_document
 from tunetable.functions.times import parse_release_date
-from tunetable.operators.joins import lookup
+from tunetable.operators.joins import lookup, restrict
 from tunetable.sources.schemas import Table
+from tunetable.sources.store import Store
 
 MISSING = "missing"
 INVALID = "invalid"
@@ -32,6 +33,14 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where("problem IS NOT NULL").withColumn("record", record)
 
 
+def set_aside(store: Store, quarantine: Table, rejects: DataFrame, source: str) -> None:
+    """Append rejects to a quarantine, except those that it has from an earlier try at the same `source` values."""
+    if store.paths(quarantine):
+        rejects = rejects.exceptAll(restrict(store.read(quarantine), source, rejects.select(source)))
+    store.append(quarantine, rejects.hint("rebalance"))
+    store.compact(quarantine)
+
+
 def breaks_limit(table: Table, column: str) -> str:
     """A SQL condition that is true if the column has a value outside its declared limit."""
     return f"({table.limits.get(column, 'true')}) IS FALSE"

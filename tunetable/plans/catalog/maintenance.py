@@ -11,7 +11,7 @@ from tunetable.functions.times import instant
 from tunetable.operators.joins import Ids, lookup, restrict
 from tunetable.operators.ordering import ordered_groups
 from tunetable.operators.upsert import upsert
-from tunetable.operators.validation import accepted, check_links, check_values, rejected
+from tunetable.operators.validation import accepted, check_links, check_values, rejected, set_aside
 from tunetable.session import run_together
 from tunetable.sources.schemas import ALBUMS, CATALOG_TABLES, PLAYLIST_TRACKS, PLAYLISTS, TRACKS, Table
 from tunetable.sources.scratch import staging
@@ -52,7 +52,7 @@ def add_tracks(store: Store, additions: DataFrame, as_of: datetime) -> None:
     records = check_values(table, additions.withColumn("added_at", F.coalesce("added_at", instant(as_of))))
     with staging(store.spark) as stage:
         checked = stage(check_links(table, records, {name: store.read(parent) for name, parent in table.links.items()}))
-        store.append(REJECTED_ADDITIONS, rejected(checked).select(*REJECTED_ADDITIONS.columns))
+        set_aside(store, REJECTED_ADDITIONS, rejected(checked).select(*REJECTED_ADDITIONS.columns), "request_id")
         merged = upsert(table, store.read(table), accepted(checked), "request_id", as_of, nulls_overwrite=True)
         _publish(store, {table: merged})
 

@@ -63,7 +63,7 @@ def feed_rejects(feed: DataFrame) -> DataFrame:
     )
 
 
-def append_events(store: Store, events: DataFrame, source: str, batch: int = 0) -> None:
+def append_events(store: Store, events: DataFrame, source: str, batch: int) -> None:
     """Append typed events to the log, in new files. Repeated events stay, as the log has no key.
 
     A source numbers its batches in rising order. One that the store has already published is skipped, so a job
@@ -76,7 +76,7 @@ def append_events(store: Store, events: DataFrame, source: str, batch: int = 0)
     store.publish()
 
 
-def append_feed(store: Store, feed: DataFrame, source: str = EVENT_FEED.name, batch: int = 0) -> None:
+def append_feed(store: Store, feed: DataFrame, source: str, batch: int) -> None:
     """As `append_events` for raw feed rows. Those that do not fit go to the quarantine in the same step."""
     if store.has_applied(EVENT_LOG, source, batch):
         return

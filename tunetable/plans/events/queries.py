@@ -22,8 +22,8 @@ def _stored_states(events: DataFrame) -> DataFrame:
 def append_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the stored events out as a monthly log, append the valid feed rows to it, and return the whole log."""
     store = new_store(spark, "log")
-    log.append_events(store, read_table(spark, data_dir, EVENTS), source=EVENTS.name)
-    log.append_feed(store, read_table(spark, data_dir, EVENT_FEED))
+    log.append_events(store, read_table(spark, data_dir, EVENTS), EVENTS.name, batch=0)
+    log.append_feed(store, read_table(spark, data_dir, EVENT_FEED), EVENT_FEED.name, batch=0)
     return store.read(EVENT_LOG)
 
 
@@ -36,7 +36,7 @@ def events_from_catalog(spark: SparkSession, data_dir: str, as_of: datetime = AS
     """Write the stored memberships to a monthly log as add events that arrive at `as_of`, and return them."""
     store = new_store(spark, "log")
     events = log.catalog_events(read_catalog(spark, data_dir)).withColumn("inserted_at", instant(as_of))
-    log.append_events(store, events, source=PLAYLIST_TRACKS.name)
+    log.append_events(store, events, PLAYLIST_TRACKS.name, batch=0)
     return store.read(EVENT_LOG).drop("inserted_at")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tunetable.operators.joins import union_all
 from tunetable.operators.upsert import CHANGE, INSERTED, UPDATED, upsert
-from tunetable.operators.validation import MISSING, accepted, check_links, check_values, rejected
+from tunetable.operators.validation import MISSING, accepted, check_links, check_values, rejected, set_aside
 from tunetable.plans.ingest.records import Exports
 from tunetable.session import run_together
 from tunetable.sources.exports import MALFORMED
@@ -91,7 +91,6 @@ class Submission:
             union_all([files, *records])
             .withColumns({"fields": F.array_join(F.sort_array(names), ","), "message": message})
             .select(*QUARANTINE.columns)
-            .hint("rebalance")
         )
 
 
@@ -136,8 +135,7 @@ def write_submission(store: Store, submission: Submission) -> None:
         )
 
     writes: list[Callable[[], None]] = [partial(merge, table) for table in submission.checked]
-    run_together(store.spark, [*writes, lambda: store.append(QUARANTINE, submission.rejects())])
-    store.compact(QUARANTINE)
+    run_together(store.spark, [*writes, lambda: set_aside(store, QUARANTINE, submission.rejects(), "run_id")])
 
 
 def changed_rows(store: Store, table: Table) -> DataFrame:
@@ -165,7 +163,7 @@ def ingest(
 
     Within a file the first copy of an artist, album or track counts; across files, and for everything else, the
     last record wins. Nulls keep stored values, except in memberships, and nothing is ever removed. All tables and
-    the quarantine are published together, and loading the same files again changes no table.
+    the quarantine are published together, and loading the same files again changes none of them.
 
     Args:
         playlist_files: Export rows, from a table or from `read_export_files`.

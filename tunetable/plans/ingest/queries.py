@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunetable.operators.validation import set_aside
 from tunetable.plans.catalog.playlists import playlist_counts
 from tunetable.plans.defaults import AS_OF, ENERGETIC, new_store, working_catalog
 from tunetable.plans.ingest import inspection, load
@@ -85,7 +86,7 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark, "quarantine")
     catalog = read_catalog(spark, data_dir)
     with load.check_exports(read_exports(spark, data_dir), catalog, inspection.EXPORTED_TABLES) as submission:
-        store.append(load.QUARANTINE, submission.rejects())
+        set_aside(store, load.QUARANTINE, submission.rejects(), "run_id")
     store.publish()
     return store.read(load.QUARANTINE).drop("record")
 

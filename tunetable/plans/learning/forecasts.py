@@ -1,10 +1,10 @@
-"""Forecasts of each artist's daily additions: a smoothed level of its own times the weekly rhythm of all."""
+"""Forecasts of each artist's daily additions: its recent share of all additions times the expected total."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
-from statistics import fmean
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunetable.functions.times import utc_date
@@ -13,42 +13,68 @@ from tunetable.sources.scratch import materialize
 
 DAYS = 7
 
+# The weekly rhythm and the growth of the total are fitted to at most this many of the latest days.
+FITTED_DAYS = 16 * DAYS
 
-def _weekday_volumes(totals: Mapping[date, int]) -> list[float]:
-    """The mean additions on each weekday from Monday. One that has not been seen gets the mean of all days."""
-    by_weekday = [[total for day, total in totals.items() if day.weekday() == weekday] for weekday in range(DAYS)]
-    return [fmean(seen or totals.values() or [1]) for seen in by_weekday]
 
+def _expected_totals(totals: Mapping[date, int], days: Sequence[date]) -> list[float]:
+    """Extend daily totals by a ridge fit of their logarithm to weekday and time, within twice the highest seen."""
+    if not totals:
+        return [0.0] * len(days)
+    seen = sorted(totals)[-FITTED_DAYS:]
 
-def forecast_week(events: DataFrame, first_day: date, half_life_days: float = 10) -> DataFrame:
+    def terms(dates: Sequence[date]) -> np.ndarray:
+        return np.array([[*np.eye(DAYS)[day.weekday()], day.toordinal() / 30] for day in dates])
+
+    logs, middle = np.log([totals[day] for day in seen]), terms(seen).mean(axis=0)
+    known, wanted = terms(seen) - middle, terms(days) - middle
+    weights = np.linalg.solve(known.T @ known + 0.1 * np.eye(DAYS + 1), known.T @ logs)
+    return np.exp(np.minimum(logs.mean() + wanted @ weights, logs.max() + np.log(2))).tolist()
+
+
+def _daily_counts(events: DataFrame, first_day: date) -> DataFrame:
+    """Each artist's `count` per day and, before `first_day`, how much of it is `lasting`.
+
+    A day far above the artist's third best is a craze or a flood of redeliveries, and says little about next week.
+    """
+    daily = additions(events).groupBy("artist_id", utc_date("added_at").alias("date")).count()
+    past = F.when(F.col("date") < F.lit(first_day), F.col("count"))
+    best_first = Window.partitionBy("artist_id").orderBy(past.desc())
+    third_best = F.nth_value(past, 3).over(best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    ceiling = 2 * F.coalesce(third_best, F.lit(0)) + 5
+    return daily.withColumn("lasting", F.when(past.isNotNull(), F.least(past, ceiling)))
+
+
+def forecast_week(events: DataFrame, first_day: date, half_life_days: float = 14) -> DataFrame:
     """For each artist added before `first_day`, a `forecast` for that day and the six after it.
 
-    The level is a mean in which a day's weight halves every `half_life_days`. A day without any additions is taken
-    to be an outage and does not lower it. `actual` and `last_week` give the counts of the day and of a week before.
+    In an artist's share, a day's weight halves every `half_life_days`. A day without any additions is taken to be
+    an outage and counts for nothing. `actual` and `last_week` give the counts of the day and of a week before.
     """
-    daily = materialize(additions(events).groupBy("artist_id", utc_date("added_at").alias("date")).count())
-    age = F.datediff(F.lit(first_day), "date")
-    totals = dict(daily.where(age > 0).groupBy("date").sum("count").collect())
-    volumes = _weekday_volumes(totals)
+    daily = materialize(_daily_counts(events, first_day))
+    totals = dict(daily.where("lasting IS NOT NULL").groupBy("date").sum("lasting").collect())
     # Ages count from the last day seen, so that the weights cannot all vanish.
     last_seen = max(totals, default=first_day)
-    expected = sum(0.5 ** ((last_seen - day).days / half_life_days) * volumes[day.weekday()] for day in totals)
+    weighted_total = sum(0.5 ** ((last_seen - day).days / half_life_days) * total for day, total in totals.items())
     weight = F.pow(F.lit(0.5), F.datediff(F.lit(last_seen), "date") / half_life_days)
 
-    fortnight = [F.sum(F.when(age == -day, F.col("count")).otherwise(0)) for day in range(-DAYS, DAYS)]
+    offset = F.datediff("date", F.lit(first_day))
+    fortnight = [F.sum(F.when(offset == day, F.col("count")).otherwise(0)) for day in range(-DAYS, DAYS)]
     artists = daily.groupBy("artist_id").agg(
-        F.sum(F.when(age > 0, weight * F.col("count"))).alias("weighted"), F.array(*fortnight).alias("counts")
+        F.try_divide(F.sum(weight * F.col("lasting")), F.lit(weighted_total)).alias("share"),
+        F.array(*fortnight).alias("counts"),
     )
+    days = [first_day + timedelta(days=number) for number in range(DAYS)]
     week = [
         F.struct(
-            F.lit(first_day + timedelta(days=day)).alias("date"),
-            F.col("counts")[DAYS + day].alias("actual"),
-            F.col("counts")[day].alias("last_week"),
-            (F.col("weighted") * volumes[(first_day.weekday() + day) % DAYS] / (expected or 1)).alias("forecast"),
+            F.lit(day).alias("date"),
+            F.col("counts")[DAYS + number].alias("actual"),
+            F.col("counts")[number].alias("last_week"),
+            (F.col("share") * total).alias("forecast"),
         )
-        for day in range(DAYS)
+        for number, (day, total) in enumerate(zip(days, _expected_totals(totals, days)))
     ]
-    return artists.where("weighted IS NOT NULL").select("artist_id", F.inline(F.array(*week)))
+    return artists.where("share IS NOT NULL").select("artist_id", F.inline(F.array(*week)))
 
 
 def forecast_error(forecasts: DataFrame) -> DataFrame:

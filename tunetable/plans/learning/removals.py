@@ -16,6 +16,8 @@ from tunetable.sources.scratch import materialize
 
 WEEK = 7 * DAY
 
+RECENT_REMOVALS = {"playlist_id": "playlist_removals", "track_id": "track_removals"}
+
 # No estimate is closer than this to certainty.
 LEAST_PROBABILITY = 1e-4
 
@@ -45,12 +47,25 @@ def labelled_additions(events: DataFrame) -> DataFrame:
     )
 
 
+def _with_recent_removals(added: DataFrame, events: DataFrame) -> DataFrame:
+    """Add how many removals the playlist and the track had in the fixed week before that of each addition."""
+    week = time_slot("added_at", WEEK)
+    added = added.withColumn("week", week)
+    for key, name in RECENT_REMOVALS.items():
+        counts = events.where(F.col("action") == REMOVE).groupBy(key, (week + 1).alias("week"))
+        added = lookup(added, counts.agg(F.count("*").alias(name)), [key, "week"], "left").fillna(0, [name])
+    return added
+
+
 def _predictors() -> list[Column]:
-    """Popularity and energy, each 0 and flagged where it is unknown or off its scale."""
+    """Popularity and energy, each 0 and flagged where it is unknown or off its scale, and the recent removals."""
     popularity = F.when(F.col("popularity").between(0, 100), F.col("popularity") / 100)
     energy = F.when(F.col("energy") <= 1, F.col("energy").cast("double"))
-    values = [popularity, energy]
-    return [F.coalesce(value, F.lit(0.0)) for value in values] + [value.isNull().cast("double") for value in values]
+    return [
+        *[F.coalesce(value, F.lit(0.0)) for value in (popularity, energy)],
+        *[value.isNull().cast("double") for value in (popularity, energy)],
+        *map(F.log1p, RECENT_REMOVALS.values()),
+    ]
 
 
 def _fit(training: DataFrame) -> Column:
@@ -68,7 +83,7 @@ def predict(events: DataFrame, train_before: datetime, start: datetime, end: dat
 
     `start` should be a week or more after `train_before`, when the outcome of every training row is known.
     """
-    labelled = materialize(labelled_additions(events))
+    labelled = materialize(_with_recent_removals(labelled_additions(events), events))
     model = _fit(labelled.where(F.col("added_at") < instant(train_before)))
     probability = clamp(model, LEAST_PROBABILITY, 1 - LEAST_PROBABILITY)
     return labelled.where((F.col("added_at") >= instant(start)) & (F.col("added_at") < instant(end))).select(

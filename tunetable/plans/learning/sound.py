@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from fractions import Fraction
+from functools import partial
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
@@ -14,7 +15,7 @@ from tunetable.functions.numbers import clamp, decimal_mean
 from tunetable.functions.times import instant
 from tunetable.plans.catalog.tracks import SCALED_MEASURES
 from tunetable.plans.learning.estimators import feature_vector, k_means, linear_score
-from tunetable.session import shuffle_partitions
+from tunetable.session import run_together, shuffle_partitions
 from tunetable.sources.schemas import Table
 from tunetable.sources.store import Store
 from tunetable.sources.tables import small_table
@@ -47,15 +48,15 @@ class SoundModel:
         """A feature row's measures in standard units."""
         return self.standardize([F.col(name).cast("double") for name in SCALED_MEASURES])
 
-    def distances(self) -> Column:
-        """The array of a feature row's distances to all centres."""
-        point = self.point()
-        squares = [[(value - middle) ** 2 for value, middle in zip(point, centre)] for centre in self.centres]
-        return F.array(*[F.sqrt(sum(terms)) for terms in squares]).cast("array<double>")
+    def measure(self, features: DataFrame) -> DataFrame:
+        """Add each row's `point` in standard units and the array of its `distances` to all centres."""
+        squares = [[f"pow(point[{axis}] - {at!r}D, 2)" for axis, at in enumerate(centre)] for centre in self.centres]
+        distances = F.array(*[F.expr(f"sqrt({' + '.join(terms)})") for terms in squares]).cast("array<double>")
+        return features.withColumn("point", F.array(*self.point())).withColumn("distances", distances)
 
     def assign(self, features: DataFrame) -> DataFrame:
         """Add the nearest `cluster`, and the `distance` to its centre, to the fully analysed tracks."""
-        measured = features.dropna(subset=list(SCALED_MEASURES)).withColumn("distances", self.distances())
+        measured = self.measure(features.dropna(subset=list(SCALED_MEASURES)))
         nearest = "int(array_position(distances, array_min(distances)) - 1) AS cluster"
         return measured.selectExpr(*features.columns, nearest, "array_min(distances) AS distance")
 
@@ -93,7 +94,23 @@ def _members(model: SoundModel, analysed: DataFrame) -> list[Row]:
     return sorted(clusters, key=lambda cluster: [cluster[name] for name in ("energy", *SCALED_MEASURES)])
 
 
-def learn_clusters(features: DataFrame, clusters: int = 8, seed: int = 0) -> tuple[SoundModel, DataFrame]:
+def _best_centres(model: SoundModel, analysed: DataFrame, clusters: int, starts: int) -> list[Point]:
+    """Run k-means from several seeds, as a single start often settles with two styles in one cluster."""
+    spark = analysed.sparkSession
+    # A seed fixes the starting centres only if the points always lie in the same partitions and order.
+    points = (
+        analysed.groupBy(*SCALED_MEASURES)
+        .count()
+        .repartition(shuffle_partitions(spark), *SCALED_MEASURES)
+        .sortWithinPartitions(*SCALED_MEASURES)
+        .select(feature_vector(model.point()), "count")
+    )
+    runs = [partial(k_means(clusters, seed).setWeightCol("count").fit, points) for seed in range(starts)]
+    best = min(run_together(spark, runs), key=lambda fitted: fitted.summary.trainingCost)
+    return [centre.round(9).tolist() for centre in best.clusterCenters()]
+
+
+def learn_clusters(features: DataFrame, clusters: int = 8, starts: int = 4) -> tuple[SoundModel, DataFrame]:
     """Cluster the fully analysed tracks by k-means, numbering the clusters by ascending mean energy.
 
     Returns:
@@ -104,17 +121,7 @@ def learn_clusters(features: DataFrame, clusters: int = 8, seed: int = 0) -> tup
     if model is None:
         empty = SoundModel([], [])
         return empty, empty.assign(analysed).drop(*SCALED_MEASURES)
-
-    # The seed fixes the starting centres only if the points always lie in the same partitions and order.
-    points = (
-        analysed.groupBy(*SCALED_MEASURES)
-        .count()
-        .repartition(shuffle_partitions(features.sparkSession), *SCALED_MEASURES)
-        .sortWithinPartitions(*SCALED_MEASURES)
-        .select(feature_vector(model.point()), "count")
-    )
-    fitted = k_means(clusters, seed).setWeightCol("count").fit(points)
-    model = replace(model, centres=[centre.round(9).tolist() for centre in fitted.clusterCenters()])
+    model = replace(model, centres=_best_centres(model, analysed, clusters, starts))
 
     # K-means may leave clusters empty. Each is started again at the point that is farthest from its centre.
     members = _members(model, analysed)
@@ -124,8 +131,8 @@ def learn_clusters(features: DataFrame, clusters: int = 8, seed: int = 0) -> tup
 
     numbered = replace(model, centres=[model.centres[cluster.cluster] for cluster in members])
     centred = replace(model, centres=[model.standardize([row[name] for name in SCALED_MEASURES]) for row in members])
-    distance = centred.distances()[F.col("cluster")].alias("distance")
-    return centred, numbered.assign(analysed).select("track_id", "cluster", distance)
+    measured = centred.measure(numbered.assign(analysed))
+    return centred, measured.selectExpr("track_id", "cluster", "distances[cluster] AS distance")
 
 
 def estimate_energy(features: DataFrame, train_before: datetime) -> DataFrame:

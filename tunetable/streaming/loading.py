@@ -20,7 +20,7 @@ def start_rollup(events: DataFrame, location: str, interval: str | None = None)
     def handle(batch: DataFrame, number: int) -> None:
         rollup.add_batch(Store(batch.sparkSession, location), batch, STREAM, number)
 
-    return start_batches(events, location, rollup.ROLLUP.name, handle, interval)
+    return start_batches(events, location, rollup.ROLLUP, handle, interval)
 
 
 def start_feed(feed: DataFrame, log_location: str, rollup_location: str, interval: str | None = None) -> StreamingQuery:
@@ -33,7 +33,7 @@ def start_feed(feed: DataFrame, log_location: str, rollup_location: str, interva
     def handle(batch: DataFrame, number: int) -> None:
         log.insert_feed(batch, log_location, rollup_location, STREAM, number)
 
-    return start_batches(feed, log_location, EVENT_LOG.name, handle, interval)
+    return start_batches(feed, log_location, EVENT_LOG, handle, interval)
 
 
 def start_ingest(

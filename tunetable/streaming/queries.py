@@ -35,7 +35,7 @@ def stream_artist_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_to_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of the daily artist rollup, after streaming the raw feed into the stored log and its rollup."""
     stored_log, states = new_store(spark, "log"), new_folder(spark, "rollup")
-    log.append_events(stored_log, read_table(spark, data_dir, EVENTS), source=EVENTS.name)
+    log.append_events(stored_log, read_table(spark, data_dir, EVENTS), EVENTS.name, batch=0)
     feed = read_table(spark, data_dir, EVENT_FEED)
     replay(feed, EVENT_FEED, "inserted_at", lambda rows: loading.start_feed(rows, stored_log.location, states))
     return rollup.daily_figures(Store(spark, states).read(rollup.ROLLUP))

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tunetable.functions.times import month_number, month_of, utc_date
 from tunetable.operators.joins import union_all
+from tunetable.sources.files import Files
 from tunetable.sources.schemas import Table
 from tunetable.sources.scratch import staging
 from tunetable.sources.store import Store
@@ -23,14 +24,22 @@ STREAM = "stream"
 def start_batches(
     stream: DataFrame,
     location: str,
-    job: str,
+    table: Table,
     handle: Callable[[DataFrame, int], None],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Hand each batch's new or changed rows and its number to `handle`, which may see a batch again after a stop."""
+    """Hand each batch's new or changed rows and its number to `handle`, which may see a batch again after a stop.
+
+    Raises:
+        ValueError: A stream has written `table` but its checkpoint is gone. Batch numbers would start over, and
+            new batches would be taken for old ones.
+    """
+    spark, checkpoint = stream.sparkSession, f"{location}/_checkpoints/{table.name}"
+    if STREAM in Store(spark, location).progress(table) and not Files(spark, location).names(f"{checkpoint}/*"):
+        raise ValueError(f"{table.name} was written by a stream whose checkpoint {checkpoint} is missing")
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
-    return writer.option("checkpointLocation", f"{location}/_checkpoints/{job}").start()
+    return writer.option("checkpointLocation", checkpoint).start()
 
 
 def start_updating(
@@ -52,7 +61,7 @@ def start_updating(
         store.mark_applied(table, {STREAM: number})
         store.publish()
 
-    return start_batches(stream, location, table.name, handle, interval)
+    return start_batches(stream, location, table, handle, interval)
 
 
 def distinct_values(rows: DataFrame, column: str) -> list:
