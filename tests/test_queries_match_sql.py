@@ -37,6 +37,7 @@ STATEMENTS = {
     ingest_stages.exported_playlists: ingest_sql.EXPORTED_PLAYLISTS,
     ingest_stages.exported_features: ingest_sql.EXPORTED_FEATURES,
     ingest_stages.exported_credits: ingest_sql.EXPORTED_CREDITS,
+    ingest_stages.first_copies: ingest_sql.FIRST_COPIES,
     ingest_stages.normalized_artists: ingest_sql.NORMALIZED_ARTISTS,
     ingest_stages.normalized_albums: ingest_sql.NORMALIZED_ALBUMS,
     ingest_stages.normalized_tracks: ingest_sql.NORMALIZED_TRACKS,
@@ -66,10 +67,13 @@ STATEMENTS = {
     catalog.answer_playlist_requests: catalog_sql.PLAYLIST_ANSWERS,
     catalog.name_autocomplete: catalog_sql.NAME_SUGGESTIONS,
     catalog.add_playlist_tracks: catalog_sql.MEMBERSHIPS_AFTER_ADDITIONS,
+    catalog.addition_verdicts: catalog_sql.ADDITION_VERDICTS,
     catalog.delete_cascade: catalog_sql.KEYS_AFTER_DELETIONS,
     catalog.delete_albums_set_null: catalog_sql.TRACKS_AFTER_ALBUM_DELETIONS,
     catalog.renumber_playlist_positions: catalog_sql.RENUMBERED_POSITIONS,
     catalog.audit_catalog_constraints: catalog_sql.CONSTRAINT_VIOLATIONS,
+    catalog.catalog_bad_values: catalog_sql.BAD_VALUES,
+    catalog.catalog_repeated_keys: catalog_sql.REPEATED_KEYS,
     catalog.catalog_orphans: catalog_sql.ORPHANED_LINKS,
     catalog.tracks_missing_features: catalog_sql.TRACKS_WITHOUT_ENERGY,
     catalog.duplicate_track_releases: catalog_sql.DUPLICATE_RELEASES,

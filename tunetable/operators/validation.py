@@ -88,9 +88,7 @@ def check_values(table: Table, records: DataFrame) -> DataFrame:
     )
 
 
-def check_links(
-    table: Table, records: DataFrame, parents: Mapping[str, DataFrame], order: str | None = None
-) -> DataFrame:
+def check_links(records: DataFrame, parents: Mapping[str, DataFrame], order: str | None = None) -> DataFrame:
     """Mark records from `check_values` as orphans if a non-null link finds no parent.
 
     Args:

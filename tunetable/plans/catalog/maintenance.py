@@ -38,6 +38,13 @@ def import_catalog(store: Store, catalog: Catalog) -> None:
     _publish(store, {table: catalog.read(table).select(*table.columns) for table in CATALOG_TABLES})
 
 
+def check_additions(catalog: Catalog, additions: DataFrame, as_of: datetime) -> DataFrame:
+    """The additions for `add_tracks`, each with the `problem` and `fields` for which it would be rejected."""
+    records = additions.withColumn("added_at", F.coalesce("added_at", instant(as_of)))
+    parents = {column: catalog.read(parent) for column, parent in PLAYLIST_TRACKS.links.items()}
+    return check_links(check_values(PLAYLIST_TRACKS, records), parents)
+
+
 def add_tracks(store: Store, additions: DataFrame, as_of: datetime) -> None:
     """Add tracks to playlists or move them there, without shifting other tracks.
 
@@ -49,9 +56,8 @@ def add_tracks(store: Store, additions: DataFrame, as_of: datetime) -> None:
         as_of: The time for new rows and for additions without `added_at`.
     """
     table = PLAYLIST_TRACKS
-    records = check_values(table, additions.withColumn("added_at", F.coalesce("added_at", instant(as_of))))
     with staging(store.spark) as stage:
-        checked = stage(check_links(table, records, {name: store.read(parent) for name, parent in table.links.items()}))
+        checked = stage(check_additions(store.catalog, additions, as_of))
         set_aside(store, REJECTED_ADDITIONS, rejected(checked).select(*REJECTED_ADDITIONS.columns), "request_id")
         merged = upsert(table, store.read(table), accepted(checked), "request_id", as_of, nulls_overwrite=True)
         _publish(store, {table: merged})

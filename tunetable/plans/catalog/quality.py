@@ -5,19 +5,27 @@ from pyspark.sql import functions as F
 
 from tunetable.operators.joins import join_in_blocks, union_all
 from tunetable.operators.ordering import ordered_groups
-from tunetable.operators.validation import breaks_limit
+from tunetable.operators.validation import INVALID, MISSING, breaks_limit
 from tunetable.plans.catalog.tracks import with_features
 from tunetable.sources.schemas import CATALOG_TABLES, Table
 from tunetable.sources.tables import Catalog
 
 
+def _lacking(table: Table) -> dict[str, str]:
+    """For each required column, the SQL condition under which it counts as missing."""
+    is_null = {name: f"{name} IS NULL" for name in table.required}
+    return is_null | {name: f"({name} != '') IS NOT TRUE" for name in (*table.key, "name") if name in table.columns}
+
+
+def _row_label(table: Table) -> list[str]:
+    return [f"'{table.name}' AS table_name", f"array({', '.join(table.key)}) AS key"]
+
+
 def audit_table(table: Table, rows: DataFrame) -> DataFrame:
     """Count, in one scan, the rows that lack a required value, exceed a limit or repeat an earlier row's key."""
-    lacks = [f"{name} IS NULL" for name in (*table.key, *table.required)]
-    lacks += [f"{name} = ''" for name in (*table.key, "name") if name in table.columns]
     per_key = rows.groupBy(*table.key).agg(
         F.count("*").alias("copies"),
-        F.count_if(F.expr(" OR ".join(lacks))).alias("required"),
+        F.count_if(F.expr(" OR ".join(_lacking(table).values()))).alias("required"),
         F.count_if(F.expr(" OR ".join(breaks_limit(table, name) for name in table.limits))).alias("limits"),
     )
     totals = per_key.agg(
@@ -39,6 +47,30 @@ def audit(catalog: Catalog) -> DataFrame:
     return union_all(audit_table(table, catalog.read(table)) for table in CATALOG_TABLES)
 
 
+def bad_values(catalog: Catalog) -> DataFrame:
+    """The values behind the audit's counts: one row per stored value that is missing or outside its limit."""
+    parts = []
+    for table in CATALOG_TABLES:
+        faults = [(name, MISSING, condition) for name, condition in _lacking(table).items()]
+        faults += [(name, INVALID, breaks_limit(table, name)) for name in table.limits]
+        cells = ", ".join(f"'{name}', '{problem}', string({name}), {condition}" for name, problem, condition in faults)
+        parts.append(
+            catalog.read(table)
+            .where(" OR ".join(condition for _, _, condition in faults))
+            .selectExpr(*_row_label(table), f"stack({len(faults)}, {cells}) AS (field, problem, value, applies)")
+        )
+    return union_all(parts).where("applies").drop("applies")
+
+
+def repeated_keys(catalog: Catalog) -> DataFrame:
+    """The keys that a table holds more than once, with their numbers of rows."""
+    counts = union_all(
+        catalog.read(table).groupBy(*table.key).count().selectExpr(*_row_label(table), "count AS copies")
+        for table in CATALOG_TABLES
+    )
+    return counts.where("copies > 1")
+
+
 def orphans(catalog: Catalog) -> DataFrame:
     """For each link between tables, the ids that it names in vain and the number of rows that name each."""
     return union_all(

@@ -21,6 +21,12 @@ def _targets(spark: SparkSession, data_dir: str, op: str) -> DataFrame:
     return lookups.requests_for(_requests(spark, data_dir), op).select("target_id")
 
 
+def _additions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookups.requests_for(_requests(spark, data_dir), "add_track").selectExpr(
+        "request_id", "target_id AS playlist_id", "track_id", "position", "added_by", "added_at"
+    )
+
+
 def playlist_tracks_by_energy(
     spark: SparkSession, data_dir: str, min_energy: Threshold = ENERGETIC, playlist_ids: Ids = None
 ) -> DataFrame:
@@ -136,13 +142,16 @@ def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_playlist_tracks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The memberships after the waiting requests to add or move tracks are applied."""
     store = working_catalog(spark, data_dir)
-    additions = lookups.requests_for(_requests(spark, data_dir), "add_track").selectExpr(
-        "request_id", "target_id AS playlist_id", "track_id", "position", "added_by", "added_at"
-    )
-    maintenance.add_tracks(store, additions, as_of)
+    maintenance.add_tracks(store, _additions(spark, data_dir), as_of)
     return store.read(schemas.PLAYLIST_TRACKS)
 
 
+def addition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each waiting request to add a track, why it would be rejected, or nulls if it would be accepted."""
+    checked = maintenance.check_additions(read_catalog(spark, data_dir), _additions(spark, data_dir), AS_OF)
+    return checked.select("request_id", "playlist_id", "track_id", "problem", "fields")
+
+
 def delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the waiting deletions of playlists and tracks, and list the keys that survive in the tables touched."""
     store = working_catalog(spark, data_dir)
@@ -173,6 +182,16 @@ def audit_catalog_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit(read_catalog(spark, data_dir))
 
 
+def catalog_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored values that are missing or out of range, with their rows' keys, so that they can be repaired."""
+    return quality.bad_values(read_catalog(spark, data_dir))
+
+
+def catalog_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that are stored more than once."""
+    return quality.repeated_keys(read_catalog(spark, data_dir))
+
+
 def catalog_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links in the stored catalog that find no parent."""
     return quality.orphans(read_catalog(spark, data_dir))

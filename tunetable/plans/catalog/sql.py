@@ -224,56 +224,85 @@ SELECT *, position <> old_position AS changed FROM (
            (row_number() OVER (PARTITION BY playlist_id ORDER BY m.position, added_at, track_id) - 1)::INT AS position
     FROM playlist_tracks m)"""
 
-# Per table: its key, when a row has its required values, and when it exceeds a limit.
-_RULES = {
-    "artists": (
-        "id",
-        "id <> '' AND name <> ''",
-        "length(id) > 255 OR length(name) > 500 OR popularity NOT BETWEEN 0 AND 100 OR followers < 0",
-    ),
-    "albums": (
-        "id",
-        "id <> '' AND name <> '' AND album_type IS NOT NULL",
-        "length(id) > 255 OR length(name) > 500 OR album_type NOT IN ('album', 'single', 'compilation')",
-    ),
-    "tracks": (
-        "id",
-        "id <> '' AND name <> '' AND duration_ms IS NOT NULL",
-        "greatest(length(id), length(album_id)) > 255 OR length(name) > 500 OR popularity NOT BETWEEN 0 AND 100"
-        " OR duration_ms NOT BETWEEN 1 AND 4294967295",
-    ),
-    "playlists": (
-        "id",
-        "id <> '' AND name <> ''",
-        "greatest(length(id), length(owner), length(snapshot)) > 255 OR length(name) > 500",
-    ),
-    "playlist_tracks": (
-        "playlist_id, track_id",
-        "playlist_id <> '' AND track_id <> '' AND added_at IS NOT NULL AND position IS NOT NULL",
-        "greatest(length(playlist_id), length(track_id), length(added_by)) > 255 OR position < 0",
-    ),
-    "audio_features": (
-        "track_id",
-        "track_id <> ''",
-        "length(track_id) > 255 OR least(danceability, energy, valence) < 0 OR tempo <= 0 OR mode NOT IN (0, 1)"
-        " OR greatest(danceability, energy, valence) > 1 OR key_signature NOT BETWEEN -1 AND 11",
-    ),
-    "track_artists": (
-        "track_id, artist_id",
-        "track_id <> '' AND artist_id <> ''",
-        "greatest(length(track_id), length(artist_id)) > 255",
-    ),
+ADDITION_VERDICTS = """
+SELECT request_id, target_id AS playlist_id, track_id,
+       CASE WHEN missing <> '' THEN 'missing' WHEN invalid <> '' THEN 'invalid' WHEN orphan <> '' THEN 'orphan' END
+           AS problem,
+       coalesce(nullif(missing, ''), nullif(invalid, ''), nullif(orphan, '')) AS fields
+FROM (SELECT *, concat_ws(',', if(target_id IS NULL, 'playlist_id', NULL), if(track_id IS NULL, 'track_id', NULL),
+                          if(position IS NULL, 'position', NULL)) AS missing,
+             concat_ws(',', if(length(added_by) > 255, 'added_by', NULL), if(position < 0, 'position', NULL))
+                 AS invalid,
+             concat_ws(',', if(target_id IN (SELECT id FROM playlists), NULL, 'playlist_id'),
+                       if(track_id IN (SELECT id FROM tracks), NULL, 'track_id')) AS orphan
+      FROM catalog_requests WHERE op = 'add_track')"""
+
+# Per table, its key and the other columns that have a rule.
+_CHECKED = {
+    "artists": (["id"], ["name", "popularity", "followers"]),
+    "albums": (["id"], ["name", "album_type"]),
+    "tracks": (["id"], ["name", "duration_ms", "popularity", "album_id"]),
+    "playlists": (["id"], ["name", "owner", "snapshot"]),
+    "playlist_tracks": (["playlist_id", "track_id"], ["added_at", "added_by", "position"]),
+    "audio_features": (["track_id"], _MEASURES.split(", ")),
+    "track_artists": (["track_id", "artist_id"], []),
 }
 
-TABLE_SIZES = " UNION ALL ".join(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in _RULES)
+_NEVER_NULL = ("album_type", "duration_ms", "added_at", "position")
+
+# When a column exceeds its limit. Any other is text of at most 255 characters.
+_EXCESSIVE = {
+    "name": "length(name) > 500",
+    "popularity": "popularity NOT BETWEEN 0 AND 100",
+    "followers": "followers < 0",
+    "album_type": "album_type NOT IN ('album', 'single', 'compilation')",
+    "duration_ms": "duration_ms NOT BETWEEN 1 AND 4294967295",
+    "added_at": "false",
+    "position": "position < 0",
+    **{name: f"{name} NOT BETWEEN 0 AND 1" for name in ("danceability", "energy", "valence")},
+    "tempo": "tempo <= 0",
+    "key_signature": "key_signature NOT BETWEEN -1 AND 11",
+    "mode": "mode NOT IN (0, 1)",
+}
+
+
+def _faults(table: str) -> dict[str, dict[str, str]]:
+    key, others = _CHECKED[table]
+    missing = {name: f"coalesce({name}, '') = ''" for name in key + others if name in (*key, "name")}
+    missing |= {name: f"{name} IS NULL" for name in others if name in _NEVER_NULL}
+    invalid = {name: _EXCESSIVE.get(name, f"length({name}) > 255") for name in key + others}
+    return {"missing": missing, "invalid": invalid}
+
+
+TABLE_SIZES = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, count(*) AS row_count FROM {table}" for table in _CHECKED
+)
 
 CONSTRAINT_VIOLATIONS = " UNION ALL ".join(
     f"""
 SELECT '{table}' AS table_name, unnest(['required', 'limits', 'unique']) AS rule, count(*) AS rows_checked,
-       unnest([count(*) FILTER (({complete}) IS NOT TRUE), count(*) FILTER ({excessive}),
-               count(*) - count(DISTINCT [{key}])]) AS violations
+       unnest([count(*) FILTER ({" OR ".join(_faults(table)["missing"].values())}),
+               count(*) FILTER ({" OR ".join(_faults(table)["invalid"].values())}),
+               count(*) - count(DISTINCT [{", ".join(key)}])]) AS violations
 FROM {table}"""
-    for table, (key, complete, excessive) in _RULES.items()
+    for table, (key, _) in _CHECKED.items()
+)
+
+BAD_VALUES = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, [{", ".join(key)}] AS key, '{name}' AS field, '{problem}' AS problem,
+       {name}::VARCHAR AS value
+FROM {table} WHERE {condition}"""
+    for table, (key, _) in _CHECKED.items()
+    for problem, conditions in _faults(table).items()
+    for name, condition in conditions.items()
+)
+
+REPEATED_KEYS = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, [{", ".join(key)}] AS key, count(*) AS copies
+FROM {table} GROUP BY key HAVING copies > 1"""
+    for table, (key, _) in _CHECKED.items()
 )
 
 ORPHANED_LINKS = " UNION ALL ".join(

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tunetable.functions.arrays import collect_in_order
 from tunetable.functions.times import utc_date
+from tunetable.operators.joins import restrict
 from tunetable.operators.ordering import single_window, top_overall, top_per_group
 from tunetable.operators.quantiles import exact_quantiles
 from tunetable.plans.events.filters import measured_additions, trailing_days
-from tunetable.sources.scratch import materialize
 
 QUANTILES = {"energy_p25": 0.25, "energy_p50": 0.5, "energy_p90": 0.9}
 
@@ -32,12 +32,15 @@ def playlist_totals(events: DataFrame, min_events: int = 1) -> DataFrame:
 def energy_distribution(events: DataFrame, min_events: int = 5, limit: int = 20, artists: int = 5) -> DataFrame:
     """The playlists of highest mean energy, with exact energy quantiles and their most frequent artists.
 
-    The playlists are chosen from counts and means alone, and the costly figures are worked out only for them.
+    The `limit` playlists are chosen from counts and means alone. Their ids then filter the scan for the costly
+    figures, which skips most of a log that is sorted by playlist.
     """
     order = [F.desc("avg_energy"), "playlist_id"]
-    leaders = materialize(top_overall(playlist_totals(events, min_events), order, limit, "playlist_rank"))
-    theirs = measured_additions(events).join(leaders.select("playlist_id", "total_tracks"), "playlist_id")
-    quantiles = exact_quantiles(theirs, "playlist_id", "energy", "total_tracks", QUANTILES)
+    chosen = top_overall(playlist_totals(events, min_events), order, limit, "playlist_rank").toArrow()
+    leaders = events.sparkSession.createDataFrame(chosen)
+    theirs = restrict(measured_additions(events), "playlist_id", chosen["playlist_id"].to_pylist())
+    sized = theirs.join(leaders.select("playlist_id", "total_tracks"), "playlist_id")
+    quantiles = exact_quantiles(sized, "playlist_id", "energy", "total_tracks", QUANTILES)
     favourites = (
         _frequent_artists(theirs, artists)
         .groupBy("playlist_id")

@@ -7,7 +7,14 @@ from tunetable.functions.text import empty_to_null, is_filled, trim_name
 from tunetable.functions.times import instant, parse_export_time
 from tunetable.operators.joins import lookup, union_all
 from tunetable.operators.validation import accepted, check_values, rejected
-from tunetable.plans.ingest.records import Exports, is_membership, is_playlist_header, item_credits
+from tunetable.plans.ingest.records import (
+    COPY_ORDER,
+    NESTED_ENTITIES,
+    Exports,
+    is_membership,
+    is_playlist_header,
+    item_credits,
+)
 from tunetable.sources.schemas import AUDIO_FEATURES, CATALOG_TABLES, TRACK_ARTISTS
 from tunetable.sources.scratch import materialize
 
@@ -35,6 +42,16 @@ def item_history(exports: Exports) -> DataFrame:
     )
 
 
+def counted_copies(exports: Exports) -> DataFrame:
+    """For each artist, album and track of a file: where the copy that counts is, and how many others are ignored."""
+    return union_all(
+        exports.copies(table)
+        .groupBy("run_id", F.lit(table.name).alias("table_name"), "id")
+        .agg(F.min(F.struct(*COPY_ORDER)).alias("first"), (F.count("*") - 1).alias("ignored_copies"))
+        for table in NESTED_ENTITIES
+    ).select("run_id", "table_name", "id", "first.playlist_index", "first.position", "ignored_copies")
+
+
 def run_statistics(exports: Exports) -> DataFrame:
     """Per playlist file, the shapes of the run's files and how many records they submit to each table.
 

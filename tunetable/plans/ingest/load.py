@@ -117,7 +117,7 @@ def check_exports(
         def check(table: Table) -> DataFrame:
             parents = {name: _parent_ids(catalog.read(parent), checked[parent]) for name, parent in table.links.items()}
             records = check_values(table, exports.records(table))
-            return stage(check_links(table, records, parents, "run_id" if parents_in_run_order else None))
+            return stage(check_links(records, parents, "run_id" if parents_in_run_order else None))
 
         for generation in generations(tables):
             checked.update(zip(generation, run_together(spark, [partial(check, table) for table in generation])))

@@ -23,6 +23,10 @@ from tunetable.sources.exports import MALFORMED, feature_entries, playlist_entri
 from tunetable.sources.schemas import Table
 from tunetable.sources.tables import empty_table
 
+# The entities that a file repeats wherever they occur, and where each is nested. Only a file's first copy counts.
+NESTED_ENTITIES = {schemas.ARTISTS: "artist", schemas.ALBUMS: "track.album", schemas.TRACKS: "track"}
+COPY_ORDER = ("playlist_index", "position", "credit_index")
+
 
 def item_credits() -> Column:
     """An item's track artists followed by its album artists."""
@@ -39,13 +43,6 @@ def is_membership() -> Column:
     return is_filled("playlist_id") & is_filled("track.id")
 
 
-def _first_copies(entries: DataFrame, entity: str, *finer_order: str) -> DataFrame:
-    """The fields of the first copy of each entity in each file. Later copies are never looked at."""
-    order = ["playlist_index", "position", *finer_order]
-    copies = entries.select("run_id", *order, f"{entity}.*").where(is_filled("id"))
-    return first_per_group(copies, ["run_id", "id"], order).withColumn("arrival", F.col("run_id"))
-
-
 @dataclass(frozen=True)
 class Exports:
     """Parsed playlist and feature files. `as_of` replaces times that are missing or unreadable."""
@@ -94,9 +91,19 @@ class Exports:
             "run_id", "playlist_index", "position", F.posexplode(item_credits()).alias("credit_index", "artist")
         )
 
+    def copies(self, table: Table) -> DataFrame:
+        """Every copy of an artist, album or track, with its raw fields and its `COPY_ORDER` in its file."""
+        items = self.items.withColumn("credit_index", F.lit(0))
+        entries = self.credits() if table is schemas.ARTISTS else items
+        return entries.select("run_id", *COPY_ORDER, f"{NESTED_ENTITIES[table]}.*").where(is_filled("id"))
+
+    def _first_copies(self, table: Table) -> DataFrame:
+        first = first_per_group(self.copies(table), ["run_id", "id"], COPY_ORDER)
+        return first.withColumn("arrival", F.col("run_id"))
+
     def artists(self) -> DataFrame:
         """The first copy per file of each artist that is credited on a track or an album."""
-        return _first_copies(self.credits(), "artist", "credit_index").select(
+        return self._first_copies(schemas.ARTISTS).select(
             "run_id",
             "arrival",
             "id",
@@ -107,7 +114,7 @@ class Exports:
 
     def albums(self) -> DataFrame:
         """The first copy per file of each album."""
-        return _first_copies(self.items, "track.album").select(
+        return self._first_copies(schemas.ALBUMS).select(
             "run_id",
             "arrival",
             "id",
@@ -118,7 +125,7 @@ class Exports:
 
     def tracks(self) -> DataFrame:
         """The first copy per file of each track, whatever its playlist."""
-        return _first_copies(self.items, "track").select(
+        return self._first_copies(schemas.TRACKS).select(
             "run_id",
             "arrival",
             "id",
@@ -168,7 +175,7 @@ class Exports:
 
     def track_artists(self) -> DataFrame:
         """The distinct track credits on the first copy per file of each track. Album credits give none."""
-        credited = _first_copies(self.items, "track").select(
+        credited = self._first_copies(schemas.TRACKS).select(
             "run_id",
             "arrival",
             F.col("id").alias("track_id"),

@@ -273,6 +273,14 @@ EXPORTED_CREDITS = f"""WITH {_PARSED}
 SELECT * EXCLUDE (artist), artist ->> '$.id' AS artist_id, artist ->> '$.name' AS artist_name
 FROM (SELECT run_id, playlist_index, position, {_elements("credits", "artist", "credit_index")} FROM items)"""
 
+FIRST_COPIES = f"""WITH {_PARSED}
+SELECT run_id, table_name, id, playlist_index, position, count(*) OVER entity - 1 AS ignored_copies
+FROM (SELECT *, 'tracks' AS table_name, track_id AS id FROM items
+      UNION ALL SELECT *, 'albums', album_id FROM items
+      UNION ALL SELECT *, 'artists', unnest(credits) ->> '$.id' FROM items)
+WHERE id <> '' WINDOW entity AS (PARTITION BY run_id, table_name, id)
+QUALIFY row_number() OVER (entity ORDER BY playlist_index, position) = 1"""
+
 
 def _changed(table: str) -> str:
     key = _KEYS[table]

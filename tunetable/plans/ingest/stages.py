@@ -15,6 +15,7 @@ from tunetable.plans.ingest import inspection, load
 from tunetable.plans.ingest.queries import ingested, read_exports
 from tunetable.sources import schemas
 from tunetable.sources.schemas import Table
+from tunetable.sources.scratch import materialize
 
 
 def exported_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +37,11 @@ def exported_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return credits.selectExpr("*", "artist.id AS artist_id", "artist.name AS artist_name").drop("artist")
 
 
+def first_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item from which each file's record of an artist, album or track is taken, and its ignored later copies."""
+    return inspection.counted_copies(read_exports(spark, data_dir, features=False).staged(materialize))
+
+
 def _normalized(spark: SparkSession, data_dir: str, table: Table, as_of: datetime = AS_OF) -> DataFrame:
     exports = read_exports(spark, data_dir, as_of, features=table is schemas.AUDIO_FEATURES)
     good = check_values(table, exports.records(table)).where("problem IS NULL")

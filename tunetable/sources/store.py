@@ -32,7 +32,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = configure(spark)
-        self.location = location.rstrip("/")
+        self.location = str(location).rstrip("/")
         self._files = Files(spark, self.location)
         newest = self._files.last_match(f"{self.location}/_versions/*.json")
         published = json.loads(self._files.read(newest)) if newest else {}
