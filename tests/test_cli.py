@@ -34,6 +34,7 @@ def test_ingest_then_ask_for_a_playlist_and_an_artist(run, tmp_path, location):
     assert document["tracks"][0]["audio_features"]["energy"] == 0.73
     summary = json.loads(run("artist", "ar1", "--catalog", location))
     assert list(summary["average_audio_features"].values()) == [0.757, 0.298, 0.334, 144.041]
+    run("artist", "ar1", "--catalog", tmp_path / "nowhere", exit_code=1)
     run("playlist", "P1", "--catalog", location, exit_code=1)
     run("playlist", "p1", "--catalog", location, "--min-energy", 2, exit_code=1)
 

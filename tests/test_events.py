@@ -102,11 +102,13 @@ def test_the_log_grows_by_sorted_monthly_files_and_takes_a_batch_once(spark, loc
 
     log.append_events(Store(spark, location), stored, "history", 0)
     before = log_files()
+    writer = Store(spark, location)
     with stopping_before_publish():
-        log.append_feed(Store(spark, location), feed, "feed", 7)
+        log.append_feed(writer, feed, "feed", 7)
     assert log_files() == before
-    for _ in range(2):
-        log.append_feed(Store(spark, location), feed, "feed", 7)
+    log.append_feed(writer, feed, "feed", 7)
+    assert log_files() != before
+    log.append_feed(Store(spark, location), feed, "feed", 7)
 
     store = Store(spark, location)
     rejects = store.read(log.FEED_QUARANTINE).select("line_id").distinct().count()

@@ -156,6 +156,14 @@ def test_a_rebuild_forgets_what_was_stored_and_serves_sql(spark, awkward_dir):
     assert tuples(listed) == [("t1",), ("t2",), ("t3",)] and spark.table("audio_features").isEmpty()
 
 
+def test_a_failed_rebuild_does_not_empty_the_catalog_with_the_next_change(spark, awkward_dir):
+    store = working_catalog(spark, awkward_dir)
+    with pytest.raises(IngestError, match="malformed"):
+        rebuild(store, files(spark, "{"), None, NOW, strict=True)
+    store.publish()
+    assert not Store(spark, store.location).catalog.tracks.isEmpty()
+
+
 def test_files_on_disk_take_their_run_from_their_name(spark, tmp_path):
     for name in ("v2-playlists-10.json", "playlists-9.json", "plain é.json"):
         (tmp_path / name).write_text('{"name": "é"}', encoding="utf-8")

@@ -67,6 +67,16 @@ def test_shuffled_batches_a_stop_a_replay_and_compaction(spark, awkward_dir, tmp
     assert_matches_sql(result.select(run_sql(awkward_dir, statement).column_names), awkward_dir, statement)
 
 
+def test_window_state_carries_through_many_batches_of_one_run(spark, awkward_dir, tmp_path, location):
+    inbox = str(tmp_path / "inbox")
+    read_table(spark, awkward_dir, EVENTS).repartition(4).write.parquet(inbox)
+    query = charts.start_energy_windows(spark.readStream.load(inbox, schema=EVENTS.ddl, maxFilesPerTrigger=1), location)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 3
+    windows = Store(spark, location).read(charts.ENERGY_WINDOWS).drop("month")
+    assert_matches_sql(windows, awkward_dir, sql.ENERGY_WINDOWS)
+
+
 def test_a_job_refuses_to_start_without_the_checkpoint_of_its_table(spark, tmp_path, location):
     rollup.add_batch(Store(spark, location), frame(spark, EVENTS, []), STREAM, 0)
     with pytest.raises(ValueError, match="checkpoint"):

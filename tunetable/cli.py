@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tunetable.functions.text import json_document
@@ -191,7 +192,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = None if args.run is _list_queries else SparkSession.getActiveSession() or build_session()
     try:
         args.run(spark, args)
-    except (ValueError, LookupError) as error:
+    except (ValueError, LookupError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0

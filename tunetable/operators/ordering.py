@@ -41,7 +41,7 @@ def top_overall(rows: DataFrame, order: Order, limit: int, rank: str) -> DataFra
 
 def single_window(order: Order) -> WindowSpec:
     """A window over all rows, for inputs whose size is known to be small."""
-    return Window.partitionBy(F.lit(0)).orderBy(*order)
+    return Window.orderBy(*order)
 
 
 @dataclass(frozen=True)

@@ -24,8 +24,8 @@ REJECTED_ADDITIONS = Table(
 
 
 def _publish(store: Store, tables: Mapping[Table, DataFrame]) -> None:
-    run_together(store.spark, [partial(store.replace, table, rows) for table, rows in tables.items()])
-    store.publish()
+    with store.publishing():
+        run_together(store.spark, [partial(store.replace, table, rows) for table, rows in tables.items()])
 
 
 def _existing(store: Store, table: Table, ids: Ids) -> DataFrame:
@@ -56,11 +56,11 @@ def add_tracks(store: Store, additions: DataFrame, as_of: datetime) -> None:
         as_of: The time for new rows and for additions without `added_at`.
     """
     table = PLAYLIST_TRACKS
-    with staging(store.spark) as stage:
+    with store.publishing(), staging(store.spark) as stage:
         checked = stage(check_additions(store.catalog, additions, as_of))
         set_aside(store, REJECTED_ADDITIONS, rejected(checked).select(*REJECTED_ADDITIONS.columns), "request_id")
         merged = upsert(table, store.read(table), accepted(checked), "request_id", as_of, nulls_overwrite=True)
-        _publish(store, {table: merged})
+        store.replace(table, merged)
 
 
 def delete(store: Store, playlist_ids: Ids = None, track_ids: Ids = None) -> None:

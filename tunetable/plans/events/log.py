@@ -1,5 +1,7 @@
 """Writing the event log: checking the raw feed, appending by month, and deriving events from the catalog."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,31 +73,26 @@ def append_events(store: Store, events: DataFrame, source: str, batch: int) -> N
     """
     if store.has_applied(EVENT_LOG, source, batch):
         return
-    store.append(EVENT_LOG, with_month(events))
-    store.mark_applied(EVENT_LOG, {source: batch})
-    store.publish()
+    with store.publishing():
+        store.append(EVENT_LOG, with_month(events))
+        store.mark_applied(EVENT_LOG, {source: batch})
 
 
 def append_feed(store: Store, feed: DataFrame, source: str, batch: int) -> None:
     """As `append_events` for raw feed rows. Those that do not fit go to the quarantine in the same step."""
     if store.has_applied(EVENT_LOG, source, batch):
         return
-    run_together(
-        store.spark,
-        [
-            lambda: store.append(EVENT_LOG, with_month(valid_events(feed))),
-            lambda: store.append(FEED_QUARANTINE, feed_rejects(feed)),
-        ],
-    )
-    store.mark_applied(EVENT_LOG, {source: batch})
-    store.publish()
+    appends = {EVENT_LOG: with_month(valid_events(feed)), FEED_QUARANTINE: feed_rejects(feed)}
+    with store.publishing():
+        run_together(store.spark, [partial(store.append, table, rows) for table, rows in appends.items()])
+        store.mark_applied(EVENT_LOG, {source: batch})
 
 
 def compact(store: Store) -> None:
     """Rewrite the months that many appends have scattered over small files. Appends themselves never do."""
-    store.compact(EVENT_LOG)
-    store.compact(FEED_QUARANTINE)
-    store.publish()
+    with store.publishing():
+        store.compact(EVENT_LOG)
+        store.compact(FEED_QUARANTINE)
 
 
 def insert_feed(feed: DataFrame, log_location: str, rollup_location: str, source: str, batch: int) -> None:

@@ -103,8 +103,8 @@ def backfill_artist_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_artist_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the rollup with separate states for each day of arrival, compact it, and return the compacted figures."""
     store = new_store(spark, "rollup")
-    store.append(rollup.ROLLUP, rollup.daily_states(read_table(spark, data_dir, EVENTS), utc_date("inserted_at")))
-    store.publish()
+    with store.publishing():
+        store.append(rollup.ROLLUP, rollup.daily_states(read_table(spark, data_dir, EVENTS), utc_date("inserted_at")))
     rollup.compact(store)
     return store.read(rollup.ROLLUP).select(*rollup.ROLLUP.key, *rollup.finished_values(), "merged_states")
 

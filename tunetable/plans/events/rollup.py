@@ -84,26 +84,26 @@ def backfill(store: Store, events: DataFrame, progress: Mapping[str, int] | None
     Args:
         progress: The last batch of each source that the events include, which `add_batch` will then skip.
     """
-    store.replace(ROLLUP, daily_states(events))
-    store.mark_applied(ROLLUP, progress or {})
-    store.publish()
+    with store.publishing():
+        store.replace(ROLLUP, daily_states(events))
+        store.mark_applied(ROLLUP, progress or {})
 
 
 def add_batch(store: Store, events: DataFrame, source: str, batch: int) -> None:
     """Append the states of a numbered batch of events, unless the store has published that batch already."""
     if store.has_applied(ROLLUP, source, batch):
         return
-    store.append(ROLLUP, daily_states(events))
-    store.compact(ROLLUP, merge_states)
-    store.mark_applied(ROLLUP, {source: batch})
-    store.publish()
+    with store.publishing():
+        store.append(ROLLUP, daily_states(events))
+        store.compact(ROLLUP, merge_states)
+        store.mark_applied(ROLLUP, {source: batch})
 
 
 def compact(store: Store, months: Iterable[int] | None = None) -> None:
     """Merge the states of some months, or of all, to one per day and artist. Readers switch over in one step."""
     months = list(store.partitions(ROLLUP) if months is None else months)
-    store.replace_partitions(ROLLUP, months, merge_states(store.read(ROLLUP, months)))
-    store.publish()
+    with store.publishing():
+        store.replace_partitions(ROLLUP, months, merge_states(store.read(ROLLUP, months)))
 
 
 def first_report_day(as_of: datetime, days: int) -> date:

@@ -178,13 +178,12 @@ def ingest(
         IngestError: `strict` is set and something would be rejected.
     """
     exports = Exports.parse(playlist_files, feature_files, as_of)
-    with check_exports(exports, store.catalog) as submission:
+    with store.publishing(), check_exports(exports, store.catalog) as submission:
         if strict and (first := submission.rejects().orderBy("run_id", "table_name", "record_id").first()):
             detail = first.message or " ".join(filter(None, [first.problem, first.fields]))
             raise IngestError(f"run {first.run_id}, {first.table_name} {first.record_id or ''}".strip() + f": {detail}")
         write_submission(store, submission)
         store.replace(REPORT, _report(store, submission))
-    store.publish()
     log.info("ingest succeeded: %s is at version %d", store.location, store.version)
     return store.read(REPORT)
 

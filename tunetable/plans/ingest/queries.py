@@ -31,9 +31,8 @@ def ingested(spark: SparkSession, data_dir: str, as_of: datetime, tables: Sequen
     """A working copy of a data folder's catalog, with its exports loaded into some tables and their parents."""
     store = working_catalog(spark, data_dir)
     exports = read_exports(spark, data_dir, as_of, features=schemas.AUDIO_FEATURES in tables)
-    with load.check_exports(exports, store.catalog, tables) as submission:
+    with store.publishing(), load.check_exports(exports, store.catalog, tables) as submission:
         load.write_submission(store, submission)
-    store.publish()
     return store
 
 
@@ -84,10 +83,9 @@ def ingest_track_artists(spark: SparkSession, data_dir: str, as_of: datetime = A
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return what an ingest would refuse, with reasons, so that the exports can be repaired first."""
     store = new_store(spark, "quarantine")
-    catalog = read_catalog(spark, data_dir)
-    with load.check_exports(read_exports(spark, data_dir), catalog, inspection.EXPORTED_TABLES) as submission:
+    exports, catalog = read_exports(spark, data_dir), read_catalog(spark, data_dir)
+    with store.publishing(), load.check_exports(exports, catalog, inspection.EXPORTED_TABLES) as submission:
         set_aside(store, load.QUARANTINE, submission.rejects(), "run_id")
-    store.publish()
     return store.read(load.QUARANTINE).drop("record")
 
 

@@ -63,8 +63,8 @@ class SoundModel:
     def save(self, store: Store) -> None:
         """Publish the model, so that new tracks can be assigned without learning again."""
         rows = [(cluster, centre, self.means, self.deviations) for cluster, centre in enumerate(self.centres)]
-        store.replace(SOUND_MODEL, small_table(store.spark, SOUND_MODEL, rows))
-        store.publish()
+        with store.publishing():
+            store.replace(SOUND_MODEL, small_table(store.spark, SOUND_MODEL, rows))
 
     @classmethod
     def load(cls, store: Store) -> "SoundModel":

@@ -8,7 +8,8 @@ and a job that stops half way can simply be run again. A location has one writer
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,7 +36,10 @@ class Store:
         self.location = str(location).rstrip("/")
         self._files = Files(spark, self.location)
         newest = self._files.last_match(f"{self.location}/_versions/*.json")
-        published = json.loads(self._files.read(newest)) if newest else {}
+        self._open(self._files.read(newest) if newest else "{}")
+
+    def _open(self, version_file: str) -> None:
+        self._version_file, published = version_file, json.loads(version_file)
         self.version: int = published.get("version", 0)
         self._progress: dict[str, dict[str, int]] = published.get("progress", {})
         self._folders: dict[str, list[str]] = published.get("folders", {})
@@ -141,7 +145,16 @@ class Store:
             "adopted": self._adopted,
         }
         self._files.create(f"{self.location}/_versions/{self.version + 1:012d}.json", json.dumps(state))
-        self.version += 1
+        self._open(json.dumps(state))
+
+    @contextmanager
+    def publishing(self) -> Iterator[None]:
+        """Publish at the end of a block. If anything fails, forget all unpublished changes, ready for another try."""
+        try:
+            yield
+            self.publish()
+        finally:
+            self._open(self._version_file)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"load=v{self.version + 1}-{uuid.uuid4().hex[:12]}"

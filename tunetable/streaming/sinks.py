@@ -57,9 +57,9 @@ def start_updating(
             # Spark saves the state of a stream's operators only when their output is read.
             batch.write.format("noop").mode("append").save()
             return
-        update(store, batch)
-        store.mark_applied(table, {STREAM: number})
-        store.publish()
+        with store.publishing():
+            update(store, batch)
+            store.mark_applied(table, {STREAM: number})
 
     return start_batches(stream, location, table, handle, interval)
 
