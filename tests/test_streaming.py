@@ -14,7 +14,7 @@ from tunetable.plans.ingest.load import QUARANTINE
 from tunetable.sources.readers import read_catalog, read_table
 from tunetable.sources.schemas import EVENT_FEED, EVENT_LOG, EVENTS
 from tunetable.sources.store import Store
-from tunetable.streaming import charts, loading, matching, playlists, sql
+from tunetable.streaming import charts, loading, matching, playlists, queries, sql
 from tunetable.streaming.sinks import STREAM
 from tunetable.streaming.sources import read_export_stream, read_stream
 
@@ -77,6 +77,19 @@ def test_window_state_carries_through_many_batches_of_one_run(spark, awkward_dir
     assert_matches_sql(windows, awkward_dir, sql.ENERGY_WINDOWS)
 
 
+@pytest.mark.parametrize("layout", ["folder", "store"])
+def test_a_log_of_many_files_is_replayed_without_a_copy(spark, awkward_dir, location, layout):
+    events = read_table(spark, awkward_dir, EVENTS)
+    if layout == "store":
+        log.append_events(Store(spark, location), events, "history", 0)
+        # Files that were never published must not be streamed.
+        Store(spark, location).append(EVENT_LOG, log.with_month(events))
+    else:
+        events.repartition(5).write.parquet(f"{location}/{EVENTS.name}.parquet")
+    with patch("tunetable.streaming.replay.replay_rows", side_effect=AssertionError):
+        assert_matches_sql(queries.stream_artist_daily(spark, location), awkward_dir, events_sql.ARTIST_DAYS)
+
+
 def test_a_job_refuses_to_start_without_the_checkpoint_of_its_table(spark, tmp_path, location):
     rollup.add_batch(Store(spark, location), frame(spark, EVENTS, []), STREAM, 0)
     with pytest.raises(ValueError, match="checkpoint"):

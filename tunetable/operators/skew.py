@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunetable.sources.scratch import materialize
 
-# Session settings that decide when a group is split. They never change a result.
+# Session settings that decide when a group is split. They never change an exact result.
 TASK_LIMIT_SETTING = "spark.tunetable.maxGroupRowsPerTask"
 PAIRING_LIMIT_SETTING = "spark.tunetable.maxGroupRowsToPair"
 

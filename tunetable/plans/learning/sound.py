@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tunetable.functions.numbers import clamp, decimal_mean
 from tunetable.functions.times import instant
+from tunetable.operators.skew import task_limit
 from tunetable.plans.catalog.tracks import SCALED_MEASURES
 from tunetable.plans.learning.estimators import feature_vector, k_means, linear_score
-from tunetable.session import run_together, shuffle_partitions
+from tunetable.session import run_together
 from tunetable.sources.schemas import Table
 from tunetable.sources.store import Store
 from tunetable.sources.tables import small_table
@@ -101,7 +102,7 @@ def _best_centres(model: SoundModel, analysed: DataFrame, clusters: int, starts:
     points = (
         analysed.groupBy(*SCALED_MEASURES)
         .count()
-        .repartition(shuffle_partitions(spark), *SCALED_MEASURES)
+        .repartition(math.ceil(analysed.count() / task_limit(spark)), *SCALED_MEASURES)
         .sortWithinPartitions(*SCALED_MEASURES)
         .select(feature_vector(model.point()), "count")
     )

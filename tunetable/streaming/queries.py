@@ -16,28 +16,28 @@ from tunetable.sources.schemas import EVENT_FEED, EVENTS, FEATURE_FILES, PLAYLIS
 from tunetable.sources.scratch import new_folder
 from tunetable.sources.store import Store
 from tunetable.streaming import charts, loading, matching, playlists
-from tunetable.streaming.sources import EXPORT_FILES, replay
+from tunetable.streaming.replay import replay_events, replay_rows
+from tunetable.streaming.sources import EXPORT_FILES
 
 Job = Callable[[DataFrame, str], StreamingQuery]
 
 
-def _replayed(spark: SparkSession, data_dir: str, job: Job, table: Table, deliveries: int = 2) -> DataFrame:
+def _replayed(spark: SparkSession, data_dir: str, job: Job, table: Table, batches: int = 2) -> DataFrame:
     location = new_folder(spark, table.name)
-    replay(read_table(spark, data_dir, EVENTS), EVENTS, "inserted_at", lambda rows: job(rows, location), deliveries)
+    replay_events(spark, data_dir, EVENTS, lambda events: job(events, location), batches)
     return Store(spark, location).read(table)
 
 
 def stream_artist_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of the daily artist rollup, after maintaining it batch by batch."""
-    return rollup.daily_figures(_replayed(spark, data_dir, loading.start_rollup, rollup.ROLLUP, deliveries=3))
+    return rollup.daily_figures(_replayed(spark, data_dir, loading.start_rollup, rollup.ROLLUP, batches=3))
 
 
 def stream_feed_to_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of the daily artist rollup, after streaming the raw feed into the stored log and its rollup."""
     stored_log, states = new_store(spark, "log"), new_folder(spark, "rollup")
     log.append_events(stored_log, read_table(spark, data_dir, EVENTS), EVENTS.name, batch=0)
-    feed = read_table(spark, data_dir, EVENT_FEED)
-    replay(feed, EVENT_FEED, "inserted_at", lambda rows: loading.start_feed(rows, stored_log.location, states))
+    replay_events(spark, data_dir, EVENT_FEED, lambda feed: loading.start_feed(feed, stored_log.location, states))
     return rollup.daily_figures(Store(spark, states).read(rollup.ROLLUP))
 
 
@@ -48,7 +48,7 @@ def stream_ingest_catalog(spark: SparkSession, data_dir: str, as_of: datetime =
         read_table(spark, data_dir, table).withColumn("kind", F.lit(table.name))
         for table in (PLAYLIST_FILES, FEATURE_FILES)
     )
-    replay(files, EXPORT_FILES, "run_id", lambda arriving: loading.start_ingest(arriving, location, as_of))
+    replay_rows(files, EXPORT_FILES, "run_id", lambda arriving: loading.start_ingest(arriving, location, as_of))
     return track_usage(Store(spark, location).catalog)
 
 

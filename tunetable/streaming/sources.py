@@ -1,18 +1,11 @@
-"""Streams of arriving files, and the replay of a stored table through a streaming job."""
-
-from collections.abc import Callable
-from functools import partial
-from itertools import pairwise
+"""Streams of arriving files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tunetable.session import configure, run_together
+from tunetable.session import configure
 from tunetable.sources.exports import as_export_rows
-from tunetable.sources.files import Files
 from tunetable.sources.schemas import FEATURE_FILES, PLAYLIST_FILES, Table
-from tunetable.sources.scratch import new_folder
 
 # Playlist and feature files in one stream, so that a batch cannot hold a run's features without what came before.
 EXPORT_FILES = Table("export_files", {"kind": "string", **PLAYLIST_FILES.columns})
@@ -42,33 +35,3 @@ def read_export_stream(spark: SparkSession, folder: str) -> DataFrame:
     files = as_export_rows(reader.option("maxBytesPerTrigger", _batch_bytes(spark)).load(folder))
     kind = F.when(F.col("file_name").contains("features"), FEATURE_FILES.name).otherwise(PLAYLIST_FILES.name)
     return files.select(kind.alias("kind"), "*")
-
-
-def replay(
-    rows: DataFrame, table: Table, arrival: str, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 2
-) -> None:
-    """Run a streaming job over all rows of a stored table, unchanged and in the order in which they arrived.
-
-    The rows are delivered to a new folder in parts of similar size, and after each the job is resumed from its
-    checkpoint until it has caught up. This shows what a job would have made of the history.
-
-    Args:
-        arrival: The non-null column that orders the rows. Rows that share a value are delivered together.
-        start: Starts the job on a stream. The job must stop by itself once it has caught up.
-    """
-    spark = rows.sparkSession
-    inbox = new_folder(spark, "inbox")
-
-    def prepare(number: int, after: object, through: object) -> None:
-        delivery = rows if after is None else rows.where(F.col(arrival) > after)
-        delivery = delivery if through is None else delivery.where(F.col(arrival) <= through)
-        delivery.write.parquet(f"{inbox}/pending-{number}")
-
-    shares = [part / deliveries for part in range(1, deliveries + 1)]
-    quantiles = rows.agg(F.percentile_approx(arrival, shares, 100)).toArrow()[0][0].as_py() or []
-    bounds = list(pairwise([None, *sorted(set(quantiles[:-1])), None]))
-    run_together(spark, [partial(prepare, number, *ends) for number, ends in enumerate(bounds)])
-    for number in range(len(bounds)):
-        Files(spark, inbox).reveal(f"{inbox}/pending-{number}", f"{inbox}/delivered-{number}")
-        # The files of a delivery are in no order, so they must not be spread over several batches.
-        start(spark.readStream.schema(table.ddl).parquet(f"{inbox}/delivered-*")).awaitTermination()
