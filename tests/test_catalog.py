@@ -123,11 +123,24 @@ def test_additions_move_tracks_set_rejects_aside_and_can_be_repeated(spark, stor
         ("p1", "t1", NOW, None, 9, THEN),
         ("p2", "t1", NOW, None, 0, NOW),
     ]
-    rejects = tuples(store.read(maintenance.REJECTED_ADDITIONS).drop("record"))
+    rejects = tuples(store.read(maintenance.REJECTED_REQUESTS).drop("table_name", "record"))
     assert rejects == [(4, "orphan", "track_id"), (5, "missing", "playlist_id")]
     once = catalog_rows(spark, location)
     maintenance.add_tracks(store, additions, NOW)
-    assert catalog_rows(spark, location) == once and store.read(maintenance.REJECTED_ADDITIONS).count() == 2
+    assert catalog_rows(spark, location) == once and store.read(maintenance.REJECTED_REQUESTS).count() == 2
+
+
+def test_direct_upserts_change_only_what_they_give_and_default_only_new_rows(spark, store):
+    rows = [(1, "t1", "Renamed", 5), (2, "t4", "New", 6), (3, "t2", "Silent", 0), (4, "t3", "Track", 1000)]
+    requests = frame(spark, "request_id bigint, id string, name string, duration_ms int", rows)
+    maintenance.upsert_rows(store, schemas.TRACKS, requests, NOW)
+    assert tuples(store.catalog.tracks) == [
+        ("t1", "Renamed", 5, False, 85, "al1", THEN, NOW),
+        ("t2", "Track", 1000, False, 90, "al2", THEN, THEN),
+        ("t3", "Track", 1000, False, 95, "al3", THEN, THEN),
+        ("t4", "New", 6, False, 0, None, NOW, NOW),
+    ]
+    assert tuples(store.read(maintenance.REJECTED_REQUESTS).drop("record")) == [(3, "tracks", "invalid", "duration_ms")]
 
 
 def test_a_deletion_shows_with_its_children_gone_or_not_at_all(spark, store, location):

@@ -13,30 +13,27 @@ INSERTED = "inserted"
 UPDATED = "updated"
 
 
-def upsert(
-    table: Table, stored: DataFrame, records: DataFrame, order: str, as_of: datetime, nulls_overwrite: bool = False
-) -> DataFrame:
+def upsert(table: Table, stored: DataFrame, records: DataFrame, order: str, as_of: datetime) -> DataFrame:
     """Merge records into a stored table on its key.
 
     The records are folded to one per key before the shuffle, so a key that is submitted a billion times costs
     no more than any other in the join. The stored table is only filtered by the submitted keys, so where Spark
     finds those few enough to broadcast, it is copied without a shuffle.
 
-    New rows get `as_of` in their audit columns. A stored row gets it as `updated_at` only if its values end up
-    different, which makes a second merge of the same records a no-op.
+    New rows get the table's defaults, and `as_of` in their audit columns. A stored row gets that `updated_at` only
+    if its values end up different, which makes a second merge of the same records a no-op.
 
     Args:
         stored: The table as it is, without nulls in its key.
         records: Rows with the table's key and value columns.
-        order: The column of `records` by which a later record wins.
-        nulls_overwrite: Whether the last record wins as a whole. Otherwise each column takes its last non-null
-            value and keeps the stored one if there is none.
+        order: The column of `records` by which a later record wins: as a whole if the table has
+            `nulls_overwrite`, and else in each column for which it has a value.
 
     Returns:
         The table's columns and `last_change`, which is "inserted", "updated" or null.
     """
     key = list(table.key)
-    if nulls_overwrite:
+    if table.nulls_overwrite:
         latest = [f"max_by(struct({', '.join(table.values)}), {order}).{name} AS new_{name}" for name in table.values]
         final = {name: f"new_{name}" for name in table.values}
     else:
@@ -52,6 +49,8 @@ def upsert(
     is_new = F.col("known").isNull()
     differs = F.expr(" OR ".join(f"NOT ({value} <=> {name})" for name, value in final.items()) or "false")
     columns = {name: F.col(name) for name in key} | {name: F.expr(value) for name, value in final.items()}
+    for name, default in table.defaults.items():
+        columns[name] = F.coalesce(columns[name], F.when(is_new, F.lit(default).cast(table.columns[name])))
     columns["created_at"] = F.when(is_new, instant(as_of)).otherwise(F.col("created_at"))
     columns["updated_at"] = F.when(is_new | differs, instant(as_of)).otherwise(F.col("updated_at"))
     merged = joined.select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tunetable.functions.numbers import parse_boolean, parse_decimal, parse_whole
 from tunetable.functions.text import json_document
-from tunetable.functions.times import parse_release_date
+from tunetable.functions.times import parse_export_time, parse_release_date
 from tunetable.operators.joins import lookup, restrict
 from tunetable.sources.schemas import Table
 from tunetable.sources.store import Store
@@ -57,25 +57,33 @@ def _convert(text: Column, sql_type: str) -> Column:
         return parse_boolean(text)
     if sql_type == "date":
         return parse_release_date(text)
+    if sql_type == "timestamp":
+        return parse_export_time(text)
     if sql_type.startswith("decimal"):
         return parse_decimal(text, sql_type)
-    return parse_whole(text, sql_type)
+    return text if sql_type == "string" else parse_whole(text, sql_type)
 
 
 def check_values(table: Table, records: DataFrame) -> DataFrame:
-    """Convert text columns to the table's types and check required fields and limits.
+    """Convert columns to the table's types, by way of their text, and check required fields and limits.
 
     Links are left to `check_links`. Records with a problem keep their values as submitted in the struct `raw`.
     """
     columns = [*table.key, *table.values]
     given = dict(records.dtypes)
     converted = {
-        name: _convert(F.col(name), table.columns[name]) for name in columns if given[name] != table.columns[name]
+        name: _convert(F.col(name).cast("string"), table.columns[name])
+        for name in columns
+        if given[name] != table.columns[name]
+    }
+    required = [name for name in table.required if name not in table.defaults]
+    missing = {name: f"raw.{name} IS NULL" for name in (*table.key, *required)}
+    missing |= {name: f"(raw.{name} != '') IS NOT TRUE" for name in required if given[name] == "string"}
+    invalid = {
+        name: f"{name} IS NULL AND raw.{name} IS NOT NULL OR {breaks_limit(table, name)}"
+        for name in columns
+        if name not in table.links
     }
-    missing = {name: f"raw.{name} IS NULL" for name in (*table.key, *table.required)}
-    missing |= {name: f"(raw.{name} != '') IS NOT TRUE" for name in table.required if given[name] == "string"}
-    invalid = {name: breaks_limit(table, name) for name in columns if name not in table.links}
-    invalid |= {name: f"{name} IS NULL AND raw.{name} IS NOT NULL OR {invalid[name]}" for name in converted}
     return (
         records.withColumns({"raw": F.struct(*columns), **converted})
         .withColumns({"missing": _names_where(missing), "invalid": _names_where(invalid)})

@@ -18,8 +18,9 @@ from tunetable.sources.scratch import staging
 from tunetable.sources.store import Store
 from tunetable.sources.tables import Catalog
 
-REJECTED_ADDITIONS = Table(
-    "rejected_additions", {"request_id": "bigint", "problem": "string", "fields": "string", "record": "string"}
+REJECTED_REQUESTS = Table(
+    "rejected_requests",
+    {"request_id": "bigint", "table_name": "string", "problem": "string", "fields": "string", "record": "string"},
 )
 
 
@@ -38,29 +39,43 @@ def import_catalog(store: Store, catalog: Catalog) -> None:
     _publish(store, {table: catalog.read(table).select(*table.columns) for table in CATALOG_TABLES})
 
 
-def check_additions(catalog: Catalog, additions: DataFrame, as_of: datetime) -> DataFrame:
-    """The additions for `add_tracks`, each with the `problem` and `fields` for which it would be rejected."""
-    records = additions.withColumn("added_at", F.coalesce("added_at", instant(as_of)))
-    parents = {column: catalog.read(parent) for column, parent in PLAYLIST_TRACKS.links.items()}
-    return check_links(check_values(PLAYLIST_TRACKS, records), parents)
+def check_requests(catalog: Catalog, table: Table, requests: DataFrame) -> DataFrame:
+    """The requests for `upsert_rows`, each with the `problem` and `fields` for which it would be rejected."""
+    absent = {name: F.lit(None).cast(table.columns[name]) for name in table.values if name not in requests.columns}
+    parents = {column: catalog.read(parent) for column, parent in table.links.items()}
+    return check_links(check_values(table, requests.withColumns(absent)), parents)
 
 
-def add_tracks(store: Store, additions: DataFrame, as_of: datetime) -> None:
-    """Add tracks to playlists or move them there, without shifting other tracks.
+def upsert_rows(store: Store, table: Table, requests: DataFrame, as_of: datetime) -> None:
+    """Insert or update rows of a catalog table, the highest `request_id` winning for each key.
 
-    The highest `request_id` wins for each playlist and track. Additions with a bad value or an unknown playlist
-    or track are appended to `REJECTED_ADDITIONS`.
+    Requests with a bad value or an unknown parent are appended to `REJECTED_REQUESTS`.
+
+    Args:
+        requests: Rows of a bigint `request_id` and the table's columns, typed or as text. An optional column that
+            is absent or null keeps its stored value, except in memberships, which are replaced as a whole.
+        as_of: The time for audit columns.
+    """
+    with store.publishing(), staging(store.spark) as stage:
+        checked = stage(check_requests(store.catalog, table, requests))
+        rejects = rejected(checked).withColumn("table_name", F.lit(table.name)).select(*REJECTED_REQUESTS.columns)
+        set_aside(store, REJECTED_REQUESTS, rejects, "request_id")
+        store.replace(table, upsert(table, store.read(table), accepted(checked), "request_id", as_of))
+
+
+def dated(additions: DataFrame, as_of: datetime) -> DataFrame:
+    """Give `as_of` to the additions that have no `added_at`."""
+    return additions.withColumn("added_at", F.coalesce("added_at", instant(as_of)))
+
+
+def add_tracks(store: Store, additions: DataFrame, as_of: datetime) -> None:
+    """Add tracks to playlists or move them there, without shifting other tracks; see `upsert_rows`.
 
     Args:
         additions: Rows of `request_id`, `playlist_id`, `track_id`, `position`, `added_by` and `added_at`.
         as_of: The time for new rows and for additions without `added_at`.
     """
-    table = PLAYLIST_TRACKS
-    with store.publishing(), staging(store.spark) as stage:
-        checked = stage(check_additions(store.catalog, additions, as_of))
-        set_aside(store, REJECTED_ADDITIONS, rejected(checked).select(*REJECTED_ADDITIONS.columns), "request_id")
-        merged = upsert(table, store.read(table), accepted(checked), "request_id", as_of, nulls_overwrite=True)
-        store.replace(table, merged)
+    upsert_rows(store, PLAYLIST_TRACKS, dated(additions, as_of), as_of)
 
 
 def delete(store: Store, playlist_ids: Ids = None, track_ids: Ids = None) -> None:

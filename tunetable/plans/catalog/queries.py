@@ -148,7 +148,8 @@ def add_playlist_tracks(spark: SparkSession, data_dir: str, as_of: datetime = AS
 
 def addition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each waiting request to add a track, why it would be rejected, or nulls if it would be accepted."""
-    checked = maintenance.check_additions(read_catalog(spark, data_dir), _additions(spark, data_dir), AS_OF)
+    additions = maintenance.dated(_additions(spark, data_dir), AS_OF)
+    checked = maintenance.check_requests(read_catalog(spark, data_dir), schemas.PLAYLIST_TRACKS, additions)
     return checked.select("request_id", "playlist_id", "track_id", "problem", "fields")
 
 

@@ -129,10 +129,7 @@ def write_submission(store: Store, submission: Submission) -> None:
 
     def merge(table: Table) -> None:
         records = accepted(submission.checked[table])
-        as_of = submission.exports.as_of
-        store.replace(
-            table, upsert(table, store.read(table), records, "arrival", as_of, nulls_overwrite=table is PLAYLIST_TRACKS)
-        )
+        store.replace(table, upsert(table, store.read(table), records, "arrival", submission.exports.as_of))
 
     writes: list[Callable[[], None]] = [partial(merge, table) for table in submission.checked]
     run_together(store.spark, [*writes, lambda: set_aside(store, QUARANTINE, submission.rejects(), "run_id")])

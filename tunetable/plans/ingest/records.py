@@ -101,40 +101,25 @@ class Exports:
         first = first_per_group(self.copies(table), ["run_id", "id"], COPY_ORDER)
         return first.withColumn("arrival", F.col("run_id"))
 
+    def _entities(self, table: Table, **nested: str) -> DataFrame:
+        """First copies as records. Defaults are filled in here, so in an export they overwrite stored values."""
+        values = {name: F.col(nested.get(name, name)) for name in table.values}
+        values |= {name: or_default(values[name], default) for name, default in table.defaults.items()}
+        values["name"] = trim_name("name")
+        named = [value.alias(name) for name, value in values.items()]
+        return self._first_copies(table).select("run_id", "arrival", "id", *named)
+
     def artists(self) -> DataFrame:
         """The first copy per file of each artist that is credited on a track or an album."""
-        return self._first_copies(schemas.ARTISTS).select(
-            "run_id",
-            "arrival",
-            "id",
-            trim_name("name").alias("name"),
-            or_default("popularity", "0").alias("popularity"),
-            or_default("followers.total", "0").alias("followers"),
-        )
+        return self._entities(schemas.ARTISTS, followers="followers.total")
 
     def albums(self) -> DataFrame:
         """The first copy per file of each album."""
-        return self._first_copies(schemas.ALBUMS).select(
-            "run_id",
-            "arrival",
-            "id",
-            trim_name("name").alias("name"),
-            "release_date",
-            or_default("album_type", "album").alias("album_type"),
-        )
+        return self._entities(schemas.ALBUMS)
 
     def tracks(self) -> DataFrame:
         """The first copy per file of each track, whatever its playlist."""
-        return self._first_copies(schemas.TRACKS).select(
-            "run_id",
-            "arrival",
-            "id",
-            trim_name("name").alias("name"),
-            "duration_ms",
-            or_default("explicit", "false").alias("explicit"),
-            or_default("popularity", "0").alias("popularity"),
-            F.col("album.id").alias("album_id"),
-        )
+        return self._entities(schemas.TRACKS, album_id="album.id")
 
     def playlists(self) -> DataFrame:
         """Every occurrence of a playlist."""

@@ -15,8 +15,10 @@ class Table:
         columns: The SQL type of each column.
         key: The columns that identify a row.
         required: Columns besides the key that must have a value.
+        defaults: As text, what a new row gets in a column for which it has no value.
         limits: A SQL condition on a column's value. Null passes.
         links: The parent table whose `id` a column points to.
+        nulls_overwrite: Whether an update replaces a row as a whole. Otherwise a null keeps the stored value.
         partition: The column that splits the table into folders.
         order: The sort order within a file, if it is not the key.
     """
@@ -25,8 +27,10 @@ class Table:
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
+    defaults: Mapping[str, str] = field(default_factory=dict)
     limits: Mapping[str, str] = field(default_factory=dict)
     links: Mapping[str, "Table"] = field(default_factory=dict)
+    nulls_overwrite: bool = False
     partition: str | None = None
     order: tuple[str, ...] = ()
 
@@ -61,6 +65,7 @@ ARTISTS = Table(
     {"id": "string", "name": "string", "popularity": "int", "followers": "bigint", **AUDIT},
     key=("id",),
     required=("name",),
+    defaults={"popularity": "0", "followers": "0"},
     limits={**_lengths("id", "name"), "popularity": "popularity BETWEEN 0 AND 100", "followers": "followers >= 0"},
 )
 
@@ -69,6 +74,7 @@ ALBUMS = Table(
     {"id": "string", "name": "string", "release_date": "date", "album_type": "string", **AUDIT},
     key=("id",),
     required=("name", "album_type"),
+    defaults={"album_type": "album"},
     limits={**_lengths("id", "name"), "album_type": "album_type IN ('album', 'single', 'compilation')"},
 )
 
@@ -85,6 +91,7 @@ TRACKS = Table(
     },
     key=("id",),
     required=("name", "duration_ms"),
+    defaults={"explicit": "false", "popularity": "0"},
     limits={
         **_lengths("id", "name", "album_id"),
         "duration_ms": "duration_ms BETWEEN 1 AND 4294967295",
@@ -115,6 +122,7 @@ PLAYLIST_TRACKS = Table(
     required=("added_at", "position"),
     limits={**_lengths("playlist_id", "track_id", "added_by"), "position": "position >= 0"},
     links={"playlist_id": PLAYLISTS, "track_id": TRACKS},
+    nulls_overwrite=True,
 )
 
 AUDIO_FEATURES = Table(

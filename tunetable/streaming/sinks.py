@@ -1,4 +1,4 @@
-"""Ways to start a stream so that each of its batches takes effect exactly once.
+"""Starting a stream so that each batch takes effect exactly once, and the table updates that batches make.
 
 With `interval=None` a job works off what has arrived and stops. With an interval such as "1 minute" it keeps running.
 """

@@ -23,12 +23,15 @@ SELECT playlist_id, count(*) FILTER (action = 'add') AS current_tracks,
 FROM ({pair_states()}) GROUP BY playlist_id"""
 
 EDIT_SESSIONS = f"""
+WITH moments AS (
+    SELECT playlist_id, added_at, count(*) FILTER (action = 'add') AS adds, count(*) - adds AS removes,
+           epoch_us(added_at) - lag(epoch_us(added_at)) OVER (PARTITION BY playlist_id ORDER BY added_at) AS pause
+    FROM {EDITS} GROUP BY playlist_id, added_at
+)
 SELECT playlist_id, min(added_at) AS session_start, max(added_at) AS session_end,
-       count(*) FILTER (action = 'add') AS additions, count(*) FILTER (action = 'remove') AS removals
-FROM (SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY playlist_id ORDER BY added_at) AS session
-      FROM (SELECT *, epoch_us(added_at) - lag(epoch_us(added_at)) OVER (PARTITION BY playlist_id ORDER BY added_at)
-                          AS pause
-            FROM {EDITS}))
+       sum(adds)::BIGINT AS additions, sum(removes)::BIGINT AS removals
+FROM (SELECT *, sum(if(pause > 1800000000, 1, 0)) OVER (PARTITION BY playlist_id ORDER BY added_at) AS session
+      FROM moments)
 GROUP BY playlist_id, session"""
 
 DAILY_CHART = f"SELECT * EXCLUDE (total_additions) FROM ({daily_chart()})"
