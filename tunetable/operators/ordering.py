@@ -115,7 +115,7 @@ def ordered_groups(
         sized_like: A table that is cheaper to scan than `rows` and whose groups are at least as large.
     """
     if not keys:
-        return OrderedGroups(keys, order, None, _slice(rows, order))
+        return sliced_groups(rows, keys, order)
     large = large_groups(rows if sized_like is None else sized_like, keys, task_limit(rows.sparkSession))
     if large is None:
         return OrderedGroups(keys, order, rows, None)
@@ -123,6 +123,11 @@ def ordered_groups(
     return OrderedGroups(keys, order, rows.join(large, list(keys), "left_anti"), sliced)
 
 
+def sliced_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> OrderedGroups:
+    """Like `ordered_groups`, for rows whose groups are mostly large: all of them are cut into slices."""
+    return OrderedGroups(keys, order, None, _slice(rows, [*keys, *order]))
+
+
 def _slice(rows: DataFrame, order: Order) -> DataFrame:
     """Cut rows into consecutive slices. They are written out because Spark may draw other bounds on a retry."""
     return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))

@@ -29,10 +29,11 @@ STARTUP_SETTINGS = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply `RUNTIME_SETTINGS` to a session that was built elsewhere. The library's readers call this."""
-    for name, value in RUNTIME_SETTINGS.items():
-        spark.conf.set(name, value)
+def configure(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_SETTINGS) -> SparkSession:
+    """Fill in the settings that a session's owner has not chosen. The library's readers call this."""
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

@@ -32,12 +32,16 @@ class Files:
         finally:
             stream.close()
 
-    def create(self, path: str, text: str) -> None:
-        """Make a new file appear with all of its text at once."""
+    def qualified(self, path: str) -> str:
+        """A path with its scheme and root, which means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def create(self, path: str, content: str | bytes) -> None:
+        """Make a new file appear with all of its content at once."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         self.reveal(draft, path)
