@@ -46,6 +46,19 @@ def test_decimals_go_half_up_as_written(check):
     check(lambda value: numbers.parse_decimal(value, "decimal(4,3)"), cases)
 
 
+def test_extreme_exponents_and_endless_digits_are_decided_from_the_text(check):
+    tiny = ["1e-999999999", "1e-20000000", "0." + "0" * 100_000 + "1"]
+    zero = ["0e50", "-0.0e99999999999", "0e-999999999"]
+    huge, fifty = ["1e20000000", "1e" + "9" * 400, "9" * 100_000], ["5" + "0" * 60 + "e-59", "0." + "0" * 60 + "5e62"]
+    exact = dict.fromkeys(zero, 0) | dict.fromkeys(huge) | dict.fromkeys(fifty, 50)
+    check(lambda value: numbers.parse_decimal(value, "decimal(6,3)"), exact | dict.fromkeys(tiny, 0))
+    check(lambda value: numbers.parse_whole(value, "int"), exact | dict.fromkeys(tiny) | {"-1.20e2": -120})
+    signs = dict.fromkeys(zero, 0) | dict.fromkeys(tiny, 1) | {"-1e-999999999": -1}
+    check(lambda value: F.signum(numbers.parse_unrounded(value, 3)), signs)
+    instants = dict.fromkeys(zero + tiny, utc("1970-01-01T00:00")) | {"-1e-999999999": utc("1969-12-31T23:59:59")}
+    check(times.parse_export_time, instants | dict.fromkeys(huge))
+
+
 def test_floats_must_be_finite_in_32_bits(check):
     bad = ["1e60", "NaN", "Infinity", "0,64", "1f", "0x1p3", ".", ""]
     check(numbers.parse_float, {"7.5e-1": 0.75, "-1": -1.0, "+.5": 0.5} | dict.fromkeys(bad))
@@ -65,6 +78,11 @@ def test_export_times_are_utc_and_whole_seconds(check):
         "2023-09-01T12:00-0530": utc("2023-09-01T17:30:00"),
         "2023-09-01T12:00:00": utc("2023-09-01T12:00:00"),
         "2023-09-01": utc("2023-09-01T00:00:00"),
+        "20230901": utc("2023-09-01T00:00:00"),
+        "20230901T120000Z": utc("2023-09-01T12:00:00"),
+        "20230901T1230+02": utc("2023-09-01T10:30:00"),
+        "2023-09-01T12Z": utc("2023-09-01T12:00:00"),
+        "86400000": utc("1970-01-02T00:00:00"),
         "1693569600999": utc("2023-09-01T12:00:00"),
         "-1": utc("1969-12-31T23:59:59"),
     }

@@ -10,16 +10,44 @@ from tunetable.functions.text import matches
 
 DECIMAL_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
+# More digits than a SQL number has on either side of its point.
+_BEYOND_ALL_TYPES = 39
+
+
+def _cut(text: Column, places: int) -> Column:
+    """A number's text cut after `places` decimals, with one more digit that is 1 if anything was cut off.
+
+    A cast would work out every digit that an exponent calls for, which for 1e-999999999 it cannot. This only moves the
+    point, and no further than any SQL number reaches.
+    """
+    digits = F.regexp_replace(text, r"\A[+-]?[0.]*|\.|[eE].*", "")
+    exponent = F.coalesce(F.regexp_extract(text, "[eE](.*)", 1).try_cast("double"), F.lit(0.0))
+    whole_digits = F.length(digits) - F.length(F.regexp_extract(text, r"\.(\d*)", 1)) + exponent
+    kept = clamp(whole_digits + places, 0, places + _BEYOND_ALL_TYPES).cast("int")
+    was_cut = (F.length(F.rtrim(digits, F.lit("0"))) > kept).cast("int")
+    sign = F.when(text.startswith("-"), "-0").otherwise("0")
+    return F.concat(sign, F.rpad(digits, kept, F.lit("0")), was_cut, F.lit(f"e-{places + 1}"))
+
+
+def _as_decimal(text: Column, places: int, sql_type: str) -> Column:
+    is_plain = matches(text, rf"-?\d{{1,{_BEYOND_ALL_TYPES}}}(?:\.\d{{0,{places}}})?")
+    return F.when(is_plain, text).when(matches(text, DECIMAL_NUMBER), _cut(text, places)).try_cast(sql_type)
+
 
 def parse_decimal(text: Column, sql_type: str) -> Column:
     """A decimal number rounded half up to the scale of `sql_type`; null if it is no number or does not fit."""
-    return F.when(matches(text, DECIMAL_NUMBER), text.try_cast(sql_type))
+    return _as_decimal(text, _BEYOND_ALL_TYPES, sql_type)
+
+
+def parse_unrounded(text: Column, places: int) -> Column:
+    """A decimal that compares with all numbers of up to `places` decimals just as the written one does; else null."""
+    return _as_decimal(text, places, f"decimal({places + 21}, {places + 1})")
 
 
 def parse_whole(text: Column, sql_type: str) -> Column:
     """A number without a fraction, such as "85", "85.0" or "8.5e1", as the integer type `sql_type`; else null."""
-    number = parse_decimal(text, "decimal(38,18)")
-    return F.when(matches(text, r"-?\d+"), text.try_cast(sql_type)).when(number % 1 == 0, number.try_cast(sql_type))
+    uncut = F.regexp_extract(_cut(text, 0), "(.*)0e", 1)
+    return F.when(matches(text, r"-?\d+"), text).when(matches(text, DECIMAL_NUMBER), uncut).try_cast(sql_type)
 
 
 def parse_digits(text: Column, highest: int) -> Column:

@@ -5,14 +5,18 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tunetable.functions.numbers import parse_decimal
-from tunetable.functions.text import matches, or_default
+from tunetable.functions.numbers import parse_unrounded
+from tunetable.functions.text import matches
 
 SECOND = 1_000_000
 DAY = 86_400 * SECOND
 
-# An ISO-8601 date with an optional time. Groups: date, hours and minutes, seconds, zone.
-ISO_TIME = r"(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(?::(\d\d)(?:[.,]\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?"
+# An ISO-8601 date with an optional time, with or without separators.
+# Groups: year, month, day, hour, minute, second, zone.
+ISO_TIME = (
+    r"(?=\d{8}|\d{4}-\d\d-)(\d{4})-?(\d\d)-?(\d\d)"
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,]\d+)?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?"
+)
 
 # Epoch milliseconds of the first and the last instant of the years 1 to 9999.
 EPOCH_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
@@ -66,13 +70,13 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def parse_export_time(text: Column) -> Column:
     """An ISO-8601 date or time (UTC without a zone) or epoch milliseconds, cut to whole seconds; else null."""
-    day, minutes, seconds, zone = (F.regexp_extract(text, ISO_TIME, group) for group in (1, 2, 3, 4))
-    spelled_out = F.concat(
-        day, F.lit("T"), or_default(minutes, "00:00"), F.lit(":"), or_default(seconds, "00"), or_default(zone, "Z")
-    )
-    millis = parse_decimal(text, "decimal(24,6)")
-    return F.when(matches(text, ISO_TIME), spelled_out.try_cast("timestamp")).when(
-        millis.between(*EPOCH_MILLIS_RANGE), F.timestamp_seconds(F.floor(millis / 1000))
+    # A part that is absent leaves an empty field, which is then filled with zeros, or with Z for the zone.
+    fields = F.regexp_replace(text, rf"\A{ISO_TIME}\z", "$1-$2-$3T$4:$5:$6.0$7")
+    spelled_out = F.regexp_replace(F.regexp_replace(fields, r"(?<=[T:])(?=[:.])", "00"), r"\.0\z", "Z")
+    millis = parse_unrounded(text, 0)
+    return F.coalesce(
+        F.when(matches(text, ISO_TIME), spelled_out.try_cast("timestamp")),
+        F.when(millis.between(*EPOCH_MILLIS_RANGE), F.timestamp_seconds(F.floor(millis / 1000))),
     )
 
 

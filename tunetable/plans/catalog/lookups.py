@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetable.functions.arrays import collect_in_order, or_empty
-from tunetable.functions.numbers import parse_decimal
+from tunetable.functions.numbers import parse_unrounded
 from tunetable.functions.text import is_filled
 from tunetable.operators.joins import Ids, lookup, restrict, union_all
 from tunetable.operators.ordering import top_per_group
@@ -48,22 +48,28 @@ def answer_finds(catalog: Catalog, requests: DataFrame) -> DataFrame:
     return union_all(answers)
 
 
-def answer_playlist_tracks(catalog: Catalog, requests: DataFrame) -> DataFrame:
-    """For each request for a playlist's tracks, the outcome and the track ids that pass its own energy threshold.
-
-    The outcome is the first of missing_id, bad_threshold and not_found that applies, and else ok. A playlist is
-    sorted once, however often it is asked for, and holds no more tracks than its longest answer must.
-    """
-    threshold = parse_decimal(F.trim(F.coalesce("energy_min", F.lit("0"))), "decimal(38,36)")
+def playlist_questions(requests: DataFrame) -> DataFrame:
+    """The `playlist_id` and `threshold` of each request for a playlist's tracks, and the `refusal` of bad arguments."""
+    threshold = parse_unrounded(F.trim(F.coalesce("energy_min", F.lit("0"))), places=3)
     refusal = F.when(~is_filled("playlist_id"), "missing_id").when(
         F.expr("(threshold BETWEEN 0 AND 1) IS NOT TRUE"), "bad_threshold"
     )
-    asked = (
+    return (
         requests_for(requests, "playlist_tracks")
         .select("request_id", F.col("target_id").alias("playlist_id"), threshold.alias("threshold"))
         .withColumn("refusal", refusal)
     )
-    wanted = asked.where("refusal IS NULL").groupBy("playlist_id").agg(F.min("threshold").alias("lowest"))
+
+
+def answer_playlist_tracks(catalog: Catalog, requests: DataFrame) -> DataFrame:
+    """For each request for a playlist's tracks, the outcome and the track ids that pass its own energy threshold.
+
+    The outcome is the first of missing_id, bad_threshold and not_found that applies, and else ok. A playlist is
+    sorted once, however often it is asked for, and holds no more tracks than its longest answer must.
+    """
+    asked = playlist_questions(requests)
+    questions = asked.where("refusal IS NULL").select("playlist_id", "threshold").distinct()
+    wanted = questions.groupBy("playlist_id").agg(F.min("threshold").alias("lowest"))
 
     memberships = lookup(catalog.playlist_tracks.selectExpr("playlist_id", "track_id AS id"), wanted, "playlist_id")
     order = [-F.coalesce("energy", F.lit(0)), F.isnull("popularity"), -F.col("popularity").cast("bigint")]
@@ -76,11 +82,12 @@ def answer_playlist_tracks(catalog: Catalog, requests: DataFrame) -> DataFrame:
     playlists = catalog.playlists.selectExpr("id AS playlist_id", "'ok' AS found").join(contents, "playlist_id", "left")
 
     passing = F.filter("tracks", lambda track: reaches_energy(track["energy"], F.col("threshold"))).getField("id")
-    return (
-        lookup(asked, playlists, "playlist_id", "left")
-        .withColumn("outcome", F.coalesce("refusal", "found", F.lit("not_found")))
-        .withColumn("track_ids", F.when(F.col("outcome") == "ok", or_empty(passing)))
-        .select("request_id", "outcome", F.array_size("track_ids").alias("total"), "track_ids")
+    answers = lookup(questions, playlists, "playlist_id").withColumn("track_ids", or_empty(passing)).drop("tracks")
+    return lookup(asked, answers, ["playlist_id", "threshold"], "left").select(
+        "request_id",
+        F.coalesce("refusal", "found", F.lit("not_found")).alias("outcome"),
+        F.array_size("track_ids").alias("total"),
+        "track_ids",
     )
 
 
