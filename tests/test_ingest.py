@@ -6,10 +6,12 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import BAD_BODIES
 from tests.exports import THREE_FEATURES, THREE_TRACKS, album, artist, files, item, playlist
 from tests.support import catalog_rows, records, stopping_before_publish, tuples, utc
+from tunetable.functions.times import parse_export_time
 from tunetable.plans.defaults import working_catalog
 from tunetable.plans.ingest.load import QUARANTINE, IngestError, ingest, rebuild
 from tunetable.sources import schemas
@@ -164,12 +166,41 @@ def test_a_failed_rebuild_does_not_empty_the_catalog_with_the_next_change(spark,
     assert not Store(spark, store.location).catalog.tracks.isEmpty()
 
 
-def test_files_on_disk_take_their_run_from_their_name(spark, tmp_path):
-    for name in ("v2-playlists-10.json", "playlists-9.json", "plain é.json"):
-        (tmp_path / name).write_text('{"name": "é"}', encoding="utf-8")
-    (tmp_path / "no bytes 11.json").touch()
-    expected = [(run, '{"name": "é"}') for run in (0, 9, 10)] + [(11, "")]
-    assert tuples(read_export_files(spark, str(tmp_path)), "run_id", "body") == expected
-    (tmp_path / "again-9.json").write_text("{}")
-    with pytest.raises(ValueError, match="run number 9"):
-        read_export_files(spark, str(tmp_path))
+@pytest.mark.parametrize(
+    "runs",
+    [
+        {"p-9.json": 9, "p-10.json": 10, "v2 é-11.json": 11},
+        {"p-2024-01-31.json": 20240131, "p-2024-02-01.json": 20240201, "p-2024-2-3.json": 20240203},
+        {"jazz.json": 1, "rock 2.json": 2, "rock 10.json": 3, "soul-1.json": 4},
+    ],
+    ids=["numbered", "dated", "free"],
+)
+def test_files_on_disk_are_runs_in_the_natural_order_of_their_names(spark, tmp_path, runs):
+    bodies = {name: "" if place == 2 else '{"name": "é"}' for place, name in enumerate(runs)}
+    for name, body in bodies.items():
+        (tmp_path / name).write_text(body, encoding="utf-8")
+    assert tuples(read_export_files(spark, str(tmp_path))) == [(run, name, bodies[name]) for name, run in runs.items()]
+
+
+def test_a_text_field_takes_a_number_as_it_is_written_and_an_object_as_its_json(spark):
+    body = r'''{"id": 1.50, "name": "a \" 1.0", "owner": {"id": 1e3}, "snapshot_id": {"a": [1, true]},
+        "tracks": {"items": [{"added_at": 20230901}, {"added_at": "20230901"}]}}'''
+    entries = playlist_entries(files(spark, body))
+    assert set(tuples(entries, "playlist_id", "playlist_name", "owner", "snapshot")) == {
+        ("1.50", 'a " 1.0', "1e3", '{"a":[1,true]}')
+    }
+    times = entries.select("position", parse_export_time(F.col("added_at")))
+    assert tuples(times) == [(0, utc("1970-01-01T05:37:10")), (1, utc("2023-09-01T00:00"))]
+    broken = files(spark, '{"id": 01.5}', '{"id": 1.}', "{1.5: 2}", '{"id": 1e}', '{"id": --1.0}')
+    assert set(tuples(playlist_entries(broken), "shape")) == {("malformed",)}
+
+
+def test_a_number_with_an_extreme_exponent_costs_only_its_own_record(spark, location):
+    tiny, store = "1e-999999999", Store(spark, location)
+    export = playlist("p", item("a", added_at=tiny, popularity="0e50"), item("b", popularity="1e-20000000"))
+    features = f'[{{"id": "a", "energy": {tiny}}}, {{"id": "a", "key": {tiny}}}]'
+    ingest(store, files(spark, export), files(spark, features), NOW)
+    assert tuples(store.catalog.tracks, "id", "popularity") == [("a", 0)]
+    assert tuples(store.catalog.audio_features, "energy", "key_signature") == [(0, None)]
+    invalid = store.read(QUARANTINE).where("problem = 'invalid'")
+    assert tuples(invalid, "fields") == [("key_signature",), ("popularity",)]

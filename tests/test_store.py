@@ -66,10 +66,37 @@ def test_a_second_writer_of_the_same_version_is_refused(spark, location):
 
 def test_batches_are_noted_per_table_and_source(spark, location):
     writer = Store(spark, location)
-    writer.mark_applied(PLAIN, {"feed": 4})
-    writer.publish()
-    asked = [(PLAIN, "feed", 3), (PLAIN, "feed", 4), (PLAIN, "feed", 5), (PLAIN, "other", 0), (MONTHLY, "feed", 4)]
-    assert [Store(spark, location).has_applied(*batch) for batch in asked] == [True, True, False, False, False]
+    for batch in (4, 1, 2, 4):
+        writer.mark_applied(PLAIN, "feed", batch)
+        writer.publish()
+    reader = Store(spark, location)
+    assert [batch for batch in range(6) if reader.has_applied(PLAIN, "feed", batch)] == [1, 2, 4]
+    assert not reader.has_applied(PLAIN, "other", 1) and not reader.has_applied(MONTHLY, "feed", 4)
+    reader.mark_applied(PLAIN, "feed", 3)
+    assert reader.progress(PLAIN) == {"feed": [(1, 4)]}
+
+
+def test_the_newest_of_many_versions_is_found(spark, location):
+    writer = Store(spark, location)
+    for version in range(10):
+        assert Store(spark, location).version == version
+        writer.publish()
+
+
+def test_patches_replace_move_and_delete_rows_until_they_are_folded_in(spark, location):
+    store, changes = Store(spark, location), MONTHLY.plus(deleted="boolean")
+    store.append(MONTHLY, frame(spark, MONTHLY, [(1, 202401), (2, 202401), (3, 202402)]))
+    written = store.paths(MONTHLY)
+    with patch("tunetable.sources.store.MAX_FOLDERS", 2):
+        for rows in ([(1, 202403, False), (2, None, True)], [], [(1, 202402, False)], [(4, 202401, False)]):
+            store.patch(MONTHLY, frame(spark, changes, rows))
+    store.publish()
+    assert store.paths(MONTHLY) == written and len(store.patch_paths(MONTHLY)) == 1
+    assert not set(store.patch_paths(MONTHLY)) & set(store.unused_folders())
+    assert tuples(Store(spark, location).read(MONTHLY, [202401])) == [(4, 202401)]
+    with patch("tunetable.sources.store.MAX_PATCH_BYTES", 0):
+        store.patch(MONTHLY, frame(spark, changes, [(3, None, True)]))
+    assert not store.patch_paths(MONTHLY) and tuples(store.read(MONTHLY)) == [(1, 202402), (4, 202401)]
 
 
 def test_adopted_files_are_only_read(spark, location, tmp_path):
@@ -112,3 +139,9 @@ def test_session_settings_are_put_back(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert spark.conf.get("spark.tunetable.unheardOf", None) is None
+
+
+def test_readers_leave_the_settings_that_a_session_has_chosen(spark, location):
+    with session_settings(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+        Store(spark, location)
+        assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"

@@ -13,25 +13,13 @@ INSERTED = "inserted"
 UPDATED = "updated"
 
 
-def upsert(table: Table, stored: DataFrame, records: DataFrame, order: str, as_of: datetime) -> DataFrame:
-    """Merge records into a stored table on its key.
-
-    The records are folded to one per key before the shuffle, so a key that is submitted a billion times costs
-    no more than any other in the join. The stored table is only filtered by the submitted keys, so where Spark
-    finds those few enough to broadcast, it is copied without a shuffle.
+def _rows_of(table: Table, stored: DataFrame) -> DataFrame:
+    # A table that is all key may have been stored with repeated rows.
+    return (stored if table.values else stored.distinct()).dropna(subset=list(table.key))
 
-    New rows get the table's defaults, and `as_of` in their audit columns. A stored row gets that `updated_at` only
-    if its values end up different, which makes a second merge of the same records a no-op.
 
-    Args:
-        stored: The table as it is, without nulls in its key.
-        records: Rows with the table's key and value columns.
-        order: The column of `records` by which a later record wins: as a whole if the table has
-            `nulls_overwrite`, and else in each column for which it has a value.
-
-    Returns:
-        The table's columns and `last_change`, which is "inserted", "updated" or null.
-    """
+def _merged(table: Table, stored: DataFrame, records: DataFrame, order: str, as_of: datetime) -> DataFrame:
+    """The rows of the submitted keys after the merge."""
     key = list(table.key)
     if table.nulls_overwrite:
         latest = [f"max_by(struct({', '.join(table.values)}), {order}).{name} AS new_{name}" for name in table.values]
@@ -41,9 +29,7 @@ def upsert(table: Table, stored: DataFrame, records: DataFrame, order: str, as_o
         final = {name: f"coalesce(new_{name}, {name})" for name in table.values}
     folded = records.groupBy(*key).agg(*map(F.expr, latest)) if latest else records.select(*key).distinct()
 
-    # A table that is all key may have been stored with repeated rows.
-    current = (stored if table.values else stored.distinct()).where(" AND ".join(f"{name} IS NOT NULL" for name in key))
-    touched, untouched = (current.join(folded.select(*key), key, how) for how in ("left_semi", "left_anti"))
+    touched = _rows_of(table, stored.join(folded.select(*key), key, "left_semi"))
     joined = folded.join(touched.withColumn("known", F.lit(True)), key, "left")
 
     is_new = F.col("known").isNull()
@@ -53,8 +39,35 @@ def upsert(table: Table, stored: DataFrame, records: DataFrame, order: str, as_o
         columns[name] = F.coalesce(columns[name], F.when(is_new, F.lit(default).cast(table.columns[name])))
     columns["created_at"] = F.when(is_new, instant(as_of)).otherwise(F.col("created_at"))
     columns["updated_at"] = F.when(is_new | differs, instant(as_of)).otherwise(F.col("updated_at"))
-    merged = joined.select(
+    return joined.select(
         *[columns[name].alias(name) for name in table.columns],
         F.when(is_new, INSERTED).when(differs, UPDATED).alias(CHANGE),
     )
-    return merged.unionByName(untouched, allowMissingColumns=True)
+
+
+def upsert(table: Table, stored: DataFrame, records: DataFrame, order: str, as_of: datetime) -> DataFrame:
+    """Merge records into a stored table on its key.
+
+    The records are folded to one per key before the shuffle, so a key that is submitted a billion times costs
+    no more than any other in the join. The stored table is only filtered by the submitted keys, so where Spark
+    finds those few enough to broadcast, it is copied without a shuffle.
+
+    New rows get the table's defaults, and `as_of` in their audit columns. A stored row gets that `updated_at` only
+    if its values end up different, which makes a second merge of the same records a no-op.
+
+    Args:
+        stored: The table as it is, without nulls in its key.
+        records: Rows with the table's key and value columns.
+        order: The column of `records` by which a later record wins: as a whole if the table has
+            `nulls_overwrite`, and else in each column for which it has a value.
+
+    Returns:
+        The table's columns and `last_change`, which is "inserted", "updated" or null.
+    """
+    untouched = _rows_of(table, stored.join(records.select(*table.key).distinct(), list(table.key), "left_anti"))
+    return _merged(table, stored, records, order, as_of).unionByName(untouched, allowMissingColumns=True)
+
+
+def changes(table: Table, stored: DataFrame, records: DataFrame, order: str, as_of: datetime) -> DataFrame:
+    """Only those rows of `upsert` that are inserted or updated."""
+    return _merged(table, stored, records, order, as_of).where(F.isnotnull(CHANGE))

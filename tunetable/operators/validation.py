@@ -35,6 +35,7 @@ def rejected(records: DataFrame) -> DataFrame:
 
 def set_aside(store: Store, quarantine: Table, rejects: DataFrame, source: str) -> None:
     """Append rejects to a quarantine, except those that it has from an earlier try at the same `source` values."""
+    rejects = rejects.select(*quarantine.columns)
     if store.paths(quarantine):
         rejects = rejects.exceptAll(restrict(store.read(quarantine), source, rejects.select(source)))
     store.append(quarantine, rejects.hint("rebalance"))

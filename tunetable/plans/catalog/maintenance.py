@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tunetable.functions.times import instant
 from tunetable.operators.joins import Ids, lookup, restrict
 from tunetable.operators.ordering import ordered_groups
-from tunetable.operators.upsert import upsert
+from tunetable.operators.upsert import changes
 from tunetable.operators.validation import accepted, check_links, check_values, rejected, set_aside
 from tunetable.session import run_together
 from tunetable.sources.schemas import ALBUMS, CATALOG_TABLES, PLAYLIST_TRACKS, PLAYLISTS, TRACKS, Table
-from tunetable.sources.scratch import staging
+from tunetable.sources.scratch import materialize, staging
 from tunetable.sources.store import Store
 from tunetable.sources.tables import Catalog
 
@@ -58,9 +58,16 @@ def upsert_rows(store: Store, table: Table, requests: DataFrame, as_of: datetime
     """
     with store.publishing(), staging(store.spark) as stage:
         checked = stage(check_requests(store.catalog, table, requests))
-        rejects = rejected(checked).withColumn("table_name", F.lit(table.name)).select(*REJECTED_REQUESTS.columns)
+        rejects = rejected(checked).withColumn("table_name", F.lit(table.name))
         set_aside(store, REJECTED_REQUESTS, rejects, "request_id")
-        store.replace(table, upsert(table, store.read(table), accepted(checked), "request_id", as_of))
+        store.patch(table, changes(table, store.read(table), accepted(checked), "request_id", as_of))
+
+
+def additions_in(requests: DataFrame) -> DataFrame:
+    """The requests to add a track, in the form that `add_tracks` takes."""
+    return requests.where("op = 'add_track'").selectExpr(
+        "request_id", "target_id AS playlist_id", "track_id", "position", "added_by", "added_at"
+    )
 
 
 def dated(additions: DataFrame, as_of: datetime) -> DataFrame:
@@ -109,7 +116,7 @@ def delete_albums(store: Store, album_ids: Ids) -> DataFrame:
         .select(*TRACKS.columns, "detached")
     )
     _publish(store, {ALBUMS: store.read(ALBUMS).join(doomed, "id", "left_anti"), TRACKS: tracks})
-    return store.read(TRACKS.plus(detached="boolean"))
+    return tracks
 
 
 def renumber_positions(store: Store) -> DataFrame:
@@ -120,7 +127,7 @@ def renumber_positions(store: Store) -> DataFrame:
     """
     stored = store.read(PLAYLIST_TRACKS).withColumnRenamed("position", "old_position")
     numbered = ordered_groups(stored, ["playlist_id"], ["old_position", "added_at", "track_id"]).row_number("place")
-    renumbered = numbered.rows.withColumn("position", (F.col("place") - 1).cast("int"))
-    _publish(store, {PLAYLIST_TRACKS: renumbered.select(*PLAYLIST_TRACKS.columns, "old_position")})
-    written = store.read(PLAYLIST_TRACKS.plus(old_position="int"))
-    return written.selectExpr(*PLAYLIST_TRACKS.key, "old_position", "position", "position != old_position AS changed")
+    renumbered = materialize(numbered.rows.withColumn("position", (F.col("place") - 1).cast("int")))
+    _publish(store, {PLAYLIST_TRACKS: renumbered})
+    changed = "position != old_position AS changed"
+    return renumbered.selectExpr(*PLAYLIST_TRACKS.key, "old_position", "position", changed)

@@ -4,8 +4,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from tunetable.sources.readers import table_paths
-from tunetable.sources.schemas import CATALOG_TABLES
+from tunetable.plans.events.log import append_events
+from tunetable.sources.readers import read_table, table_paths
+from tunetable.sources.schemas import CATALOG_TABLES, EVENTS
 from tunetable.sources.scratch import new_folder
 from tunetable.sources.store import Store
 
@@ -26,5 +27,14 @@ def working_catalog(spark: SparkSession, data_dir: str) -> Store:
     store, original = new_store(spark, "catalog"), Store(spark, data_dir)
     for table in CATALOG_TABLES:
         store.adopt(table, table_paths(original, table))
+        if original.patch_paths(table):
+            store.patch(table, original.read_patches(table))
     store.publish()
     return store
+
+
+def working_log(spark: SparkSession, data_dir: str) -> Store:
+    """A new store with a data folder's events laid out as a monthly log."""
+    store = new_store(spark, "log")
+    append_events(store, read_table(spark, data_dir, EVENTS), EVENTS.name, batch=0)
+    return store

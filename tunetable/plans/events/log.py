@@ -68,24 +68,29 @@ def feed_rejects(feed: DataFrame) -> DataFrame:
 def append_events(store: Store, events: DataFrame, source: str, batch: int) -> None:
     """Append typed events to the log, in new files. Repeated events stay, as the log has no key.
 
-    A source numbers its batches in rising order. One that the store has already published is skipped, so a job
-    that stopped at any point can be run again.
+    A source numbers its batches, and may send them in any order. One whose number the store has already published is
+    skipped, so a job that stopped at any point can be run again.
     """
     if store.has_applied(EVENT_LOG, source, batch):
         return
     with store.publishing():
         store.append(EVENT_LOG, with_month(events))
-        store.mark_applied(EVENT_LOG, {source: batch})
+        store.mark_applied(EVENT_LOG, source, batch)
+
+
+def write_feed(store: Store, feed: DataFrame) -> None:
+    """Append raw feed rows to the log, or to the quarantine if they do not fit, without publishing."""
+    appends = {EVENT_LOG: with_month(valid_events(feed)), FEED_QUARANTINE: feed_rejects(feed)}
+    run_together(store.spark, [partial(store.append, table, rows) for table, rows in appends.items()])
 
 
 def append_feed(store: Store, feed: DataFrame, source: str, batch: int) -> None:
     """As `append_events` for raw feed rows. Those that do not fit go to the quarantine in the same step."""
     if store.has_applied(EVENT_LOG, source, batch):
         return
-    appends = {EVENT_LOG: with_month(valid_events(feed)), FEED_QUARANTINE: feed_rejects(feed)}
     with store.publishing():
-        run_together(store.spark, [partial(store.append, table, rows) for table, rows in appends.items()])
-        store.mark_applied(EVENT_LOG, {source: batch})
+        write_feed(store, feed)
+        store.mark_applied(EVENT_LOG, source, batch)
 
 
 def compact(store: Store) -> None:
@@ -98,7 +103,7 @@ def compact(store: Store) -> None:
 def insert_feed(feed: DataFrame, log_location: str, rollup_location: str, source: str, batch: int) -> None:
     """The whole insert path: `append_feed`, and then the same batch into the daily rollup.
 
-    Log and rollup each note the last batch that they hold, so a job that stopped between the two writes completes
+    Log and rollup each note the batches that they hold, so a job that stopped between the two writes completes
     only the missing one. The two may share a location.
     """
     spark = feed.sparkSession

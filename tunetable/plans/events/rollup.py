@@ -4,7 +4,7 @@ A state holds a sketch of the distinct tracks, and sums and counts in place of m
 readers merge those of a key, so late events need no update, and compaction saves work without changing answers.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from tunetable.functions.times import distinct_days_of_month, in_utc, month_numb
 from tunetable.operators.ordering import top_overall
 from tunetable.plans.events.filters import additions
 from tunetable.sources.schemas import Table
-from tunetable.sources.store import Store
+from tunetable.sources.store import Progress, Store
 
 ROLLUP = Table(
     "artist_daily_stats",
@@ -36,8 +36,8 @@ ROLLUP = Table(
 SKETCH_BITS = 14
 
 
-def daily_states(events: DataFrame, *apart: Column) -> DataFrame:
-    """One state per day and artist of the add events, or per day, artist and each value of `apart`."""
+def daily_states(events: DataFrame, *apart: str) -> DataFrame:
+    """One state per day and artist of the add events, or per day, artist and each value of the columns `apart`."""
     # The sketch would skip an empty id, so it is given hashes.
     states = (
         additions(events)
@@ -50,7 +50,7 @@ def daily_states(events: DataFrame, *apart: Column) -> DataFrame:
         )
     )
     derived = {"merged_states": F.lit(1).cast("bigint"), "month": month_of("date")}
-    return states.withColumns(derived).select(*ROLLUP.columns)
+    return states.withColumns(derived).select(*ROLLUP.columns, *apart)
 
 
 def _merging() -> list[Column]:
@@ -73,20 +73,25 @@ def merge_states(states: DataFrame) -> DataFrame:
     return states.groupBy(*ROLLUP.key, "month").agg(*_merging()).select(*ROLLUP.columns)
 
 
+def figures_by(states: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the estimated distinct tracks, the additions and the mean popularity and energy."""
+    return states.groupBy(*keys).agg(*_merging()).select(*keys, *finished_values())
+
+
 def daily_figures(states: DataFrame) -> DataFrame:
-    """Per day and artist, the estimated distinct tracks, the additions and the mean popularity and energy."""
-    return merge_states(states).select(*ROLLUP.key, *finished_values())
+    """The figures per day and artist."""
+    return figures_by(states, *ROLLUP.key)
 
 
-def backfill(store: Store, events: DataFrame, progress: Mapping[str, int] | None = None) -> None:
+def backfill(store: Store, events: DataFrame, progress: Progress | None = None) -> None:
     """Replace the rollup with the states of `events`.
 
     Args:
-        progress: The last batch of each source that the events include, which `add_batch` will then skip.
+        progress: The batches that the events include, which `add_batch` will then skip.
     """
     with store.publishing():
         store.replace(ROLLUP, daily_states(events))
-        store.mark_applied(ROLLUP, progress or {})
+        store.add_progress(ROLLUP, progress or {})
 
 
 def add_batch(store: Store, events: DataFrame, source: str, batch: int) -> None:
@@ -96,7 +101,7 @@ def add_batch(store: Store, events: DataFrame, source: str, batch: int) -> None:
     with store.publishing():
         store.append(ROLLUP, daily_states(events))
         store.compact(ROLLUP, merge_states)
-        store.mark_applied(ROLLUP, {source: batch})
+        store.mark_applied(ROLLUP, source, batch)
 
 
 def compact(store: Store, months: Iterable[int] | None = None) -> None:

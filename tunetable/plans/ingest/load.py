@@ -6,23 +6,26 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tunetable.operators.joins import union_all
-from tunetable.operators.upsert import CHANGE, INSERTED, UPDATED, upsert
+from tunetable.operators.joins import restrict, union_all
+from tunetable.operators.upsert import CHANGE, INSERTED, UPDATED, changes, upsert
 from tunetable.operators.validation import MISSING, accepted, check_links, check_values, rejected, set_aside
 from tunetable.plans.ingest.records import Exports
 from tunetable.session import run_together
 from tunetable.sources.exports import MALFORMED
-from tunetable.sources.schemas import CATALOG_TABLES, PLAYLIST_TRACKS, Table, generations
+from tunetable.sources.schemas import AUDIO_FEATURES, CATALOG_TABLES, FEATURE_FILES, PLAYLIST_TRACKS, Table, generations
 from tunetable.sources.scratch import staging
 from tunetable.sources.store import Store
 from tunetable.sources.tables import Catalog, small_table
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
 QUARANTINE = Table(
     "ingest_quarantine",
     {
@@ -34,6 +37,7 @@ QUARANTINE = Table(
         "fields": "string",
         "message": "string",
         "record": "string",
+        "file_name": "string",
     },
 )
 
@@ -69,6 +73,10 @@ class Submission:
     exports: Exports
     checked: Mapping[Table, DataFrame]
 
+    def changes(self, catalog: Catalog, table: Table) -> DataFrame:
+        """The rows of a table that the accepted records insert or update, with `last_change` saying which."""
+        return changes(table, catalog.read(table), accepted(self.checked[table]), "arrival", self.exports.as_of)
+
     def rejects(self) -> DataFrame:
         """The malformed files and rejected records, as rows of the quarantine."""
         files = self.exports.malformed_files().withColumn("problem", F.lit(MALFORMED))
@@ -87,9 +95,12 @@ class Submission:
         names = F.split("fields", ",")
         phrases = F.transform(names, lambda name: F.concat(F.lit(MISSING_PHRASE), name))
         message = F.when(F.col("problem") == MISSING, F.concat(F.lit(MISSING_HEADING), F.array_join(phrases, ", ")))
+        is_features = F.col("table_name").isin(FEATURE_FILES.name, AUDIO_FEATURES.name).alias("is_features")
         return (
             union_all([files, *records])
             .withColumns({"fields": F.array_join(F.sort_array(names), ","), "message": message})
+            .select("*", is_features)
+            .join(self.exports.file_names.select("run_id", is_features, "file_name"), ["run_id", "is_features"], "left")
             .select(*QUARANTINE.columns)
         )
 
@@ -107,7 +118,9 @@ def check_exports(
 ) -> Iterator[Submission]:
     """Check the records for `tables` and their parents, which stay written out until the block ends.
 
-    Parents are checked first, so the children of a rejected new parent are rejected too.
+    Parents are checked first, so the children of a rejected new parent are rejected too. `parents_in_run_order` is
+    for the batches of a stream: a parent from a later run does not count, and of the stored parents only those that
+    the records name are shuffled.
     """
     spark = exports.items.sparkSession
     with staging(spark) as stage:
@@ -115,8 +128,10 @@ def check_exports(
         checked: dict[Table, DataFrame] = {}
 
         def check(table: Table) -> DataFrame:
-            parents = {name: _parent_ids(catalog.read(parent), checked[parent]) for name, parent in table.links.items()}
-            records = check_values(table, exports.records(table))
+            records, parents = check_values(table, exports.records(table)), {}
+            for name, parent in table.links.items():
+                named = exports.records(table).select(name) if parents_in_run_order else None
+                parents[name] = _parent_ids(restrict(catalog.read(parent), "id", named), checked[parent])
             return stage(check_links(records, parents, "run_id" if parents_in_run_order else None))
 
         for generation in generations(tables):
@@ -124,33 +139,58 @@ def check_exports(
         yield Submission(exports, checked)
 
 
-def write_submission(store: Store, submission: Submission) -> None:
-    """Upsert the accepted records and append the rest to the quarantine, without publishing."""
+def _write_all(store: Store, submission: Submission, write: Callable[[Table], T]) -> dict[Table, T]:
+    writes = [partial(write, table) for table in submission.checked]
+    results = run_together(store.spark, [*writes, lambda: set_aside(store, QUARANTINE, submission.rejects(), "run_id")])
+    return dict(zip(submission.checked, results))
+
+
+def write_submission(store: Store, submission: Submission) -> dict[Table, dict[str, int]]:
+    """Rewrite the tables with the accepted records and append the rest to the quarantine, without publishing.
+
+    Returns:
+        Per table, the rows `inserted`, the rows `updated` and the `rows_after`, counted during the write.
+    """
 
-    def merge(table: Table) -> None:
+    def rewrite(table: Table) -> dict[str, int]:
         records = accepted(submission.checked[table])
-        store.replace(table, upsert(table, store.read(table), records, "arrival", submission.exports.as_of))
+        rows = upsert(table, store.read(table), records, "arrival", submission.exports.as_of)
+        counts = [F.count_if(F.col(CHANGE) == change).alias(change) for change in (INSERTED, UPDATED)]
+        written = Observation()
+        store.replace(table, rows.observe(written, *counts, F.count("*").alias("rows_after")))
+        return written.get
 
-    writes: list[Callable[[], None]] = [partial(merge, table) for table in submission.checked]
-    run_together(store.spark, [*writes, lambda: set_aside(store, QUARANTINE, submission.rejects(), "run_id")])
+    return _write_all(store, submission, rewrite)
 
 
-def changed_rows(store: Store, table: Table) -> DataFrame:
-    """The rows that the upsert which last wrote a table inserted or updated, with `last_change` saying which."""
-    return store.read(table.plus(**{CHANGE: "string"})).where(F.isnotnull(CHANGE))
+def patch_submission(store: Store, submission: Submission) -> None:
+    """As `write_submission`, but write only the rows that change. This suits loads that are small for their tables."""
+    _write_all(store, submission, lambda table: store.patch(table, submission.changes(store.catalog, table)))
 
 
-def _report(store: Store, submission: Submission) -> DataFrame:
-    """Count from the written files, where the upsert has left its mark on every row that it changed."""
-    parts = [small_table(store.spark, REPORT, [(table.name, 0, 0, 0, 0, 0) for table in submission.checked])]
-    for table, records in submission.checked.items():
-        name = f"'{table.name}'"
-        written = store.read(table.plus(**{CHANGE: "string"}))
-        changes = [f"int({CHANGE} <=> '{change}')" for change in (INSERTED, UPDATED)]
-        parts.append(records.selectExpr(name, "1", "int(problem IS NOT NULL)", "0", "0", "0"))
-        parts.append(written.selectExpr(name, "0", "0", *changes, "1"))
+def _report(store: Store, submission: Submission, written: Mapping[Table, Mapping[str, int]]) -> DataFrame:
+    rows = [(table.name, 0, 0, of[INSERTED], of[UPDATED], of["rows_after"]) for table, of in written.items()]
+    parts = [
+        records.selectExpr(f"'{table.name}'", "1", "int(problem IS NOT NULL)", "0", "0", "0")
+        for table, records in submission.checked.items()
+    ]
     sums = [F.sum(name).alias(name) for name in REPORT.values]
-    return reduce(DataFrame.union, parts).groupBy("table_name").agg(*sums)
+    return reduce(DataFrame.union, parts, small_table(store.spark, REPORT, rows)).groupBy("table_name").agg(*sums)
+
+
+@contextmanager
+def ingesting(
+    store: Store, playlist_files: DataFrame, feature_files: DataFrame | None, as_of: datetime, strict: bool = False
+) -> Iterator[Submission]:
+    """As `ingest`, with a block that sees the new tables and whose own changes are published together with them."""
+    exports = Exports.parse(playlist_files, feature_files, as_of)
+    with store.publishing(), check_exports(exports, store.catalog) as submission:
+        if strict and (first := submission.rejects().orderBy("run_id", "table_name", "record_id").first()):
+            detail = first.message or " ".join(filter(None, [first.problem, first.fields]))
+            raise IngestError(f"run {first.run_id}, {first.table_name} {first.record_id or ''}".strip() + f": {detail}")
+        store.replace(REPORT, _report(store, submission, write_submission(store, submission)))
+        yield submission
+    log.info("ingest succeeded: %s is at version %d", store.location, store.version)
 
 
 def ingest(
@@ -174,15 +214,8 @@ def ingest(
     Raises:
         IngestError: `strict` is set and something would be rejected.
     """
-    exports = Exports.parse(playlist_files, feature_files, as_of)
-    with store.publishing(), check_exports(exports, store.catalog) as submission:
-        if strict and (first := submission.rejects().orderBy("run_id", "table_name", "record_id").first()):
-            detail = first.message or " ".join(filter(None, [first.problem, first.fields]))
-            raise IngestError(f"run {first.run_id}, {first.table_name} {first.record_id or ''}".strip() + f": {detail}")
-        write_submission(store, submission)
-        store.replace(REPORT, _report(store, submission))
-    log.info("ingest succeeded: %s is at version %d", store.location, store.version)
-    return store.read(REPORT)
+    with ingesting(store, playlist_files, feature_files, as_of, strict):
+        return store.read(REPORT)
 
 
 def reset_catalog(store: Store) -> None:

@@ -45,10 +45,16 @@ def is_membership() -> Column:
 
 @dataclass(frozen=True)
 class Exports:
-    """Parsed playlist and feature files. `as_of` replaces times that are missing or unreadable."""
+    """Parsed playlist and feature files.
+
+    Attributes:
+        file_names: Each file's `table_name`, `run_id` and `file_name`.
+        as_of: What replaces times that are missing or unreadable.
+    """
 
     items: DataFrame
     features: DataFrame
+    file_names: DataFrame
     as_of: datetime
 
     @classmethod
@@ -56,7 +62,11 @@ class Exports:
         """Parse export rows. Feature files are optional."""
         if feature_files is None:
             feature_files = empty_table(playlist_files.sparkSession, schemas.FEATURE_FILES)
-        return cls(playlist_entries(playlist_files), feature_entries(feature_files), as_of)
+        file_names = union_all(
+            files.select(F.lit(table.name).alias("table_name"), "run_id", "file_name")
+            for table, files in {schemas.PLAYLIST_FILES: playlist_files, schemas.FEATURE_FILES: feature_files}.items()
+        )
+        return cls(playlist_entries(playlist_files), feature_entries(feature_files), file_names, as_of)
 
     def staged(self, stage: Callable[[DataFrame], DataFrame]) -> "Exports":
         """The same exports written out by `stage`, so that the JSON is parsed once and each table reads its columns."""

@@ -1,6 +1,7 @@
 """The steps of an ingest as queries over a data folder, for finding out why a row ended up as it did."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from tunetable.operators.upsert import CHANGE
 from tunetable.operators.validation import check_values
 from tunetable.plans.defaults import AS_OF
 from tunetable.plans.ingest import inspection, load
-from tunetable.plans.ingest.queries import ingested, read_exports
+from tunetable.plans.ingest.queries import read_exports
+from tunetable.session import run_together
 from tunetable.sources import schemas
+from tunetable.sources.readers import read_catalog
 from tunetable.sources.schemas import Table
 from tunetable.sources.scratch import materialize
 
@@ -89,18 +92,22 @@ def submitted_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.agg(*[F.sum(table.name).alias(table.name) for table in inspection.EXPORTED_TABLES]).fillna(0)
 
 
+def _changes(spark: SparkSession, data_dir: str, as_of: datetime, tables: list[Table]) -> list[DataFrame]:
+    catalog = read_catalog(spark, data_dir)
+    exports = read_exports(spark, data_dir, as_of, features=schemas.AUDIO_FEATURES in tables)
+    with load.check_exports(exports, catalog, tables) as submission:
+        return run_together(spark, [partial(materialize, submission.changes(catalog, table)) for table in tables])
+
+
 def changed_entities(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The artists, albums, tracks, playlists and features that an ingest inserts or updates, with their audit times."""
     tables = [table for table in schemas.CATALOG_TABLES if len(table.key) == 1]
-    store = ingested(spark, data_dir, as_of, tables)
     return union_all(
-        load.changed_rows(store, table).selectExpr(
-            f"'{table.name}' AS table_name", f"{table.key[0]} AS id", CHANGE, *schemas.AUDIT
-        )
-        for table in tables
+        rows.selectExpr(f"'{table.name}' AS table_name", f"{table.key[0]} AS id", CHANGE, *schemas.AUDIT)
+        for table, rows in zip(tables, _changes(spark, data_dir, as_of, tables))
     )
 
 
 def changed_memberships(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The memberships that an ingest inserts or updates."""
-    return load.changed_rows(ingested(spark, data_dir, as_of, [schemas.PLAYLIST_TRACKS]), schemas.PLAYLIST_TRACKS)
+    return _changes(spark, data_dir, as_of, [schemas.PLAYLIST_TRACKS])[0]

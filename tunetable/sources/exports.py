@@ -3,6 +3,7 @@
 An export is a JSON file, held as a row of `run_id`, `file_name` and `body`. Bodies are parsed to variants and cast
 to declared schemas whose leaves are all text. That way a value of the wrong kind costs only itself: a number in
 place of an object reads as null, and a word in place of a number is left for validation to report.
+In a text field, a number counts as it is written, and an object or list as its JSON text.
 """
 
 from urllib.parse import unquote
@@ -11,7 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunetable.operators.ordering import OrderedGroups, sliced_groups
 from tunetable.session import configure, use_all_cores
+from tunetable.sources.scratch import materialize
 
 ARTIST = "struct<id: string, name: string, popularity: string, followers: struct<total: string>>"
 ALBUM = f"struct<id: string, name: string, release_date: string, album_type: string, artists: array<{ARTIST}>>"
@@ -19,7 +22,7 @@ TRACK = (
     "struct<id: string, name: string, duration_ms: string, explicit: string, popularity: string, "
     f"artists: array<{ARTIST}>, album: {ALBUM}>"
 )
-ITEM = f"struct<added_at: string, added_by: struct<id: string>, track: {TRACK}>"
+ITEM = f"struct<added_at: variant, added_by: struct<id: string>, track: {TRACK}>"
 PLAYLIST = (
     "struct<id: string, name: string, owner: struct<id: string>, snapshot_id: string, "
     f"tracks: struct<items: array<{ITEM}>>>"
@@ -31,44 +34,62 @@ FEATURES = (
 
 MALFORMED = "malformed"
 
+# Everything up to the next number outside a string that a JSON parser would respell, and then that number.
+_RESPELLED_NUMBER = (
+    r'''\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d{1,18}+(?![\d.eE]))*+)'''
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+)
+
 
 def run_id_of(file_name: Column) -> Column:
-    """The run that a file belongs to: the last number in its name, or 0 if the name has none."""
-    return F.coalesce(F.regexp_extract(file_name, r"(\d+)\D*\z", 1).try_cast("bigint"), F.lit(0))
+    """The last number in a file's name, or null. A date or time such as 2024-2-01 is one number, 20240201."""
+    parts = F.regexp_extract(file_name, r"(\d+(?:[-_.:T]\d+)*)\D*\z", 1)
+    return F.regexp_replace(F.regexp_replace(parts, r"\D(?=\d(?!\d))", "0"), r"\D", "").try_cast("bigint")
 
 
 def as_export_rows(files: DataFrame) -> DataFrame:
-    """Turn a batch or streaming scan of the `binaryFile` source into `run_id`, `file_name` and `body`."""
+    """Add `run_id`, `file_name` and `body` to a batch or streaming scan of the `binaryFile` source."""
     file_name = F.substring_index("path", "/", -1)
-    return files.select(
-        run_id_of(file_name).alias("run_id"),
-        file_name.alias("file_name"),
-        F.col("content").cast("string").alias("body"),
+    return files.withColumns(
+        {"run_id": run_id_of(file_name), "file_name": file_name, "body": F.col("content").cast("string")}
     )
 
 
-def _file_names(files: DataFrame) -> DataFrame:
-    return files.select(F.substring_index("path", "/", -1).alias("path"))
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True).select("path", "content")
+
+
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path` and `content` of the files of no bytes, which Spark lists but gives no row."""
+    scan = _scan(spark, path)
+    listed = scan.inputFiles()
+    if scan.count() == len(listed):
+        return scan.where("false")
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in listed]
+    skipped = spark.createDataFrame(pa.table({"path": paths})).exceptAll(scan.select("path"))
+    return skipped.withColumn("content", F.lit(b""))
+
+
+def in_natural_order(rows: DataFrame, name: str, *ties: str) -> OrderedGroups:
+    """Rows ordered by a text column in which runs of digits compare as numbers, then by that text and by `ties`."""
+    runs = F.transform(F.regexp_extract_all(name, F.lit(r"(\d+)")), lambda digits: F.length(digits))
+    width = rows.agg(F.max(F.array_max(runs))).first()[0] or 1
+    padded = F.regexp_replace(F.regexp_replace(name, r"\d+", "0" * width + "$0"), rf"0*(\d{{{width}}})", "$1")
+    return sliced_groups(rows, [], [padded, name, *ties])
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a JSON file, a folder of them or a glob as export rows, one per file.
 
-    Raises:
-        ValueError: Two files have the same run number, which would leave their order open.
+    The runs follow the paths in natural order, in which 9 comes before 10. If the numbers in the names rise in that
+    order they are the run ids, and otherwise the files are numbered from 1.
     """
-    scan = spark.read.format("binaryFile").load(path).select("path", "content")
-    # Spark lists a file of no bytes but gives it no row, and such an export must count as malformed.
-    listed = scan.inputFiles()
-    if scan.count() < len(listed):
-        everything = spark.createDataFrame(pa.table({"path": [unquote(uri) for uri in listed]}))
-        skipped = _file_names(everything).exceptAll(_file_names(scan))
-        scan = scan.unionByName(skipped.withColumn("content", F.lit(b"")))
-    files = as_export_rows(scan)
-    clash = files.groupBy("run_id").count().where("count > 1").first()
-    if clash:
-        raise ValueError(f"{clash['count']} files in {path} have the run number {clash.run_id} in their names")
-    return files
+    files = as_export_rows(_scan(spark, path).unionByName(empty_files(spark, path)))
+    names = files.select("path", F.coalesce("run_id", F.lit(-1)).alias("number"))
+    placed = materialize(in_natural_order(names, "path").previous("before", "number").row_number("run_id").rows)
+    if not placed.where("number <= coalesce(before, -1)").isEmpty():
+        files = files.drop("run_id").join(placed, "path")
+    return files.select("run_id", "file_name", "body")
 
 
 def _parse(files: DataFrame, **parts: tuple[str, str]) -> DataFrame:
@@ -81,7 +102,8 @@ def _parse(files: DataFrame, **parts: tuple[str, str]) -> DataFrame:
     sealed = use_all_cores(files.select("run_id", "body"), "run_id").withColumn(
         "seal", F.xxhash64("body").cast("string")
     )
-    boxed = sealed.withColumn("box", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), "seal", F.lit("]"))))
+    body = F.regexp_replace("body", _RESPELLED_NUMBER, '$1"$2"')
+    boxed = sealed.withColumn("box", F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), "seal", F.lit("]"))))
     is_strict = F.try_variant_get("box", "$[1]", "string") == F.col("seal")
     return boxed.select(
         "run_id",
@@ -122,7 +144,9 @@ def playlist_entries(files: DataFrame) -> DataFrame:
         "playlist.tracks.items",
     )
     items = headers.select("*", F.posexplode_outer("items").alias("position", "item"))
-    return items.selectExpr("*", "item.added_at", "item.added_by.id AS added_by", "item.track").drop("items", "item")
+    # A bare number of milliseconds gets a point, so that eight digits are not taken for a date.
+    added_at = "string(item.added_at) || if(schema_of_variant(item.added_at) = 'BIGINT', '.', '') AS added_at"
+    return items.selectExpr("*", added_at, "item.added_by.id AS added_by", "item.track").drop("items", "item")
 
 
 def feature_entries(files: DataFrame) -> DataFrame:

@@ -19,10 +19,13 @@ class Files:
         """The names of the files and folders that match a glob, sorted."""
         return [match.getPath().getName() for match in self._system.globStatus(self._path(pattern)) or []]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The path that sorts last among those that match a glob, if any."""
-        matches = self._system.globStatus(self._path(pattern))
-        return matches[-1].getPath().toString() if matches else None
+    def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._path(path))
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
 
     def read(self, path: str) -> str:
         """The text of a file."""
@@ -37,22 +40,18 @@ class Files:
         return self._system.makeQualified(self._path(path)).toString()
 
     def create(self, path: str, content: str | bytes) -> None:
-        """Make a new file appear with all of its content at once."""
+        """Make a new file appear with all of its content at once.
+
+        Raises:
+            FileExistsError: The name is taken.
+        """
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         stream = self._system.create(self._path(draft), False)
         try:
             stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
-        self.reveal(draft, path)
-
-    def reveal(self, draft: str, path: str) -> None:
-        """Give a finished file or folder the name under which readers look for it.
-
-        Raises:
-            FileExistsError: That name is taken.
-        """
-        if self._system.exists(self._path(path)) or not self._system.rename(self._path(draft), self._path(path)):
+        if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
             raise FileExistsError(f"another job has written {path}")
 
     @contextmanager

@@ -45,7 +45,7 @@ class Table:
         return [name for name in self.columns if name not in self.key and name not in AUDIT]
 
     def plus(self, **columns: str) -> "Table":
-        """The same table with more columns, for reading what a job has written beside the declared ones."""
+        """The same table with more columns."""
         return replace(self, columns={**self.columns, **columns})
 
 

@@ -1,10 +1,13 @@
 """Intermediate results, written where every executor can reach them."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache, partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,8 @@ from tunetable.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_PACKAGE = Path(__file__).resolve().parents[1]
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -59,3 +64,19 @@ def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     parent = _application_folder(spark)
     with Files(spark, parent).own_folder(parent) as folder:
         yield partial(_write_and_read, parent=folder)
+
+
+@cache
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this library even if only the submitting machine has it installed."""
+    if not _PACKAGE.is_dir():
+        # It was submitted as an archive, which Spark hands out by itself.
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in sorted(_PACKAGE.rglob("*.py")):
+            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
+    path = f"{new_folder(spark, 'code')}.zip"
+    files = Files(spark, path)
+    files.create(path, content.getvalue())
+    spark.sparkContext.addPyFile(files.qualified(path))

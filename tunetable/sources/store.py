@@ -3,16 +3,23 @@
 A job never overwrites what it reads. It writes new folders and then publishes a small numbered JSON file that
 names the folders of every table. Readers use the newest such file, so they see all of a job's changes or none,
 and a job that stops half way can simply be run again. A location has one writer at a time.
+
+A few changed rows of a large table are written as a *patch*, which readers lay over the table until it is compacted.
 """
 
+import dataclasses
 import json
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from tunetable.operators.joins import union_all
+from tunetable.operators.ordering import first_per_group
 from tunetable.session import configure
 from tunetable.sources.files import Files
 from tunetable.sources.schemas import Table
@@ -21,6 +28,13 @@ from tunetable.sources.tables import Catalog, empty_table
 # How many appends a partition may collect before `Store.compact` rewrites it.
 MAX_FOLDERS = 32
 
+# Patches are folded into their table once they exceed both this size and this share of it.
+MAX_PATCH_BYTES = 8 * 2**20
+MAX_PATCH_SHARE = 0.1
+
+# For each source, the batch numbers that a table holds, as ascending spans of first and last.
+Progress = Mapping[str, Iterable[tuple[int, int]]]
+
 
 def _partition_value(folder: str) -> str:
     """The partition that a folder holds. An unpartitioned table has a single one, without a name."""
@@ -35,15 +49,27 @@ class Store:
         self.spark = configure(spark)
         self.location = str(location).rstrip("/")
         self._files = Files(spark, self.location)
-        newest = self._files.last_match(f"{self.location}/_versions/*.json")
-        self._open(self._files.read(newest) if newest else "{}")
+        newest = self._newest_version()
+        self._open(self._files.read(self._version_path(newest)) if newest else "{}")
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.location}/_versions/{version:012d}.json"
+
+    def _newest_version(self) -> int:
+        """Versions are numbered from 1 without gaps, so the last is found by bisection and not by listing them all."""
+        bound = 1
+        while self._files.exists(self._version_path(bound)):
+            bound *= 2
+        versions = range(1, bound)
+        return bisect_left(versions, True, bound // 2, key=lambda n: not self._files.exists(self._version_path(n)))
 
     def _open(self, version_file: str) -> None:
         self._version_file, published = version_file, json.loads(version_file)
         self.version: int = published.get("version", 0)
-        self._progress: dict[str, dict[str, int]] = published.get("progress", {})
+        self._progress: dict[str, dict[str, list | int]] = published.get("progress", {})
         self._folders: dict[str, list[str]] = published.get("folders", {})
         self._adopted: dict[str, list[str]] = published.get("adopted", {})
+        self._patches: dict[str, list[str]] = published.get("patches", {})
 
     @property
     def catalog(self) -> Catalog:
@@ -54,37 +80,69 @@ class Store:
         """Whether the table was ever written or adopted, even without rows."""
         return table.name in self._folders or table.name in self._adopted
 
-    def progress(self, table: Table) -> dict[str, int]:
-        """The number of the last batch that a table holds from each of its sources."""
-        return dict(self._progress.get(table.name, {}))
+    def progress(self, table: Table) -> dict[str, list[tuple[int, int]]]:
+        """The batches that a table holds. A single number, as older stores have it, stands for all up to it."""
+        noted = self._progress.get(table.name, {})
+        return {source: [(0, spans)] if isinstance(spans, int) else list(spans) for source, spans in noted.items()}
 
     def has_applied(self, table: Table, source: str, batch: int) -> bool:
-        """Whether a table holds this batch of a source, or a later one."""
-        return batch <= self.progress(table).get(source, batch - 1)
+        """Whether a table holds this very batch of a source."""
+        return any(first <= batch <= last for first, last in self.progress(table).get(source, []))
+
+    def mark_applied(self, table: Table, source: str, batch: int) -> None:
+        """Note the batch that a table's changes come from. The note is published together with them."""
+        self.add_progress(table, {source: [(batch, batch)]})
 
-    def mark_applied(self, table: Table, progress: Mapping[str, int]) -> None:
-        """Note the batches that a table's changes come from. The note is published together with them."""
-        self._progress[table.name] = self.progress(table) | dict(progress)
+    def add_progress(self, table: Table, progress: Progress) -> None:
+        """`mark_applied` for many batches at once."""
+        noted = self.progress(table)
+        for source, spans in progress.items():
+            joined: list[tuple[int, int]] = []
+            for first, last in sorted(map(tuple, [*noted.get(source, []), *spans])):
+                if joined and first <= joined[-1][1] + 1:
+                    joined[-1] = joined[-1][0], max(joined[-1][1], last)
+                else:
+                    joined.append((first, last))
+            noted[source] = joined
+        self._progress[table.name] = noted
 
     def partitions(self, table: Table) -> Counter[str]:
         """How many folders each partition of a table is spread over."""
         return Counter(map(_partition_value, self._folders.get(table.name, [])))
 
     def paths(self, table: Table) -> list[str]:
-        """The files or folders that hold a table."""
+        """The files or folders that hold a table, without its patches."""
         own = [f"{self.location}/{table.name}/{folder}" for folder in self._folders.get(table.name, [])]
         return self._adopted.get(table.name, own)
 
+    def patch_paths(self, table: Table) -> list[str]:
+        """The folders of a table's patches, oldest first."""
+        return [f"{self.location}/{table.name}/{folder}" for folder in self._patches.get(table.name, [])]
+
     def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
         """Scan a table, or some of its partitions. A table that was never written is empty."""
-        paths = self.paths(table)
-        if partitions is not None:
+        paths, is_wanted = self.paths(table), F.lit(True)
+        if partitions is not None and table.partition:
             wanted = set(map(str, partitions))
             paths = [path for path in paths if _partition_value(path) in wanted]
-        if not paths:
-            return empty_table(self.spark, table)
+            is_wanted = F.col(table.partition).cast("string").isin(wanted)
         base = {"basePath": f"{self.location}/{table.name}"} if table.partition else {}
-        return self.spark.read.schema(table.ddl).options(**base).parquet(*paths).selectExpr(*table.columns)
+        reader = self.spark.read.schema(table.ddl).options(**base)
+        rows = reader.parquet(*paths).selectExpr(*table.columns) if paths else empty_table(self.spark, table)
+        if not self.patch_paths(table):
+            return rows
+        patches = self.read_patches(table)
+        current = patches.where(is_wanted & ~F.col("deleted")).drop("deleted")
+        return current.unionByName(rows.join(patches, list(table.key), "left_anti"))
+
+    def read_patches(self, table: Table) -> DataFrame:
+        """The newest row of each patched key, in the form that `patch` takes. The table must have a patch."""
+        reader = self.spark.read.schema(table.plus(deleted="boolean").ddl)
+        newest_first = [reader.parquet(path) for path in reversed(self.patch_paths(table))]
+        if len(newest_first) == 1:
+            return newest_first[0]
+        aged = union_all(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(newest_first))
+        return first_per_group(aged, table.key, ["_age"]).drop("_age")
 
     def unused_folders(self) -> list[str]:
         """The table folders that this version does not use, left by earlier versions and stopped jobs.
@@ -92,7 +150,8 @@ class Store:
         They are only listed, as a reader of an earlier version or a running writer may still need them.
         """
         unused = []
-        for name, folders in self._folders.items():
+        for name in self._folders | self._patches:
+            folders = self._folders.get(name, []) + self._patches.get(name, [])
             loads = {folder.partition("/")[0] for folder in folders}
             for load in self._files.names(f"{self.location}/{name}/load=*"):
                 if load not in loads:
@@ -104,18 +163,41 @@ class Store:
 
     def adopt(self, table: Table, paths: Iterable[str]) -> None:
         """Start an unpartitioned table from Parquet files elsewhere, without copying them. They are only ever read."""
-        self._folders.pop(table.name, None)
+        self.clear(table)
         self._adopted[table.name] = list(paths)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._folders[table.name] = self._write(table, rows)
-        self._adopted.pop(table.name, None)
+        folders = self._write(table, rows)
+        self.clear(table)
+        self._folders[table.name] = folders
 
     def clear(self, table: Table) -> None:
         """Make the table empty."""
         self._folders[table.name] = []
         self._adopted.pop(table.name, None)
+        self._patches.pop(table.name, None)
+
+    def patch(self, table: Table, rows: DataFrame) -> None:
+        """Insert or replace rows by their keys, or delete those for which a column `deleted` is true.
+
+        Only these rows are written, until the patches have grown enough to be worth folding into the table.
+        """
+        rows = rows if "deleted" in rows.columns else rows.withColumn("deleted", F.lit(False))
+        if not self.paths(table):
+            self.replace(table, rows.where("NOT deleted"))
+            return
+        patches = dataclasses.replace(table.plus(deleted="boolean"), partition=None)
+        written = Observation()
+        folders = self._write(patches, rows.observe(written, F.count("*").alias("rows")))
+        if not written.get["rows"]:
+            return
+        self._patches[table.name] = self._patches.get(table.name, []) + folders
+        size = self._size(self.patch_paths(table))
+        if size > MAX_PATCH_BYTES and size > MAX_PATCH_SHARE * self._size(self.paths(table)):
+            self.replace(table, self.read(table))
+        elif len(self._patches[table.name]) > MAX_FOLDERS:
+            self._patches[table.name] = self._write(patches, self.read_patches(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, leaving its files as they are."""
@@ -123,8 +205,8 @@ class Store:
 
     def replace_partitions(self, table: Table, partitions: Iterable[object], rows: DataFrame) -> None:
         """Drop some partitions of a table and add `rows` in their place."""
-        if table.name in self._adopted:
-            raise ValueError(f"{table.name} is adopted from a data folder and can only be replaced as a whole")
+        if table.name in self._adopted or table.name in self._patches:
+            raise ValueError(f"{table.name} is adopted or patched, so it can only be patched or replaced as a whole")
         dropped = set(map(str, partitions))
         kept = [folder for folder in self._folders.get(table.name, []) if _partition_value(folder) not in dropped]
         self._folders[table.name] = kept + self._write(table, rows)
@@ -143,8 +225,9 @@ class Store:
             "progress": self._progress,
             "folders": self._folders,
             "adopted": self._adopted,
+            "patches": self._patches,
         }
-        self._files.create(f"{self.location}/_versions/{self.version + 1:012d}.json", json.dumps(state))
+        self._files.create(self._version_path(self.version + 1), json.dumps(state))
         self._open(json.dumps(state))
 
     @contextmanager
@@ -156,7 +239,11 @@ class Store:
         finally:
             self._open(self._version_file)
 
+    def _size(self, paths: Iterable[str]) -> int:
+        return sum(Files(self.spark, path).size(path) for path in paths)
+
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        rows = rows.select(*table.columns)
         folder = f"load=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         path = f"{self.location}/{table.name}/{folder}"
         order = table.order or table.key
