@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.exports import item, playlist
@@ -14,9 +15,11 @@ from tunetable.plans.ingest.load import QUARANTINE
 from tunetable.sources.readers import read_catalog, read_table
 from tunetable.sources.schemas import EVENT_FEED, EVENT_LOG, EVENTS
 from tunetable.sources.store import Store
-from tunetable.streaming import charts, loading, matching, playlists, queries, sql
+from tunetable.streaming import charts, loading, matching, playlists, sql
+from tunetable.streaming.exports import finish_ingest, watch_inbox
+from tunetable.streaming.replay import replay
 from tunetable.streaming.sinks import STREAM
-from tunetable.streaming.sources import read_export_stream, read_stream
+from tunetable.streaming.sources import read_stream
 
 JOBS = {
     loading.start_rollup: (rollup.ROLLUP, events_sql.ARTIST_DAYS),
@@ -78,16 +81,40 @@ def test_window_state_carries_through_many_batches_of_one_run(spark, awkward_dir
 
 
 @pytest.mark.parametrize("layout", ["folder", "store"])
-def test_a_log_of_many_files_is_replayed_without_a_copy(spark, awkward_dir, location, layout):
+def test_a_log_of_many_files_is_replayed_in_batches_where_it_lies(spark, awkward_dir, tmp_path, location, layout):
     events = read_table(spark, awkward_dir, EVENTS)
     if layout == "store":
         log.append_events(Store(spark, location), events, "history", 0)
         # Files that were never published must not be streamed.
         Store(spark, location).append(EVENT_LOG, log.with_month(events))
     else:
-        events.repartition(5).write.parquet(f"{location}/{EVENTS.name}.parquet")
-    with patch("tunetable.streaming.replay.replay_rows", side_effect=AssertionError):
-        assert_matches_sql(queries.stream_artist_daily(spark, location), awkward_dir, events_sql.ARTIST_DAYS)
+        events.repartition(3).write.parquet(f"{location}/{EVENTS.name}.parquet")
+    with patch("tunetable.streaming.sources.BATCH_BYTES_PER_CORE", 1):
+        query = loading.start_rollup(replay(spark, location, EVENTS), str(tmp_path / "rollup"))
+    query.awaitTermination()
+    figures = rollup.daily_figures(Store(spark, str(tmp_path / "rollup")).read(rollup.ROLLUP))
+    assert query.lastProgress.batchId >= 2
+    assert_matches_sql(figures, awkward_dir, events_sql.ARTIST_DAYS)
+
+
+def stored_rows(location: str) -> int:
+    """All rows that were ever written to a store."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(location).rglob("*.parquet"))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [playlists.start_playlist_sizes, playlists.start_edit_sessions, charts.start_album_additions],
+    ids=lambda job: job.__name__,
+)
+def test_a_batch_of_one_late_event_writes_a_few_rows(spark, small_dir, tmp_path, location, job):
+    inbox, events, written = str(tmp_path / "inbox"), read_table(spark, small_dir, EVENTS), []
+    extra = {"catalog": read_catalog(spark, small_dir)} if job is charts.start_album_additions else {}
+    for batch in (events, events.where("action = 'add'").orderBy("added_at").limit(1)):
+        batch.write.mode("append").parquet(inbox)
+        job(read_stream(spark, inbox, EVENTS), location=location, **extra).awaitTermination()
+        written.append(stored_rows(location))
+    assert written[0] > 100 and 1 <= written[1] - written[0] <= 2
 
 
 def test_a_job_refuses_to_start_without_the_checkpoint_of_its_table(spark, tmp_path, location):
@@ -132,27 +159,60 @@ def test_a_feed_that_stops_between_log_and_rollup_ends_with_each_row_once(spark,
     assert_matches_sql(figures, awkward_dir, events_sql.ARTIST_DAYS_WITH_FEED)
 
 
-@pytest.mark.parametrize("batches", [[(1, 2)], [(1,), (2,)]], ids=["together", "apart"])
-def test_a_parent_from_a_later_run_does_not_count(spark, tmp_path, location, batches):
-    runs = {
-        1: {"playlists": playlist("p", item("a")), "features": [{"id": "a"}, {"id": "b"}]},
-        2: {"playlists": playlist("p", item("b"))},
-    }
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
+@pytest.fixture
+def deliver_exports(spark, tmp_path, location):
+    """Put files into an inbox, in the given order, and let the ingest catch up."""
 
-    def catch_up() -> None:
-        loading.start_ingest(read_export_stream(spark, str(inbox)), location).awaitTermination()
+    def deliver(documents: dict[str, object]) -> Store:
+        for name, document in documents.items():
+            path = tmp_path / "inbox" / f"{name}.json"
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_text(json.dumps(document) if document else "")
+        watch_inbox(spark, str(tmp_path / "inbox"), location).awaitTermination()
+        return Store(spark, location)
 
-    for batch in batches:
-        for run in batch:
-            for kind, document in runs[run].items():
-                (inbox / f"{kind}-{run}.json").write_text(json.dumps(document))
-        catch_up()
-        lose_last_commit(location)
-        catch_up()
+    return deliver
+
+
+@pytest.mark.parametrize("batches", [[(2, 1)], [(1,), (2,)]], ids=["together", "apart"])
+def test_a_parent_from_a_later_run_does_not_count(deliver_exports, location, batches):
+    runs = {
+        1: {"playlists": playlist("p", item("a"), name="First"), "features": [{"id": "a"}, {"id": "b"}]},
+        2: {"playlists": playlist("p", item("b"), name="Second")},
+    }
+    with patch("tunetable.streaming.sources.BATCH_BYTES_PER_CORE", 1):
+        for batch in batches:
+            deliver_exports({f"{kind}/run-{run}": body for run in batch for kind, body in runs[run].items()})
+            lose_last_commit(location)
+            store = deliver_exports({})
 
-    store = Store(spark, location)
     assert tuples(store.catalog.tracks, "id") == [("a",), ("b",)]
+    assert tuples(store.catalog.playlists, "name") == [("Second",)]
     assert tuples(store.catalog.audio_features, "track_id") == [("a",)]
     assert tuples(store.read(QUARANTINE), "run_id", "record_id", "problem") == [(1, "b", "orphan")]
+
+
+def test_features_wait_for_their_run_and_files_that_cannot_be_applied_are_reported(deliver_exports, location):
+    assert deliver_exports({"features/run-2": [{"id": "t0"}]}).catalog.audio_features.isEmpty()
+    deliver_exports({"playlists/no features-2": playlist("p", *(item(f"t{n}") for n in range(200)))})
+    before = stored_rows(location)
+    older = playlist("p", item("t0", name="Older"))
+    arrivals = {"run-1": older, "rock": older, "run-3": playlist("p", item("t0", name="Newer")), "twice-3": older}
+    deliver_exports({f"playlists/{name}": body for name, body in arrivals.items()})
+    store = deliver_exports({"playlists/run-4": None})
+    assert stored_rows(location) - before < 10
+    assert tuples(store.catalog.audio_features, "track_id") == [("t0",)]
+    assert tuples(store.catalog.tracks.where("id = 't0'"), "name") == [("Newer",)]
+    assert tuples(store.read(QUARANTINE), "file_name", "problem") == [
+        ("rock.json", "unnumbered"),
+        ("run-1.json", "late"),
+        ("run-4.json", "malformed"),
+        ("twice-3.json", "late"),
+    ]
+
+
+def test_features_without_playlists_are_applied_when_the_stream_is_finished(deliver_exports):
+    store = deliver_exports({"playlists/run-1": playlist("p", item("a")), "features/run-2": [{"id": "a"}]})
+    assert store.catalog.audio_features.isEmpty()
+    finish_ingest(store)
+    assert tuples(store.catalog.audio_features, "track_id") == [("a",)]

@@ -1,6 +1,6 @@
 """Live figures by period: the daily artist chart, sliding energy windows and weekly album counts.
 
-A late event revises the period in which it happened. Only the partitions that a batch touches are rewritten.
+A late event revises the period in which it happened. A batch writes only the rows that it changes.
 """
 
 from functools import partial
@@ -19,7 +19,7 @@ from tunetable.sources.schemas import Table
 from tunetable.sources.scratch import staging
 from tunetable.sources.store import Store
 from tunetable.sources.tables import Catalog
-from tunetable.streaming.sinks import distinct_values, fold_rows, read_days, replace_rows, start_updating, with_day
+from tunetable.streaming.sinks import distinct_values, matching, read_days, start_updating, with_day
 
 _ARTIST_DAY = {"date": "date", "artist_id": "string", "month": "int"}
 
@@ -96,7 +96,7 @@ def _update_chart(store: Store, events: DataFrame, limit: int) -> None:
     figures = _sum_gains(read_days(store, ARTIST_GAINS, days)).selectExpr(
         *_ARTIST_DAY, "new_tracks AS unique_tracks_added", "popularity_sum / additions AS avg_popularity"
     )
-    replace_rows(store, DAILY_CHART, top_per_group(figures, ["date"], chart_order(), limit, "daily_rank"))
+    store.patch(DAILY_CHART, top_per_group(figures, ["date"], chart_order(), limit, "daily_rank"))
 
 
 def start_daily_chart(
@@ -122,7 +122,7 @@ def start_energy_windows(
     )
 
     def update(store: Store, changed: DataFrame) -> None:
-        replace_rows(store, ENERGY_WINDOWS, changed)
+        store.patch(ENERGY_WINDOWS, changed)
 
     return start_updating(windows, location, ENERGY_WINDOWS, update, interval)
 
@@ -136,10 +136,6 @@ def start_album_additions(
     whose track or album is not in the catalog are left out.
     """
 
-    def merge(counts: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("additions", "added_duration_ms")]
-        return with_album(counts.groupBy(*ALBUM_WEEKS.key).agg(*sums), catalog, "inner").select(*ALBUM_WEEKS.columns)
-
     def update(store: Store, batch: DataFrame) -> None:
         per_track = additions(batch).groupBy(week_start("added_at").alias("week_start"), F.col("track_id").alias("id"))
         counts = (
@@ -147,6 +143,11 @@ def start_album_additions(
             .join(catalog.tracks.where("album_id IS NOT NULL"), "id")
             .selectExpr("week_start", "album_id", "count AS additions", "count * duration_ms AS added_duration_ms")
         )
-        fold_rows(store, ALBUM_WEEKS, counts, merge)
+        sums = [F.sum(name).alias(name) for name in ("additions", "added_duration_ms")]
+        with staging(store.spark) as stage:
+            fresh = stage(counts)
+            before = matching(store.read(ALBUM_WEEKS, distinct_values(fresh, "week_start")), fresh, [*ALBUM_WEEKS.key])
+            totals = fresh.union(before.select(*fresh.columns)).groupBy(*ALBUM_WEEKS.key).agg(*sums)
+            store.patch(ALBUM_WEEKS, with_album(totals, catalog, "inner"))
 
     return start_updating(events, location, ALBUM_WEEKS, update, interval)

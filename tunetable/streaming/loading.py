@@ -1,17 +1,12 @@
-"""Continuous loads: exports into the catalog, and events into the log and the daily rollup."""
-
-from datetime import UTC, datetime
+"""Continuous loads of events into the log and the daily rollup."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tunetable.plans.events import log, rollup
-from tunetable.plans.ingest.load import check_exports, write_submission
-from tunetable.plans.ingest.records import Exports
-from tunetable.sources.schemas import EVENT_LOG, FEATURE_FILES, PLAYLIST_FILES, TRACKS
+from tunetable.sources.schemas import EVENT_LOG
 from tunetable.sources.store import Store
-from tunetable.streaming.sinks import STREAM, start_batches, start_updating
+from tunetable.streaming.sinks import STREAM, start_batches
 
 
 def start_rollup(events: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
@@ -34,25 +29,3 @@ def start_feed(feed: DataFrame, log_location: str, rollup_location: str, interva
         log.insert_feed(batch, log_location, rollup_location, STREAM, number)
 
     return start_batches(feed, log_location, EVENT_LOG, handle, interval)
-
-
-def start_ingest(
-    files: DataFrame, location: str, as_of: datetime | None = None, interval: str | None = None
-) -> StreamingQuery:
-    """Ingest export files into a catalog as they arrive in `run_id` order, a run's playlists before its features.
-
-    A parent counts only if it is stored or comes from the same or an earlier run, so that it makes no difference
-    which runs share a batch. Rejects go to the quarantine and are not tried again.
-
-    Args:
-        files: A stream of `EXPORT_FILES`.
-        as_of: The time for audit columns and unreadable times. By default each batch reads the clock.
-    """
-
-    def update(store: Store, batch: DataFrame) -> None:
-        playlists, features = (batch.where(F.col("kind") == table.name) for table in (PLAYLIST_FILES, FEATURE_FILES))
-        exports = Exports.parse(playlists, features, as_of or datetime.now(UTC).replace(microsecond=0))
-        with check_exports(exports, store.catalog, parents_in_run_order=True) as submission:
-            write_submission(store, submission)
-
-    return start_updating(files, location, TRACKS, update, interval)

@@ -3,6 +3,7 @@
 Both depend on events of any age, so their memory is kept in Parquet tables and not in Spark's operator state.
 """
 
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +18,7 @@ from tunetable.session import run_together
 from tunetable.sources.schemas import Table
 from tunetable.sources.scratch import staging
 from tunetable.sources.store import Store
-from tunetable.streaming.sinks import distinct_values, replace_rows, start_updating
+from tunetable.streaming.sinks import distinct_values, matching, start_updating
 
 # Playlists are hashed into this many partitions. A location keeps the number that it was started with.
 BUCKETS = 16
@@ -49,6 +50,10 @@ PLAYLIST_SIZES = Table(
     partition="bucket",
 )
 
+# Sessions are filed under the week in which they end, or under this date if they last over a week. The sessions that an
+# event can touch are then in the weeks next to it, or among those few.
+LONG_SESSIONS = date(9999, 12, 31)
+
 EDIT_SESSIONS = Table(
     "edit_sessions",
     {
@@ -71,7 +76,7 @@ def _merge_edits(pair_edits: DataFrame) -> DataFrame:
 
 def _size_changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """For each freshly edited pair, by how much it changes its playlist's counts."""
-    earlier = _merge_edits(stored.join(fresh, PAIR, "left_semi")).selectExpr(
+    earlier = _merge_edits(matching(stored, fresh, PAIR)).selectExpr(
         *PAIR, "last_added_at AS added_before", "last_removed_at AS removed_before", "true AS known"
     )
     held_before = is_held(F.col("added_before"), F.col("removed_before"))
@@ -91,7 +96,7 @@ def _update_sizes(store: Store, events: DataFrame) -> None:
         fresh = stage(latest_edits(events).withColumn("bucket", F.pmod(F.hash("playlist_id"), F.lit(BUCKETS))))
         buckets = distinct_values(fresh, "bucket")
         sizes = (
-            store.read(PLAYLIST_SIZES, buckets)
+            matching(store.read(PLAYLIST_SIZES, buckets), fresh, ["playlist_id"])
             .unionByName(_size_changes(fresh, store.read(PAIR_EDITS, buckets)))
             .groupBy("playlist_id", "bucket")
             .agg(
@@ -100,7 +105,7 @@ def _update_sizes(store: Store, events: DataFrame) -> None:
                 F.max("last_event_at").alias("last_event_at"),
             )
         )
-        write_sizes = partial(store.replace_partitions, PLAYLIST_SIZES, buckets, sizes)
+        write_sizes = partial(store.patch, PLAYLIST_SIZES, sizes)
         run_together(store.spark, [write_sizes, partial(store.append, PAIR_EDITS, fresh)])
     store.compact(PAIR_EDITS, _merge_edits)
 
@@ -124,28 +129,33 @@ def _number_sessions(spans: DataFrame, gap: Column) -> DataFrame:
 
 def _update_sessions(store: Store, events: DataFrame, gap_seconds: int) -> None:
     gap = F.expr(f"INTERVAL {gap_seconds:d} SECONDS")
-    first_week = edits(events).agg(week_start(F.min("added_at") - gap)).first()[0]
-    if first_week is None:
-        return
     # Events in one slot of the gap's length share a session. This leaves a playlist a few rows a day at most.
-    fresh = (
+    slots = (
         edits(events)
         .groupBy("playlist_id", time_slot("added_at", gap_seconds * SECOND).alias("slot"))
         .agg(F.min("added_at").alias("session_start"), F.max("added_at").alias("session_end"), *action_counts())
     )
-    recent = store.read(EDIT_SESSIONS, [week for week in store.partitions(EDIT_SESSIONS) if week >= str(first_week)])
-    spans = _number_sessions(union_all([fresh, recent.join(fresh, "playlist_id", "left_semi")]), gap)
-    is_touched = F.count("slot").over(Window.partitionBy("playlist_id", "session")) > 0
     with staging(store.spark) as stage:
+        fresh, week = stage(slots), F.lit(timedelta(weeks=1))
+        first, last = week_start(F.col("session_start") - gap), week_start(F.col("session_end") + gap + week)
+        around = F.explode(F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))).alias("week")
+        weeks = distinct_values(fresh.select(around), "week")
+        nearby = matching(store.read(EDIT_SESSIONS, [*weeks, LONG_SESSIONS]), fresh, ["playlist_id"])
+        is_touched = F.count("slot").over(Window.partitionBy("playlist_id", "session")) > 0
+        spans = _number_sessions(union_all([fresh, nearby]), gap)
         touched = stage(spans.withColumn("touched", is_touched).where("touched"))
+
+        start, end = F.min("session_start"), F.max("session_end")
         sessions = touched.groupBy("playlist_id", "session").agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
+            start.alias("session_start"),
+            end.alias("session_end"),
             F.sum("additions").alias("additions"),
             F.sum("removals").alias("removals"),
-            week_start(F.max("session_end")).alias("end_week"),
+            F.when(end > start + week, LONG_SESSIONS).otherwise(week_start(end)).alias("end_week"),
+            F.lit(False).alias("deleted"),
         )
-        replace_rows(store, EDIT_SESSIONS, sessions, obsolete=touched.where("slot IS NULL"))
+        absorbed = touched.where("slot IS NULL").join(sessions, list(EDIT_SESSIONS.key), "left_anti")
+        store.patch(EDIT_SESSIONS, union_all([sessions, absorbed.withColumn("deleted", F.lit(True))]))
 
 
 def start_edit_sessions(

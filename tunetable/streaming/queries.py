@@ -4,51 +4,46 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunetable.operators.joins import union_all
 from tunetable.plans.catalog.tracks import track_usage
-from tunetable.plans.defaults import AS_OF, new_store, working_catalog
-from tunetable.plans.events import log, rollup
-from tunetable.sources.readers import read_catalog, read_table
-from tunetable.sources.schemas import EVENT_FEED, EVENTS, FEATURE_FILES, PLAYLIST_FILES, Table
+from tunetable.plans.defaults import AS_OF, working_catalog, working_log
+from tunetable.plans.events import rollup
+from tunetable.sources.readers import read_catalog
+from tunetable.sources.schemas import EVENT_FEED, EVENTS, Table
 from tunetable.sources.scratch import new_folder
 from tunetable.sources.store import Store
-from tunetable.streaming import charts, loading, matching, playlists
-from tunetable.streaming.replay import replay_events, replay_rows
-from tunetable.streaming.sources import EXPORT_FILES
+from tunetable.streaming import charts, exports, loading, matching, playlists
+from tunetable.streaming.replay import replay
+from tunetable.streaming.sources import both_kinds
 
 Job = Callable[[DataFrame, str], StreamingQuery]
 
 
-def _replayed(spark: SparkSession, data_dir: str, job: Job, table: Table, batches: int = 2) -> DataFrame:
+def _replayed(spark: SparkSession, data_dir: str, job: Job, table: Table) -> DataFrame:
     location = new_folder(spark, table.name)
-    replay_events(spark, data_dir, EVENTS, lambda events: job(events, location), batches)
+    job(replay(spark, data_dir, EVENTS), location).awaitTermination()
     return Store(spark, location).read(table)
 
 
 def stream_artist_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of the daily artist rollup, after maintaining it batch by batch."""
-    return rollup.daily_figures(_replayed(spark, data_dir, loading.start_rollup, rollup.ROLLUP, batches=3))
+    return rollup.daily_figures(_replayed(spark, data_dir, loading.start_rollup, rollup.ROLLUP))
 
 
 def stream_feed_to_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of the daily artist rollup, after streaming the raw feed into the stored log and its rollup."""
-    stored_log, states = new_store(spark, "log"), new_folder(spark, "rollup")
-    log.append_events(stored_log, read_table(spark, data_dir, EVENTS), EVENTS.name, batch=0)
-    replay_events(spark, data_dir, EVENT_FEED, lambda feed: loading.start_feed(feed, stored_log.location, states))
+    stored_log, states = working_log(spark, data_dir).location, new_folder(spark, "rollup")
+    loading.start_feed(replay(spark, data_dir, EVENT_FEED), stored_log, states).awaitTermination()
     return rollup.daily_figures(Store(spark, states).read(rollup.ROLLUP))
 
 
 def stream_ingest_catalog(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every track with its energy, playlists and artists, after streaming the export files into the catalog."""
     location = working_catalog(spark, data_dir).location
-    files = union_all(
-        read_table(spark, data_dir, table).withColumn("kind", F.lit(table.name))
-        for table in (PLAYLIST_FILES, FEATURE_FILES)
-    )
-    replay_rows(files, EXPORT_FILES, "run_id", lambda arriving: loading.start_ingest(arriving, location, as_of))
+    files = both_kinds(lambda table: replay(spark, data_dir, table, in_any_order=False))
+    exports.start_ingest(files, location, as_of).awaitTermination()
+    exports.finish_ingest(Store(spark, location), as_of)
     return track_usage(Store(spark, location).catalog)
 
 

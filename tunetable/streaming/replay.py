@@ -1,50 +1,13 @@
 """Running a streaming job over stored history, to see what it would have made of it."""
 
-from collections.abc import Callable
-from functools import partial
-from itertools import pairwise
 from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tunetable.session import run_together
-from tunetable.sources.files import Files
-from tunetable.sources.readers import read_table, table_paths
+from tunetable.sources.readers import table_paths
 from tunetable.sources.schemas import Table
-from tunetable.sources.scratch import new_folder
 from tunetable.sources.store import Store
-
-# Starts a job on a stream. The job must stop by itself once it has caught up.
-Starter = Callable[[DataFrame], StreamingQuery]
-
-
-def replay_rows(rows: DataFrame, table: Table, arrival: str, start: Starter, deliveries: int = 2) -> None:
-    """Run a streaming job over all rows of a stored table, unchanged and in the order in which they arrived.
-
-    The rows are delivered to a new folder in parts of similar size, and after each the job is resumed from its
-    checkpoint until it has caught up.
-
-    Args:
-        arrival: The non-null column that orders the rows. Rows that share a value are delivered together.
-    """
-    spark = rows.sparkSession
-    inbox = new_folder(spark, "inbox")
-
-    def prepare(number: int, after: object, through: object) -> None:
-        delivery = rows if after is None else rows.where(F.col(arrival) > after)
-        delivery = delivery if through is None else delivery.where(F.col(arrival) <= through)
-        delivery.write.parquet(f"{inbox}/pending-{number}")
-
-    shares = [part / deliveries for part in range(1, deliveries + 1)]
-    quantiles = rows.agg(F.percentile_approx(arrival, shares, 100)).toArrow()[0][0].as_py() or []
-    bounds = list(pairwise([None, *sorted(set(quantiles[:-1])), None]))
-    run_together(spark, [partial(prepare, number, *ends) for number, ends in enumerate(bounds)])
-    for number in range(len(bounds)):
-        Files(spark, inbox).reveal(f"{inbox}/pending-{number}", f"{inbox}/delivered-{number}")
-        # The files of a delivery are in no order, so they must not be spread over several batches.
-        start(spark.readStream.schema(table.ddl).parquet(f"{inbox}/delivered-*")).awaitTermination()
+from tunetable.streaming.sources import read_stream
 
 
 def _as_glob(paths: list[str]) -> str:
@@ -53,15 +16,6 @@ def _as_glob(paths: list[str]) -> str:
     return parent + "{" + ",".join(path.removeprefix(parent) for path in paths) + "}"
 
 
-def replay_events(spark: SparkSession, data_dir: str, table: Table, start: Starter, batches: int = 2) -> None:
-    """Run a job that accepts events in any order over a data folder's log or feed, in about `batches` batches.
-
-    The files are streamed where they lie. Only a table with too few of them is first cut up by time of arrival.
-    """
-    events = read_table(spark, data_dir, table)
-    files_per_batch = len(events.inputFiles()) // batches
-    if not files_per_batch:
-        replay_rows(events, table, "inserted_at", start, batches)
-        return
-    reader = spark.readStream.schema(table.ddl).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    start(reader.parquet(_as_glob(table_paths(Store(spark, data_dir), table)))).awaitTermination()
+def replay(spark: SparkSession, data_dir: str, table: Table, in_any_order: bool = True) -> DataFrame:
+    """A table of a data folder as a stream of its files where they lie; see `read_stream`."""
+    return read_stream(spark, _as_glob(table_paths(Store(spark, data_dir), table)), table, in_any_order)

@@ -1,4 +1,4 @@
-"""Starting a stream so that each batch takes effect exactly once, and the table updates that batches make.
+"""Starting a stream so that each batch takes effect exactly once, and reading what a batch needs of its tables.
 
 With `interval=None` a job works off what has arrived and stops. With an interval such as "1 minute" it keeps running.
 """
@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tunetable.functions.times import month_number, month_of, utc_date
-from tunetable.operators.joins import union_all
 from tunetable.sources.files import Files
 from tunetable.sources.schemas import Table
-from tunetable.sources.scratch import staging
 from tunetable.sources.store import Store
 
 # The name under which a store notes the batches of the stream that feeds a table.
 STREAM = "stream"
 
+MOST_KEYS_IN_SCAN = 500
+
 
 def start_batches(
     stream: DataFrame,
@@ -59,7 +59,7 @@ def start_updating(
             return
         with store.publishing():
             update(store, batch)
-            store.mark_applied(table, {STREAM: number})
+            store.mark_applied(table, STREAM, number)
 
     return start_batches(stream, location, table, handle, interval)
 
@@ -80,19 +80,14 @@ def read_days(store: Store, table: Table, days: Collection[date]) -> DataFrame:
     return store.read(table, map(month_number, days)).where(F.expr(f"date IN ({listed})"))
 
 
-def replace_rows(store: Store, table: Table, rows: DataFrame, obsolete: DataFrame | None = None) -> None:
-    """Put `rows` in place of those with the same keys and drop `obsolete` ones, rewriting only their partitions."""
-    with staging(store.spark) as stage:
-        rows = stage(rows.select(*table.columns))
-        leaving = rows if obsolete is None else rows.unionByName(obsolete.select(*table.columns))
-        touched = distinct_values(leaving, table.partition)
-        staying = store.read(table, touched).join(leaving, list(table.key), "left_anti")
-        store.replace_partitions(table, touched, rows.unionByName(staying))
-
+def matching(stored: DataFrame, fresh: DataFrame, keys: list[str]) -> DataFrame:
+    """The stored rows that share their keys with a fresh one.
 
-def fold_rows(store: Store, table: Table, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-    """Combine `rows` with the stored ones through `merge`, rewriting only the partitions that they fall into."""
-    with staging(store.spark) as stage:
-        rows = stage(rows)
-        touched = distinct_values(rows, table.partition)
-        store.replace_partitions(table, touched, merge(union_all([store.read(table, touched), rows])))
+    The keys of a small batch are also handed to the scan, which then skips most of a table that is sorted by them.
+    """
+    wanted = fresh.select(*keys).distinct()
+    few = wanted.limit(MOST_KEYS_IN_SCAN + 1).collect()
+    if len(few) <= MOST_KEYS_IN_SCAN:
+        for key in keys:
+            stored = stored.where(F.col(key).isin({row[key] for row in few}))
+    return stored.join(wanted, keys, "left_semi")

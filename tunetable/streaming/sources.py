@@ -1,37 +1,66 @@
 """Streams of arriving files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunetable.operators.joins import union_all
 from tunetable.session import configure
-from tunetable.sources.exports import as_export_rows
+from tunetable.sources.exports import as_export_rows, empty_files
+from tunetable.sources.files import Files
 from tunetable.sources.schemas import FEATURE_FILES, PLAYLIST_FILES, Table
+from tunetable.sources.tables import empty_table
 
 # Playlist and feature files in one stream, so that a batch cannot hold a run's features without what came before.
 EXPORT_FILES = Table("export_files", {"kind": "string", **PLAYLIST_FILES.columns})
 
+# The folders of an inbox, in the order in which a run's files are applied.
+INBOX_FOLDERS = {PLAYLIST_FILES: "playlists", FEATURE_FILES: "features"}
+
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A backlog is worked off in batches of at most this many bytes of files per core.
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
-def _batch_bytes(spark: SparkSession) -> int:
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def read_stream(spark: SparkSession, folder: str, table: Table, in_any_order: bool = True) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with the table's declared schema.
 
+    Spark cuts a backlog into batches by the files' modification times, so that is allowed only for rows that may come
+    `in_any_order`. Otherwise a batch takes all that has arrived.
+    """
+    limit = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism} if in_any_order else {}
+    return configure(spark).readStream.schema(table.ddl).options(recursiveFileLookup=True, **limit).parquet(folder)
 
-def read_stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the table's declared schema."""
-    reader = configure(spark).readStream.schema(table.ddl)
-    return reader.option("maxBytesPerTrigger", _batch_bytes(spark)).parquet(folder)
 
+def both_kinds(read: Callable[[Table], DataFrame]) -> DataFrame:
+    """The playlist files and the feature files that a function reads, as `EXPORT_FILES`."""
+    files = union_all(read(table).withColumn("kind", F.lit(table.name)) for table in INBOX_FOLDERS)
+    return files.select(*EXPORT_FILES.columns)
 
-def read_export_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON files that arrive in a folder, as `EXPORT_FILES`.
 
-    Those with "features" in their name hold audio features. Spark passes over files of no bytes.
+def read_export_stream(spark: SparkSession, inbox: str) -> DataFrame:
+    """The JSON files that arrive in the folders `playlists` and `features` of an inbox, as `EXPORT_FILES`.
+
+    A batch takes all that have arrived. Spark passes over files of no bytes, which `empty_exports` lists.
     """
-    reader = configure(spark).readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    files = as_export_rows(reader.option("maxBytesPerTrigger", _batch_bytes(spark)).load(folder))
-    kind = F.when(F.col("file_name").contains("features"), FEATURE_FILES.name).otherwise(PLAYLIST_FILES.name)
-    return files.select(kind.alias("kind"), "*")
+
+    def read(table: Table) -> DataFrame:
+        reader = configure(spark).readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+        # As a pattern, the folder need not exist yet.
+        return as_export_rows(reader.load(f"{inbox}/{{{INBOX_FOLDERS[table]}}}", recursiveFileLookup=True))
+
+    return both_kinds(read)
+
+
+def empty_exports(spark: SparkSession, inbox: str) -> DataFrame:
+    """The files of no bytes that an inbox holds now, as `EXPORT_FILES`."""
+
+    def read(table: Table) -> DataFrame:
+        folder = f"{inbox}/{INBOX_FOLDERS[table]}"
+        if not Files(spark, inbox).exists(folder):
+            return empty_table(spark, table)
+        return as_export_rows(empty_files(spark, folder))
+
+    return both_kinds(read)
