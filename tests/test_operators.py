@@ -4,8 +4,10 @@ import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import accumulate, combinations, permutations
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tunetable.operators.neighbours import nearest_neighbours
 from tunetable.operators.ordering import ordered_groups
 from tunetable.operators.quantiles import exact_quantiles
 from tunetable.operators.set_similarity import similar_sets
-from tunetable.operators.skew import large_groups
+from tunetable.operators.skew import PAIRING_LIMIT_SETTING, TASK_LIMIT_SETTING, large_groups
 from tunetable.session import session_settings
 
 MEMBERS = "item int, group int"
@@ -35,7 +37,7 @@ def skewed_rows(count: int) -> list[tuple]:
 
 
 def random_groups() -> dict[int, set[int]]:
-    """Overlapping groups, with more large ones than an item can set aside."""
+    """Overlapping groups, several of them large."""
     rng = random.Random(5)
     sizes = [70, 60, 55, 40, 40, 30, 20, *rng.choices([1, 2, 3, 5], k=40)]
     return {group: set(rng.sample(range(90), size)) for group, size in enumerate(sizes)} | {99: {500}}
@@ -134,6 +136,25 @@ def test_two_giant_groups_are_never_paired_out(spark):
     assert tuples(cooccurrence.partner_counts(members).select("partners").distinct()) == [(99_999,)]
 
 
+def test_an_item_in_more_large_groups_than_it_sets_aside_is_still_counted_exactly(spark, every_group_is_large):
+    with patch.object(cooccurrence, "GROUPS_SET_ASIDE", 2):
+        test_top_partners(spark, None)
+        test_partner_counts(spark, None)
+
+
+def test_many_overlapping_giant_groups_are_never_paired_out(spark):
+    """Pairing these 20 groups of 20,000 would take four billion rows."""
+    held = np.random.default_rng(1).random((25_000, 20)) < 0.8
+    members = spark.createDataFrame(pa.table(list(np.nonzero(held)), names=["item", "group"]))
+    expected = []
+    for item in range(0, len(held), 500):
+        shared = held.astype(int) @ held[item]
+        ranked = [partner for partner in np.argsort(-shared, kind="stable")[:4] if partner != item][:3]
+        expected += [(item, rank, partner, shared[partner]) for rank, partner in enumerate(ranked, 1)]
+    best = cooccurrence.top_partners(members, 3).where("item % 500 = 0")
+    assert tuples(best, "item", "rank", "partner", "shared") == expected
+
+
 def edited_sets() -> dict[int, set[int]]:
     rng, sets = random.Random(3), {}
     for number in range(70):
@@ -150,6 +171,11 @@ def test_similar_sets_finds_every_pair_and_no_other(spark, threshold):
     assert tuples(prepared.pairs()) == [pair for pair in sizes if Fraction(*pair[2:]) >= Fraction(threshold)]
 
 
+def test_sets_too_large_for_a_task_are_compared_with_the_others_row_by_row(spark):
+    with session_settings(spark, {TASK_LIMIT_SETTING: "12", PAIRING_LIMIT_SETTING: "5"}):
+        test_similar_sets_finds_every_pair_and_no_other(spark, "0.5")
+
+
 def test_spanning_pairs_connect_what_all_pairs_do(spark, either_route):
     sets = edited_sets()
     pairs = [(a, b) for a, b in combinations(sets, 2) if 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])]

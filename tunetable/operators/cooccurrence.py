@@ -1,38 +1,37 @@
 """Exact co-occurrence of items in groups, without pairing the members of the large groups.
 
-Inputs are distinct rows of `item` and `group`. Each item *sets aside* its few largest groups, if they are large.
-Two items are never paired in a group that both have set aside, so the largest groups, which all of their members
-set aside, produce no pairs at all. What such groups contribute is worked out from *circles*: for every subset of
-an item's set-aside groups, the items that have set aside all of that subset.
+Inputs are distinct rows of `item` and `group`. Each item *sets aside* its large groups, and two items are never paired
+in a group that both have set aside. What such groups contribute is worked out from the items' lists of them: items with
+the same list are one class, and classes are compared by matrix products in tiles, as far as the answer can depend on
+it.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunetable.functions.arrays import or_empty
-from tunetable.operators.joins import join_in_blocks, lookup
+from tunetable.functions.arrays import collect_in_order, or_empty
+from tunetable.operators.joins import join_in_blocks, lookup, union_all
 from tunetable.operators.ordering import top_per_group
 from tunetable.operators.skew import GROUP_ROWS, large_groups, pairing_limit
+from tunetable.operators.tiles import compare_in_tiles, overlaps
 from tunetable.sources.scratch import materialize
 
-# An item that sets aside this many groups is in 2^4 - 1 circles.
-GROUPS_SET_ASIDE = 4
+# This bounds an item's list. In any further large groups the item is paired like in small ones.
+GROUPS_SET_ASIDE = 1024
 
 
 def _set_aside(members: DataFrame) -> DataFrame | None:
-    """Per `item` in a large group, the sorted array `aside`; None if no group is large."""
+    """Per `item` in a large group, the array `aside` of those groups, largest first; None if no group is large."""
     large = large_groups(members, ["group"], pairing_limit(members.sparkSession))
     if large is None:
         return None
     order = [F.desc(GROUP_ROWS), "group"]
     largest = top_per_group(members.join(large, "group"), ["item"], order, GROUPS_SET_ASIDE, "rank")
-    return materialize(largest.groupBy("item").agg(F.sort_array(F.collect_list("group")).alias("aside")))
-
-
-def _circles(aside: DataFrame) -> DataFrame:
-    """One row per `item` and non-empty subset `circle` of its set-aside groups."""
-    masks = aside.withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(aside)) - 1))"))
-    return masks.selectExpr("item", "filter(aside, (group, index) -> getbit(mask, index) = 1) AS circle")
+    return materialize(largest.groupBy("item").agg(collect_in_order(F.col("group"), F.col("rank")).alias("aside")))
 
 
 def _met_pairs(members: DataFrame, aside: DataFrame | None) -> DataFrame:
@@ -59,11 +58,51 @@ def _met_pairs(members: DataFrame, aside: DataFrame | None) -> DataFrame:
     )
 
 
+def _best_in_tile(limit: int, classes: pa.Table, candidates: pa.Table) -> pa.Table:
+    candidates = candidates.sort_by("partner")
+    shared = overlaps(classes, candidates)
+    kept = min(limit, len(candidates))
+    best = np.argpartition(np.arange(len(candidates)) - shared * len(candidates), kept - 1, axis=1)[:, :kept]
+    return pa.table(
+        {
+            "class": classes["class"].take(np.repeat(np.arange(len(classes)), kept)),
+            "partner": candidates["partner"].take(best.ravel()),
+            "shared": np.take_along_axis(shared, best, axis=1).ravel(),
+        }
+    )
+
+
+def _best_in_large_groups(aside: DataFrame, limit: int) -> DataFrame:
+    """For each `item`, the `limit` items, itself included, that share the most set-aside groups with it.
+
+    A class first searches its smallest group. A partner that it first meets in its n-th largest group shares at most n,
+    so the larger groups are searched only while n reaches the last of the best so far.
+    """
+    classes = aside.groupBy("aside").agg(F.min("item").alias("class"))
+    visits = classes.select("class", F.col("aside").alias("elements"), F.posexplode("aside").alias("larger", "group"))
+    # Within a class the smaller item always wins, so only the smallest few can be anyone's best.
+    leaders = materialize(top_per_group(aside, ["aside"], ["item"], limit, "rank"))
+    candidates = leaders.selectExpr("item AS partner", "aside AS elements", "explode(aside) AS group")
+    item_type = aside.schema["item"].dataType.simpleString()
+
+    def best_of(wanted: DataFrame, *known: DataFrame) -> DataFrame:
+        schema = f"class {item_type}, partner {item_type}, shared bigint"
+        found = compare_in_tiles(wanted, candidates, "group", partial(_best_in_tile, limit), schema)
+        distinct = union_all([found, *known]).select(*found.columns).distinct()
+        return materialize(top_per_group(distinct, ["class"], [F.desc("shared"), "partner"], limit, "rank"))
+
+    first = best_of(visits.where("larger = size(elements) - 1"))
+    to_beat = first.where(F.col("rank") == limit).selectExpr("class", "shared AS to_beat")
+    unsearched = visits.where("larger < size(elements) - 1")
+    further = unsearched.join(to_beat, "class", "left").where("larger + 1 >= coalesce(to_beat, 0)")
+    return lookup(lookup(aside, classes, "aside"), best_of(further, first), "class").select("item", "partner", "shared")
+
+
 def top_partners(members: DataFrame, limit: int) -> DataFrame:
     """For each `item`, the `limit` items that share the most groups with it, the smaller `partner` winning a tie.
 
-    A partner that an item never meets shares exactly the groups of one circle with it. Within that circle it is
-    outranked by every smaller item, so only the circle's `limit` + 1 smallest can be among the best.
+    A partner that an item never meets shares only set-aside groups with it, so it is among the best only if it is
+    among the best by those groups alone.
 
     Returns:
         Rows of `item`, `partner`, `shared` and `rank`.
@@ -77,25 +116,33 @@ def top_partners(members: DataFrame, limit: int) -> DataFrame:
     met = best(pairs.selectExpr("stack(2, a, b, b, a) AS (item, partner)", "met + unmet AS shared"))
     if aside is None:
         return met
-    circles = _circles(aside)
-    leaders = top_per_group(circles, ["circle"], ["item"], limit + 1, "rank").selectExpr("circle", "item AS partner")
-    unmet = (
-        lookup(circles, leaders, "circle")
-        .where("item != partner")
-        .selectExpr("item", "partner", "size(circle) AS shared")
-    )
+    unmet = _best_in_large_groups(aside, limit + 1).where("item != partner")
     return best(met.drop("rank").unionByName(unmet).groupBy("item", "partner").agg(F.max("shared").alias("shared")))
 
 
+def _first_met_in_tile(asking: pa.Table, others: pa.Table) -> pa.Table:
+    first_met = (overlaps(asking, others) == 0) @ others["items"].to_numpy()
+    return asking.select(["group", "class"]).append_column("term", [first_met])
+
+
 def partner_counts(members: DataFrame) -> DataFrame:
     """For each `item` that shares a group, the number `partners` of distinct other items that it shares one with.
 
-    Those with a set-aside group in common are counted from the sizes of the circles, by inclusion and exclusion.
+    A partner is counted in the largest set-aside group that it shares. Within a group, only the larger groups of its
+    members matter for that, so members that agree in those are one class.
     """
     aside = _set_aside(members)
-    terms = _met_pairs(members, aside).where("unmet = 0").selectExpr("explode(array(a, b)) AS item", "1L AS term")
+    terms = [_met_pairs(members, aside).where("unmet = 0").selectExpr("explode(array(a, b)) AS item", "1L AS term")]
     if aside is not None:
-        circles = _circles(aside)
-        sized = lookup(circles, circles.groupBy("circle").count(), "circle")
-        terms = terms.unionByName(sized.selectExpr("item", "if(size(circle) % 2 = 1, count - 1, 1 - count) AS term"))
-    return terms.groupBy("item").agg(F.sum("term").alias("partners"))
+        seats = aside.select("*", F.posexplode("aside").alias("larger", "group")).selectExpr(
+            "item", "group", "slice(aside, 1, larger) AS elements"
+        )
+        alike = seats.groupBy("group", "elements")
+        classes = materialize(alike.agg(F.min("item").alias("class"), F.count("*").alias("items")))
+        schema = classes.selectExpr("group", "class", "items AS term").schema.toDDL()
+        found = compare_in_tiles(classes, classes.drop("class"), "group", _first_met_in_tile, schema)
+        sums = classes.join(found.groupBy("group", "class").agg(F.sum("term").alias("term")), ["group", "class"])
+        # Each item has also found itself, once.
+        terms.append(aside.selectExpr("item", "-1L AS term"))
+        terms.append(lookup(seats, sums, ["group", "elements"]).select("item", "term"))
+    return union_all(terms).groupBy("item").agg(F.sum("term").alias("partners"))

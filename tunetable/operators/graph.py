@@ -4,11 +4,14 @@ Distances and PageRank take distinct rows of `item` and `group`, in which two it
 holds both. They pass values through the group itself, so a large group costs its size and not its square.
 """
 
-from pyspark.sql import Column, DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tunetable.operators.joins import lookup, union_all
-from tunetable.sources.scratch import materialize
+from tunetable.session import shuffle_partitions
+from tunetable.sources.scratch import materialize, new_folder, staging
 
 # PageRank turns groups up to this size into direct links, which saves a shuffle per iteration if all are that small.
 DIRECT_GROUP_SIZE = 16
@@ -28,27 +31,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     no edge is left. As hashes are in no order, the graph shrinks by a constant factor per step even if it is one
     long chain.
     """
-    merges = []
-    remaining = materialize(edges.select("a", "b"))
-    while not merges or not remaining.isEmpty():
-        ends = remaining.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        lowest = F.least(_by_hash("node"), F.min(_by_hash("neighbour")))["id"]
-        choices = materialize(ends.groupBy("node").agg(lowest.alias("choice")))
-        merge = choices.join(choices.toDF("choice", "target"), "choice").select("node", "target")
-        merges.append(merge)
-        remaining = materialize(
-            remaining.join(merge.toDF("a", "new_a"), "a")
-            .join(merge.toDF("b", "new_b"), "b")
-            .where("new_a != new_b")
-            .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-            .distinct()
-        )
-    # A root is a node of its own component, so roots that were reached in different steps cannot clash.
-    roots = merges.pop()
-    while merges:
-        followed = lookup(merges.pop(), roots.toDF("target", "root"), "target", "left")
-        roots = followed.selectExpr("node", "coalesce(root, target) AS target")
-    roots = materialize(roots)
+    with staging(edges.sparkSession) as stage:
+        merges, remaining = [], stage(edges.select("a", "b"))
+        while not merges or not remaining.isEmpty():
+            ends = remaining.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+            lowest = F.least(_by_hash("node"), F.min(_by_hash("neighbour")))["id"]
+            choices = stage(ends.groupBy("node").agg(lowest.alias("choice")))
+            merge = choices.join(choices.toDF("choice", "target"), "choice").select("node", "target")
+            merges.append(merge)
+            remaining = stage(
+                remaining.join(merge.toDF("a", "new_a"), "a")
+                .join(merge.toDF("b", "new_b"), "b")
+                .where("new_a != new_b")
+                .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+                .distinct()
+            )
+        # A root is a node of its own component, so roots that were reached in different steps cannot clash.
+        roots = merges.pop()
+        while merges:
+            followed = lookup(merges.pop(), roots.toDF("target", "root"), "target", "left")
+            roots = followed.selectExpr("node", "coalesce(root, target) AS target")
+        roots = materialize(roots)
     smallest = roots.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return lookup(roots, smallest, "target").drop("target")
 
@@ -62,16 +65,28 @@ def star_edges(members: DataFrame) -> DataFrame:
 def distances(members: DataFrame, sources: DataFrame) -> DataFrame:
     """The `hops` from the nearest source to each `item` that can be reached, by breadth-first search.
 
-    `via` is the smallest linked item that is one hop closer, and null for the sources.
+    `via` is the smallest linked item that is one hop closer, and null for the sources. The members are partitioned
+    once by item and once by group, so a hop shuffles only its frontier, and every level is a partition of one table.
     """
-    levels = [materialize(sources.selectExpr("item", "0 AS hops", "if(false, item, NULL) AS via"))]
-    while not levels[-1].isEmpty():
-        entered = members.join(levels[-1], "item", "left_semi").groupBy("group").agg(F.min("item").alias("via"))
-        reached = lookup(members, entered, "group").groupBy("item").agg(F.min("via").alias("via"))
-        # Links go both ways, so a neighbour that was seen before is in one of the last two levels.
-        new = reached.join(union_all(levels[-2:]), "item", "left_anti")
-        levels.append(materialize(new.withColumn("hops", F.lit(len(levels)))))
-    return union_all(levels)
+    spark = members.sparkSession
+    folder, tasks = new_folder(spark, "distances"), shuffle_partitions(spark)
+    by_item, by_group = (members.repartition(tasks, key).persist() for key in ("item", "group"))
+    frontier = sources.selectExpr("item", "if(false, item, NULL) AS via")
+    schema, before = frontier.schema, frontier.where("false")
+    try:
+        for hops in count():
+            written = Observation()
+            frontier.observe(written, F.count("*").alias("items")).write.parquet(f"{folder}/hops={hops}")
+            if not written.get["items"]:
+                return spark.read.parquet(folder)
+            level = spark.read.schema(schema).parquet(f"{folder}/hops={hops}")
+            entered = by_item.join(level, "item", "left_semi").groupBy("group").agg(F.min("item").alias("via"))
+            reached = by_group.join(entered, "group").groupBy("item").agg(F.min("via").alias("via"))
+            # Links go both ways, so a neighbour that was seen before is in one of the last two levels.
+            frontier, before = reached.join(level.union(before), "item", "left_anti"), level
+    finally:
+        by_item.unpersist()
+        by_group.unpersist()
 
 
 def pagerank(items: DataFrame, members: DataFrame, iterations: int, damping: float) -> DataFrame:

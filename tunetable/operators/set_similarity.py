@@ -2,19 +2,26 @@
 
 Sets that are equal are compared once. The others meet only on their rarest items (the prefix filter of Chaudhuri,
 Ganti and Kaushik, 2006, lengthened as by Wang, Li and Feng, 2012), so an item that nearly all sets have pairs
-almost none of them. Sets stay rows throughout; none is ever gathered into an array.
+almost none of them. Sets with like rare items form a block, and a set that may be similar to some of a block is sent
+there once and compared with all of it. The rows that move so grow with the blocks, not with the pairs. Only a set too
+large for one task stays rows throughout.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetable.operators.graph import connected_components
 from tunetable.operators.joins import join_in_blocks, lookup, union_all
 from tunetable.operators.ordering import first_per_group, ordered_groups
-from tunetable.operators.skew import large_groups, pairing_limit
+from tunetable.operators.skew import large_groups, pairing_limit, task_limit
+from tunetable.operators.tiles import compare_in_tiles, overlaps
 from tunetable.sources.scratch import materialize
 
 # A pair must meet on one more item for every this many that it must share, which rules out chance meetings.
@@ -34,6 +41,17 @@ def _meetings_needed(threshold: Fraction, smaller_size: Column) -> Column:
     return 1 + F.floor(_overlap_needed(threshold, smaller_size, smaller_size) / ITEMS_PER_EXTRA_MEETING)
 
 
+def _similar_in_tile(threshold: Fraction, visitors: pa.Table, block: pa.Table) -> pa.Table:
+    """The similar pairs in which the visitor is the smaller set, or the one with the smaller id."""
+    shared = overlaps(visitors, block)
+    size_a, size_b = visitors["size"].to_numpy()[:, None], block["size"].to_numpy()
+    either = size_a + size_b - shared
+    a, b = np.nonzero((shared * threshold.denominator >= either * threshold.numerator) & (size_a <= size_b))
+    ids = {"a": visitors["set"].take(a), "b": block["set"].take(b)}
+    pairs = pa.table(ids | {"shared": shared[a, b], "either": either[a, b]})
+    return pairs.filter(pc.or_(pa.array(size_a[a, 0] < size_b[b]), pc.less(pairs["a"], pairs["b"])))
+
+
 @dataclass(frozen=True)
 class SimilarSets:
     """Sets that are prepared for comparison; see `similar_sets`.
@@ -41,11 +59,13 @@ class SimilarSets:
     Attributes:
         copies: Every `set` with its `size` and its `model`, the smallest set that equals it.
         rare: The rarest items of each model, numbered by `place`, as far as a similar set must meet it there.
+        arrays: The `elements` and the `block` of each model that a task can hold.
     """
 
     members: DataFrame
     copies: DataFrame
     rare: DataFrame
+    arrays: DataFrame
     threshold: Fraction
 
     def pairs(self) -> DataFrame:
@@ -53,7 +73,10 @@ class SimilarSets:
         copied = self.copies.where("set != model").selectExpr(
             "model AS a", "model AS b", "size AS shared", "size AS either"
         )
-        links = materialize(self._verify(self._candidates(self.rare, self.rare)).unionByName(copied.distinct()))
+        if copied.isEmpty():
+            links = self._links(self.rare, self.rare)
+            return links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "shared", "either")
+        links = materialize(self._links(self.rare, self.rare).unionByName(copied.distinct()))
         half = join_in_blocks(self.copies.selectExpr("model AS a", "set AS set_a"), links, ["a"])
         whole = join_in_blocks(self.copies.selectExpr("model AS b", "set AS set_b"), half, ["b"])
         return whole.where("a != b OR set_a < set_b").selectExpr(
@@ -69,11 +92,11 @@ class SimilarSets:
         copied = self.copies.where("set != model").selectExpr("model AS a", "set AS b")
         crowded = large_groups(self.rare, ["item"], pairing_limit(self.rare.sparkSession))
         if crowded is None:
-            return union_all([copied, self._verify(self._candidates(self.rare, self.rare))]).select("a", "b")
+            return union_all([copied, self._links(self.rare, self.rare)]).select("a", "b")
         crowds = self.rare.join(crowded, "item", "left_semi")
-        pivots = first_per_group(crowds, ["item"], [F.xxhash64("set"), "set"])
-        tried = lookup(crowds, pivots.selectExpr("item", "set AS b", "size AS size_b"), "item").where("set != b")
-        known = materialize(self._verify(tried.selectExpr("set AS a", "size AS size_a", "b", "size_b").distinct()))
+        pivots = self.rare.join(first_per_group(crowds, ["item"], [F.xxhash64("set"), "set"]), "set", "left_semi")
+        pivots = materialize(pivots)
+        known = materialize(self._links(self.rare, pivots).union(self._links(pivots, self.rare)))
 
         labelled = self.rare.join(connected_components(known).selectExpr("node AS set", "component"), "set", "left")
         labelled = materialize(labelled)
@@ -81,29 +104,42 @@ class SimilarSets:
         main = first_per_group(shares, ["item"], [F.desc("count"), "component"]).selectExpr("item", "component AS main")
         marked = materialize(lookup(labelled, main, "item", "left"))
         settled, unsettled = marked.where("component = main"), marked.where("(component = main) IS NOT TRUE")
-        rest = self._candidates(unsettled, marked).unionByName(self._candidates(settled, unsettled))
-        return union_all([copied, known, self._verify(rest)]).select("a", "b")
-
-    def _candidates(self, smaller: DataFrame, larger: DataFrame) -> DataFrame:
-        """The pairs whose first common items come early enough in both sets for the overlap that they need."""
-        size_a, size_b = F.col("size_a"), F.col("size_b")
+        rest = self._links(unsettled, marked), self._links(settled, unsettled)
+        return union_all([copied, known, *rest]).select("a", "b")
+
+    def _links(self, smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        """At least the similar pairs that meet on these rare items of their smaller and of their larger set."""
+        residents = self.arrays.join(larger, "set", "left_semi")
+        visits = materialize(self._visits(smaller, lookup(larger, self.arrays.select("set", "block"), "set", "left")))
+        visitors = lookup(visits.selectExpr("a AS set", "block").dropna(), self.arrays.drop("block"), "set")
+        huge = self._verify(visits.where("b IS NOT NULL"))
+        compare = partial(_similar_in_tile, self.threshold)
+        return compare_in_tiles(visitors, residents, "block", compare, huge.schema.simpleString()).union(huge)
+
+    def _visits(self, smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        """Each set `a` with the blocks, or the huge sets `b`, that it meets early and often enough to be similar."""
+        size_a = F.col("size_a")
         meetings = _meetings_needed(self.threshold, size_a)
-        still_to_come = _overlap_needed(self.threshold, size_a, size_b) - meetings
+        still_to_come = _overlap_needed(self.threshold, size_a, F.greatest("size_a", "smallest")) - meetings
         a = smaller.selectExpr("item", "set AS a", "size AS size_a", "size - place AS after_a").where(
             F.col("after_a") >= _overlap_needed(self.threshold, size_a, size_a) - meetings
         )
-        b = larger.selectExpr("item", "set AS b", "size AS size_b", "size - place AS after_b")
+        b = larger.groupBy("item", "block", F.when(F.isnull("block"), F.col("set")).alias("b")).agg(
+            F.min("size").alias("smallest"),
+            F.max(F.struct("size", "set")).alias("last"),
+            F.max(F.col("size") - F.col("place")).alias("after_b"),
+        )
         return (
             join_in_blocks(a, b, ["item"])
-            .where("size_a < size_b OR size_a = size_b AND a < b")
+            .where("struct(size_a AS size, a AS set) < last")
             .where(F.least("after_a", "after_b") >= still_to_come)
-            .groupBy("a", "size_a", "b", "size_b")
-            .count()
-            .where(F.col("count") >= meetings)
+            .groupBy("a", "size_a", "block", "b")
+            .agg(F.count("*").alias("meetings"), F.min("smallest").alias("size_b"))
+            .where(F.col("meetings") >= meetings)
         )
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
-        """Count the common items of each candidate pair, and keep the pairs that have enough."""
+        """Count the common items of each candidate pair row by row, and keep the pairs that have enough."""
         return (
             lookup(self.members.selectExpr("set AS a", "item"), candidates, "a")
             .join(self.members.selectExpr("set AS b", "item"), ["b", "item"], "left_semi")
@@ -114,6 +150,17 @@ class SimilarSets:
         )
 
 
+def _in_blocks(members: DataFrame, rare: DataFrame) -> DataFrame:
+    """Sets as arrays, in blocks of bounded size of those whose rare items lead to the same set of lowest hash."""
+    spark = members.sparkSession
+    lowest = rare.groupBy("item").agg(F.min(F.xxhash64("set")).alias("home"))
+    homes = lookup(rare, lowest, "item").groupBy("set").agg(F.min("home").alias("home"))
+    parts = homes.groupBy("home").agg(F.ceil(F.count("*") / pairing_limit(spark)).alias("parts"))
+    blocks = lookup(homes, parts, "home").selectExpr("set", "xxhash64(home, pmod(hash(set), parts)) AS block")
+    small = members.where(F.col("size") <= task_limit(spark))
+    return small.groupBy("set", "size").agg(F.collect_list("item").alias("elements")).join(blocks, "set")
+
+
 def similar_sets(members: DataFrame, threshold: float) -> SimilarSets:
     """Prepare sets for finding those whose intersection is at least `threshold` of their union.
 
@@ -135,4 +182,5 @@ def similar_sets(members: DataFrame, threshold: float) -> SimilarSets:
     placed = ordered_groups(counted, ["set"], ["count", "item"], sized_like=members).row_number("place").rows
     size = F.col("size")
     rare = placed.where(F.col("place") <= size - _at_least(share, size) + _meetings_needed(share, size))
-    return SimilarSets(members, copies, materialize(rare.drop("count")), share)
+    rare = materialize(rare.drop("count"))
+    return SimilarSets(members, copies, rare, materialize(_in_blocks(distinct, rare)), share)

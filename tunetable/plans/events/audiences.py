@@ -1,47 +1,38 @@
 """How far the audiences of the leading artists overlap."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunetable.functions.arrays import collect_in_order
+from tunetable.operators.ordering import top_overall
 from tunetable.plans.events.filters import additions
+from tunetable.session import shuffle_partitions
+from tunetable.sources.scratch import materialize
 
 # A theta sketch of 2^16 hashes takes at most 1 MB, is exact up to that many playlists, and is off by 0.4% beyond.
 SKETCH_BITS = 16
 
-# The sketches of all leading artists meet in one row, which this keeps under 200 MB.
-MOST_ARTISTS = 200
-
 
 def audience_overlap(events: DataFrame, artists: int = 50) -> DataFrame:
     """For each pair of the most added artists, estimates of the playlists that added both and that added either.
 
     Each audience is reduced to a sketch of fixed size before any pairing, so the pairs cost the same at any scale.
     """
-    if artists > MOST_ARTISTS:
-        raise ValueError(f"at most {MOST_ARTISTS} artists can be compared, not {artists}")
     added = additions(events)
-    leaders = added.groupBy("artist_id").count().orderBy(F.desc("count"), "artist_id").limit(artists)
+    leaders = top_overall(added.groupBy("artist_id").count(), [F.desc("count"), "artist_id"], artists, "place")
     # The sketch would skip an empty id, so it is given hashes.
-    audiences = (
-        added.join(F.broadcast(leaders), "artist_id", "left_semi")
-        .groupBy("artist_id")
-        .agg(F.theta_sketch_agg(F.xxhash64("playlist_id"), SKETCH_BITS).alias("sketch"))
-        .agg(collect_in_order(F.struct("artist_id", "sketch"), F.col("artist_id")).alias("audiences"))
+    sketch = F.theta_sketch_agg(F.xxhash64("playlist_id"), SKETCH_BITS).alias("sketch")
+    audiences = materialize(added.join(materialize(leaders), "artist_id").groupBy("place", "artist_id").agg(sketch))
+    pairs = (
+        audiences.where("place > 1")
+        .withColumn("other_place", F.explode(F.sequence(F.lit(1), F.col("place") - 1)))
+        .repartition(shuffle_partitions(events.sparkSession), "other_place")
+        .join(audiences.toDF("other_place", "other_id", "other_sketch"), "other_place")
+    )
+    either = F.theta_sketch_estimate(F.theta_union("sketch", "other_sketch", SKETCH_BITS))
+    shared = F.theta_sketch_estimate(F.theta_intersection("sketch", "other_sketch"))
+    return pairs.select(
+        F.least("artist_id", "other_id").alias("artist_a"),
+        F.greatest("artist_id", "other_id").alias("artist_b"),
+        F.least(shared, either).alias("shared_playlists"),
+        either.alias("either_playlists"),
     )
-
-    def compare(a: Column, b: Column) -> Column:
-        either = F.theta_sketch_estimate(F.theta_union(a["sketch"], b["sketch"], SKETCH_BITS))
-        shared = F.theta_sketch_estimate(F.theta_intersection(a["sketch"], b["sketch"]))
-        return F.struct(
-            a["artist_id"].alias("artist_a"),
-            b["artist_id"].alias("artist_b"),
-            shared.alias("shared_playlists"),
-            either.alias("either_playlists"),
-        )
-
-    def with_later_artists(a: Column, index: Column) -> Column:
-        return F.transform(F.slice("audiences", index + 2, F.lit(artists)), lambda b: compare(a, b))
-
-    pairs = audiences.select(F.inline(F.flatten(F.transform("audiences", with_later_artists))))
-    return pairs.withColumn("shared_playlists", F.least("shared_playlists", "either_playlists"))
