@@ -11,10 +11,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, catalog_of, frame, records, run_sql, tuples, utc
+from tests.support import EVERY_GROUP_IS_LARGE, assert_same_rows, catalog_of, frame, records, run_sql, tuples, utc
 from tunetable.plans.catalog.tracks import SCALED_MEASURES
 from tunetable.plans.events.sql import ADDS
 from tunetable.plans.learning import embeddings, forecasts, queries, recommendations, removals, sound
+from tunetable.session import session_settings
 from tunetable.sources.readers import read_table
 from tunetable.sources.schemas import AUDIO_FEATURES, EVENTS, PLAYLIST_TRACKS
 from tunetable.sources.store import Store
@@ -47,7 +48,8 @@ def test_sound_clusters_are_tight_ordered_repeatable_and_saved(spark, sample_dir
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
     assert (own**2).sum() < sum(points[octants == n].var(axis=0).sum() * (octants == n).sum() for n in range(8))
 
-    assert tuples(sound.learn_clusters(features.repartition(5))[1]) == result
+    with session_settings(spark, EVERY_GROUP_IS_LARGE):
+        assert tuples(sound.learn_clusters(features.repartition(5))[1]) == result
     assigned = tuples(sound.SoundModel.load(Store(spark, location)).assign(features), "track_id", "cluster")
     assert [cluster for _, cluster in assigned] == distances.argmin(axis=1).tolist()
 
@@ -204,6 +206,39 @@ def test_forecasts_keep_the_weekly_rhythm_through_an_outage_and_a_flood(spark):
     assert [forecast for _, forecast in tuples(week, "date", "forecast")] == pytest.approx(rhythm, rel=0.1)
 
 
+def test_forecasts_use_a_whole_year_and_take_a_busy_newcomer_as_it_is(spark):
+    first_day = utc("2024-01-01T12:00")
+
+    def forecast(daily: dict[tuple[str, int], int]) -> dict[str, float]:
+        rows = [("p", "t", artist, first_day - timedelta(age), "add") for artist, age in Counter(daily).elements()]
+        week = forecasts.forecast_week(frame(spark, EVENTS, rows), first_day.date())
+        return dict(tuples(week.groupBy("artist_id").avg("forecast")))
+
+    year = {("a", age): 10 for age in range(1, 366)}
+    assert forecast(year)["a"] == pytest.approx(10) != forecast(year | {("a", 365): 13})["a"]
+    assert forecast({("new", 1): 10_000, ("new", 2): 10_000, ("a", 1): 2})["new"] == pytest.approx(10_000, rel=0.01)
+
+
+def test_neighbours_are_close_wherever_they_stand_and_no_setting_changes_that(spark):
+    rows = [(f"p{n}", f"t{n}-{place}", HISTORY_ENDS, None, place) for n in range(12) for place in range(100)]
+    memberships = frame(spark, PLAYLIST_TRACKS, rows + [(f"p{n}", "hit", HISTORY_ENDS, None, 100) for n in range(12)])
+    vectors = dict(tuples(embeddings.track_vectors(memberships), "track_id", "embedding"))
+    assert min(np.dot(vectors[f"t0-{place}"], vectors[f"t0-{place + 1}"]) for place in range(99)) > 0.7
+    assert abs(np.dot(vectors["t0-49"], vectors["t1-50"])) < 0.3
+    with session_settings(spark, EVERY_GROUP_IS_LARGE):
+        again = tuples(embeddings.track_vectors(memberships.repartition(5)), "track_id", "embedding")
+    assert np.allclose([vector for _, vector in again], list(vectors.values()), atol=1e-5)
+
+
+def test_artists_at_both_ends_of_a_long_playlist_are_listed_together(spark):
+    listed = [(f"p{n}", f"t{n}-{place}", HISTORY_ENDS, None, place) for n in range(3) for place in range(300)]
+    ends = [f"t{n}-{place}" for n in range(3) for place in (0, 299)]
+    pairs = list(zip(ends, ends))
+    catalog = catalog_of(spark, artists=pairs, track_artists=pairs, playlist_tracks=listed)
+    scenes = tuples(embeddings.artist_scenes(catalog, scenes=3), "artist_id", "community")
+    assert len({(key[:2], scene) for key, scene in scenes}) == 3 == len({scene for _, scene in scenes})
+
+
 def test_embeddings_place_held_out_tracks_near_their_playlists(spark, sample_dir):
     memberships = read_table(spark, sample_dir, PLAYLIST_TRACKS)
     is_history = F.col("added_at") < HISTORY_ENDS

@@ -1,98 +1,105 @@
 """Vectors for tracks, and scenes of artists, learned from what is listed near what.
 
-Playlists are cut into stretches of consecutive tracks, and the matrix of stretches and their tracks or artists is
-factorized by implicit ALS. Unlike Word2Vec, ALS keeps its vectors distributed, and no pair of tracks is ever formed.
+Both come from the leading singular vectors of a matrix of items and the contexts that hold them, found by subspace
+iteration (Halko, Martinsson and Tropp, 2011). A step sums the items' vectors per context and those sums per item. Sums
+are combined in each task before the shuffle, so a hit or a huge playlist is handled exactly and like any other, and no
+pair of items is ever formed.
 """
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetable.operators.joins import lookup
 from tunetable.operators.ordering import ordered_groups, single_window
-from tunetable.operators.skew import task_limit
 from tunetable.plans.learning.estimators import k_means
-from tunetable.session import run_together
-from tunetable.sources.scratch import materialize
+from tunetable.sources.scratch import materialize, staging
 from tunetable.sources.tables import Catalog
 
-# Tracks count as neighbours within stretches of this many.
-STRETCH_LENGTH = 50
+# The vectors are made orthogonal again after each of these numbers of steps but the last, so they do not all turn
+# alike.
+STEPS = (2, 2, 2)
 
-# ALS holds a block of the matrix in one task's memory.
-CELLS_PER_BLOCK = 5_000_000
 
+def _weighted_cells(occurrences: DataFrame) -> DataFrame:
+    """The distinct `item` and `context`, with a `weight` that damps common items and large contexts."""
+    cells = occurrences.select("item", "context").distinct()
+    contexts = cells.groupBy("item").agg(F.count("*").alias("contexts"))
+    items = cells.groupBy("context").agg(F.count("*").alias("items"))
+    counted = lookup(lookup(cells, contexts, "item"), items, "context")
+    return counted.selectExpr("item", "context", "pow(double(contexts) * items, -0.25) AS weight")
 
-def _stretches(memberships: DataFrame) -> DataFrame:
-    """Each membership's `track_id` with a 64-bit id of its `stretch`."""
-    rows = memberships.select("playlist_id", "track_id", "position", "added_at")
-    placed = ordered_groups(rows, ["playlist_id"], ["position", "added_at", "track_id"]).row_number("place").rows
-    return placed.selectExpr("track_id", f"xxhash64(playlist_id, (place - 1) div {STRETCH_LENGTH}) AS stretch")
 
+def _weighted_sum(dimensions: int) -> Column:
+    return F.expr(f"array({', '.join(f'sum(weight * vector[{axis}])' for axis in range(dimensions))}) AS vector")
 
-def _numbered(keys: DataFrame, name: str) -> DataFrame:
-    """The distinct rows with consecutive numbers, as ALS takes only 32-bit ids."""
-    return materialize(ordered_groups(keys.distinct(), [], keys.columns).row_number(name).rows)
 
+def _orthogonal(vectors: DataFrame, dimensions: int) -> DataFrame:
+    """The same subspace with orthonormal axes, through the square matrix of the axes' dot products."""
+    products = vectors.select("vector", F.posexplode("vector").alias("axis", "weight")).groupBy("axis")
+    strengths, axes = np.linalg.eigh([row for _, row in sorted(products.agg(_weighted_sum(dimensions)).collect())])
+    usable = strengths > 1e-12 * strengths.max()
+    matrix = axes[:, usable] / np.sqrt(strengths[usable]) @ axes[:, usable].T
+    rows = F.from_json(F.lit(str(matrix.tolist())), "array<array<double>>")
+    dot_product = " + ".join(f"row[{axis}] * vector[{axis}]" for axis in range(dimensions))
+    return vectors.withColumn("matrix", rows).selectExpr("item", f"transform(matrix, row -> {dot_product}) AS vector")
 
-def _unit_vectors(occurrences: DataFrame, dimensions: int, seed: int) -> DataFrame:
-    """From rows of `item` and `stretch`, each item's `vector` of length 1 and its number of `stretches`.
 
-    ALS solves an item in one task. An item in very many stretches is therefore split into parts, whose vectors
-    are added up afterwards.
+def _unit_vectors(occurrences: DataFrame, dimensions: int, seed: int) -> DataFrame:
+    """From rows of `item` and `context`, each item's `vector` of length 1."""
+    with staging(occurrences.sparkSession) as stage:
+        cells = stage(_weighted_cells(occurrences))
+        start = f"transform(sequence(1, {dimensions:d}), axis -> xxhash64({seed:d}, item, axis) / 1e19) AS vector"
+        vectors = cells.select("item").distinct().selectExpr("item", start)
+        for round_number, steps in enumerate(() if cells.isEmpty() else STEPS):
+            vectors = _orthogonal(vectors, dimensions) if round_number else vectors
+            for source, target in [("item", "context"), ("context", "item")] * steps:
+                vectors = lookup(cells, vectors, source).groupBy(target).agg(_weighted_sum(dimensions))
+            vectors = stage(vectors)
+        norm = F.expr("greatest(sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x)), 1e-300)")
+        scaled = vectors.withColumn("norm", norm).selectExpr("item", "transform(vector, x -> float(x / norm))")
+        return materialize(scaled.toDF("item", "vector"))
+
+
+def track_vectors(memberships: DataFrame, dimensions: int = 32, reach: int = 25, seed: int = 0) -> DataFrame:
+    """An `embedding` of length 1 for every listed track. Tracks with like neighbours have a high dot product.
+
+    The contexts are windows of twice `reach` tracks that start every `reach` tracks. Any two tracks at most `reach`
+    places apart so share one, and the overlaps chain a whole playlist together.
     """
-    spark = occurrences.sparkSession
-    distinct = occurrences.select("item", "stretch").distinct()
-    counted = lookup(distinct, distinct.groupBy("item").agg(F.count("*").alias("stretches")), "item")
-    cells = materialize(counted.withColumn("part", F.pmod("stretch", F.ceil(F.col("stretches") / task_limit(spark)))))
-    cell_count = cells.count()
-    if not cell_count:
-        return cells.select("item", "stretches", F.array().cast("array<float>").alias("vector"))
-    parts, stretches = run_together(
-        spark,
-        [
-            lambda: _numbered(cells.select("item", "part", "stretches"), "id"),
-            lambda: _numbered(cells.select("stretch"), "user"),
-        ],
-    )
-    ratings = cells.join(parts, ["item", "part"]).join(stretches, "stretch").selectExpr("user", "id", "1F AS rating")
-    als = ALS(rank=dimensions, maxIter=8, regParam=0.1, implicitPrefs=True, alpha=20, itemCol="id", seed=seed)
-    blocks = max(spark.sparkContext.defaultParallelism, cell_count // CELLS_PER_BLOCK)
-    factors = als.setNumBlocks(blocks).fit(ratings).itemFactors
-    summed = F.array(*[F.sum(F.col("features")[index]) for index in range(dimensions)])
-    vectors = (
-        factors.join(parts, "id")
-        .groupBy("item", "stretches")
-        .agg(summed.alias("vector"))
-        .withColumn("norm", F.expr("greatest(sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x)), 1e-300)"))
-    )
-    return materialize(vectors.selectExpr("item", "stretches", "transform(vector, x -> float(x / norm)) AS vector"))
-
-
-def track_vectors(memberships: DataFrame, dimensions: int = 32, seed: int = 0) -> DataFrame:
-    """An `embedding` of length 1 for every listed track. Tracks with like neighbours have a high dot product."""
-    vectors = _unit_vectors(_stretches(memberships).withColumnRenamed("track_id", "item"), dimensions, seed)
-    return vectors.selectExpr("item AS track_id", "stretches AS playlist_count", "vector AS embedding")
+    rows = memberships.select("playlist_id", "track_id", "position", "added_at")
+    placed = ordered_groups(rows, ["playlist_id"], ["position", "added_at", "track_id"]).row_number("place").rows
+    own = f"(place - 1) div {reach:d}"
+    contexts = f"array(xxhash64(playlist_id, {own}), xxhash64(playlist_id, {own} + 1))"
+    windows = placed.selectExpr("track_id AS item", f"explode({contexts}) AS context")
+    vectors = _unit_vectors(windows, dimensions, seed).selectExpr("item AS track_id", "vector AS embedding")
+    return memberships.groupBy("track_id").agg(F.count("*").alias("playlist_count")).join(vectors, "track_id")
 
 
 def artist_scenes(catalog: Catalog, scenes: int = 16, dimensions: int = 16, seed: int = 0) -> DataFrame:
-    """Every artist with its `community`, one of at most `scenes` clusters of artists that are listed together.
+    """Every artist with its `community`, one of at most `scenes` clusters of artists that share whole playlists.
 
     Communities are numbered from 0 by descending size, and each is named after its most listed artist. An artist
     without a listed track has nulls.
     """
     artists = catalog.artists.selectExpr("id AS item", "name")
     credits = catalog.track_artists.selectExpr("track_id", "artist_id AS item").join(artists, "item", "left_semi")
-    vectors = _unit_vectors(_stretches(catalog.playlist_tracks).join(credits.distinct(), "track_id"), dimensions, seed)
-    points = vectors.withColumn("features", array_to_vector("vector"))
+    listings = catalog.playlist_tracks.join(credits, "track_id").selectExpr("item", "playlist_id AS context")
+    listings = materialize(listings.distinct())
+    vectors = _unit_vectors(listings, dimensions, seed)
+    # A seed fixes the starting centres only if the points always lie in the same partitions and order.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    points = vectors.repartition(cores, "item").sortWithinPartitions("item")
+    points = points.withColumn("features", array_to_vector("vector"))
     if vectors.isEmpty():
         members = points.withColumn("prediction", F.lit(0))
     else:
         members = k_means(scenes, seed).fit(points).transform(points)
-    leader = F.min_by(F.struct("item", "name"), F.struct(-F.col("stretches"), "item"))
+    leader = F.min_by(F.struct("item", "name"), F.struct(-F.col("count"), "item"))
     communities = (
         members.join(artists, "item")
+        .join(listings.groupBy("item").count(), "item")
         .groupBy("prediction")
         .agg(F.count("*").alias("community_size"), leader.alias("leader"))
         .withColumn("community", F.row_number().over(single_window([F.desc("community_size"), "leader"])) - 1)

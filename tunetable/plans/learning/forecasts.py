@@ -13,36 +13,42 @@ from tunetable.sources.scratch import materialize
 
 DAYS = 7
 
-# The weekly rhythm and the growth of the total are fitted to at most this many of the latest days.
-FITTED_DAYS = 16 * DAYS
+# All days are fitted for the weekly rhythm and the growth of the total. A day's weight halves in this many days.
+RHYTHM_HALF_LIFE = 16 * DAYS
 
+# A day whose total is off by this much, as a logarithm, counts half when the fit is repeated.
+USUAL_ERROR = 0.3
 
-def _expected_totals(totals: Mapping[date, int], days: Sequence[date]) -> list[float]:
-    """Extend daily totals by a ridge fit of their logarithm to weekday and time, within twice the highest seen."""
+
+def _expected_totals(totals: Mapping[date, float], days: Sequence[date]) -> list[float]:
+    """Extend daily totals by a robust fit of their logarithm to weekday and time, within twice the highest seen."""
     if not totals:
         return [0.0] * len(days)
-    seen = sorted(totals)[-FITTED_DAYS:]
+    seen = sorted(totals)
 
     def terms(dates: Sequence[date]) -> np.ndarray:
-        return np.array([[*np.eye(DAYS)[day.weekday()], day.toordinal() / 30] for day in dates])
+        return np.array([[1, *np.eye(DAYS)[day.weekday()], (day - seen[-1]).days / 30] for day in dates])
 
-    logs, middle = np.log([totals[day] for day in seen]), terms(seen).mean(axis=0)
-    known, wanted = terms(seen) - middle, terms(days) - middle
-    weights = np.linalg.solve(known.T @ known + 0.1 * np.eye(DAYS + 1), known.T @ logs)
-    return np.exp(np.minimum(logs.mean() + wanted @ weights, logs.max() + np.log(2))).tolist()
+    logs, known = np.log([totals[day] for day in seen]), terms(seen)
+    weights = recency = 0.5 ** np.array([(seen[-1] - day).days / RHYTHM_HALF_LIFE for day in seen])
+    ridge = np.diag([0.0] + [0.1] * (DAYS + 1))
+    for _ in range(5):
+        fitted = np.linalg.solve(known.T * weights @ known + ridge, known.T * weights @ logs)
+        weights = recency / (1 + ((logs - known @ fitted) / USUAL_ERROR) ** 2)
+    return np.exp(np.minimum(terms(days) @ fitted, logs.max() + np.log(2))).tolist()
 
 
 def _daily_counts(events: DataFrame, first_day: date) -> DataFrame:
     """Each artist's `count` per day and, before `first_day`, how much of it is `lasting`.
 
-    A day far above the artist's third best is a craze or a flood of redeliveries, and says little about next week.
+    A day far above the artist's own third best is a craze or a flood of redeliveries, and says little about next week.
+    Beyond three times that, a count therefore grows only by its logarithm. An artist of fewer days is taken as it is.
     """
     daily = additions(events).groupBy("artist_id", utc_date("added_at").alias("date")).count()
     past = F.when(F.col("date") < F.lit(first_day), F.col("count"))
     best_first = Window.partitionBy("artist_id").orderBy(past.desc())
-    third_best = F.nth_value(past, 3).over(best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    ceiling = 2 * F.coalesce(third_best, F.lit(0)) + 5
-    return daily.withColumn("lasting", F.when(past.isNotNull(), F.least(past, ceiling)))
+    knee = 3 * F.nth_value(past, 3).over(best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return daily.withColumn("lasting", F.when(past > knee, knee * (1 + F.ln(past / knee))).otherwise(past))
 
 
 def forecast_week(events: DataFrame, first_day: date, half_life_days: float = 14) -> DataFrame:

@@ -1,22 +1,21 @@
 """Models of how tracks sound: clusters for mood playlists, and energy estimated from the other measures."""
 
+import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from fractions import Fraction
-from functools import partial
 
+import numpy as np
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tunetable.functions.numbers import clamp, decimal_mean
 from tunetable.functions.times import instant
-from tunetable.operators.skew import task_limit
 from tunetable.plans.catalog.tracks import SCALED_MEASURES
-from tunetable.plans.learning.estimators import feature_vector, k_means, linear_score
-from tunetable.session import run_together
+from tunetable.plans.learning.estimators import feature_vector, linear_score
 from tunetable.sources.schemas import Table
 from tunetable.sources.store import Store
 from tunetable.sources.tables import small_table
@@ -29,6 +28,12 @@ SOUND_MODEL = Table(
 
 ENERGY_PREDICTORS = ("danceability", "valence", "tempo")
 
+# K-means starts from centres that this many tracks give. It then runs over all tracks until no centre moves by more
+# than `SETTLED` standard deviations.
+STARTING_SAMPLE = 4000
+SETTLED = 0.02
+MAX_STEPS = 50
+
 Point = Sequence[float]
 
 
@@ -95,23 +100,26 @@ def _members(model: SoundModel, analysed: DataFrame) -> list[Row]:
     return sorted(clusters, key=lambda cluster: [cluster[name] for name in ("energy", *SCALED_MEASURES)])
 
 
-def _best_centres(model: SoundModel, analysed: DataFrame, clusters: int, starts: int) -> list[Point]:
-    """Run k-means from several seeds, as a single start often settles with two styles in one cluster."""
-    spark = analysed.sparkSession
-    # A seed fixes the starting centres only if the points always lie in the same partitions and order.
-    points = (
-        analysed.groupBy(*SCALED_MEASURES)
-        .count()
-        .repartition(math.ceil(analysed.count() / task_limit(spark)), *SCALED_MEASURES)
-        .sortWithinPartitions(*SCALED_MEASURES)
-        .select(feature_vector(model.point()), "count")
-    )
-    runs = [partial(k_means(clusters, seed).setWeightCol("count").fit, points) for seed in range(starts)]
-    best = min(run_together(spark, runs), key=lambda fitted: fitted.summary.trainingCost)
-    return [centre.round(9).tolist() for centre in best.clusterCenters()]
+def _starting_centres(model: SoundModel, analysed: DataFrame, clusters: int, starts: int) -> list[Point]:
+    """The best of several k-means++ runs on a hash sample, as a single start often puts two styles in one cluster."""
+    sample = analysed.orderBy(F.xxhash64("track_id"), *SCALED_MEASURES).limit(STARTING_SAMPLE)
+    points, runs = np.array(sample.select(*model.point()).collect()), []
+
+    def squared_distances(centres: Sequence[Point]) -> np.ndarray:
+        return ((points[:, None] - np.array(centres)) ** 2).sum(axis=2)
 
+    for rng in map(np.random.default_rng, range(starts)):
+        centres = [rng.choice(points)]
+        while len(centres) < clusters and (gaps := squared_distances(centres).min(axis=1)).any():
+            centres.append(rng.choice(points, p=gaps / gaps.sum()))
+        for _ in range(20):
+            nearest = squared_distances(centres).argmin(axis=1)
+            centres = [points[nearest == cluster].mean(axis=0).tolist() for cluster in np.unique(nearest)]
+        runs.append((squared_distances(centres).min(axis=1).sum(), centres))
+    return min(runs)[1]
 
-def learn_clusters(features: DataFrame, clusters: int = 8, starts: int = 4) -> tuple[SoundModel, DataFrame]:
+
+def learn_clusters(features: DataFrame, clusters: int = 8, starts: int = 8) -> tuple[SoundModel, DataFrame]:
     """Cluster the fully analysed tracks by k-means, numbering the clusters by ascending mean energy.
 
     Returns:
@@ -122,16 +130,23 @@ def learn_clusters(features: DataFrame, clusters: int = 8, starts: int = 4) -> t
     if model is None:
         empty = SoundModel([], [])
         return empty, empty.assign(analysed).drop(*SCALED_MEASURES)
-    model = replace(model, centres=_best_centres(model, analysed, clusters, starts))
+    model = replace(model, centres=_starting_centres(model, analysed, clusters, starts))
 
-    # K-means may leave clusters empty. Each is started again at the point that is farthest from its centre.
-    members = _members(model, analysed)
-    while len(members) < clusters and (outlier := max(cluster.farthest for cluster in members)).distance > 1e-7:
-        model = replace(model, centres=[*(model.centres[cluster.cluster] for cluster in members), outlier.point])
+    # Lloyd's steps over all tracks. The means are exact, so neither partitions nor settings change the result.
+    for step in itertools.count():
         members = _members(model, analysed)
-
-    numbered = replace(model, centres=[model.centres[cluster.cluster] for cluster in members])
-    centred = replace(model, centres=[model.standardize([row[name] for name in SCALED_MEASURES]) for row in members])
+        used = [model.centres[cluster.cluster] for cluster in members]
+        means = [model.standardize([row[name] for name in SCALED_MEASURES]) for row in members]
+        outlier = max(cluster.farthest for cluster in members)
+        if len(members) < clusters and outlier.distance > 1e-7:
+            # An empty cluster starts again at the point that is farthest from its centre.
+            model = replace(model, centres=[*used, outlier.point])
+        elif step < MAX_STEPS and max(map(math.dist, used, means)) > SETTLED:
+            model = replace(model, centres=means)
+        else:
+            break
+
+    numbered, centred = replace(model, centres=used), replace(model, centres=means)
     measured = centred.measure(numbered.assign(analysed))
     return centred, measured.selectExpr("track_id", "cluster", "distances[cluster] AS distance")
 
