@@ -1,12 +1,14 @@
 """The command line, from files on disk to printed answers."""
 
 import json
+import re
 
 import pytest
 
-from tests.exports import THREE_FEATURES, THREE_TRACKS
+from tests.exports import THREE_FEATURES, THREE_TRACKS, item, playlist
 from tests.support import frame, tuples, utc
 from tunetable.cli import main
+from tunetable.plans.defaults import working_catalog
 from tunetable.plans.events.rollup import ROLLUP
 from tunetable.sources.schemas import EVENT_FEED
 from tunetable.sources.store import Store
@@ -50,7 +52,7 @@ def test_insert_events_maintain_the_rollup_and_query_the_log(spark, run, tmp_pat
     feed, output = tmp_path / "feed", tmp_path / "chart"
     frame(spark, EVENT_FEED, [row]).write.parquet(str(feed))
     stores = ["--log", location, "--rollup", location]
-    for batch in (1, 1, 2):
+    for batch in (2, 1, 1):
         run("append-events", "--feed", feed, "--batch", batch, *stores)
     run("watch-events", "--inbox", feed, *stores)
     run("compact-rollup", "--rollup", location)
@@ -63,5 +65,38 @@ def test_insert_events_maintain_the_rollup_and_query_the_log(spark, run, tmp_pat
     run("query", "top_artists", "--data", location, "--set", "colour=red", exit_code=1)
 
 
+def test_nightly_charts_and_reports_come_in_order_from_a_rollup_without_a_log(spark, run, tmp_path, location):
+    added = [("t1", "low", "05"), ("t1", "top", "05"), ("t2", "top", "05"), ("t3", "low", "06")]
+    rows = [
+        (line, "p", track, artist, f"2020-05-{day} 10:00:00", "add", "50", "0.5", utc(f"2020-05-{day}T11:00"))
+        for line, (track, artist, day) in enumerate(added)
+    ]
+    frame(spark, EVENT_FEED, rows).write.parquet(str(tmp_path / "feed"))
+
+    def shown(*arguments: object) -> list[tuple]:
+        return re.findall(r"2020-?05-?(\d*)\| *(\w+)\| *(\d+)", run(*arguments))
+
+    charts = shown("nightly-charts", "--feed", tmp_path / "feed", "--log", tmp_path / "log", "--rollup", location)
+    assert charts == [("06", "low", "2"), ("06", "top", "2"), ("05", "top", "2"), ("05", "low", "1")]
+    report = shown("query", "artist_daily_report", "--data", location, "--set", "as_of=2020-05-07")
+    assert report == [("06", "low", "1"), ("05", "top", "2"), ("05", "low", "1")]
+    months = shown("query", "artist_monthly_from_rollup", "--data", location)
+    assert months == [("", "NULL", "3"), ("", "low", "2"), ("", "top", "2")]
+
+
+def test_load_freely_named_files_and_add_a_track_to_that_catalog(spark, run, tmp_path, location):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    for name in ("rock", "jazz"):
+        (folder / f"{name}.json").write_text(json.dumps(playlist(name, item("both", name=name), item(name))))
+    account = run("ingest-folder", "--playlists", folder, "--catalog", location)
+    assert re.findall(r"(\w+)\.json", account) == ["jazz", "rock"]
+    run("add-track", "rock", "jazz", "--position", 7, "--catalog", location)
+    run("add-track", "rock", "unknown", "--position", 8, "--catalog", location, exit_code=1)
+    for catalog in (Store(spark, location).catalog, working_catalog(spark, location).catalog):
+        assert tuples(catalog.tracks.where("id = 'both'"), "name") == [("rock",)]
+        assert tuples(catalog.playlist_tracks.where("position > 1"), "playlist_id", "track_id") == [("rock", "jazz")]
+
+
 def test_queries_are_listed_with_their_purpose(run):
     assert "top_artists: The artists with the most distinct tracks added lately." in run("queries").splitlines()

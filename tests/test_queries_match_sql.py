@@ -33,6 +33,9 @@ STATEMENTS = {
     ingest.ingest_run_stats: ingest_sql.RUN_STATISTICS,
     ingest.flatten_playlist_items: ingest_sql.ITEM_HISTORY,
     ingest.playlist_snapshot_diff: ingest_sql.SNAPSHOT_DIFFERENCES,
+    ingest.ingest_export_folder: ingest_sql.FILE_ACCOUNT,
+    ingest.popularity_history: ingest_sql.POPULARITY_VERSIONS,
+    ingest.sync_exports_to_log: ingest_sql.SNAPSHOT_EVENTS,
     ingest.rebuild_catalog: ingest_sql.REBUILT_PLAYLIST_COUNTS,
     ingest_stages.exported_playlists: ingest_sql.EXPORTED_PLAYLISTS,
     ingest_stages.exported_features: ingest_sql.EXPORTED_FEATURES,
@@ -76,6 +79,8 @@ STATEMENTS = {
     catalog.catalog_repeated_keys: catalog_sql.REPEATED_KEYS,
     catalog.catalog_orphans: catalog_sql.ORPHANED_LINKS,
     catalog.tracks_missing_features: catalog_sql.TRACKS_WITHOUT_ENERGY,
+    catalog.merge_duplicate_tracks: catalog_sql.MERGED_MEMBERSHIPS,
+    catalog.repair_catalog: catalog_sql.REPAIRED_ROWS,
     catalog.duplicate_track_releases: catalog_sql.DUPLICATE_RELEASES,
     events.append_events: events_sql.LOG_WITH_FEED,
     events.event_feed_rejects: events_sql.FEED_REJECTS,
@@ -90,6 +95,7 @@ STATEMENTS = {
     events.playlist_top_artists_approx: events_sql.PLAYLIST_TOP_ARTISTS,
     events.playlist_contents_as_of: events_sql.CONTENTS_AT_NEW_YEAR,
     events.playlist_track_stays: events_sql.TRACK_STAYS,
+    events.track_retention_curves: events_sql.RETENTION_CURVES,
     events.reconcile_log_with_catalog: events_sql.LOG_DISAGREEMENTS,
     events.playlist_monthly_churn: events_sql.MONTHLY_CHURN,
     events.late_event_report: events_sql.DELIVERY_REPORT,

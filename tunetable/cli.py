@@ -11,23 +11,33 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tunetable.functions.text import json_document
-from tunetable.plans.catalog import artists, playlists
+from tunetable.plans.catalog import artists, export, maintenance, playlists, repair, serving
 from tunetable.plans.catalog import queries as catalog_queries
 from tunetable.plans.discovery import queries as discovery_queries
 from tunetable.plans.events import log as event_log
 from tunetable.plans.events import queries as event_queries
-from tunetable.plans.events import rollup
-from tunetable.plans.ingest import load, stages
+from tunetable.plans.events import rollup, upkeep
+from tunetable.plans.ingest import folders, load, stages, sync
 from tunetable.plans.ingest import queries as ingest_queries
 from tunetable.plans.learning import queries as learning_queries
 from tunetable.session import build_session
 from tunetable.sources.exports import read_export_files
 from tunetable.sources.readers import read_catalog, read_table
-from tunetable.sources.schemas import EVENT_FEED, EVENTS
+from tunetable.sources.schemas import (
+    CATALOG_REQUESTS,
+    EVENT_FEED,
+    EVENTS,
+    FEATURE_FILES,
+    PLAYLIST_FILES,
+    PLAYLIST_TRACKS,
+    Table,
+)
 from tunetable.sources.store import Store
+from tunetable.sources.tables import small_table
 from tunetable.streaming import loading
 from tunetable.streaming import queries as streaming_queries
-from tunetable.streaming.sources import read_export_stream, read_stream
+from tunetable.streaming.exports import watch_inbox
+from tunetable.streaming.sources import read_stream
 
 log = logging.getLogger(__name__)
 
@@ -48,17 +58,111 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     and not name.startswith("_")
 }
 
+# The columns by which the results that are lists are shown and written.
+RESULT_ORDER = {
+    "artist_daily_report": ["report_rank"],
+    "artist_monthly_from_rollup": ["month DESC", "artist_id"],
+    "artist_reach": ["reach_rank", "artist_id"],
+    "artist_summary": ["artist_id", "rank_by_popularity"],
+    "artist_summary_catalog_scope": ["artist_id", "rank_by_popularity"],
+    "artist_top_tracks": ["artist_id", "track_rank"],
+    "daily_top_artists": ["date DESC", "daily_rank"],
+    "energy_trend": ["date DESC"],
+    "name_autocomplete": ["kind", "typed", "suggestion_rank"],
+    "playlist_energy_distribution": ["avg_energy DESC", "playlist_id"],
+    "playlist_top_artists_approx": ["playlist_id", "artist_rank"],
+    "playlist_tracks_by_energy": ["playlist_id", "track_rank"],
+    "playlist_tracks_with_artists": ["playlist_id", "track_rank"],
+    "recommend_playlist_tracks": ["playlist_id", "recommendation_rank"],
+    "related_tracks": ["track_id", "related_rank"],
+    "rising_artists": ["week_start DESC", "rise_rank"],
+    "similar_sounding_tracks": ["track_id", "neighbour_rank"],
+    "stream_daily_top_artists": ["date DESC", "daily_rank"],
+    "top_artists": ["artist_rank"],
+    "track_retention_curves": ["popularity_band", "days"],
+    "tracks_missing_features": ["priority"],
+}
+
+
+def _export_files(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame | None]:
+    """The playlist files and the feature files, each from JSON files or from the store that `export` wrote."""
+
+    def read(path: str, table: Table) -> DataFrame:
+        store = Store(spark, path)
+        return store.read(table) if store.has(table) else read_export_files(spark, path)
+
+    return [read(args.playlists, PLAYLIST_FILES), read(args.features, FEATURE_FILES) if args.features else None]
+
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load playlist and feature files into a catalog, and print what changed."""
-    features = read_export_files(spark, args.features) if args.features else None
     job = load.rebuild if args.rebuild else load.ingest
-    job(Store(spark, args.catalog), read_export_files(spark, args.playlists), features, args.as_of, args.strict).show()
+    job(Store(spark, args.catalog), *_export_files(spark, args), args.as_of, args.strict).show()
+
+
+def _ingest_folder(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load folders of export files in the order of their names, and print what each file supplied."""
+    account = folders.ingest_by_name(Store(spark, args.catalog), *_export_files(spark, args), args.as_of)
+    account.orderBy(*folders.FILE_ACCOUNT.key).show(truncate=60)
+
+
+def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load new exports into a catalog, and their differences into the log and the rollup as events."""
+    events = sync.sync(*_export_files(spark, args), args.catalog, args.log, args.rollup, args.as_of)
+    events.groupBy("action").count().show()
 
 
 def _watch_exports(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Ingest the export files that arrive in a folder."""
-    loading.start_ingest(read_export_stream(spark, args.inbox), args.catalog, interval=args.every).awaitTermination()
+    """Ingest the export files that arrive in the folders `playlists` and `features` of an inbox."""
+    watch_inbox(spark, args.inbox, args.catalog, args.every).awaitTermination()
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write every playlist of a catalog as export files, to a store that `ingest` takes for both kinds."""
+    export.export(read_catalog(spark, args.catalog), Store(spark, args.output))
+
+
+def _requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.read.schema(CATALOG_REQUESTS.ddl).parquet(args.requests)
+
+
+def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Serve a table of requests against a catalog, in order, and print how they ended."""
+    outcomes = serving.serve(Store(spark, args.catalog), _requests(spark, args), args.as_of)
+    outcomes.groupBy("op", "outcome").count().orderBy("op", "outcome").show(100)
+
+
+def _add_track(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a track to a playlist of a catalog, or move it there."""
+    request = (0, "add_track", args.playlist, None, args.track, args.position, args.added_by, None)
+    store = Store(spark, args.catalog)
+    additions = maintenance.dated(maintenance.additions_in(small_table(spark, CATALOG_REQUESTS, [request])), args.as_of)
+    verdict = maintenance.check_requests(store.catalog, PLAYLIST_TRACKS, additions).first()
+    if verdict.problem:
+        raise ValueError(f"{verdict.problem} {verdict.fields}")
+    maintenance.add_tracks(store, additions, args.as_of)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a catalog back under its constraints, and print how many rows that changed."""
+    repairs = repair.repair(Store(spark, args.catalog))
+    repairs.groupBy("table_name", "reason").count().orderBy("table_name", "reason").show(50)
+
+
+def _merge_releases(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Point the playlists of a catalog at the best release of each recording."""
+    repair.merge_releases(Store(spark, args.catalog))
+
+
+def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add newly arrived events to the log and the rollup, and print the charts, newest first."""
+    feed = spark.read.schema(EVENT_FEED.ddl).parquet(args.feed)
+    upkeep.load_and_chart(feed, args.log, args.rollup, args.days, args.limit).show(args.limit, truncate=40)
+
+
+def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase the events of the playlists and tracks that requests delete from the log and the rollup."""
+    upkeep.purge(_requests(spark, args), args.log, args.rollup)
 
 
 def _append_events(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,6 +231,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = QUERIES[args.name]
     settings = [setting.partition("=") for setting in args.set]
     result = query(spark, args.data, **{name: _parameter(query, name, text) for name, _, text in settings})
+    if order := RESULT_ORDER.get(args.name):
+        result = result.orderBy([term.split()[0] for term in order], ascending=["DESC" not in term for term in order])
     if args.output:
         result.write.format(args.format).save(args.output)
     else:
@@ -151,13 +257,30 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     ingest = command("ingest", _ingest, "playlists", "catalog")
-    ingest.add_argument("--features", metavar="PATH")
-    ingest.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC).replace(microsecond=0))
+    by_name = command("ingest-folder", _ingest_folder, "playlists", "catalog")
+    syncing = command("sync-exports", _sync, "playlists", "catalog", "log", "rollup")
+    for loader in (ingest, by_name, syncing):
+        loader.add_argument("--features", metavar="PATH")
     ingest.add_argument("--strict", action="store_true", help="write nothing if any record would be rejected")
     ingest.add_argument("--rebuild", action="store_true", help="start from empty tables")
 
+    add_track = command("add-track", _add_track, "catalog")
+    add_track.add_argument("playlist")
+    add_track.add_argument("track")
+    add_track.add_argument("--position", type=int, required=True)
+    add_track.add_argument("--added-by", metavar="USER")
+    for writer in (ingest, by_name, syncing, add_track, command("serve", _serve, "requests", "catalog")):
+        writer.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC).replace(microsecond=0))
+    command("export", _export, "catalog", "output")
+    command("repair", _repair, "catalog")
+    command("merge-releases", _merge_releases, "catalog")
+
+    nightly = command("nightly-charts", _nightly, "feed", "log", "rollup")
+    nightly.add_argument("--days", type=int, default=7)
+    nightly.add_argument("--limit", type=int, default=50)
+    command("purge-events", _purge, "requests", "log", "rollup")
     append = command("append-events", _append_events, "feed", "log", "rollup")
-    append.add_argument("--batch", type=int, required=True, help="skipped unless above every earlier number")
+    append.add_argument("--batch", type=int, required=True, help="skipped if that number is already in the log")
     command("backfill-rollup", _backfill, "log", "rollup")
     command("compact-log", _compact_log, "log")
     command("compact-rollup", _compact_rollup, "rollup")

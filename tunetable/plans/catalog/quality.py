@@ -1,6 +1,6 @@
 """Checks of the stored catalog: broken constraints, dangling links, gaps in the features and duplicates."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetable.operators.joins import join_in_blocks, union_all
@@ -17,6 +17,16 @@ def _lacking(table: Table) -> dict[str, str]:
     return is_null | {name: f"({name} != '') IS NOT TRUE" for name in (*table.key, "name") if name in table.columns}
 
 
+def lacks_value(table: Table) -> Column:
+    """True on the stored rows that miss a required value."""
+    return F.expr(" OR ".join(_lacking(table).values()))
+
+
+def breaks_limits(table: Table) -> Column:
+    """True on the stored rows with a value outside its limit."""
+    return F.expr(" OR ".join(breaks_limit(table, name) for name in table.limits))
+
+
 def _row_label(table: Table) -> list[str]:
     return [f"'{table.name}' AS table_name", f"array({', '.join(table.key)}) AS key"]
 
@@ -25,8 +35,8 @@ def audit_table(table: Table, rows: DataFrame) -> DataFrame:
     """Count, in one scan, the rows that lack a required value, exceed a limit or repeat an earlier row's key."""
     per_key = rows.groupBy(*table.key).agg(
         F.count("*").alias("copies"),
-        F.count_if(F.expr(" OR ".join(_lacking(table).values()))).alias("required"),
-        F.count_if(F.expr(" OR ".join(breaks_limit(table, name) for name in table.limits))).alias("limits"),
+        F.count_if(lacks_value(table)).alias("required"),
+        F.count_if(breaks_limits(table)).alias("limits"),
     )
     totals = per_key.agg(
         F.lit(table.name).alias("table_name"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunetable.functions.text import json_document
 from tunetable.operators.joins import Ids, union_all
-from tunetable.plans.catalog import artists, lookups, maintenance, playlists, quality, tracks
+from tunetable.plans.catalog import artists, export, lookups, maintenance, playlists, quality, repair, serving, tracks
 from tunetable.plans.catalog.playlists import Threshold
 from tunetable.plans.defaults import AS_OF, ENERGETIC, new_store, working_catalog
 from tunetable.sources import schemas
@@ -22,9 +22,7 @@ def _targets(spark: SparkSession, data_dir: str, op: str) -> DataFrame:
 
 
 def _additions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookups.requests_for(_requests(spark, data_dir), "add_track").selectExpr(
-        "request_id", "target_id AS playlist_id", "track_id", "position", "added_by", "added_at"
-    )
+    return maintenance.additions_in(_requests(spark, data_dir))
 
 
 def playlist_tracks_by_energy(
@@ -206,3 +204,23 @@ def tracks_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_track_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of track ids that look like one recording released twice."""
     return quality.duplicate_releases(read_catalog(spark, data_dir))
+
+
+def merge_duplicate_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The memberships after every track that was released again is replaced by its best release."""
+    return repair.merge_releases(working_catalog(spark, data_dir))
+
+
+def repair_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the catalog back under its constraints, and list each row that this removes or detaches."""
+    return repair.repair(working_catalog(spark, data_dir)).drop("record")
+
+
+def serve_catalog_requests(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The outcome of every waiting request, each served against the catalog as the earlier ones left it."""
+    return serving.serve(working_catalog(spark, data_dir), _requests(spark, data_dir), as_of)
+
+
+def export_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every playlist written back out as the playlist file and the feature file that an ingest reads."""
+    return export.export(read_catalog(spark, data_dir), new_store(spark, "export"))

@@ -333,3 +333,40 @@ SELECT a.id AS track_a, b.id AS track_b, count(*) AS shared_artists,
        if(coalesce(b.popularity, -1e99) > coalesce(a.popularity, -1e99), b.id, a.id) AS preferred_id
 FROM credited a JOIN credited b ON a.artist_id = b.artist_id AND lower(a.name) = lower(b.name) AND a.id < b.id
 WHERE abs(a.duration_ms - b.duration_ms) <= 2000 GROUP BY ALL"""
+
+MERGED_MEMBERSHIPS = f"""
+WITH RECURSIVE links AS (
+    SELECT unnest([track_a, track_b]) AS id, unnest([track_b, track_a]) AS other FROM ({DUPLICATE_RELEASES})
+), reached(id, other) AS (
+    SELECT id, id FROM tracks UNION SELECT reached.id, links.other FROM reached JOIN links ON links.id = reached.other
+), survivors AS (
+    SELECT reached.id, first(other ORDER BY popularity DESC NULLS LAST, other) AS survivor
+    FROM reached JOIN tracks ON tracks.id = other GROUP BY ALL
+)
+SELECT playlist_id, coalesce(survivor, m.track_id) AS track_id, added_at, added_by, position, created_at,
+       m.track_id AS old_track_id, count(*) OVER merged AS merged_rows
+FROM playlist_tracks m LEFT JOIN survivors ON id = m.track_id
+WINDOW merged AS (PARTITION BY playlist_id, coalesce(survivor, m.track_id))
+QUALIFY row_number() OVER (merged ORDER BY position DESC, added_at DESC, m.track_id) = 1"""
+
+
+def _diagnosed(table: str, record_id: str, other_id: str = "NULL", **parents: str) -> str:
+    lacking = [f"{name} NOT IN (SELECT record_id FROM {parent}_rows WHERE stays)" for name, parent in parents.items()]
+    return f"""{table}_rows AS (
+    SELECT '{table}' AS table_name, {record_id} AS record_id, {other_id}::VARCHAR AS other_id, CASE
+        WHEN {" OR ".join(_faults(table)["missing"].values())} THEN 'required'
+        WHEN {" OR ".join(_faults(table)["invalid"].values())} THEN 'limits'
+        WHEN {" OR ".join(lacking) or "false"} THEN '{"detached" if table == "tracks" else "orphan"}'
+        WHEN row_number() OVER (PARTITION BY record_id, other_id) > 1 THEN 'repeat' END AS reason,
+        coalesce(reason = 'detached', true) AS stays
+    FROM {table})"""
+
+
+REPAIRED_ROWS = f"""
+WITH {", ".join(_diagnosed(table, "id") for table in ("artists", "albums", "playlists"))},
+{_diagnosed("tracks", "id", album_id="albums")},
+{_diagnosed("playlist_tracks", "track_id", "playlist_id", playlist_id="playlists", track_id="tracks")},
+{_diagnosed("audio_features", "track_id", track_id="tracks")},
+{_diagnosed("track_artists", "track_id", "artist_id", track_id="tracks", artist_id="artists")}
+SELECT * EXCLUDE stays FROM ({" UNION ALL ".join(f"FROM {table}_rows" for table in _CHECKED)})
+WHERE reason IS NOT NULL"""

@@ -8,9 +8,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunetable.functions.times import distinct_days_of_month, month_of, seconds_between, utc_date
+from tunetable.functions.numbers import clamp
+from tunetable.functions.times import DAY, SECOND, distinct_days_of_month, instant, month_of, seconds_between, utc_date
 from tunetable.operators.ordering import ordered_groups
-from tunetable.plans.events.filters import PAIR, action_counts, edits, is_add, until
+from tunetable.plans.events.filters import PAIR, action_counts, additions, edits, is_add, until
 from tunetable.sources.schemas import EVENT_FIELDS
 
 
@@ -59,6 +60,32 @@ def track_stays(events: DataFrame) -> DataFrame:
     )
 
 
+def retention_curves(events: DataFrame, as_of: datetime, band_width: int = 20) -> DataFrame:
+    """Per band of popularity, the Kaplan-Meier estimate of the share of stays that outlast each number of whole days.
+
+    A stay that is still open at `as_of` counts as at risk up to then. Its popularity is the highest of its opening.
+    """
+    past = until(events, as_of)
+    openings = additions(past).groupBy(*PAIR, "added_at").agg(F.max("popularity").alias("popularity"))
+    band = (F.floor(clamp(F.col("popularity"), 0, 99) / band_width) * band_width).cast("int")
+    days = F.floor(seconds_between("added_at", F.coalesce("removed_at", instant(as_of))) / (DAY // SECOND)).cast("int")
+    lengths = (
+        track_stays(past)
+        .join(openings, [*PAIR, "added_at"])
+        .groupBy(band.alias("popularity_band"), days.alias("days"))
+        .agg(F.count("*").alias("stays"), F.count("removed_at").alias("removed"))
+    )
+    in_band = Window.partitionBy("popularity_band")
+    return lengths.withColumn("at_risk", F.sum("stays").over(in_band.orderBy(F.desc("days")))).select(
+        "popularity_band",
+        "days",
+        "at_risk",
+        "removed",
+        (F.col("stays") - F.col("removed")).alias("still_open"),
+        F.product(1 - F.col("removed") / F.col("at_risk")).over(in_band.orderBy("days")).alias("retention"),
+    )
+
+
 def reconcile(events: DataFrame, memberships: DataFrame) -> DataFrame:
     """The pairs of playlist and track on which the log and the stored memberships disagree."""
     stored = memberships.select(*PAIR, F.col("added_at").alias("catalog_added_at"))

@@ -5,10 +5,12 @@ from datetime import UTC, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from tunetable.functions.times import instant, utc_date
-from tunetable.plans.defaults import AS_OF, new_store
-from tunetable.plans.events import audiences, charts, energy, filters, history, log, rollup
+from tunetable.plans.defaults import AS_OF, new_store, working_log
+from tunetable.plans.events import audiences, charts, energy, filters, history, log, rollup, upkeep
 from tunetable.sources.readers import read_catalog, read_table
-from tunetable.sources.schemas import EVENT_FEED, EVENT_LOG, EVENTS, PLAYLIST_TRACKS
+from tunetable.sources.schemas import CATALOG_REQUESTS, EVENT_FEED, EVENT_LOG, EVENTS, PLAYLIST_TRACKS
+from tunetable.sources.scratch import new_folder
+from tunetable.sources.store import Store
 
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -19,10 +21,18 @@ def _stored_states(events: DataFrame) -> DataFrame:
     return store.read(rollup.ROLLUP)
 
 
+def _rollup(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
+    """The rollup that a store maintains. For a folder without one, the states are built from its events."""
+    store = Store(spark, data_dir)
+    if store.has(rollup.ROLLUP):
+        return store.read(rollup.ROLLUP)
+    events = read_table(spark, data_dir, EVENTS)
+    return _stored_states(events if since is None else filters.since(events, since))
+
+
 def append_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the stored events out as a monthly log, append the valid feed rows to it, and return the whole log."""
-    store = new_store(spark, "log")
-    log.append_events(store, read_table(spark, data_dir, EVENTS), EVENTS.name, batch=0)
+    store = working_log(spark, data_dir)
     log.append_feed(store, read_table(spark, data_dir, EVENT_FEED), EVENT_FEED.name, batch=0)
     return store.read(EVENT_LOG)
 
@@ -103,8 +113,9 @@ def backfill_artist_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_artist_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the rollup with separate states for each day of arrival, compact it, and return the compacted figures."""
     store = new_store(spark, "rollup")
+    events = read_table(spark, data_dir, EVENTS).withColumn("arrived", utc_date("inserted_at"))
     with store.publishing():
-        store.append(rollup.ROLLUP, rollup.daily_states(read_table(spark, data_dir, EVENTS), utc_date("inserted_at")))
+        store.append(rollup.ROLLUP, rollup.daily_states(events, "arrived"))
     rollup.compact(store)
     return store.read(rollup.ROLLUP).select(*rollup.ROLLUP.key, *rollup.finished_values(), "merged_states")
 
@@ -112,15 +123,26 @@ def compact_artist_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_daily_report(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 7, limit: int = 50
 ) -> DataFrame:
-    """Roll up the days that the report covers, and rank the leading artist days from the stored states."""
+    """The leading artist days of the last week, newest first, from the daily rollup."""
     start = datetime.combine(rollup.first_report_day(as_of, days), time(), UTC)
-    states = _stored_states(filters.since(read_table(spark, data_dir, EVENTS), start))
-    return rollup.daily_report(states, as_of, days, limit)
+    return rollup.daily_report(_rollup(spark, data_dir, start), as_of, days, limit)
 
 
 def artist_monthly_from_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the daily rollup, and merge its stored states into monthly figures per artist and overall."""
-    return rollup.monthly_figures(_stored_states(read_table(spark, data_dir, EVENTS)))
+    """Monthly figures per artist and overall, merged from the daily rollup's states."""
+    return rollup.monthly_figures(_rollup(spark, data_dir))
+
+
+def maintained_rollup_charts(spark: SparkSession, data_dir: str, days: int = 7, limit: int = 50) -> DataFrame:
+    """Load the feed into a copy of the log and its rollup, with the past week's top artists for each day of arrival."""
+    stores = working_log(spark, data_dir).location, new_folder(spark, "rollup")
+    return upkeep.load_and_chart(read_table(spark, data_dir, EVENT_FEED), *stores, days, limit)
+
+
+def purge_deleted_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the events of deleted playlists and tracks from a copy of the log, and return its corrected rollup."""
+    stores = working_log(spark, data_dir).location, new_folder(spark, "rollup")
+    return upkeep.purge(read_table(spark, data_dir, CATALOG_REQUESTS), *stores)
 
 
 def playlist_contents_as_of(spark: SparkSession, data_dir: str, moment: datetime = NEW_YEAR) -> DataFrame:
@@ -133,6 +155,11 @@ def playlist_track_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.track_stays(read_table(spark, data_dir, EVENTS))
 
 
+def track_retention_curves(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The share of added tracks that are still in their playlist after each number of days, by popularity."""
+    return history.retention_curves(read_table(spark, data_dir, EVENTS), as_of)
+
+
 def reconcile_log_with_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the log and the stored memberships disagree about what playlists hold."""
     return history.reconcile(read_table(spark, data_dir, EVENTS), read_table(spark, data_dir, PLAYLIST_TRACKS))

@@ -146,6 +146,30 @@ COMPACTED_ARTIST_DAYS = f"""
 SELECT date, artist_id, {_FINISHED}, count(DISTINCT timezone('UTC', inserted_at)::DATE) AS merged_states
 FROM {ADDS} GROUP BY ALL"""
 
+WEEKLY_CHARTS = f"""
+WITH events AS (
+    SELECT *, NULL::DATE AS arrived FROM playlist_track_events
+    UNION ALL BY NAME
+    SELECT *, timezone('UTC', inserted_at)::DATE AS arrived
+    FROM ({LOG_WITH_FEED.replace("FROM playlist_track_events", "FROM playlist_track_events WHERE false")})
+)
+SELECT *, (row_number() OVER (PARTITION BY report_date ORDER BY unique_tracks DESC, artist_id))::INT AS chart_rank
+FROM (SELECT report_date, artist_id, {_FINISHED}
+      FROM (SELECT DISTINCT timezone('UTC', inserted_at)::DATE AS report_date FROM event_feed)
+      JOIN events ON {DAY} >= report_date - 7 AND coalesce(arrived <= report_date, true)
+      WHERE action = 'add' GROUP BY ALL)
+QUALIFY chart_rank <= 50"""
+
+PURGED_ARTIST_DAYS = f"""
+SELECT date, artist_id, count(*) FILTER (erased) AS purged_additions,
+       count(DISTINCT track_id) FILTER (NOT erased) AS unique_tracks, count(*) FILTER (NOT erased) AS total_additions,
+       avg(popularity) FILTER (NOT erased) AS avg_popularity, avg(energy) FILTER (NOT erased) AS avg_energy
+FROM (SELECT *, EXISTS (
+          FROM catalog_requests r WHERE target_id <> '' AND (
+              op = 'delete_playlist' AND target_id = e.playlist_id OR op = 'delete_track' AND target_id = e.track_id)
+      ) AS erased FROM {ADDS} e)
+GROUP BY date, artist_id"""
+
 LEADING_ARTIST_DAYS = f"""
 SELECT *, (row_number() OVER (ORDER BY date DESC, unique_tracks DESC, artist_id))::INT AS report_rank
 FROM ({ARTIST_DAYS}) WHERE date >= '2024-01-26' QUALIFY report_rank <= 50"""
@@ -179,6 +203,22 @@ SELECT playlist_id, track_id,
        (epoch_us(removed_at) - epoch_us(min(added_at))) // 1000000 AS stay_seconds
 FROM closed GROUP BY playlist_id, track_id, removed_at"""
 
+RETENTION_CURVES = f"""
+WITH past AS (
+    FROM playlist_track_events WHERE added_at <= '2024-02-02 12:00:00+00'
+), stays AS (
+    SELECT least(greatest(max(e.popularity), 0), 99) // 20 * 20 AS popularity_band, removed_at,
+           ((epoch_us(coalesce(removed_at, '2024-02-02 12:00:00+00')) - epoch_us(added_at)) // 86400000000)::INT AS days
+    FROM ({TRACK_STAYS.replace("playlist_track_events", "past")}) JOIN past e USING (playlist_id, track_id, added_at)
+    WHERE action = 'add' GROUP BY playlist_id, track_id, added_at, removed_at
+), lengths AS (
+    SELECT popularity_band, days,
+           (SELECT count(*) FROM stays o WHERE o.popularity_band = s.popularity_band AND o.days >= s.days) AS at_risk,
+           count(removed_at) AS removed, count(*) FILTER (removed_at IS NULL) AS still_open
+    FROM stays s GROUP BY popularity_band, days
+)
+SELECT *, product(1 - removed / at_risk) OVER (PARTITION BY popularity_band ORDER BY days) AS retention FROM lengths"""
+
 LOG_DISAGREEMENTS = f"""
 SELECT playlist_id, track_id,
        CASE action WHEN 'add' THEN 'missing_in_catalog' WHEN 'remove' THEN 'removed_in_log' ELSE 'never_logged' END

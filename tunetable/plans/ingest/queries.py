@@ -1,20 +1,18 @@
 """Ready-made ingest jobs over a data folder. Those that write do so in the session's shared folder."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tunetable.operators.validation import set_aside
 from tunetable.plans.catalog.playlists import playlist_counts
-from tunetable.plans.defaults import AS_OF, ENERGETIC, new_store, working_catalog
-from tunetable.plans.ingest import inspection, load
+from tunetable.plans.defaults import AS_OF, ENERGETIC, new_store, working_catalog, working_log
+from tunetable.plans.ingest import folders, inspection, load, sync, versions
 from tunetable.plans.ingest.records import Exports
 from tunetable.sources import schemas
 from tunetable.sources.readers import read_catalog, read_table
 from tunetable.sources.schemas import Table
-from tunetable.sources.scratch import materialize
-from tunetable.sources.store import Store
+from tunetable.sources.scratch import materialize, new_folder
 
 
 def _files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -27,17 +25,13 @@ def read_exports(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, fe
     return Exports.parse(read_table(spark, data_dir, schemas.PLAYLIST_FILES), feature_files, as_of)
 
 
-def ingested(spark: SparkSession, data_dir: str, as_of: datetime, tables: Sequence[Table]) -> Store:
-    """A working copy of a data folder's catalog, with its exports loaded into some tables and their parents."""
+def _ingest_table(spark: SparkSession, data_dir: str, as_of: datetime, table: Table) -> DataFrame:
+    """Load the exports into a table and its parents, in a working copy of the catalog."""
     store = working_catalog(spark, data_dir)
-    exports = read_exports(spark, data_dir, as_of, features=schemas.AUDIO_FEATURES in tables)
-    with store.publishing(), load.check_exports(exports, store.catalog, tables) as submission:
+    exports = read_exports(spark, data_dir, as_of, features=table is schemas.AUDIO_FEATURES)
+    with store.publishing(), load.check_exports(exports, store.catalog, [table]) as submission:
         load.write_submission(store, submission)
-    return store
-
-
-def _ingest_table(spark: SparkSession, data_dir: str, as_of: datetime, table: Table) -> DataFrame:
-    return ingested(spark, data_dir, as_of, [table]).read(table)
+    return store.read(table)
 
 
 def ingest_catalog(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -86,7 +80,7 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     exports, catalog = read_exports(spark, data_dir), read_catalog(spark, data_dir)
     with store.publishing(), load.check_exports(exports, catalog, inspection.EXPORTED_TABLES) as submission:
         set_aside(store, load.QUARANTINE, submission.rejects(), "run_id")
-    return store.read(load.QUARANTINE).drop("record")
+    return store.read(load.QUARANTINE).drop("record", "file_name")
 
 
 def ingest_strict_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +110,21 @@ def rebuild_catalog(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     store = new_store(spark, "catalog")
     load.rebuild(store, *_files(spark, data_dir), as_of)
     return playlist_counts(store.catalog, ENERGETIC)
+
+
+def ingest_export_folder(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Load the export files in the order of their names, and tell what each supplied and how much of it stands."""
+    return folders.ingest_by_name(working_catalog(spark, data_dir), *_files(spark, data_dir), as_of)
+
+
+def popularity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each artist's and track's name, popularity and followers across the runs."""
+    exports = read_exports(spark, data_dir, features=False)
+    return versions.write_history(new_store(spark, "history"), read_catalog(spark, data_dir), exports)
+
+
+def sync_exports_to_log(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Bring catalog, log and rollup up to date with the exports, and return the events that those amount to."""
+    stores = [store.location for store in (working_catalog(spark, data_dir), working_log(spark, data_dir))]
+    stores.append(new_folder(spark, "rollup"))
+    return sync.sync(*_files(spark, data_dir), *stores, as_of)

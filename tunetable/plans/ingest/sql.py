@@ -387,3 +387,63 @@ LEFT JOIN final_tracks t ON t.id = m.track_id
 LEFT JOIN final_audio_features f ON f.track_id = m.track_id
 LEFT JOIN final_track_artists c ON c.track_id = m.track_id
 GROUP BY p.id, p.name"""
+
+
+def _by_name(files: str) -> str:
+    return rf"""SELECT row_number() OVER (ORDER BY array_to_string(list_transform(
+        regexp_extract_all(file_name, '\d+|\D+'), lambda part: if(part ~ '\d+', lpad(part, 255, '0'), part)), ''),
+        file_name, run_id) AS run_id, file_name, body FROM {files}"""
+
+
+def _file_account(kind: str, files: str, table: str) -> str:
+    records = f"FROM checked_{table} r WHERE r.run_id = f.run_id"
+    return f"""
+SELECT '{kind}' AS kind, run_id AS load_order, file_name, shape = 'malformed' AS malformed,
+       (SELECT count(*) {records} AND {_ACCEPTED}) AS accepted_records,
+       (SELECT count(*) {records} AND NOT {_ACCEPTED}) AS rejected_records,
+       (SELECT count(*) FROM (SELECT max(run_id) AS last FROM checked_{table} WHERE {_ACCEPTED} GROUP BY {_KEYS[table]})
+        WHERE last = f.run_id) AS standing_records
+FROM {files}_files_by_name f JOIN {files}_documents USING (run_id)"""
+
+
+FILE_ACCOUNT = f"""
+WITH playlist_files_by_name AS ({_by_name("playlist_files")}), feature_files_by_name AS ({_by_name("feature_files")}),
+{ingest_steps().replace("_files)", "_files_by_name)")}
+{_file_account("playlists", "playlist", "playlist_tracks")}
+UNION ALL {_file_account("features", "feature", "audio_features")}"""
+
+POPULARITY_VERSIONS = f"""{_INGESTED}, observations AS (
+    SELECT 'artist' AS kind, id, name, popularity, followers, NULL::BIGINT AS run_id FROM artists
+    UNION ALL SELECT 'track', id, name, popularity, NULL, NULL FROM tracks
+    UNION ALL SELECT 'artist', id, {", ".join(_TYPED["artists"].values())}, run_id
+              FROM checked_artists WHERE {_ACCEPTED}
+    UNION ALL SELECT 'track', id, name, {_TYPED["tracks"]["popularity"]}, NULL, run_id
+              FROM checked_tracks WHERE {_ACCEPTED}
+), openings AS (
+    FROM observations QUALIFY (name, popularity, followers) IS DISTINCT FROM
+        lag((name, popularity, followers)) OVER (PARTITION BY kind, id ORDER BY run_id NULLS FIRST)
+)
+SELECT kind, id, (row_number() OVER runs)::INT AS version, name, popularity, followers, run_id AS from_run_id,
+       lead(run_id) OVER runs AS to_run_id, popularity::BIGINT - lag(popularity) OVER runs AS popularity_change
+FROM openings WINDOW runs AS (PARTITION BY kind, id ORDER BY run_id NULLS FIRST)"""
+
+SNAPSHOT_EVENTS = f"""{_INGESTED}, held AS (
+    SELECT run_id, arrival[2]::INT AS playlist_index, track_id, arg_max(added_at, position) AS added_at
+    FROM checked_playlist_tracks WHERE {_ACCEPTED} GROUP BY ALL
+), snapshots AS (
+    SELECT run_id, playlist_index, playlist_id, coalesce(list(track_id) FILTER (track_id IS NOT NULL), []) AS now
+    FROM exported LEFT JOIN held USING (run_id, playlist_index)
+    WHERE playlist_id <> '' AND playlist_id IN (SELECT id FROM final_playlists)
+      AND json_type(playlist, '$.tracks.items') = 'ARRAY' GROUP BY ALL
+), compared AS (
+    SELECT *, coalesce(lag(now) OVER (PARTITION BY playlist_id ORDER BY run_id, playlist_index), stored, []) AS was
+    FROM snapshots LEFT JOIN (SELECT playlist_id, list(track_id) AS stored FROM playlist_tracks GROUP BY ALL)
+    USING (playlist_id)
+)
+SELECT DISTINCT run_id, playlist_index, playlist_id, track_id, coalesce(artist_id, '') AS artist_id,
+       coalesce(added_at, {_AS_OF}) AS added_at, if(added_at IS NULL, 'remove', 'add') AS action,
+       coalesce(popularity, 0) AS popularity, coalesce(energy, 0)::DOUBLE::FLOAT AS energy
+FROM (SELECT *, unnest(now || was) AS track_id FROM compared)
+LEFT JOIN held USING (run_id, playlist_index, track_id) LEFT JOIN final_tracks ON id = track_id
+LEFT JOIN final_audio_features USING (track_id) LEFT JOIN final_track_artists USING (track_id)
+WHERE list_contains(now, track_id) <> list_contains(was, track_id)"""
