@@ -74,7 +74,8 @@ def _pivots(members: DataFrame) -> DataFrame:
     A bucket's pivot is the node whose buckets are fullest. Among copies with small edits, that is their original.
     """
     centrality = members.groupBy("node").agg(F.sum("count").alias("centrality"))
-    ranked = members.join(centrality, "node").groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("pivot"))
+    most_central = F.max(F.struct("centrality", "node")).alias("pivot")
+    ranked = members.join(centrality, "node").groupBy("bucket").agg(most_central)
     with_pivot = lookup(members, ranked, "bucket").groupBy("node", "size")
     return with_pivot.agg(F.collect_set("pivot.node").alias("pivots"), F.max("pivot")["node"].alias("home"))
 
@@ -82,7 +83,7 @@ def _pivots(members: DataFrame) -> DataFrame:
 def _blocks(pivots: DataFrame) -> DataFrame:
     """The `block` of each node. Nodes with the same home stay together as far as `BLOCK_TOKENS` allows."""
     parts = pivots.groupBy("home").agg(F.ceil(F.sum(F.col("size") + 100) / BLOCK_TOKENS).alias("parts"))
-    return lookup(pivots, parts, "home").select("node", F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("block"))
+    return lookup(pivots, parts, "home").selectExpr("node", "xxhash64(home, pmod(xxhash64(node), parts)) AS block")
 
 
 def _check_tiles(sketcher: Sketcher, threshold: Fraction, batches: Batches) -> Batches:
@@ -163,15 +164,16 @@ def _rarest_tokens(sketcher: Sketcher, threshold: Fraction, counters: Broadcast,
         owners = tokens.owners[places]
         columns = {name: chunk[name].take(owners) for name in ("node", "component", "component_size")}
         columns["token"] = tokens.values[by_rarity[places]].view(np.int64)
-        yield pa.record_batch(columns | {"size": tokens.sizes[owners], "remaining": tokens.offsets[owners + 1] - places})
+        columns |= {"size": tokens.sizes[owners], "remaining": tokens.offsets[owners + 1] - places}
+        yield pa.record_batch(columns)
 
 
 def _pairs_across_classes(texts: DataFrame, sketcher: Sketcher, threshold: Fraction) -> DataFrame:
     """Every pair `a`, `b` of texts in different classes that could reach the threshold."""
 
-    def suffices(overlap: str | Column, size: str, other_size: str) -> Column:
-        overlap = F.col(overlap) if isinstance(overlap, str) else overlap
-        return overlap * (threshold.numerator + threshold.denominator) >= (F.col(size) + F.col(other_size)) * threshold.numerator
+    def suffices(overlap: Column, size: str, other_size: str) -> Column:
+        either = F.col(size) + F.col(other_size) - overlap
+        return overlap * threshold.denominator >= either * threshold.numerator
 
     work = partial(_rarest_tokens, sketcher, threshold, _token_counters(texts, sketcher))
     schema = "node long, component long, component_size long, token long, size long, remaining long"
@@ -179,11 +181,13 @@ def _pairs_across_classes(texts: DataFrame, sketcher: Sketcher, threshold: Fract
     per_token = rarest.groupBy("token").agg(
         F.min("size").alias("smallest"), (F.min("component") != F.max("component")).alias("is_open")
     )
-    usable = lookup(rarest, per_token.where("is_open"), "token").where(suffices("remaining", "size", "smallest"))
-    usable = checkpoint(usable.select("token", "node", "size", "remaining", F.struct("component_size", "component").alias("class")))
+    usable = lookup(rarest, per_token.where("is_open"), "token").where(suffices(F.col("remaining"), "size", "smallest"))
+    usable = usable.selectExpr("token", "node", "size", "remaining", "struct(component_size, component) AS class")
+    usable = checkpoint(usable)
     # The largest class of a token is only ever looked up, so its many members never meet each other.
-    asking = lookup(usable, usable.groupBy("token").agg(F.max("class").alias("largest")), "token").where("class < largest")
-    met = join_in_blocks(usable.toDF("token", "a", "size_a", "remaining_a", "class_a"), asking.drop("largest"), ["token"])
+    largest = usable.groupBy("token").agg(F.max("class").alias("largest"))
+    asking = lookup(usable, largest, "token").where("class < largest").drop("largest")
+    met = join_in_blocks(usable.toDF("token", "a", "size_a", "remaining_a", "class_a"), asking, ["token"])
     possible = met.where("class < class_a").where(suffices(F.least("remaining", "remaining_a"), "size", "size_a"))
     return checkpoint(possible.selectExpr("a", "node AS b").distinct())
 
@@ -242,7 +246,8 @@ def find_duplicates(docs: DataFrame, sketcher: Sketcher, threshold: float) -> Du
     key, text = F.col(rows.key), F.col("text").cast("string")
     inputs = use_all_cores(rows.rows.select(key.alias("key"), F.col("doc_id").cast("long"), text), "key")
     schema = "key long, doc_id long, size long, digest long, buckets array<long>"
-    sketches = checkpoint(map_batches(inputs, partial(_sketch, sketcher), schema)).withColumn("check", F.col("buckets")[0])
+    sketches = checkpoint(map_batches(inputs, partial(_sketch, sketcher), schema))
+    sketches = sketches.withColumn("check", F.col("buckets")[0])
     content = ["size", "digest", "check"]
     nodes = checkpoint(sketches.groupBy(*content).agg(F.min("key").alias("node"), F.first("buckets").alias("buckets")))
     texts = rows.distinct.select(key.alias("node"), text)

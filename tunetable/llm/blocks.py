@@ -24,7 +24,8 @@ def pack(columns: np.ndarray, width: int = 3) -> bytes:
     least = columns.min(axis=1, keepdims=True)
     values, escape = columns - least, (1 << 8 * width) - 1
     small = np.minimum(values, escape, order="C").view(np.uint8).reshape(*values.shape, 8)
-    parts = [*(small[column, :, byte] for column in range(len(values)) for byte in range(width)), values[values >= escape]]
+    planes = [small[column, :, byte] for column in range(len(values)) for byte in range(width)]
+    parts = [*planes, values[values >= escape]]
     # Ending a compression block after each part gives every byte plane a code of its own.
     stream = zstandard.ZstdCompressor(1).compressobj(sum(part.nbytes for part in parts))
     body = [stream.compress(part.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]
@@ -69,7 +70,7 @@ def sum_equal_rows(columns: np.ndarray) -> np.ndarray:
 
 
 def deal(columns: np.ndarray, cells: np.ndarray, width: int = 3) -> pa.RecordBatch:
-    """A row of `BLOCKS` for each distinct cell. Rows are roughly sorted by their first two columns, to compress well."""
+    """A row of `BLOCKS` for each distinct cell, roughly sorted by the first two columns to compress well."""
     place, names = pd.factorize(cells)
     low_bits = (columns[0] & 0xFFFFF) << 20 | columns[1] & 0xFFFFF
     order = np.argsort(place << 40 | low_bits.view(np.int64))

@@ -57,7 +57,8 @@ def keyed(rows: DataFrame, id_column: str = "doc_id") -> Keyed:
         with_key = rows.withColumn(key, own_id)
         return Keyed(with_key, key, with_key)
     content = unused_name(rows, "content")
-    marked = rows.withColumn(content, F.xxhash64(F.to_json(F.struct("*")))).join(ambiguous, own_id == F.col(key), "left")
+    hashed = rows.withColumn(content, F.xxhash64(F.to_json(F.struct("*"))))
+    marked = hashed.join(ambiguous, own_id == F.col(key), "left")
     is_unique = own_id.isNotNull() & F.col(key).isNull()
     with_key = marked.withColumn(key, F.when(is_unique, own_id).otherwise(F.col(content))).drop(content)
     by_id = own_id.eqNullSafe(F.col(key))

@@ -122,7 +122,8 @@ def _send_to_pages(shared: Broadcast, starts: Broadcast, steps: int, page_rows:
         home = batch["cell"].to_numpy()
         draws = (mix(batch["node"].to_numpy().view(np.uint64)) >> 1).view(np.int64)
         pages = (before[home] + draws % (before[home + 1] - before[home])) // page_rows
-        yield batch.append_column("page", pa.array(pages)).append_column("cells", pa.nulls(len(batch), pa.list_(pa.int32())))
+        no_cells = pa.nulls(len(batch), pa.list_(pa.int32()))
+        yield batch.append_column("page", pa.array(pages)).append_column("cells", no_cells)
 
         cells = index.traverse(_units(batch["vector"]), steps)
         cells.sort(axis=1)
@@ -130,7 +131,8 @@ def _send_to_pages(shared: Broadcast, starts: Broadcast, steps: int, page_rows:
         spread = np.where(last < first, 0, last // page_rows - first // page_rows + 1)
         visitors, pages = np.repeat(np.arange(cells.size) // steps, spread), spans(first // page_rows, spread)
         visits = np.flatnonzero(np.diff(visitors, prepend=-1) | np.diff(pages, prepend=-1))
-        listed = pa.ListArray.from_arrays(np.append(visits, len(pages)).astype(np.int32), np.repeat(cells.ravel(), spread))
+        offsets = np.append(visits, len(pages)).astype(np.int32)
+        listed = pa.ListArray.from_arrays(offsets, np.repeat(cells.ravel(), spread))
         yield batch.take(visitors[visits]).append_column("page", pa.array(pages[visits])).append_column("cells", listed)
 
 
@@ -178,7 +180,8 @@ def _findings(nodes: DataFrame, count: int, search: Search) -> DataFrame:
     starts = spark.sparkContext.broadcast(np.concatenate([[0], np.cumsum(per_cell)]))
 
     work = partial(_send_to_pages, shared, starts, steps, search.page_rows)
-    sent = map_batches(indexed.repartition(shuffle_partitions(spark), "node"), work, f"{columns}, page long, cells array<int>")
+    tasks = shuffle_partitions(spark)
+    sent = map_batches(indexed.repartition(tasks, "node"), work, f"{columns}, page long, cells array<int>")
     crowds = sent.groupBy("page").agg(F.ceil((F.count("cells") + 1) / (4 * search.page_rows)).alias("tasks"))
     everywhere, somewhere = F.sequence(F.lit(0), F.col("tasks") - 1), F.array(F.pmod(F.xxhash64("node"), "tasks"))
     dealt = lookup(sent, checkpoint(crowds), "page").withColumn(
@@ -188,15 +191,15 @@ def _findings(nodes: DataFrame, count: int, search: Search) -> DataFrame:
     def compare(rows: pa.Table) -> pa.Table:
         return _compare_page(search.threshold, rows)
 
-    return dealt.repartition(shuffle_partitions(spark), "page", "task").groupBy("page", "task").applyInArrow(compare, _FINDINGS_DDL)
+    return dealt.repartition(tasks, "page", "task").groupBy("page", "task").applyInArrow(compare, _FINDINGS_DDL)
 
 
 def embedding_duplicates(vectors: DataFrame, search: Search = Search()) -> DataFrame:
     """Link rows of `vec_id` and `embedding` whose cosine in double precision reaches the threshold, and no others.
 
-    A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors of different
-    lengths never link; each length gets an index of its own. Every row is a vector, so a repeated row links with its
-    repeats, and a null id counts as the largest. Other columns are ignored, and no rows give no rows.
+    A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors of
+    different lengths never link; each length gets an index of its own. Every row is a vector, so a repeated row links
+    with its repeats, and a null id counts as the largest. Other columns are ignored, and no rows give no rows.
 
     Returns:
         A row per vector: `vec_id`, `n_links` (other rows linked directly), `component_id` (the smallest id that links

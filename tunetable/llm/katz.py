@@ -7,8 +7,8 @@ The discounts d are Good-Turing's, and alpha(h) makes the probabilities after h
 free among single words is the probability of an unknown word. No n-gram is pruned.
 
 A model is three Parquet tables and a small file of settings. `vocabulary` has a row per word. `counts` and `backoffs`
-are partitioned by the cells of `ngrams`, with a cell's distinct n-grams or its histories' weights in one block. To score
-texts, their tokens travel to the cells, where a task loads one cell at a time with the cells it backs off to.
+are partitioned by the cells of `ngrams`, with a cell's distinct n-grams or its histories' weights in one block. To
+score texts, their tokens travel to the cells, where a task loads one cell at a time with the cells it backs off to.
 """
 
 import json
@@ -80,7 +80,8 @@ class _Tables:
 
     def _block(self, table: str, cell: int) -> bytes:
         system, path = file_system(f"{self.location}/{table}/cell={cell}")
-        return pq.read_table(path, columns=["block"], filesystem=system, partitioning=None, use_threads=False)[0][0].as_py()
+        rows = pq.read_table(path, columns=["block"], filesystem=system, partitioning=None, use_threads=False)
+        return rows["block"][0].as_py()
 
     def has(self, cell: int) -> bool:
         system, path = file_system(f"{self.location}/counts")
@@ -158,10 +159,13 @@ def _normalise(tables: _Tables, batches: Batches) -> Batches:
             yield pa.record_batch({"cell": [number], "block": [zstandard.compress(weights.astype("<f8").tobytes(), 1)]})
 
 
-def _log_probabilities(tables: _Tables, number: int | None, history: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _log_probabilities(
+    tables: _Tables, number: int | None, history: np.ndarray, word: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Katz's recursion for tokens of one cell.
 
-    The second result marks the tokens that end up at a rare word without history, whose own probability is yet to be added.
+    The second result marks the tokens that end up at a rare word without history, whose own probability is yet to be
+    added.
     """
     if number is None or not len(word):
         return np.log10(tables.common_word_probabilities(word, if_rare=1.0)), tables.layout.value.is_rare(word)
@@ -275,7 +279,8 @@ class KatzModel:
         schema = "key long, n_tokens long, n_known long, log_counts double, rare array<long>"
         own = checkpoint(map_batches(texts, partial(_count_own_words, self._tables.layout), schema))
         rare = self._with_counts(own.select("key", F.explode("rare").alias("word")))
-        return union_all([own.drop("rare"), rare.selectExpr("key", "least(count, 1) AS n_known", "log10(count + 1) AS log_counts")])
+        of_rare = rare.selectExpr("key", "least(count, 1) AS n_known", "log10(count + 1) AS log_counts")
+        return union_all([own.drop("rare"), of_rare])
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score every whole text: its words, with A to Z in lower case, and then an end mark.
@@ -292,7 +297,7 @@ class KatzModel:
         texts = use_all_cores(rows.distinct.select("key", "text"), "key")
         parts = union_all([self._word_figures(texts), self._costs(texts)])
         parts = parts.withColumn("log_counts", F.col("log_counts").cast("decimal(28, 14)"))
-        sums = parts.groupBy("key").agg(*(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "log_counts", "cost")))
+        sums = parts.groupBy("key").agg(*(F.sum(name).alias(name) for name in parts.drop("key").columns))
         log_total = math.log10(settings.train_tokens + settings.distinct_words + 1)
         return lookup(rows.rows.select("key", "doc_id"), sums, "key").select(
             "doc_id",
@@ -305,7 +310,9 @@ class KatzModel:
         )
 
 
-def _word_settings(vocabulary: DataFrame, order: int, max_discounted: int, coded_words: int, cell_tokens: int) -> Settings:
+def _word_settings(
+    vocabulary: DataFrame, order: int, max_discounted: int, coded_words: int, cell_tokens: int
+) -> Settings:
     """The settings with the discounts of single words. N tokens have fewer than sqrt(2 N) different counts."""
     frequencies = dict(vocabulary.groupBy("count").agg(F.count("*")).collect())
     counts, words = np.array(sorted(frequencies.items(), reverse=True), np.int64).reshape(-1, 2).T
@@ -324,7 +331,8 @@ def _word_settings(vocabulary: DataFrame, order: int, max_discounted: int, coded
 
 
 def _write_cells(rows: DataFrame, path: str) -> None:
-    options = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
+    # The blocks are compressed already, and no two are alike.
+    options = {"compression": "none", "parquet.enable.dictionary": False, "parquet.column.statistics.enabled": False}
     rows.write.options(**options).partitionBy("cell").parquet(path)
 
 
@@ -375,7 +383,9 @@ def train_katz(
         _write_cells(map_batches(at_cells, partial(_merge_counts, max_discounted), schema), f"{location}/counts")
 
         cells = checkpoint(spark.read.schema(schema).parquet(f"{location}/counts").drop("block"))
-        listed = cells.select(order_of(F.col("cell")).alias("order"), F.posexplode("frequencies").alias("count", "ngrams"))
+        listed = cells.select(
+            order_of(F.col("cell")).alias("order"), F.posexplode("frequencies").alias("count", "ngrams")
+        )
         frequencies = listed.groupBy("order", "count").sum("ngrams").collect()
         for length in range(2, order + 1):
             of_order = {count: number for own_order, count, number in frequencies if own_order == length}

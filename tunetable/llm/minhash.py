@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetable.llm.banding import Duplicates, find_duplicates
-from tunetable.llm.tasks import chunks, prepare
+from tunetable.llm.tasks import prepare, text_chunks
 from tunetable.llm.words import GOLDEN, Ragged, hash_words, mix, shingles
 
 _DIGITS = 8
@@ -42,7 +42,8 @@ class MinHash:
     def signatures(self, texts: pa.Array) -> np.ndarray:
         """The 32-bit components of each text. Those of a text without words have all bits set."""
         sets, size = self.tokens(texts), self.bands * self.rows
-        multipliers, addends = mix(np.arange(1, 2 * size + 1, dtype=np.uint64) * GOLDEN + np.uint64(self.seed)).reshape(2, -1)
+        draws = mix(np.arange(1, 2 * size + 1, dtype=np.uint64) * GOLDEN + np.uint64(self.seed))
+        multipliers, addends = draws.reshape(2, size)
         least = np.full((size, len(texts)), np.iinfo(np.uint64).max)
         for start in range(0, len(sets.values), _TILE):
             values = sets.values[start : start + _TILE]
@@ -68,7 +69,7 @@ def with_fingerprint(
 
     @F.arrow_udf("string")
     def fingerprint(texts: pa.Array) -> pa.Array:
-        parts = (sketcher.signatures(chunk["text"]).astype(">u4") for chunk in chunks([pa.record_batch({"text": texts})]))
+        parts = (sketcher.signatures(chunk).astype(">u4") for chunk in text_chunks(texts))
         return pa.array([signature.tobytes().hex() for part in parts for signature in part], pa.string())
 
     prepare(rows.sparkSession)
@@ -86,7 +87,8 @@ def likeness(first: Column, second: Column) -> Column:
         return F.size(F.filter(starts, agrees)) * _DIGITS / F.length(pair["first"])
 
     # As bytes, which are converted once, a component is found without counting the characters before it.
-    return F.transform(F.array(F.struct(first.cast("binary").alias("first"), second.cast("binary").alias("second"))), agreeing)[0]
+    both = F.struct(first.cast("binary").alias("first"), second.cast("binary").alias("second"))
+    return F.transform(F.array(both), agreeing)[0]
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, sketcher: MinHash = MinHash()) -> Duplicates:

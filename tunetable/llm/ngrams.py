@@ -123,7 +123,8 @@ def discounted_away(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
 class Cell:
     """The n-grams of one cell with their discounted probabilities, from columns of history, word and count.
 
-    A history whose counts are all too high to be discounted counts one more occurrence, which it leaves to unseen words.
+    A history whose counts are all too high to be discounted counts one more occurrence, which it leaves to unseen
+    words.
     """
 
     def __init__(self, columns: np.ndarray, discounts: np.ndarray):

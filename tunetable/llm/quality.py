@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetable.llm.documents import texts_of, unused_name
-from tunetable.llm.tasks import Batches, checkpoint, chunks, map_batches, prepare
+from tunetable.llm.tasks import Batches, checkpoint, chunks, map_batches, prepare, text_chunks
 from tunetable.llm.text_statistics import NAMES, text_statistics
 
 THRESHOLD = 0.3
@@ -81,7 +81,7 @@ class QualityModel:
     def _score(self, text: Column) -> Column:
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            parts = [self.probabilities(text_statistics(chunk["text"])) for chunk in chunks([pa.record_batch({"text": texts})])]
+            parts = [self.probabilities(text_statistics(chunk)) for chunk in text_chunks(texts)]
             return pa.array(np.concatenate([np.zeros(0), *parts]))
 
         return quality(text.cast("string"))
@@ -156,7 +156,8 @@ def _statistics(docs: DataFrame) -> DataFrame:
 def _sample(statistics: DataFrame, max_rows: int) -> np.ndarray:
     # The filter leaves about twice the rows that are needed, so that little is sorted.
     share = min(1.0, (2 * max_rows + 100) / max(statistics.count(), 1))
-    return _matrix(statistics.where(F.col("draw") <= (2 * share - 1) * 2.0**63).orderBy("draw").limit(max_rows).toArrow())
+    drawn = statistics.where(F.col("draw") <= (2 * share - 1) * 2.0**63)
+    return _matrix(drawn.orderBy("draw").limit(max_rows).toArrow())
 
 
 def _score_histogram(statistics: DataFrame, model: QualityModel) -> np.ndarray:

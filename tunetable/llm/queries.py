@@ -71,7 +71,10 @@ def shard_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place among 24 shards in three regions, and its shard once a 25th opens a fourth region."""
     content = F.col("text").cast("binary")
     digests = texts_of(read_table(spark, data_dir, "documents")).select(
-        "doc_id", (F.length(content).cast("long") + 8).alias("size"), F.crc32(content).alias("text_crc32"), F.lit("key").alias("law")
+        "doc_id",
+        (F.length(content).cast("long") + 8).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("key").alias("law"),
     )
     grown = sharding.shard_of(F.col("doc_id"), sharding.regular_tree(SHARDS + 1))
     return sharding.assign_shards(digests, sharding.regular_tree(SHARDS)).withColumn("grown_shard", grown)
@@ -91,4 +94,5 @@ def token_record_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document's token ids as binary records, and report what the files then hold."""
     location = new_folder(spark, "records")
     records.write_records(read_table(spark, data_dir, "documents"), location)
-    return records.read_records(spark, location).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    stored = records.read_records(spark, location)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -125,7 +125,11 @@ def _data_folder(spark: SparkSession, location: str) -> str:
 
 
 def write_records(
-    docs: DataFrame, location: str, tokenizer_path: str | None = None, end_id: int = END_ID, file_bytes: int = FILE_BYTES
+    docs: DataFrame,
+    location: str,
+    tokenizer_path: str | None = None,
+    end_id: int = END_ID,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Tokenize documents and write a record for each row, in ascending `doc_id` order, to a new location.
 

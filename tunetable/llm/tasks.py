@@ -1,12 +1,8 @@
 """Running NumPy code in Spark tasks: on pieces of bounded size, with this package and the shared files in reach."""
 
-import io
 import re
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +11,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tunetable.session import RUNTIME_SETTINGS, configure, session_settings
-from tunetable.sources.files import Files
-from tunetable.sources.scratch import materialize, new_folder
+from tunetable.sources.scratch import materialize, ship_package
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -31,27 +26,10 @@ _SETTINGS = RUNTIME_SETTINGS | {"spark.sql.execution.arrow.maxBytesPerBatch": "4
 # Spark otherwise keeps shuffle files until it happens to collect garbage.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-
-
-@cache
-def _ship_package(spark: SparkSession) -> None:
-    if not _PACKAGE.is_dir():
-        # It was submitted as an archive, which Spark hands out by itself.
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = f"{new_folder(spark, 'code')}.zip"
-    files = Files(spark, path)
-    files.create(path, content.getvalue())
-    spark.sparkContext.addPyFile(files.qualified(path))
-
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Let the executors import this library, and have them receive texts in small batches."""
-    _ship_package(spark)
+    ship_package(spark)
     return configure(spark, _SETTINGS)
 
 
@@ -100,6 +78,11 @@ def chunks(
         yield pa.concat_batches(held)
 
 
+def text_chunks(texts: pa.Array, max_bytes: int = TEXT_CHUNK_BYTES) -> Iterator[pa.Array]:
+    """`chunks` of a single column of texts."""
+    return (chunk["text"] for chunk in chunks([pa.record_batch({"text": texts})], "text", max_bytes))
+
+
 def binary_column(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Consecutive runs of an array's values, of the given sizes, as the bytes of one row each."""
     offsets = np.concatenate([[0], np.cumsum(sizes) * values.itemsize]).astype(np.int64)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tunetable.llm.words import PADDING, Ragged, find_words, hash_spans, shingles, text_bytes
+from tunetable.llm.words import PADDING, Ragged, find_words, hash_spans, shingles, spans, text_bytes
 
 _SENTENCE_MARKS = ".,;:?'\"()-"
 
@@ -26,6 +26,7 @@ NAMES = [
     "log_word_length",
     "short_words",
     "commonest_word",
+    "stuttered_words",
     "repeated_words",
     "repeated_pairs",
     "repeated_phrases",
@@ -42,6 +43,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     words = Ragged(hash_spans(text_bytes(pc.ascii_lower(texts)).values, starts.values, lengths), starts.sizes)
     distinct, uses = words.counted()
     n_words = np.maximum(words.sizes, 1)
+    stutters = (words.values == np.roll(words.values, 1)) & (spans(0, words.sizes) > 0)
 
     def repeated_share(width: int) -> np.ndarray:
         runs = shingles(words, width)
@@ -55,6 +57,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
             np.log1p(words.reduce(np.add, lengths) / n_words) / 2,
             words.reduce(np.add, lengths <= 3) / n_words,
             distinct.reduce(np.maximum, uses - 1) / n_words,
+            words.reduce(np.add, stutters) / n_words,
             (words.sizes - distinct.sizes) / n_words,
             repeated_share(2),
             repeated_share(5),

@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tunetable.llm.tasks import chunks, prepare
+from tunetable.llm.tasks import prepare, text_chunks
 from tunetable.llm.words import Ragged, spans
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -55,7 +55,7 @@ class TokenEncoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """The unsigned 32-bit ids of each of some non-null texts. An empty text has only the end id."""
         encode = self._by_words if self.splits_at_white_space else self._whole
-        parts = [encode(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})], "text", _CHUNK_BYTES)]
+        parts = [encode(chunk) for chunk in text_chunks(texts, _CHUNK_BYTES)]
         sizes = np.concatenate([part.sizes for part in parts])
         ids = np.concatenate([np.insert(part.values, part.offsets[1:], self.end_id) for part in parts])
         return Ragged(ids, sizes + 1)

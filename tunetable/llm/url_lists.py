@@ -58,7 +58,8 @@ def _intervals(entries: DataFrame) -> DataFrame:
             "action",
         ).alias("entry"),
     ).where("host_depth > 0 AND entry.precedence > 0")
-    settled = checkpoint(changes.groupBy("rule", "host_depth", "path_depth", "since").agg(F.max("entry").alias("entry")))
+    simultaneous = changes.groupBy("rule", "host_depth", "path_depth", "since")
+    settled = checkpoint(simultaneous.agg(F.max("entry").alias("entry")))
     followed = ordered_groups(settled, ["rule"], [F.desc("since")]).previous("superseded", "since").rows
     intervals = followed.selectExpr(
         "rule", "host_depth", "path_depth", "entry.action", "since", "least(superseded, entry.expiry) AS until"
@@ -88,7 +89,7 @@ def _covering_rules(fetches: DataFrame, host_depth: int, path_depth: int) -> Dat
     parts = fetches.withColumns({"labels": _host_labels(F.col("url")), "segments": _path_segments(F.col("url"))})
     suffixes = F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(host_depth)))
     prefixes = F.sequence(F.lit(0), F.least(F.size("segments"), F.lit(path_depth)))
-    cut = parts.where("size(labels) > 0").withColumn("suffix", F.explode(suffixes)).withColumn("prefix", F.explode(prefixes))
+    cut = parts.where("size(labels) > 0").withColumns({"suffix": F.explode(suffixes), "prefix": F.explode(prefixes)})
     rule = _rule(F.slice("labels", -F.col("suffix"), "suffix"), F.slice("segments", 1, "prefix"))
     return cut.select(*fetches.columns, rule.alias("rule"))
 
