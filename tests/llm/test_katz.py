@@ -82,9 +82,10 @@ def assert_textbook_scores(model: KatzModel, spark, training: list[tuple], score
 @pytest.mark.parametrize(
     "options",
     [{"order": 2, "coded_words": 0}, {"order": 3}, {"order": 4, "coded_words": 30, "cell_tokens": 400}],
-    ids=["bigrams without a codebook", "trigrams", "split cells"],
+    ids=["bigrams without a codebook", "trigrams", "split cells and relays"],
 )
-def test_scores_equal_the_textbook_recursion(spark, location, options):
+def test_scores_equal_the_textbook_recursion(spark, location, options, monkeypatch):
+    monkeypatch.setattr("tunetable.llm.katz.FAN_OUT", 4)
     training = corpus(1, 250)
     train_katz(documents(spark, training), location, **options)
     assert_textbook_scores(KatzModel(spark, location), spark, training, training[:30] + corpus(2, 60))

@@ -69,7 +69,7 @@ def test_bag_classes_equal_those_of_all_pairs(spark):
     assert_same_rows(tuples(found.classes(), "doc_id", "class_id", "class_size"), expected)
     survivors = found.survivors()
     assert survivors.columns == docs.columns
-    assert_same_rows(tuples(survivors, "doc_id"), [(first,) for first in {row[1] for row in expected}])
+    assert_same_rows(tuples(survivors, "doc_id"), [(first,) for first, _ in {row[1:] for row in expected}])
 
 
 def test_set_classes_equal_those_of_all_pairs_with_tiny_blocks(spark, every_group_is_large):

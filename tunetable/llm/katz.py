@@ -13,7 +13,7 @@ score texts, their tokens travel to the cells, where a task loads one cell at a
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import groupby
@@ -37,6 +37,7 @@ from tunetable.sources.files import Files
 
 CODED_WORDS = 1_000_000
 CELL_TOKENS = 500_000
+FAN_OUT = 512
 
 _TEXT_BYTES = 4 << 20
 _BLOCK_BYTES = 4 << 20
@@ -109,6 +110,24 @@ def _by_cell(batches: Batches) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
         yield cell, (blocks.unpack(portion["block"].to_pylist()) for portion in of_cell)
 
 
+def _gathered(dealt: DataFrame) -> DataFrame:
+    """Blocks sorted by address. Rebalancing gives an address with very many rows to several tasks."""
+    return dealt.hint("rebalance", "cell").sortWithinPartitions("cell")
+
+
+def _relay(layout: Broadcast, relays_passed: int, batches: Batches) -> Batches:
+    for address, portions in _by_cell(batches):
+        for rows in portions:
+            yield blocks.deal(rows, layout.value.addresses(rows[: order_of(address) - 1], relays_passed))
+
+
+def _dealt_to_cells(texts: DataFrame, deal: Callable[[Batches], Batches], layout: Broadcast) -> DataFrame:
+    dealt = map_batches(texts, deal, blocks.BLOCKS)
+    for relay in range(layout.value.relays):
+        dealt = map_batches(_gathered(dealt), partial(_relay, layout, relay + 1), blocks.BLOCKS)
+    return dealt
+
+
 def _count_words(batches: Batches) -> Batches:
     for chunk in chunks(batches, "text", _TEXT_BYTES):
         words, counts = np.unique(ngrams.text_tokens(chunk["text"]).values, return_counts=True)
@@ -120,7 +139,7 @@ def _count_ngrams(layout: Broadcast, order: int, batches: Batches) -> Batches:
         counted = ngrams.windows(layout.value.encode(ngrams.text_tokens(chunk["text"])), order, extra_columns=1)
         for history in range(order - 1, 0, -1):
             counted = blocks.sum_equal_rows(counted[[*range(history), -2, -1]])
-            yield blocks.deal(counted, layout.value.cells(counted[:history]))
+            yield blocks.deal(counted, layout.value.addresses(counted[:history]))
 
 
 def _merge_counts(max_discounted: int, batches: Batches) -> Batches:
@@ -194,7 +213,7 @@ def _send_tokens(tables: _Tables, batches: Batches) -> Batches:
         codes = layout.encode(ngrams.text_tokens(chunk["text"]))
         asked = ngrams.windows(codes, order, extra_columns=1)
         asked[-1] = np.repeat(chunk["key"].to_numpy(), codes.sizes).view(np.uint64)
-        yield blocks.deal(asked, layout.cells(asked[: order - 1]))
+        yield blocks.deal(asked, layout.addresses(asked[: order - 1]))
 
 
 def _answer_tokens(tables: _Tables, buckets: int, batches: Batches) -> Batches:
@@ -248,6 +267,7 @@ def _share_layout(vocabulary: DataFrame, settings: Settings) -> Broadcast:
         np.concatenate([[texts, texts], counts[words != END]]),
         max(1, math.ceil(settings.train_tokens / settings.cell_tokens)),
         settings.cell_tokens,
+        FAN_OUT,
     )
     return prepare(vocabulary.sparkSession).sparkContext.broadcast(layout)
 
@@ -265,11 +285,9 @@ class KatzModel:
         return rows.join(self._vocabulary, "word", "left").fillna({"count": 0})
 
     def _costs(self, texts: DataFrame) -> DataFrame:
-        asked = map_batches(texts, partial(_send_tokens, self._tables), blocks.BLOCKS)
-        # Rebalancing gives a cell that very many tokens ask for to several tasks.
-        at_cells = asked.hint("rebalance", "cell").sortWithinPartitions("cell")
-        work = partial(_answer_tokens, self._tables, shuffle_partitions(texts.sparkSession))
-        answered = map_batches(at_cells, work, blocks.BLOCKS).hint("rebalance", "cell").sortWithinPartitions("cell")
+        asked = _dealt_to_cells(texts, partial(_send_tokens, self._tables), self._tables.layout)
+        work = partial(_answer_tokens, self._tables, min(shuffle_partitions(texts.sparkSession), FAN_OUT))
+        answered = _gathered(map_batches(_gathered(asked), work, blocks.BLOCKS))
         answers = checkpoint(map_batches(answered, _collect_answers, "key long, word long, amount long"))
         of_word = F.round(-F.log10(self.settings.unigram_probability(F.col("count"))) / _UNIT).cast("long")
         pending = self._with_counts(answers.where(F.col("word") != END)).withColumn("amount", F.col("amount") * of_word)
@@ -377,7 +395,7 @@ def train_katz(
         settings = _word_settings(vocabulary, order, max_discounted, coded_words, cell_tokens)
         layout = _share_layout(vocabulary, settings)
 
-        counted = map_batches(texts, partial(_count_ngrams, layout, order), blocks.BLOCKS)
+        counted = _dealt_to_cells(texts, partial(_count_ngrams, layout, order), layout)
         at_cells = counted.repartition(shuffle_partitions(spark), "cell").sortWithinPartitions("cell")
         schema = f"{blocks.BLOCKS}, frequencies array<long>"
         _write_cells(map_batches(at_cells, partial(_merge_counts, max_discounted), schema), f"{location}/counts")

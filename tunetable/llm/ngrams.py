@@ -4,8 +4,12 @@ An n-gram is a column of codes: its history from the nearest word back, and then
 history decides its shard, and all shorter n-grams that it backs off to have the same nearest word. A shard has one
 cell for each order from 2 up. If its words are so common that it would be too large, its longer n-grams are split
 over several cells by the second word of their history, and these share the shard's cell of bigrams.
+
+A task that dealt its rows to very many cells would send each a block of hardly any rows. With more shards than a task
+should address, rows therefore go to groups of cells first, where *relays* gather them and deal them on.
 """
 
+import itertools
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -63,12 +67,14 @@ class Layout:
         counts: How often each of them occurs, `START` once per text.
         shards: The number of shards.
         cell_tokens: The occurrences of common words above which a shard is split.
+        fan_out: About the most addresses to which one task deals.
     """
 
     words: np.ndarray
     counts: np.ndarray
     shards: int
     cell_tokens: int
+    fan_out: int
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -100,6 +106,19 @@ class Layout:
             part = (row_keys(history[1:2]) >> 32).view(np.int64) * parts >> 32
         return (shard << _PART_BITS | part) << _ORDER_BITS | (len(history) + 1)
 
+    @property
+    def relays(self) -> int:
+        """How many relays a row passes on the way to its cell."""
+        return next(relays for relays in itertools.count() if self.shards <= self.fan_out ** (relays + 1))
+
+    def addresses(self, history: np.ndarray, relays_passed: int = 0) -> np.ndarray:
+        """Where the n-grams with each history go next: to an ever smaller group of cells, and at last to their cell."""
+        cells = self.cells(history)
+        if relays_passed == self.relays:
+            return cells
+        groups = mix(cells.view(np.uint64)) % np.uint64(self.fan_out ** (relays_passed + 1))
+        return groups.view(np.int64) << _ORDER_BITS | order_of(cells)
+
 
 def good_turing_discounts(frequencies: dict[int, int], max_discounted: int) -> np.ndarray:
     """Katz's factor for each count from 0 to `max_discounted`, and 1 for all higher ones, at the end.
