@@ -57,6 +57,16 @@ def test_compaction_rewrites_only_scattered_partitions(spark, location):
     assert tuples(store.read(MONTHLY)) == before
 
 
+def test_compaction_leaves_a_large_old_folder_alone(spark, location):
+    store = Store(spark, location)
+    for rows in (100_000, 1, 1):
+        store.append(PLAIN, spark.range(rows).selectExpr("int(id) AS id"))
+    large = store.paths(PLAIN)[0]
+    with patch("tunetable.sources.store.MAX_FOLDERS", 2):
+        store.compact(PLAIN)
+    assert store.paths(PLAIN)[0] == large and len(store.paths(PLAIN)) == 2 and store.read(PLAIN).count() == 100_002
+
+
 def test_a_second_writer_of_the_same_version_is_refused(spark, location):
     first, second = Store(spark, location), Store(spark, location)
     first.publish()

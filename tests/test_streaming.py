@@ -9,6 +9,8 @@ import pytest
 
 from tests.exports import item, playlist
 from tests.support import assert_matches_sql, frame, run_sql, stopping_before_publish, tuples, utc
+from tunetable.operators.joins import restrict
+from tunetable.plans.catalog.tracks import with_album
 from tunetable.plans.events import log, rollup
 from tunetable.plans.events import sql as events_sql
 from tunetable.plans.ingest.load import QUARANTINE
@@ -109,8 +111,10 @@ def stored_rows(location: str) -> int:
 )
 def test_a_batch_of_one_late_event_writes_a_few_rows(spark, small_dir, tmp_path, location, job):
     inbox, events, written = str(tmp_path / "inbox"), read_table(spark, small_dir, EVENTS), []
-    extra = {"catalog": read_catalog(spark, small_dir)} if job is charts.start_album_additions else {}
-    for batch in (events, events.where("action = 'add'").orderBy("added_at").limit(1)):
+    catalog = read_catalog(spark, small_dir)
+    extra = {"catalog": catalog} if job is charts.start_album_additions else {}
+    on_albums = restrict(events, "track_id", with_album(catalog.tracks, catalog, "inner").select("id"))
+    for batch in (events, on_albums.where("action = 'add'").orderBy("added_at").limit(1)):
         batch.write.mode("append").parquet(inbox)
         job(read_stream(spark, inbox, EVENTS), location=location, **extra).awaitTermination()
         written.append(stored_rows(location))

@@ -351,14 +351,14 @@ QUALIFY row_number() OVER (merged ORDER BY position DESC, added_at DESC, m.track
 
 
 def _diagnosed(table: str, record_id: str, other_id: str = "NULL", **parents: str) -> str:
-    lacking = [f"{name} NOT IN (SELECT record_id FROM {parent}_rows WHERE stays)" for name, parent in parents.items()]
+    stays = "coalesce(reason = 'detached', true)"
+    lacking = [f"{name} NOT IN (SELECT record_id FROM {parent}_rows WHERE {stays})" for name, parent in parents.items()]
     return f"""{table}_rows AS (
     SELECT '{table}' AS table_name, {record_id} AS record_id, {other_id}::VARCHAR AS other_id, CASE
         WHEN {" OR ".join(_faults(table)["missing"].values())} THEN 'required'
         WHEN {" OR ".join(_faults(table)["invalid"].values())} THEN 'limits'
         WHEN {" OR ".join(lacking) or "false"} THEN '{"detached" if table == "tracks" else "orphan"}'
-        WHEN row_number() OVER (PARTITION BY record_id, other_id) > 1 THEN 'repeat' END AS reason,
-        coalesce(reason = 'detached', true) AS stays
+        WHEN row_number() OVER (PARTITION BY record_id, other_id) > 1 THEN 'repeat' END AS reason
     FROM {table})"""
 
 
@@ -368,5 +368,5 @@ WITH {", ".join(_diagnosed(table, "id") for table in ("artists", "albums", "play
 {_diagnosed("playlist_tracks", "track_id", "playlist_id", playlist_id="playlists", track_id="tracks")},
 {_diagnosed("audio_features", "track_id", track_id="tracks")},
 {_diagnosed("track_artists", "track_id", "artist_id", track_id="tracks", artist_id="artists")}
-SELECT * EXCLUDE stays FROM ({" UNION ALL ".join(f"FROM {table}_rows" for table in _CHECKED)})
+SELECT * FROM ({" UNION ALL ".join(f"FROM {table}_rows" for table in _CHECKED)})
 WHERE reason IS NOT NULL"""

@@ -126,9 +126,7 @@ class Store:
             wanted = set(map(str, partitions))
             paths = [path for path in paths if _partition_value(path) in wanted]
             is_wanted = F.col(table.partition).cast("string").isin(wanted)
-        base = {"basePath": f"{self.location}/{table.name}"} if table.partition else {}
-        reader = self.spark.read.schema(table.ddl).options(**base)
-        rows = reader.parquet(*paths).selectExpr(*table.columns) if paths else empty_table(self.spark, table)
+        rows = self._scan(table, paths)
         if not self.patch_paths(table):
             return rows
         patches = self.read_patches(table)
@@ -212,11 +210,22 @@ class Store:
         self._folders[table.name] = kept + self._write(table, rows)
 
     def compact(self, table: Table, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Rewrite the partitions that appends have spread over too many folders, through `merge` if there is one."""
-        scattered = [partition for partition, folders in self.partitions(table).items() if folders > MAX_FOLDERS]
-        if scattered:
-            rows = self.read(table, scattered)
-            self.replace_partitions(table, scattered, rows if merge is None else merge(rows))
+        """Rewrite the partitions that appends have spread over too many folders, through `merge` if there is one.
+
+        An old folder that outweighs all later ones stays as it is, so the work follows the appends, not the table.
+        """
+        merged = []
+        for partition, folders in self.partitions(table).items():
+            if folders > MAX_FOLDERS:
+                paths = [path for path in self.paths(table) if _partition_value(path) == partition]
+                sizes = [self._size([path]) for path in paths]
+                while len(sizes) > 2 and sizes[0] > sum(sizes[1:]):
+                    del sizes[0], paths[0]
+                merged += paths
+        if merged:
+            rows = self._scan(table, merged)
+            kept = [folder for folder, path in zip(self._folders[table.name], self.paths(table)) if path not in merged]
+            self._folders[table.name] = kept + self._write(table, rows if merge is None else merge(rows))
 
     def publish(self) -> None:
         """Show all changes to readers that open the location from now on."""
@@ -239,6 +248,12 @@ class Store:
         finally:
             self._open(self._version_file)
 
+    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, table)
+        base = {"basePath": f"{self.location}/{table.name}"} if table.partition else {}
+        return self.spark.read.schema(table.ddl).options(**base).parquet(*paths).selectExpr(*table.columns)
+
     def _size(self, paths: Iterable[str]) -> int:
         return sum(Files(self.spark, path).size(path) for path in paths)
 
