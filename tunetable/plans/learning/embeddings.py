@@ -52,8 +52,8 @@ def _unit_vectors(occurrences: DataFrame, dimensions: int, seed: int) -> DataFra
         cells = stage(_weighted_cells(occurrences))
         start = f"transform(sequence(1, {dimensions:d}), axis -> xxhash64({seed:d}, item, axis) / 1e19) AS vector"
         vectors = cells.select("item").distinct().selectExpr("item", start)
-        for round_number, steps in enumerate(() if cells.isEmpty() else STEPS):
-            vectors = _orthogonal(vectors, dimensions) if round_number else vectors
+        for sweep, steps in enumerate(() if cells.isEmpty() else STEPS):
+            vectors = _orthogonal(vectors, dimensions) if sweep else vectors
             for source, target in [("item", "context"), ("context", "item")] * steps:
                 vectors = lookup(cells, vectors, source).groupBy(target).agg(_weighted_sum(dimensions))
             vectors = stage(vectors)

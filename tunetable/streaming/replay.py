@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunetable.sources.readers import table_paths
 from tunetable.sources.schemas import Table
+from tunetable.sources.scratch import new_folder
 from tunetable.sources.store import Store
 from tunetable.streaming.sources import read_stream
 
@@ -18,4 +19,5 @@ def _as_glob(paths: list[str]) -> str:
 
 def replay(spark: SparkSession, data_dir: str, table: Table, in_any_order: bool = True) -> DataFrame:
     """A table of a data folder as a stream of its files where they lie; see `read_stream`."""
-    return read_stream(spark, _as_glob(table_paths(Store(spark, data_dir), table)), table, in_any_order)
+    paths = table_paths(Store(spark, data_dir), table) or [new_folder(spark, "no-files")]
+    return read_stream(spark, _as_glob(paths), table, in_any_order)
