@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from tunetable.llm.banding import Duplicates, find_duplicates
 from tunetable.llm.words import GOLDEN, Ragged, hash_words, mix, shingles, spans
 
-_MOST_POINTS_PER_ROUND = 128
+_MOST_POINTS_PER_STEP = 128
 
 
 def bag_signatures(elements: Ragged, weights: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
@@ -42,8 +42,8 @@ def bag_signatures(elements: Ragged, weights: np.ndarray, size: int, seed: int =
     labels = np.zeros(len(earliest), np.uint64)
     drawn = 0
     while len(state):
-        # All processes advance in the same rounds, so a shingle's times are the same to the bit in every text.
-        points = min(max(drawn // 2, 1), _MOST_POINTS_PER_ROUND)
+        # All processes advance in the same steps, so a shingle's times are the same to the bit in every text.
+        points = min(max(drawn // 2, 1), _MOST_POINTS_PER_STEP)
         label = mix(state[:, None] + np.arange(drawn + 1, drawn + points + 1, dtype=np.uint64) * GOLDEN)
         gaps = -np.log(((label >> 12).view(np.int64) + 0.5) / 2.0**52) / rate[:, None]
         times = clock[:, None] + np.cumsum(gaps, axis=1)

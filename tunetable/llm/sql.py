@@ -2,7 +2,7 @@
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
-# Sources are capped round by round, until resharing the rest of the budget puts none above twice its size.
+# Sources are capped step by step, until resharing the rest of the budget puts none above twice its size.
 MIXTURE_TARGETS = f"""
 WITH RECURSIVE sized AS (
     SELECT doc_id, source, len({_WORDS}) AS size FROM documents
