@@ -10,9 +10,10 @@ until playlists of their own or a later run are in. A file that cannot be applie
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +23,7 @@ from tunetable.plans.ingest.load import QUARANTINE, check_exports, patch_submiss
 from tunetable.plans.ingest.records import Exports
 from tunetable.sources.exports import MALFORMED
 from tunetable.sources.schemas import FEATURE_FILES, TRACKS, Table
+from tunetable.sources.scratch import staging
 from tunetable.sources.store import Store
 from tunetable.sources.tables import empty_table, small_table
 from tunetable.streaming.sinks import start_updating
@@ -40,31 +42,43 @@ def _report(store: Store, files: DataFrame, problem: Column) -> None:
         set_aside(store, QUARANTINE, rejects, "file_name")
 
 
-def _apply(store: Store, arrived: DataFrame, as_of: datetime | None, more_to_come: bool = True) -> None:
-    files = arrived.unionByName(store.read(WAITING_FEATURES))
-    files = files.withColumn("is_features", F.col("kind") == FEATURE_FILES.name)
-    position, reached = F.struct(*POSITION.columns), store.read(POSITION).first()
-    is_ahead = F.isnotnull("run_id")
+def _with_verdicts(files: DataFrame, names: DataFrame, reached: Row | None, more_to_come: bool) -> list[DataFrame]:
+    """Add to the files, and to the same rows without their bodies, a `verdict`: due, waiting, late or unnumbered."""
+    is_late = F.lit(False)
     if reached:
-        is_ahead &= position > F.struct(*(F.lit(reached[name]).alias(name) for name in POSITION.columns))
-
-    rivals = files.groupBy("kind", "run_id").agg(F.min("file_name").alias("first"), F.count("*").alias("files"))
-    last_playlists = rivals.where(F.col("kind") != FEATURE_FILES.name).agg(F.max("run_id")).first()[0]
-    if not rivals.where("files > 1").isEmpty():
-        files = lookup(files, rivals, ["kind", "run_id"], "left")
-        is_ahead &= F.col("file_name").eqNullSafe(F.col("first"))
-    _report(store, files.where(~is_ahead), F.when(F.isnull("run_id"), "unnumbered").otherwise("late"))
+        is_late = F.struct(*POSITION.columns) <= F.struct(*(F.lit(reached[key]).alias(key) for key in POSITION.columns))
+    rivals = names.groupBy("kind", "run_id").agg(F.min("file_name").alias("first"), F.count("*").alias("files"))
+    if not (rivals := rivals.where("files > 1")).isEmpty():
+        files, names = (lookup(rows, rivals, ["kind", "run_id"], "left") for rows in (files, names))
+        is_late |= F.col("file_name") != F.col("first")
 
+    last_playlists = names.where("NOT is_features").agg(F.max("run_id")).first()[0]
     horizon = F.greatest(F.lit(last_playlists), F.lit(reached.run_id if reached else None))
-    is_due = F.coalesce(F.col("run_id") <= horizon, F.lit(False)) if more_to_come else F.lit(True)
-    due = files.where(is_ahead & is_due)
-    store.replace(WAITING_FEATURES, files.where(is_ahead & ~is_due))
-    if last := due.agg(F.max(position)).first()[0]:
-        now = as_of or datetime.now(UTC).replace(microsecond=0)
-        exports = Exports.parse(due.where("NOT is_features"), due.where("is_features"), now)
-        with check_exports(exports, store.catalog, parents_in_run_order=True) as submission:
-            patch_submission(store, submission)
-        store.replace(POSITION, small_table(store.spark, POSITION, [last]))
+    is_due = F.col("run_id") <= horizon if more_to_come else F.lit(True)
+    verdict = F.when(F.isnull("run_id"), "unnumbered").when(is_late, "late").when(is_due, "due").otherwise("waiting")
+    return [rows.withColumn("verdict", verdict) for rows in (files, names)]
+
+
+def _apply(store: Store, arrived: DataFrame, as_of: datetime | None, more_to_come: bool = True) -> None:
+    files = arrived.unionByName(store.read(WAITING_FEATURES))
+    files = files.withColumn("is_features", F.col("kind") == FEATURE_FILES.name)
+    with staging(store.spark) as stage:
+        # Every scan of a batch reads the bodies, so all that the names can tell is asked of a copy of those.
+        files, names = _with_verdicts(files, stage(files.drop("body")), store.read(POSITION).first(), more_to_come)
+        last = dict(names.groupBy("verdict").agg(F.max(F.struct(*POSITION.columns))).collect())
+        _report(store, names.where("verdict IN ('late', 'unnumbered')"), F.col("verdict"))
+        store.clear(WAITING_FEATURES)
+        if "waiting" in last:
+            store.replace(WAITING_FEATURES, files.where("verdict = 'waiting'"))
+        if "due" in last:
+            due, now = files.where("verdict = 'due'"), as_of or datetime.now(UTC).replace(microsecond=0)
+            exports = replace(
+                Exports.parse(due.where("NOT is_features"), due.where("is_features"), now),
+                file_names=names.where("verdict = 'due'").withColumnRenamed("kind", "table_name"),
+            )
+            with check_exports(exports, store.catalog, parents_in_run_order=True) as submission:
+                patch_submission(store, submission)
+            store.replace(POSITION, small_table(store.spark, POSITION, [last["due"]]))
 
 
 def start_ingest(
