@@ -359,8 +359,9 @@ def _backoff_weights(cells: DataFrame, vocabulary: DataFrame, tables: _Tables) -
     bigram_cells = cells.where(order_of(F.col("cell")) == 2).repartition(tasks)
     followers = map_batches(bigram_cells, partial(_rare_followers, tables), "cell long, context long, word long")
     mass = F.sum(tables.settings.unigram_probability(F.col("count"))).alias("mass")
-    masses = followers.join(vocabulary, "word").groupBy("cell", "context").agg(mass)
-    rare = masses.groupBy("cell").agg(F.collect_list(F.struct("context", "mass")).alias("rare"))
+    # Spark would take the followers for as few as the cells that they are read from, and broadcast them.
+    masses = followers.hint("merge").join(vocabulary, "word").groupBy("cell", "context").agg(mass)
+    rare = masses.groupBy("cell").agg(F.collect_list(F.struct("context", "mass")).alias("rare")).hint("merge")
     return map_batches(cells.join(rare, "cell", "left").repartition(tasks), partial(_normalise, tables), blocks.BLOCKS)
 
 
