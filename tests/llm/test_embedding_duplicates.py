@@ -52,8 +52,9 @@ def test_crowded_cells_are_split_without_losing_or_doubling_a_link(spark):
     crowd, chain = at_cosine(rng, np.tile(base[0], (400, 1)), 0.95), [base[1:2]]
     for _ in range(30):
         chain.append(at_cosine(rng, chain[-1], 0.97))
-    copies = np.tile(crowd[0], (200, 1))
-    vectors = rng.permutation(np.vstack([base, crowd, copies, 3 * base[:5], *chain])).astype(np.float32)
+    copies = [np.tile(crowd[0], (200, 1)), np.tile(base[0], (3, 1))]
+    copies += [at_cosine(rng, np.tile(base[row], (150, 1)), 0.99) for row in (0, 2)]
+    vectors = rng.permutation(np.vstack([base, crowd, *copies, 3 * base[:5], *chain])).astype(np.float32)
     links = all_links(vectors)
     firsts = map(min, connected(len(vectors), zip(*np.nonzero(links))))
     expected = [(row, count, first, row == first) for row, (count, first) in enumerate(zip(links.sum(axis=1), firsts))]
@@ -61,6 +62,13 @@ def test_crowded_cells_are_split_without_losing_or_doubling_a_link(spark):
     assert tuples(embedding_duplicates(frame(spark, VECTORS, enumerate(vectors.tolist())), search)) == expected
 
 
+def test_a_huge_tight_group_is_counted_and_not_compared(spark):
+    """Comparing it would take 45 billion cosines."""
+    noise = "transform(sequence(1, 8), axis -> float(axis + xxhash64(id, axis) / 1e20)) AS embedding"
+    found = embedding_duplicates(spark.range(300_000).selectExpr("id AS vec_id", noise))
+    assert tuples(found.groupBy("n_links", "component_id").count()) == [(299_999, 0, 300_000)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(1, [1e-300, 0.0]), (2, [1e300, 1e299]), (2, [1e300, 1e299]), (None, [1.0, 0.1]), (2, [0.0, 1.0])]

@@ -7,6 +7,9 @@
    some of its cells, and a page with many visitors is copied to several tasks.
 4. A task multiplies each cell's visitors with its members. It reports a count of links per node and a spanning forest
    of them, so that even a large group of copies gives no more rows than visits.
+
+The members of one of the `Balls` are all linked and are only counted. To let them pass each other by, a cell has two
+*shelves*: an odd one for the members of the ball that reaches into it, and an even one for the rest.
 """
 
 import math
@@ -15,19 +18,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunetable.llm.documents import keyed, label_classes
-from tunetable.llm.multi_index import MultiIndex, unit_vectors
+from tunetable.llm.documents import attach, keyed, label_classes
+from tunetable.llm.multi_index import Balls, MultiIndex, unit_vectors
 from tunetable.llm.tasks import Batches, checkpoint, map_batches, prepare
 from tunetable.llm.words import mix, spans
 from tunetable.operators.graph import connected_components
 from tunetable.operators.joins import lookup, union_all
 from tunetable.session import shuffle_partitions
 
-# The grid, of which the driver holds a count per cell, has at most the square of this many cells.
+# The grid, whose counts per cell are collected and broadcast, has at most the square of this many cells.
 MAX_CODEWORDS = 2048
 
 _ROWS_AT_ONCE = 512
@@ -58,19 +62,26 @@ class Search:
 
 
 def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return unit_vectors(pa.compute.list_flatten(vectors).to_numpy().reshape(len(vectors), -1))
+    return unit_vectors(pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1))
 
 
 def _small_batches(batches: Batches) -> Batches:
     return (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))
 
 
+def _apart(row_balls: np.ndarray, column_balls: np.ndarray) -> np.ndarray:
+    """Which pairs are not in the same ball, and so have to be found."""
+    return (row_balls[:, None] != column_balls) | (column_balls < 0)
+
+
 def _steps_to_true_links(shared: Broadcast, threshold: float, batches: Batches) -> Batches:
-    index, query_nodes, queries = shared.value
+    index, balls, query_nodes, queries = shared.value
+    query_balls = balls.around(queries)
     for batch in _small_batches(batches):
         units = _units(batch["vector"])
         cells = index.cells(units)
         linked = (queries @ units.T >= threshold) & (query_nodes[:, None] != batch["node"].to_numpy())
+        linked &= _apart(query_balls, balls.around(units))
         steps, links = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for query in np.flatnonzero(linked.any(axis=1)):
             reached, counts = np.unique(cells[linked[query]], return_counts=True)
@@ -88,52 +99,90 @@ def _steps_at_threshold(index: MultiIndex, queries: np.ndarray, search: Search)
     return np.concatenate([index.steps_to(query, cell) for query, cell in zip(queries, cells[:, None])])
 
 
-def fit_index(nodes: DataFrame, count: int, search: Search) -> tuple[MultiIndex, int]:
-    """The index for `count` rows of `node` and `vector`, and the number of cells that a search must visit."""
+@dataclass(frozen=True)
+class _Fitted:
+    """The index and the balls, the ball of each cell or -1, and the number of cells that a search visits."""
+
+    index: MultiIndex
+    balls: Balls
+    ball_of_cell: np.ndarray
+    steps: int
+
+
+def _fit(nodes: DataFrame, count: int, search: Search) -> _Fitted:
     draw, share = F.xxhash64("node", F.lit(search.seed)), min(1.0, (2 * search.sample_rows + 100) / count)
     sample = nodes.where(draw <= (2 * share - 1) * 2.0**63).orderBy(draw).limit(search.sample_rows).toArrow()
     units = _units(sample["vector"])
-    index = MultiIndex.fit(units, min(math.ceil(math.sqrt(count / search.cell_rows)), len(units), MAX_CODEWORDS))
+    balls = Balls.find(units, search.threshold)
+    ball = balls.around(units)
+    # A ball counts as one vector, so that no codewords are spent on telling its members apart.
+    spread_out = np.vstack([units[ball < 0], balls.centres])
+    size = min(math.ceil(math.sqrt(count / search.cell_rows)), len(spread_out), MAX_CODEWORDS)
+    index, ball_of_cell = MultiIndex.fit(spread_out, size), np.full(size**2, -1, np.int32)
+    for number in np.argsort(np.bincount(ball[ball >= 0])):
+        ball_of_cell[index.cells(units[ball == number])] = number
 
     # The last rows of the sample, as the first ones started the codebooks.
     query_nodes, queries = sample["node"].to_numpy()[-search.test_queries :], units[-search.test_queries :]
-    shared = prepare(nodes.sparkSession).sparkContext.broadcast((index, query_nodes, queries))
+    shared = prepare(nodes.sparkSession).sparkContext.broadcast((index, balls, query_nodes, queries))
     found = map_batches(nodes, partial(_steps_to_true_links, shared, search.threshold), "steps long, links long")
     true_links = found.groupBy("steps").agg(F.sum("links").alias("links")).toArrow()
     enough = partial(np.quantile, q=search.target_recall, method="inverted_cdf")
     steps = enough(_steps_at_threshold(index, np.resize(queries, (search.test_queries, units.shape[1])), search))
     if len(true_links):
         steps = max(steps, enough(true_links["steps"].to_numpy(), weights=true_links["links"].to_numpy()))
-    return index, int(steps)
+    return _Fitted(index, balls, ball_of_cell, int(steps))
 
 
-def _home_cells(shared: Broadcast, batches: Batches) -> Batches:
+def _shelve(shared: Broadcast, batches: Batches) -> Batches:
+    fitted = shared.value
     for batch in _small_batches(batches):
-        yield batch.append_column("cell", pa.array(shared.value.cells(_units(batch["vector"])), pa.int32()))
+        units = _units(batch["vector"])
+        cells, ball = fitted.index.cells(units), fitted.balls.around(units)
+        shelves = 2 * cells + ((ball >= 0) & (ball == fitted.ball_of_cell[cells]))
+        yield batch.append_column("ball", pa.array(ball)).append_column("shelf", pa.array(shelves, pa.int32()))
+
 
+@dataclass(frozen=True)
+class _Pages:
+    """The shelves laid end to end and cut into pages. `before` has the number of nodes before each shelf."""
+
+    fitted: _Fitted
+    before: np.ndarray
+    rows: int
+
+    def holding(self, nodes: pa.RecordBatch) -> np.ndarray:
+        """The page of each node, which takes a random place on its shelf."""
+        shelves = nodes["shelf"].to_numpy()
+        draws = (mix(nodes["node"].to_numpy().view(np.uint64)) >> 1).view(np.int64)
+        return (self.before[shelves] + draws % (self.before[shelves + 1] - self.before[shelves])) // self.rows
+
+    def visits(self, nodes: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """For each visit, the row of its node, its page and the shelves to search there."""
+        cells = np.sort(self.fitted.index.traverse(_units(nodes["vector"]), self.fitted.steps), axis=1)
+        shelves = np.stack([2 * cells, 2 * cells + 1], axis=2).ravel()
+        first, last = self.before[shelves], self.before[shelves + 1] - 1
+        spread = np.where(last < first, 0, last // self.rows - first // self.rows + 1)
+        spread[1::2] *= (self.fitted.ball_of_cell[cells] != nodes["ball"].to_numpy()[:, None]).ravel()
+        visitors = np.repeat(np.arange(len(shelves)) // (2 * self.fitted.steps), spread)
+        pages = spans(first // self.rows, spread)
+        starts = np.flatnonzero(np.diff(visitors, prepend=-1) | np.diff(pages, prepend=-1))
+        offsets = np.append(starts, len(pages)).astype(np.int32)
+        return visitors[starts], pages[starts], pa.ListArray.from_arrays(offsets, np.repeat(shelves, spread))
+
+
+def _count_visitors(pages: Broadcast, batches: Batches) -> Batches:
+    for batch in _small_batches(batches):
+        yield pa.record_batch(list(np.unique(pages.value.visits(batch)[1], return_counts=True)), ["page", "visitors"])
 
-def _send_to_pages(shared: Broadcast, starts: Broadcast, steps: int, page_rows: int, batches: Batches) -> Batches:
-    """A row for the page that holds each node, and one for each page it visits, with its `cells` there.
 
-    `starts` has the number of nodes in the cells before each cell. A node takes a random place among those of its cell.
-    """
-    index, before = shared.value, starts.value
+def _send_to_pages(pages: Broadcast, batches: Batches) -> Batches:
+    """A row for the page that holds each node, and one for each page it visits, with its `shelves` there."""
     for batch in _small_batches(batches):
-        home = batch["cell"].to_numpy()
-        draws = (mix(batch["node"].to_numpy().view(np.uint64)) >> 1).view(np.int64)
-        pages = (before[home] + draws % (before[home + 1] - before[home])) // page_rows
-        no_cells = pa.nulls(len(batch), pa.list_(pa.int32()))
-        yield batch.append_column("page", pa.array(pages)).append_column("cells", no_cells)
-
-        cells = index.traverse(_units(batch["vector"]), steps)
-        cells.sort(axis=1)
-        first, last = before[cells.ravel()], before[cells.ravel() + 1] - 1
-        spread = np.where(last < first, 0, last // page_rows - first // page_rows + 1)
-        visitors, pages = np.repeat(np.arange(cells.size) // steps, spread), spans(first // page_rows, spread)
-        visits = np.flatnonzero(np.diff(visitors, prepend=-1) | np.diff(pages, prepend=-1))
-        offsets = np.append(visits, len(pages)).astype(np.int32)
-        listed = pa.ListArray.from_arrays(offsets, np.repeat(cells.ravel(), spread))
-        yield batch.take(visitors[visits]).append_column("page", pa.array(pages[visits])).append_column("cells", listed)
+        visitors, visited, shelves = pages.value.visits(batch)
+        residents = batch.append_column("page", pa.array(pages.value.holding(batch)))
+        yield residents.append_column("shelves", pa.nulls(len(batch), shelves.type))
+        yield batch.take(visitors).append_column("page", pa.array(visited)).append_column("shelves", shelves)
 
 
 def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,18 +198,19 @@ def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _compare_page(threshold: float, rows: pa.Table) -> pa.Table:
-    """Link visitors with the members of their cells. A pair is looked at only from its lower node, and so only once."""
-    units, nodes, copies = _units(rows["vector"]), rows["node"].to_numpy(), rows["copies"].to_numpy()
-    lists = rows["cells"].combine_chunks()
+    """Link visitors with the members of their shelves. A pair is looked at only from its lower node, and so once."""
+    units, lists = _units(rows["vector"]), rows["shelves"].combine_chunks()
+    nodes, copies, balls = (rows[name].to_numpy() for name in ("node", "copies", "ball"))
     order = np.argsort(lists.flatten().to_numpy(), kind="stable")
     visited, visitors = lists.flatten().to_numpy()[order], lists.value_parent_indices().to_numpy()[order]
-    homes = np.where(lists.is_null().to_numpy(zero_copy_only=False), rows["cell"].to_numpy(), -1)
+    homes = np.where(lists.is_null().to_numpy(zero_copy_only=False), rows["shelf"].to_numpy(), -1)
     findings = [np.zeros((3, 0), np.int64)]
-    for cell, first, count in zip(*np.unique(visited, return_index=True, return_counts=True)):
-        members = np.flatnonzero(homes == cell)
+    for shelf, first, count in zip(*np.unique(visited, return_index=True, return_counts=True)):
+        members = np.flatnonzero(homes == shelf)
         for start in range(first, first + count, _ROWS_AT_ONCE):
             asking = visitors[start : min(start + _ROWS_AT_ONCE, first + count)]
             linked = (units[asking] @ units[members].T >= threshold) & (nodes[asking, None] < nodes[members])
+            linked &= _apart(balls[asking], balls[members])
             if linked.any():
                 counts = linked @ copies[members], copies[asking] @ linked
                 for side, links, roots in zip((asking, members), counts, _forest(linked)):
@@ -170,28 +220,30 @@ def _compare_page(threshold: float, rows: pa.Table) -> pa.Table:
 
 def _findings(nodes: DataFrame, count: int, search: Search) -> DataFrame:
     """Rows of a `node`, the `links` that one comparison found for it, and a `root` that those connect it with."""
-    spark = nodes.sparkSession
-    index, steps = fit_index(nodes, count, search)
-    shared = spark.sparkContext.broadcast(index)
-    columns = f"node long, copies long, vector {nodes.schema['vector'].dataType.simpleString()}, cell int"
-    indexed = checkpoint(map_batches(nodes.select("node", "copies", "vector"), partial(_home_cells, shared), columns))
-    sizes = indexed.groupBy("cell").count().toArrow()
-    per_cell = np.bincount(sizes["cell"].to_numpy(), sizes["count"].to_numpy(), index.size**2).astype(np.int64)
-    starts = spark.sparkContext.broadcast(np.concatenate([[0], np.cumsum(per_cell)]))
-
-    work = partial(_send_to_pages, shared, starts, steps, search.page_rows)
-    tasks = shuffle_partitions(spark)
-    sent = map_batches(indexed.repartition(tasks, "node"), work, f"{columns}, page long, cells array<int>")
-    crowds = sent.groupBy("page").agg(F.ceil((F.count("cells") + 1) / (4 * search.page_rows)).alias("tasks"))
+    context, tasks = nodes.sparkSession.sparkContext, shuffle_partitions(nodes.sparkSession)
+    fitted = _fit(nodes, count, search)
+    columns = f"node long, copies long, vector {nodes.schema['vector'].dataType.simpleString()}, ball int, shelf int"
+    spread = nodes.select("node", "copies", "vector").repartition(tasks, "node")
+    indexed = checkpoint(map_batches(spread, partial(_shelve, context.broadcast(fitted)), columns))
+    sizes = indexed.groupBy("shelf").count().toArrow()
+    before = np.bincount(sizes["shelf"].to_numpy() + 1, sizes["count"].to_numpy(), 2 * fitted.index.size**2 + 1)
+    pages = context.broadcast(_Pages(fitted, before.cumsum().astype(np.int64), search.page_rows))
+
+    visitors = map_batches(indexed, partial(_count_visitors, pages), "page long, visitors long")
+    crowds = visitors.groupBy("page").agg(F.ceil(F.sum("visitors") / (4 * search.page_rows)).alias("tasks"))
+    sent = map_batches(indexed, partial(_send_to_pages, pages), f"{columns}, page long, shelves array<int>")
     everywhere, somewhere = F.sequence(F.lit(0), F.col("tasks") - 1), F.array(F.pmod(F.xxhash64("node"), "tasks"))
-    dealt = lookup(sent, checkpoint(crowds), "page").withColumn(
-        "task", F.explode(F.when(F.col("cells").isNull(), everywhere).otherwise(somewhere))
+    dealt = attach(sent, checkpoint(crowds), "page").withColumn(
+        "task", F.explode(F.when(F.col("shelves").isNull(), everywhere).otherwise(somewhere))
     )
 
     def compare(rows: pa.Table) -> pa.Table:
         return _compare_page(search.threshold, rows)
 
-    return dealt.repartition(tasks, "page", "task").groupBy("page", "task").applyInArrow(compare, _FINDINGS_DDL)
+    compared = dealt.repartition(tasks, "page", "task").groupBy("page", "task").applyInArrow(compare, _FINDINGS_DDL)
+    in_balls = indexed.where("ball >= 0")
+    per_ball = in_balls.groupBy("ball").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    return compared.union(lookup(in_balls, per_ball, "ball").selectExpr("node", "total - copies", "root"))
 
 
 def embedding_duplicates(vectors: DataFrame, search: Search = Search()) -> DataFrame:

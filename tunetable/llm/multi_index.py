@@ -4,6 +4,7 @@ Each half of a vector has a codebook of its own. Their product is a grid, in whi
 nearest codewords. K codewords a half so give K * K cells for the cost of 2 * K distances.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +12,9 @@ import numpy as np
 _ITERATIONS = 12
 _ROWS_AT_ONCE = 2048
 
+# Balls are looked for around this many sampled vectors, and kept if they hold that many.
+_BALL_TRIES, _LEAST_IN_BALL = 1000, 16
+
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     """Finite non-zero vectors scaled to length 1 in double precision, however large or small they are."""
@@ -85,3 +89,33 @@ class MultiIndex:
         (to_first,), (to_second,) = self._half_distances(unit[None])
         wanted = to_first[cells // self.size] + to_second[cells % self.size] + 1e-12
         return np.searchsorted(np.sort(to_second), wanted[:, None] - to_first, "right").sum(axis=1)
+
+
+@dataclass(frozen=True)
+class Balls:
+    """The cores of large groups of near copies.
+
+    Two vectors within half of an angle of the same centre are within that angle of each other. The members of a ball
+    therefore need not be compared, which would cost the square of their number.
+    """
+
+    centres: np.ndarray
+    least_cosine: float
+
+    @classmethod
+    def find(cls, sample: np.ndarray, threshold: float) -> "Balls":
+        """Look among unit vectors in random order for balls whose members all reach `threshold` with each other."""
+        least_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
+        centres, untried = [sample[:0]], np.ones(len(sample), bool)
+        for row in range(min(_BALL_TRIES, len(sample))):
+            near = np.flatnonzero(untried & (sample @ sample[row] >= threshold)) if untried[row] else []
+            untried[near] = False
+            if len(near) >= _LEAST_IN_BALL and (middle := np.median(sample[near], axis=0, keepdims=True)).any():
+                if np.count_nonzero(sample[near] @ unit_vectors(middle).T >= least_cosine) >= _LEAST_IN_BALL:
+                    centres.append(unit_vectors(middle))
+        return cls(np.vstack(centres), least_cosine)
+
+    def around(self, units: np.ndarray) -> np.ndarray:
+        """The first ball that holds each vector, or -1."""
+        inside = np.pad(units @ self.centres.T >= self.least_cosine, ((0, 0), (1, 0)))
+        return inside.argmax(axis=1).astype(np.int32) - 1
