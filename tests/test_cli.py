@@ -10,7 +10,7 @@ from tests.support import frame, tuples, utc
 from tunetable.cli import main
 from tunetable.plans.defaults import working_catalog
 from tunetable.plans.events.rollup import ROLLUP
-from tunetable.sources.schemas import EVENT_FEED
+from tunetable.sources.schemas import CATALOG_REQUESTS, EVENT_FEED
 from tunetable.sources.store import Store
 
 
@@ -98,5 +98,26 @@ def test_load_freely_named_files_and_add_a_track_to_that_catalog(spark, run, tmp
         assert tuples(catalog.playlist_tracks.where("position > 1"), "playlist_id", "track_id") == [("rock", "jazz")]
 
 
+def test_watch_mend_export_sync_serve_and_purge(spark, run, tmp_path, location):
+    inbox, backup, copy, requests = (tmp_path / name for name in ("inbox", "backup", "copy", "requests"))
+    (inbox / "playlists").mkdir(parents=True)
+    (inbox / "playlists/export-2024-02-01.json").write_text(json.dumps(THREE_TRACKS))
+    (inbox / "playlists/export-2024-01-31.json").write_text(json.dumps(playlist("p1", name="January")))
+    run("watch-exports", "--inbox", inbox, "--catalog", location)
+    for command in ("repair", "merge-releases"):
+        run(command, "--catalog", location)
+    run("export", "--catalog", location, "--output", backup)
+
+    stores = ["--log", copy, "--rollup", copy]
+    run("sync-exports", "--playlists", backup, "--features", backup, "--catalog", copy, *stores)
+    frame(spark, CATALOG_REQUESTS, [(1, "delete_track", "t2")]).write.parquet(str(requests))
+    assert "deleted" in run("serve", "--requests", requests, "--catalog", copy)
+    run("purge-events", "--requests", requests, *stores)
+    store = Store(spark, str(copy))
+    assert tuples(store.catalog.playlists, "name") == [("Playlist p1",)]
+    assert tuples(store.catalog.playlist_tracks, "track_id") == [("t1",), ("t3",)]
+    assert tuples(store.read(ROLLUP), "artist_id") == [("ar1",), ("ar3",)]
+
+
 def test_queries_are_listed_with_their_purpose(run):
     assert "top_artists: The artists with the most distinct tracks added lately." in run("queries").splitlines()
