@@ -26,8 +26,8 @@ from tunetable.operators.graph import connected_components
 from tunetable.operators.joins import join_in_blocks, lookup, union_all
 from tunetable.session import shuffle_partitions, use_all_cores
 
-# Texts are verified in blocks of about this many tokens, of which a task holds one at a time.
-BLOCK_TOKENS = 1_000_000
+# Texts are verified in blocks of about this many tokens, which spreads a large group of copies over many tasks.
+BLOCK_TOKENS = 50_000
 
 # Tokens are ranked by counters that they share by hash. More counters mean fewer checks, never other results.
 COUNTER_BITS = 21
