@@ -78,6 +78,14 @@ def test_ordered_groups(spark, either_route, keys):
     assert_same_rows(tuples(result, "id", "place", "so_far", "id_before"), expected)
 
 
+def test_a_running_maximum_passes_over_nulls_and_slices_that_have_only_nulls(spark, either_route):
+    values = {30: 5, 31: 2, 150: 9}
+    rows = [(key, place, values.get(place) if key == "a" else None) for key in "ab" for place in range(200)]
+    ordered = ordered_groups(frame(spark, "key string, place int, value int", rows), ["key"], ["place"])
+    expected = [None] * 30 + [5] * 120 + [9] * 50 + [None] * 200
+    assert [row[-1] for row in tuples(ordered.running_max("top", F.col("value")).rows)] == expected
+
+
 def test_a_hot_group_is_found_and_cut_into_even_slices(spark):
     rows = spark.range(600_000).selectExpr("if(id % 3 = 0, -1, id div 50) AS key", "id")
     assert tuples(large_groups(rows, ["key"], 100_000), "key") == [(-1,)]

@@ -5,7 +5,7 @@ wrong one for the playlist that holds a third of the table. `ordered_groups` fin
 consecutive slices, which are worked on in parallel and stitched together from one summary row per slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -67,18 +67,11 @@ class OrderedGroups:
 
     def running_sum(self, name: str, value: Column) -> "OrderedGroups":
         """Sum a non-null value over each row and those before it in its group."""
+        return self._running(name, F.sum, value, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
 
-        def so_far(window: WindowSpec) -> Column:
-            return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-        small, sliced = self.small, self.sliced
-        if small is not None:
-            small = small.withColumn(name, so_far(self._window()))
-        if sliced is not None:
-            earlier = F.sum(_CARRIED).over(self._slices().rowsBetween(Window.unboundedPreceding, -1))
-            carried = self._carry(F.sum(value), F.coalesce(earlier, F.lit(0)))
-            sliced = carried.withColumn(name, so_far(self._window(_SLICE)) + F.col(_CARRIED)).drop(_CARRIED)
-        return replace(self, small=small, sliced=sliced)
+    def running_max(self, name: str, value: Column) -> "OrderedGroups":
+        """The greatest value of each row and those before it in its group. Nulls are passed over."""
+        return self._running(name, F.max, value, F.greatest)
 
     def previous(self, name: str, column: str) -> "OrderedGroups":
         """Copy a non-null column from the row before; the first row of a group gets null."""
@@ -92,6 +85,21 @@ class OrderedGroups:
             sliced = carried.withColumn(name, F.coalesce(F.lag(column).over(window), _CARRIED)).drop(_CARRIED)
         return replace(self, small=small, sliced=sliced)
 
+    def _running(self, name: str, aggregate: Callable, value: Column, combine: Callable) -> "OrderedGroups":
+        """Aggregate up to each row. `combine` joins the result within a slice with that of the earlier slices."""
+
+        def so_far(window: WindowSpec) -> Column:
+            return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+        small, sliced = self.small, self.sliced
+        if small is not None:
+            small = small.withColumn(name, so_far(self._window()))
+        if sliced is not None:
+            earlier = aggregate(_CARRIED).over(self._slices().rowsBetween(Window.unboundedPreceding, -1))
+            carried = self._carry(aggregate(value), earlier)
+            sliced = carried.withColumn(name, combine(so_far(self._window(_SLICE)), F.col(_CARRIED))).drop(_CARRIED)
+        return replace(self, small=small, sliced=sliced)
+
     def _window(self, *finer: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *finer).orderBy(*self.order)
 
