@@ -89,6 +89,19 @@ def test_every_capture_gets_the_verdict_of_a_replay_of_the_list(spark, request,
     assert_same_rows(tuples(judged, "url", "fetched_at", "rule", "blocked"), expected)
 
 
+def test_a_hot_rule_with_a_long_history_costs_the_sum_and_not_the_product(spark):
+    """Pairing its captures with its intervals would take 60 billion comparisons."""
+    entries = spark.range(150_000).selectExpr(
+        "'hot.test' AS pattern",
+        "if(id % 2 = 0, 'block', 'allow') AS action",
+        "timestamp_seconds(3 * id) AS listed_at",
+        "timestamp_seconds(3 * id + 2) AS expires_at",
+    )
+    captures = spark.range(400_000).selectExpr("id", "'hot.test/' || id AS url", "timestamp_seconds(id) AS fetched_at")
+    verdicts = judge_captures(captures, entries).selectExpr("id % 6", "action").distinct()
+    assert dict(tuples(verdicts)) == dict(enumerate(["block", "block", None, "allow", "allow", None]))
+
+
 def test_repeats_nulls_and_clashing_columns_pass_through(spark):
     rows = [("a.test", day(1)), ("a.test", day(1)), ("a.test", None), (None, day(1)), ("b.test", day(1))] * 2
     captures = frame(spark, CAPTURES, rows).withColumns({name: F.lit(7) for name in [*CLASHING, "rule", "blocked"]})

@@ -9,6 +9,10 @@ A list is a log of dated entries with the columns
 
 Patterns and URLs are compared without scheme, user, port, query, fragment, empty path segments, percent-encoding and
 the case of the host.
+
+Entries become validity intervals. The as-of join puts the intervals and the captures of a rule on one timeline and
+carries the latest interval forward, so a rule costs the sum of its intervals and captures and not their product. The
+timeline of a much-fetched host is cut into slices.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,14 +20,12 @@ from pyspark.sql import functions as F
 
 from tunetable.llm.documents import unused_name
 from tunetable.llm.tasks import checkpoint
+from tunetable.operators.joins import lookup, union_all
 from tunetable.operators.ordering import ordered_groups
 
 # Of entries for one pattern at one instant, the action that comes last here counts.
 ACTIONS = ["remove", "allow", "block"]
 
-# The crawl is cut into this many periods. A capture meets only the intervals that overlap its own.
-PERIODS = 16
-
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
 _EARLIEST, _LATEST = -(2**63), 2**63 - 1
 
@@ -94,18 +96,24 @@ def _covering_rules(fetches: DataFrame, host_depth: int, path_depth: int) -> Dat
     return cut.select(*fetches.columns, rule.alias("rule"))
 
 
-def _deciding_rules(captures: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The most specific interval in force for each distinct `url` and `fetched` that has one."""
-    fetches = captures.select("url", _micros("fetched_at").alias("fetched")).dropna()
-    bounds = fetches.agg(F.percentile_approx("fetched", [step / PERIODS for step in range(1, PERIODS)])).first()[0]
+def _in_force(asked: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The as-of join: each `url` and `fetched` with the interval of its `rule` that holds at that instant, if any."""
+    lifetimes = intervals.groupBy("rule").agg(F.min("since").alias("since"), F.max("until").alias("until"))
+    listed = lookup(asked, lifetimes, "rule").where("since <= fetched AND fetched < until")
+    interval = F.struct("since", "until", "action", "host_depth", "path_depth")
+    starts = intervals.select("rule", F.col("since").alias("time"), interval.alias("begun"))
+    timeline = checkpoint(union_all([starts, listed.selectExpr("rule", "fetched AS time", "url")]))
+    # An interval has no URL, and so comes before the captures of its first instant.
+    ordered = ordered_groups(timeline, ["rule"], ["time", F.asc_nulls_first("url")])
+    carried = ordered.running_max("latest", F.col("begun")).rows.where("url IS NOT NULL AND time < latest.until")
+    return carried.selectExpr("url", "time AS fetched", "rule", "latest.*")
 
-    def period(time: Column) -> Column:
-        return sum(((time >= bound).cast("int") for bound in sorted(set(bounds or []))), F.lit(0))
 
+def _deciding_rules(captures: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The most specific interval in force for each distinct `url` and `fetched` that has one."""
+    fetches = captures.select("url", _micros("fetched_at").alias("fetched")).dropna().distinct()
     host_depth, path_depth = intervals.agg(F.max("host_depth"), F.max("path_depth")).first()
-    asked = _covering_rules(fetches.withColumn("period", period(F.col("fetched"))), host_depth or 1, path_depth or 0)
-    listed = intervals.withColumn("period", F.explode(F.sequence(period(F.col("since")), period(F.col("until") - 1))))
-    in_force = asked.join(listed, ["rule", "period"]).where("since <= fetched AND fetched < until")
+    in_force = _in_force(_covering_rules(fetches, host_depth or 1, path_depth or 0), intervals)
     most_specific = F.max(F.struct("host_depth", "path_depth", "rule", "action", *_validity()))
     return in_force.groupBy("url", "fetched").agg(most_specific.alias("interval"))
 
