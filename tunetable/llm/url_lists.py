@@ -12,7 +12,7 @@ the case of the host.
 
 Entries become validity intervals. The as-of join puts the intervals and the captures of a rule on one timeline and
 carries the latest interval forward, so a rule costs the sum of its intervals and captures and not their product. The
-timeline of a much-fetched host is cut into slices.
+timelines are cut into slices of equal size, which spreads a much-fetched host over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tunetable.llm.documents import unused_name
 from tunetable.llm.tasks import checkpoint
 from tunetable.operators.joins import lookup, union_all
-from tunetable.operators.ordering import ordered_groups
+from tunetable.operators.ordering import ordered_groups, sliced_groups
 
 # Of entries for one pattern at one instant, the action that comes last here counts.
 ACTIONS = ["remove", "allow", "block"]
@@ -102,16 +102,16 @@ def _in_force(asked: DataFrame, intervals: DataFrame) -> DataFrame:
     listed = lookup(asked, lifetimes, "rule").where("since <= fetched AND fetched < until")
     interval = F.struct("since", "until", "action", "host_depth", "path_depth")
     starts = intervals.select("rule", F.col("since").alias("time"), interval.alias("begun"))
-    timeline = checkpoint(union_all([starts, listed.selectExpr("rule", "fetched AS time", "url")]))
+    timeline = union_all([starts, listed.selectExpr("rule", "fetched AS time", "url").distinct()])
     # An interval has no URL, and so comes before the captures of its first instant.
-    ordered = ordered_groups(timeline, ["rule"], ["time", F.asc_nulls_first("url")])
+    ordered = sliced_groups(timeline, ["rule"], ["time", F.asc_nulls_first("url")])
     carried = ordered.running_max("latest", F.col("begun")).rows.where("url IS NOT NULL AND time < latest.until")
     return carried.selectExpr("url", "time AS fetched", "rule", "latest.*")
 
 
 def _deciding_rules(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     """The most specific interval in force for each distinct `url` and `fetched` that has one."""
-    fetches = captures.select("url", _micros("fetched_at").alias("fetched")).dropna().distinct()
+    fetches = captures.select("url", _micros("fetched_at").alias("fetched")).dropna()
     host_depth, path_depth = intervals.agg(F.max("host_depth"), F.max("path_depth")).first()
     in_force = _in_force(_covering_rules(fetches, host_depth or 1, path_depth or 0), intervals)
     most_specific = F.max(F.struct("host_depth", "path_depth", "rule", "action", *_validity()))
