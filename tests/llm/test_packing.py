@@ -65,6 +65,21 @@ def test_pieces_give_back_the_documents_whatever_the_partitions(spark):
     assert tuples(pack(documents(spark, rows).repartition(7), pool_bytes=200_000)) == tuples(pieces)
 
 
+def test_the_copies_of_a_row_are_numbered_and_go_round_the_pools(spark):
+    rng = random.Random(3)
+    twice = [(number, prose(rng, 40)) for number in range(100)]
+    hot = (-1, prose(rng, 10))
+    pieces = records(pack(documents(spark, twice * 2 + [hot] * 1000), pool_bytes=20_000))
+    tokens, pools = Counter(), defaultdict(Counter)
+    for piece in pieces:
+        tokens[piece["doc_id"], piece["copy"]] += piece["length"]
+        pools[piece["doc_id"]][piece["step"] >> 32] += piece["start"] == 0
+    wanted = [(row, copy) for row in twice for copy in (0, 1)] + [(hot, copy) for copy in range(1000)]
+    assert tokens == {(doc_id, copy): len(token_ids(text)) for (doc_id, text), copy in wanted}
+    assert all(len(pools[doc_id]) == 2 for doc_id, _ in twice)
+    assert len(pools[-1]) > 3 and max(pools[-1].values()) - min(pools[-1].values()) <= 1
+
+
 def test_odd_rows_are_all_packed_even_if_their_pool_overflows(spark):
     rows = odd_rows() + [(7, "the same row")] * 300
     pieces = records(pack(documents(spark, rows), pool_bytes=10_000))

@@ -9,6 +9,9 @@ Documents are dealt by hash into pools of bounded size, and each pool is packed
 3. The windows of a tier are grouped into steps of like attention cost, and dealt evenly to the ranks.
 
 Every window is thus exactly as long as its tier, except the last one of a pool.
+
+The copies of a repeated row, as a mix makes them, go round the pools. So they do not meet in a sequence or a step
+unless they outnumber the pools, and no number of them overloads one.
 """
 
 import math
@@ -34,7 +37,7 @@ POOL_BYTES = 8 << 20
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
-    "tier int, step long, rank int, ids binary"
+    "copy long, tier int, step long, rank int, ids binary"
 )
 
 
@@ -106,18 +109,19 @@ def balance_steps(windows: dict[int, list[Window]], ranks: int) -> Iterator[list
             yield [(tier, back_and_forth[place % (2 * ranks)], window) for place, window in enumerate(step)]
 
 
-def _piece_rows(doc_ids: pa.Array, tokens: Ragged, placed: list[tuple]) -> pa.RecordBatch:
+def _piece_rows(docs: pa.RecordBatch, tokens: Ragged, placed: list[tuple]) -> pa.RecordBatch:
     length, doc, start, sequence, offset, tier, step, rank = np.array(placed, np.int64).T
     firsts = tokens.offsets[doc] + start
     ids = np.concatenate([tokens.values[first : first + size] for first, size in zip(firsts, length)])
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(doc),
+            "doc_id": docs["doc_id"].take(doc),
             "start": start,
             "length": length,
             "doc_tokens": tokens.sizes[doc],
             "sequence_id": sequence,
             "offset": offset,
+            "copy": docs["copy"].take(doc),
             "tier": tier.astype(np.int32),
             "step": step,
             "rank": rank.astype(np.int32),
@@ -140,7 +144,19 @@ def _pack_pools(encoder: Broadcast, tiers: Sequence[int], ranks: int, max_bytes:
                         offset += piece.length
                     sequence += 1
                 step += 1
-            yield _piece_rows(part["doc_id"], tokens, placed)
+            yield _piece_rows(part, tokens, placed)
+
+
+def _pooled(texts: DataFrame, pool_bytes: int) -> DataFrame:
+    """Every row with its `copy` number and `pool`, pool by pool. A repeated row travels at most once to each pool."""
+    total, rows, ids = texts.agg(F.sum(F.octet_length("text") + 1), F.count("*"), F.count_distinct("doc_id")).first()
+    pools = F.lit(math.ceil((total or 1) / pool_bytes)).cast("long")
+    counted = texts.groupBy("doc_id", "text").count() if ids < rows else texts.withColumn("count", F.lit(1))
+    dealt = counted.withColumn("first", F.explode(F.sequence(F.lit(0), F.least("count", pools) - 1)))
+    placed = dealt.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text") % pools + F.col("first"), pools))
+    ordered = placed.repartition("pool").sortWithinPartitions("pool", "doc_id", "text")
+    copy = F.explode(F.sequence("first", F.col("count") - 1, pools))
+    return ordered.select("pool", "doc_id", "text", copy.alias("copy"))
 
 
 def pack(
@@ -153,9 +169,9 @@ def pack(
 ) -> DataFrame:
     """Tokenize documents and place every id in exactly one piece of a sequence.
 
-    A null or empty text is just the end id. Each row is packed, so a repeated row gives its pieces again, and a
-    null `doc_id` stays null. Other columns are ignored, and no rows give no pieces. The result does not depend on
-    how the input is partitioned.
+    A null or empty text is just the end id. Each row is packed, so a repeated row gives its pieces again under the
+    next `copy` number, and a null `doc_id` stays null. Other columns are ignored, and no rows give no pieces. The
+    result does not depend on how the input is partitioned.
 
     Args:
         tiers: The context sizes.
@@ -164,17 +180,14 @@ def pack(
 
     Returns:
         A row per piece: `doc_id`, `start` and `length` in the document, `doc_tokens`, `sequence_id`, `offset` in the
-        sequence, the sequence's `tier`, `step` and `rank`, and the `ids` as little-endian unsigned 32-bit integers.
-        Sequences and steps are numbered consecutively within a pool.
+        sequence, `copy` (from 0 among rows of equal id and text), the sequence's `tier`, `step` and `rank`, and the
+        `ids` as little-endian unsigned 32-bit integers. Sequences and steps are numbered consecutively within a pool.
     """
     if not tiers or min(tiers) < 1 or ranks < 1:
         raise ValueError("tiers and ranks must be positive")
-    texts = texts_of(docs)
-    total = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(total / pool_bytes))))
     encoder = share_encoder(docs.sparkSession, tokenizer_path, end_id)
     work = partial(_pack_pools, encoder, sorted(set(tiers)), ranks, 2 * pool_bytes)
-    return map_batches(pooled.repartition("pool").sortWithinPartitions("pool", "doc_id", "text"), work, _PIECES)
+    return map_batches(_pooled(texts_of(docs), pool_bytes), work, _PIECES)
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
