@@ -4,7 +4,7 @@
 2. The number of cells to visit is the least that reaches the target recall, both on the true links of some test
    queries, which a scan of all nodes finds, and on made-up neighbours that lie exactly at the threshold.
 3. Cells are laid out on pages of bounded size, a crowded cell on several. A node travels once to each page that has
-   some of its cells, and a page with many visitors is copied to several tasks.
+   some of its cells, so pages are as large as memory allows. Each is copied to the tasks that share its visitors.
 4. A task multiplies each cell's visitors with its members. It reports a count of links per node and a spanning forest
    of them, so that even a large group of copies gives no more rows than visits.
 
@@ -34,6 +34,9 @@ from tunetable.session import shuffle_partitions
 # The grid, whose counts per cell are collected and broadcast, has at most the square of this many cells.
 MAX_CODEWORDS = 2048
 
+# The most components of all members of a page, which bounds a task's memory however long the vectors are.
+PAGE_VALUES = 1 << 21
+
 _ROWS_AT_ONCE = 512
 _FINDINGS = pa.schema([("node", pa.int64()), ("links", pa.int64()), ("root", pa.int64())])
 _FINDINGS_DDL = "node long, links long, root long"
@@ -49,7 +52,7 @@ class Search:
         sample_rows: The most vectors that the codebooks are fitted on.
         test_queries: How many of those are compared with all vectors to measure the recall.
         cell_rows: The mean number of vectors in a cell.
-        page_rows: The members of a page. A task holds one page and four times as many visitors.
+        page_rows: The most members of a page. A task holds one page, and visitors of twice the size of a full one.
     """
 
     threshold: float = 0.9
@@ -57,7 +60,7 @@ class Search:
     sample_rows: int = 20_000
     test_queries: int = 1000
     cell_rows: int = 32
-    page_rows: int = 4096
+    page_rows: int = 32_768
     seed: int = 0
 
 
@@ -171,9 +174,13 @@ class _Pages:
         return visitors[starts], pages[starts], pa.ListArray.from_arrays(offsets, np.repeat(shelves, spread))
 
 
-def _count_visitors(pages: Broadcast, batches: Batches) -> Batches:
+def _weigh_visitors(pages: Broadcast, batches: Batches) -> Batches:
+    """The `load` that visitors bring to each page: their components and the shelves they ask for."""
     for batch in _small_batches(batches):
-        yield pa.record_batch(list(np.unique(pages.value.visits(batch)[1], return_counts=True)), ["page", "visitors"])
+        _, visited, shelves = pages.value.visits(batch)
+        numbers, places = np.unique(visited, return_inverse=True)
+        loads = np.bincount(places, shelves.value_lengths().to_numpy() + pages.value.fitted.index.dimensions)
+        yield pa.record_batch({"page": numbers, "load": loads.astype(np.int64)})
 
 
 def _send_to_pages(pages: Broadcast, batches: Batches) -> Batches:
@@ -204,12 +211,17 @@ def _compare_page(threshold: float, rows: pa.Table) -> pa.Table:
     order = np.argsort(lists.flatten().to_numpy(), kind="stable")
     visited, visitors = lists.flatten().to_numpy()[order], lists.value_parent_indices().to_numpy()[order]
     homes = np.where(lists.is_null().to_numpy(zero_copy_only=False), rows["shelf"].to_numpy(), -1)
+    by_home = np.argsort(homes, kind="stable")
+    shelves, firsts, visits = np.unique(visited, return_index=True, return_counts=True)
+    bounds = (np.searchsorted(homes[by_home], shelves, side) for side in ("left", "right"))
     findings = [np.zeros((3, 0), np.int64)]
-    for shelf, first, count in zip(*np.unique(visited, return_index=True, return_counts=True)):
-        members = np.flatnonzero(homes == shelf)
-        for start in range(first, first + count, _ROWS_AT_ONCE):
-            asking = visitors[start : min(start + _ROWS_AT_ONCE, first + count)]
-            linked = (units[asking] @ units[members].T >= threshold) & (nodes[asking, None] < nodes[members])
+    for first, count, low, high in zip(firsts, visits, *bounds):
+        members = by_home[low:high]
+        columns = units[members].T
+        at_once = max(PAGE_VALUES // max(columns.shape), 1)
+        for start in range(first, first + count, at_once):
+            asking = visitors[start : min(start + at_once, first + count)]
+            linked = (units[asking] @ columns >= threshold) & (nodes[asking, None] < nodes[members])
             linked &= _apart(balls[asking], balls[members])
             if linked.any():
                 counts = linked @ copies[members], copies[asking] @ linked
@@ -227,10 +239,15 @@ def _findings(nodes: DataFrame, count: int, search: Search) -> DataFrame:
     indexed = checkpoint(map_batches(spread, partial(_shelve, context.broadcast(fitted)), columns))
     sizes = indexed.groupBy("shelf").count().toArrow()
     before = np.bincount(sizes["shelf"].to_numpy() + 1, sizes["count"].to_numpy(), 2 * fitted.index.size**2 + 1)
-    pages = context.broadcast(_Pages(fitted, before.cumsum().astype(np.int64), search.page_rows))
 
-    visitors = map_batches(indexed, partial(_count_visitors, pages), "page long, visitors long")
-    crowds = visitors.groupBy("page").agg(F.ceil(F.sum("visitors") / (4 * search.page_rows)).alias("tasks"))
+    # Rows that do not fill a page per core are cut into a square of tiles, which copies the fewest vectors.
+    side = math.ceil(math.sqrt(2 * context.defaultParallelism))
+    full_page = max(min(search.page_rows, PAGE_VALUES // fitted.index.dimensions), 1)
+    page_rows = min(full_page, math.ceil(count / side))
+    pages = context.broadcast(_Pages(fitted, before.cumsum().astype(np.int64), page_rows))
+    loads = map_batches(indexed, partial(_weigh_visitors, pages), "page long, load long")
+    sharing = F.greatest(F.sum("load") / (2 * full_page * fitted.index.dimensions), F.lit(side**2 * page_rows // count))
+    crowds = loads.groupBy("page").agg(F.ceil(sharing).alias("tasks"))
     sent = map_batches(indexed, partial(_send_to_pages, pages), f"{columns}, page long, shelves array<int>")
     everywhere, somewhere = F.sequence(F.lit(0), F.col("tasks") - 1), F.array(F.pmod(F.xxhash64("node"), "tasks"))
     dealt = attach(sent, checkpoint(crowds), "page").withColumn(

@@ -54,6 +54,10 @@ class MultiIndex:
     def size(self) -> int:
         return len(self.first)
 
+    @property
+    def dimensions(self) -> int:
+        return self.first.shape[1] + self.second.shape[1]
+
     def _half_distances(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         first, second = np.split(units, [self.first.shape[1]], axis=1)
         return _distances(first, self.first), _distances(second, self.second)
