@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
 import itertools
+import json
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -134,3 +136,26 @@ def assert_matches_sql(rows: DataFrame, data_dir: str, statement: str) -> None:
     found, wanted = rows.schema.simpleString(), from_arrow_schema(expected.schema).simpleString()
     assert found == wanted, f"{found} != {wanted}"
     assert_same_rows(records(rows), expected.to_pylist())
+
+
+@contextmanager
+def shuffled(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """Yield a counter that gets the `rows` and `bytes` shuffled in the block, from an event log in an empty folder."""
+    context, jvm, totals = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm, Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield totals
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (folder / "events").read_text().splitlines():
+        if line.startswith('{"Event":"SparkListenerTaskEnd"') and (metrics := json.loads(line).get("Task Metrics")):
+            written = metrics["Shuffle Write Metrics"]
+            totals.update(rows=written["Shuffle Records Written"], bytes=written["Shuffle Bytes Written"])

@@ -1,18 +1,16 @@
 """Vectors for tracks, and scenes of artists, learned from what is listed near what.
 
 Both come from the leading singular vectors of a matrix of items and the contexts that hold them, found by subspace
-iteration (Halko, Martinsson and Tropp, 2011). A step sums the items' vectors per context and those sums per item. Sums
-are combined in each task before the shuffle, so a hit or a huge playlist is handled exactly and like any other, and no
-pair of items is ever formed.
+iteration. Every listing counts, also of a hit or in a huge playlist, and no pair of items is ever formed.
 """
 
-import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetable.operators.joins import lookup
 from tunetable.operators.ordering import ordered_groups, single_window
+from tunetable.operators.subspace import unit_vectors
 from tunetable.plans.learning.estimators import k_means
 from tunetable.sources.scratch import materialize, staging
 from tunetable.sources.tables import Catalog
@@ -22,46 +20,6 @@ from tunetable.sources.tables import Catalog
 STEPS = (2, 2, 2)
 
 
-def _weighted_cells(occurrences: DataFrame) -> DataFrame:
-    """The distinct `item` and `context`, with a `weight` that damps common items and large contexts."""
-    cells = occurrences.select("item", "context").distinct()
-    contexts = cells.groupBy("item").agg(F.count("*").alias("contexts"))
-    items = cells.groupBy("context").agg(F.count("*").alias("items"))
-    counted = lookup(lookup(cells, contexts, "item"), items, "context")
-    return counted.selectExpr("item", "context", "pow(double(contexts) * items, -0.25) AS weight")
-
-
-def _weighted_sum(dimensions: int) -> Column:
-    return F.expr(f"array({', '.join(f'sum(weight * vector[{axis}])' for axis in range(dimensions))}) AS vector")
-
-
-def _orthogonal(vectors: DataFrame, dimensions: int) -> DataFrame:
-    """The same subspace with orthonormal axes, through the square matrix of the axes' dot products."""
-    products = vectors.select("vector", F.posexplode("vector").alias("axis", "weight")).groupBy("axis")
-    strengths, axes = np.linalg.eigh([row for _, row in sorted(products.agg(_weighted_sum(dimensions)).collect())])
-    usable = strengths > 1e-12 * strengths.max()
-    matrix = axes[:, usable] / np.sqrt(strengths[usable]) @ axes[:, usable].T
-    rows = F.from_json(F.lit(str(matrix.tolist())), "array<array<double>>")
-    dot_product = " + ".join(f"row[{axis}] * vector[{axis}]" for axis in range(dimensions))
-    return vectors.withColumn("matrix", rows).selectExpr("item", f"transform(matrix, row -> {dot_product}) AS vector")
-
-
-def _unit_vectors(occurrences: DataFrame, dimensions: int, seed: int) -> DataFrame:
-    """From rows of `item` and `context`, each item's `vector` of length 1."""
-    with staging(occurrences.sparkSession) as stage:
-        cells = stage(_weighted_cells(occurrences))
-        start = f"transform(sequence(1, {dimensions:d}), axis -> xxhash64({seed:d}, item, axis) / 1e19) AS vector"
-        vectors = cells.select("item").distinct().selectExpr("item", start)
-        for sweep, steps in enumerate(() if cells.isEmpty() else STEPS):
-            vectors = _orthogonal(vectors, dimensions) if sweep else vectors
-            for source, target in [("item", "context"), ("context", "item")] * steps:
-                vectors = lookup(cells, vectors, source).groupBy(target).agg(_weighted_sum(dimensions))
-            vectors = stage(vectors)
-        norm = F.expr("greatest(sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x)), 1e-300)")
-        scaled = vectors.withColumn("norm", norm).selectExpr("item", "transform(vector, x -> float(x / norm))")
-        return materialize(scaled.toDF("item", "vector"))
-
-
 def track_vectors(memberships: DataFrame, dimensions: int = 32, reach: int = 25, seed: int = 0) -> DataFrame:
     """An `embedding` of length 1 for every listed track. Tracks with like neighbours have a high dot product.
 
@@ -70,10 +28,15 @@ def track_vectors(memberships: DataFrame, dimensions: int = 32, reach: int = 25,
     """
     rows = memberships.select("playlist_id", "track_id", "position", "added_at")
     placed = ordered_groups(rows, ["playlist_id"], ["position", "added_at", "track_id"]).row_number("place").rows
+    long = rows.groupBy("playlist_id").count().where(F.col("count") > reach).toDF("long_id", "size")
+    # The two windows of a playlist of at most `reach` tracks are equal, so one of them stands for both.
+    placed = placed.join(long, F.col("playlist_id") == F.col("long_id"), "left")
+    placed = placed.withColumn("copies", F.expr("if(size IS NULL AND playlist_id IS NOT NULL, 2, 1)"))
     own = f"(place - 1) div {reach:d}"
-    contexts = f"array(xxhash64(playlist_id, {own}), xxhash64(playlist_id, {own} + 1))"
-    windows = placed.selectExpr("track_id AS item", f"explode({contexts}) AS context")
-    vectors = _unit_vectors(windows, dimensions, seed).selectExpr("item AS track_id", "vector AS embedding")
+    contexts = f"slice(array(xxhash64(playlist_id, {own}), xxhash64(playlist_id, {own} + 1)), 1, 3 - copies)"
+    windows = placed.selectExpr("track_id AS item", f"explode({contexts}) AS context", "copies")
+    with staging(memberships.sparkSession) as stage:
+        vectors = unit_vectors(stage(windows), dimensions, STEPS, seed).toDF("track_id", "embedding")
     return memberships.groupBy("track_id").agg(F.count("*").alias("playlist_count")).join(vectors, "track_id")
 
 
@@ -87,7 +50,8 @@ def artist_scenes(catalog: Catalog, scenes: int = 16, dimensions: int = 16, seed
     credits = catalog.track_artists.selectExpr("track_id", "artist_id AS item").join(artists, "item", "left_semi")
     listings = catalog.playlist_tracks.join(credits, "track_id").selectExpr("item", "playlist_id AS context")
     listings = materialize(listings.distinct())
-    vectors = _unit_vectors(listings, dimensions, seed)
+    cells = listings.selectExpr("item", "nvl2(context, xxhash64(context), NULL) AS context", "1 AS copies")
+    vectors = unit_vectors(cells, dimensions, STEPS, seed)
     # A seed fixes the starting centres only if the points always lie in the same partitions and order.
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     points = vectors.repartition(cores, "item").sortWithinPartitions("item")
