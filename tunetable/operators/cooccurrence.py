@@ -9,24 +9,36 @@ it.
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetable.functions.arrays import collect_in_order, or_empty
 from tunetable.operators.joins import join_in_blocks, lookup, union_all
-from tunetable.operators.ordering import top_per_group
+from tunetable.operators.ordering import ordered_groups, top_per_group
 from tunetable.operators.skew import GROUP_ROWS, large_groups, pairing_limit
 from tunetable.operators.tiles import compare_in_tiles, overlaps
-from tunetable.sources.scratch import materialize
+from tunetable.session import tasks_for
+from tunetable.sources.scratch import materialize, ship_package
 
 # This bounds an item's list. In any further large groups the item is paired like in small ones.
 GROUPS_SET_ASIDE = 1024
 
+# A task counts about this many meetings of two items at once, and takes a few such blocks.
+MEETINGS_PER_BLOCK = 1_000_000
+BLOCKS_PER_TASK = 8
 
-def _set_aside(members: DataFrame) -> DataFrame | None:
+# An item in more groups than this many times the pairing limit has its partners dealt over several blocks.
+HOT_ITEM_FACTOR = 10
+
+
+def _large(members: DataFrame) -> DataFrame | None:
+    return large_groups(members, ["group"], pairing_limit(members.sparkSession))
+
+
+def _set_aside(members: DataFrame, large: DataFrame | None) -> DataFrame | None:
     """Per `item` in a large group, the array `aside` of those groups, largest first; None if no group is large."""
-    large = large_groups(members, ["group"], pairing_limit(members.sparkSession))
     if large is None:
         return None
     order = [F.desc(GROUP_ROWS), "group"]
@@ -58,6 +70,113 @@ def _met_pairs(members: DataFrame, aside: DataFrame | None) -> DataFrame:
     )
 
 
+def _member_lists(members: DataFrame, large: DataFrame | None, aside: DataFrame | None) -> DataFrame:
+    """Per `group`, its members as arrays of `partners`, apart by whether the group `is_aside` for them.
+
+    `marks` gives those partners' set-aside groups as sparse bitmaps: a `word` has its index in the upper 32 bits and
+    a bit for each group in the lower ones. A large group has several rows.
+    """
+    if large is None:
+        item_type = members.schema["item"].dataType.simpleString()
+        no_marks = F.array().cast(f"array<struct<item: {item_type}, word: bigint>>")
+        lists = members.groupBy("group").agg(F.collect_list("item").alias("partners"))
+        return lists.withColumns({"marks": no_marks, "is_aside": F.lit(False), "is_large": F.lit(False)})
+    numbers = ordered_groups(large, [], [F.desc(GROUP_ROWS), "group"]).row_number("number").rows
+    bitmaps = (
+        aside.selectExpr("item", "explode(aside) AS group")
+        .join(numbers, "group")
+        .groupBy("item", F.expr("shiftleft(number div 32, 32) AS index"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(number % 32))) AS bits"))
+        .groupBy("item")
+        .agg(F.expr("collect_list(struct(item, index | bits AS word)) AS marks"))
+    )
+    piece = F.pmod(F.xxhash64("item"), F.ceil(F.col(GROUP_ROWS) / pairing_limit(members.sparkSession)))
+    return (
+        lookup(members, aside.join(bitmaps, "item"), "item", "left")
+        .join(large, "group", "left")
+        .groupBy("group", F.array_contains(or_empty("aside"), F.col("group")).alias("is_aside"), piece.alias("piece"))
+        .agg(F.collect_list("item").alias("partners"), F.flatten(F.collect_list("marks")).alias("marks"))
+        .selectExpr("group", "partners", "marks", "is_aside", "piece IS NOT NULL AS is_large")
+    )
+
+
+def _common_bits(owners: np.ndarray, words: np.ndarray, items: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For pairs of items numbered from 0, the bits set in both of their sparse bitmaps. A word may be repeated."""
+    keys, firsts = np.unique(owners << 32 | words >> 32, return_index=True)
+    bits = words[firsts] & 0xFFFFFFFF
+    lengths = np.bincount(keys >> 32, minlength=items)
+    starts, common = np.cumsum(lengths) - lengths, np.zeros(len(a), np.int64)
+    pairs = np.flatnonzero((lengths[a] > 0) & (lengths[b] > 0))
+    shorter = np.where(lengths[a[pairs]] < lengths[b[pairs]], a[pairs], b[pairs])
+    longer, done = a[pairs] + b[pairs] - shorter, 0
+    while len(pairs):
+        own = starts[shorter] + done
+        wanted = longer << 32 | keys[own] & 0xFFFFFFFF
+        other = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
+        common[pairs] += np.bitwise_count(bits[own] & bits[other]) * (keys[other] == wanted)
+        done += 1
+        more = lengths[shorter] > done
+        pairs, shorter, longer = pairs[more], shorter[more], longer[more]
+    return common
+
+
+def _best_in_block(limit: int, rows: pa.Table) -> pa.Table:
+    partners, marks = rows["partners"].combine_chunks(), rows["marks"].combine_chunks().flatten()
+    named = pa.chunked_array([*rows["item"].chunks, marks.field("item"), partners.flatten()])
+    numbers, names = pd.factorize(named.to_numpy(), sort=True)
+    asking, owners, met = np.split(numbers, [len(rows), len(rows) + len(marks)])
+    asking = np.repeat(asking, partners.value_lengths().to_numpy())
+    pairs, shared = np.unique((asking << 32 | met)[asking != met], return_counts=True)
+    item, partner = pairs >> 32, pairs & 0xFFFFFFFF
+    shared += _common_bits(owners, marks.field("word").to_numpy(), len(names), item, partner)
+    # The pairs are in the order of item and partner, which a stable sort keeps among equal counts.
+    order = np.argsort((item << 32) - shared, kind="stable")
+    sizes = np.bincount(item)
+    best = order[np.arange(len(item)) - (np.cumsum(sizes) - sizes)[item] < limit]
+    names = pa.array(names, named.type)
+    return pa.table({"item": names.take(item[best]), "partner": names.take(partner[best]), "shared": shared[best]})
+
+
+def _best_met(lists: DataFrame, limit: int) -> DataFrame:
+    """At least the `limit` best of the partners that each `item` meets, with all groups `shared`, set aside or not.
+
+    An item is sent the member lists of its groups and counts them in a task, so no pair is ever a row in a shuffle.
+    """
+    spark = lists.sparkSession
+    ship_package(spark)
+    sizes = lists.selectExpr("group", "size(partners) AS size", "if(is_aside, size(partners), 0) AS aside")
+    loads = sizes.groupBy("group").agg(F.expr("sum(size) * sum(size) - sum(aside) * sum(aside) AS meetings"))
+    tasks = tasks_for(spark, loads.agg(F.sum("meetings")).first()[0] or 0, MEETINGS_PER_BLOCK * BLOCKS_PER_TASK)
+
+    asking = lists.selectExpr("group", "is_aside", "explode(partners) AS item")
+    met_by = "explode(if(is_large AND NOT is_aside, array(false, true), array(false))) AS is_aside"
+    offered = lists.selectExpr("group", "partners", "marks", met_by)
+    meetings = join_in_blocks(asking, offered, ["group", "is_aside"], tasks).withColumn("share", F.lit(0))
+    hot_limit = HOT_ITEM_FACTOR * pairing_limit(spark)
+    hot = large_groups(asking, ["item"], hot_limit)
+    if hot is not None:
+        met_shares = "array_distinct(transform(partners, partner -> pmod(xxhash64(partner), shares)))"
+        in_share = {
+            "partners": "partner -> pmod(xxhash64(partner), shares) = share",
+            "marks": "mark -> mark.item = item OR pmod(xxhash64(mark.item), shares) = share",
+        }
+        own = {name: F.expr(f"if(shares = 1, {name}, filter({name}, {test}))") for name, test in in_share.items()}
+        meetings = (
+            meetings.join(hot, "item", "left")
+            .withColumn("shares", F.coalesce(F.ceil(F.col(GROUP_ROWS) / hot_limit), F.lit(1)))
+            .withColumn("share", F.expr(f"explode(if(shares = 1, array(0L), {met_shares}))"))
+            .withColumns(own)
+        )
+
+    def best_in_block(rows: pa.Table) -> pa.Table:
+        return _best_in_block(limit, rows)
+
+    block = F.pmod(F.xxhash64("item", "share"), tasks * BLOCKS_PER_TASK).alias("block")
+    blocks = meetings.select(block, "item", "partners", "marks").repartition(tasks, "block").groupBy("block")
+    item_type = asking.schema["item"].dataType.simpleString()
+    return blocks.applyInArrow(best_in_block, f"item {item_type}, partner {item_type}, shared bigint")
+
+
 def _best_in_tile(limit: int, classes: pa.Table, candidates: pa.Table) -> pa.Table:
     candidates = candidates.sort_by("partner")
     shared = overlaps(classes, candidates)
@@ -111,13 +230,15 @@ def top_partners(members: DataFrame, limit: int) -> DataFrame:
     def best(candidates: DataFrame) -> DataFrame:
         return top_per_group(candidates, ["item"], [F.desc("shared"), "partner"], limit, "rank")
 
-    aside = _set_aside(members)
-    pairs = _met_pairs(members, aside)
-    met = best(pairs.selectExpr("stack(2, a, b, b, a) AS (item, partner)", "met + unmet AS shared"))
+    large = _large(members)
+    aside = _set_aside(members, large)
+    met = _best_met(materialize(_member_lists(members, large, aside)), limit)
     if aside is None:
-        return met
+        return best(met)
     unmet = _best_in_large_groups(aside, limit + 1).where("item != partner")
-    return best(met.drop("rank").unionByName(unmet).groupBy("item", "partner").agg(F.max("shared").alias("shared")))
+    # An item has few candidates left, so one shuffle serves both to merge and to rank them.
+    candidates = met.unionByName(unmet).repartition("item")
+    return best(candidates.groupBy("item", "partner").agg(F.max("shared").alias("shared")))
 
 
 def _first_met_in_tile(asking: pa.Table, others: pa.Table) -> pa.Table:
@@ -131,7 +252,7 @@ def partner_counts(members: DataFrame) -> DataFrame:
     A partner is counted in the largest set-aside group that it shares. Within a group, only the larger groups of its
     members matter for that, so members that agree in those are one class.
     """
-    aside = _set_aside(members)
+    aside = _set_aside(members, _large(members))
     terms = [_met_pairs(members, aside).where("unmet = 0").selectExpr("explode(array(a, b)) AS item", "1L AS term")]
     if aside is not None:
         seats = aside.select("*", F.posexplode("aside").alias("larger", "group")).selectExpr(

@@ -25,7 +25,7 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str =
     return rows.join(per_key.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
-def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
     """An inner many-to-many join in which the work of a large key is shared out.
 
     Spark sizes tasks by the bytes that enter a join, and so misses keys that produce far more than they read.
@@ -41,7 +41,8 @@ def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
         right = right.join(large, on, "left").withColumn(_BLOCK, F.explode(F.sequence(F.lit(0), blocks - 1)))
         on = [*keys, _BLOCK]
     # A fixed number of partitions keeps Spark from merging them on the grounds that the inputs are small.
-    left, right = (side.drop(GROUP_ROWS).repartition(shuffle_partitions(spark), *on) for side in (left, right))
+    tasks = tasks or shuffle_partitions(spark)
+    left, right = (side.drop(GROUP_ROWS).repartition(tasks, *on) for side in (left, right))
     return left.join(right, on).drop(_BLOCK)
 
 

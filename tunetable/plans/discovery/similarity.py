@@ -1,6 +1,6 @@
 """Tracks that are listed together or sound alike, and playlists that hold the same tracks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetable.operators.cooccurrence import top_partners
@@ -16,15 +16,34 @@ from tunetable.sources.scratch import materialize
 TEMPO_SCALE = 200
 
 
+def numbered_tracks(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listed tracks with their `playlists` and a number `item`, and the memberships as `item` and `group`.
+
+    The numbers order the tracks by their playlists and then by id. That is how ties are broken, so a pair of tracks
+    can be two numbers and nothing else. `playlists_of` and `id_order_of` take a number apart.
+    """
+    counts = memberships.groupBy("track_id").agg(F.count("*").alias("playlists"))
+    placed = ordered_groups(counts, [], ["track_id"]).row_number("place").rows
+    tracks = materialize(placed.selectExpr("track_id", "playlists", "shiftleft(playlists, 32) + place AS item"))
+    return tracks, materialize(memberships.join(tracks, "track_id").selectExpr("item", "playlist_id AS group"))
+
+
+def playlists_of(item: str) -> Column:
+    """The number of playlists that hold a numbered track."""
+    return F.shiftright(item, 32)
+
+
+def id_order_of(item: str) -> Column:
+    """The place of a numbered track in the order of ids."""
+    return F.col(item).bitwiseAND(0xFFFFFFFF)
+
+
 def related_tracks(memberships: DataFrame, limit: int = 10) -> DataFrame:
     """For each track, those in the most playlists with it. On a tie the rarer track wins, as it says more.
 
     `similarity` is the cosine of the two tracks' sets of playlists, and `playlists` counts the track's own.
     """
-    counts = memberships.groupBy("track_id").agg(F.count("*").alias("playlists"))
-    # Numbering the tracks in tie-break order lets the pairs be two numbers and nothing else.
-    tracks = materialize(ordered_groups(counts, [], ["playlists", "track_id"]).row_number("item").rows)
-    members = materialize(memberships.join(tracks, "track_id").selectExpr("item", "playlist_id AS group"))
+    tracks, members = numbered_tracks(memberships)
     return (
         top_partners(members, limit)
         .join(tracks, "item")

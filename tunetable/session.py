@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -64,6 +65,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, load: int, load_per_task: int) -> int:
+    """Enough tasks to keep each to its load, and to use all cores."""
+    return max(spark.sparkContext.defaultParallelism, ceil(load / load_per_task))
+
+
 def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
     """Repartition a scan by `keys` only if it has fewer splits than the cluster has cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
