@@ -3,16 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunetable.operators.joins import lookup
+from tunetable.operators.cooccurrence import top_partners
+from tunetable.operators.joins import lookup, union_all
 from tunetable.operators.ordering import ordered_groups, top_per_group
-from tunetable.plans.discovery.similarity import related_tracks
+from tunetable.operators.skew import large_groups, task_limit
+from tunetable.plans.discovery.similarity import id_order_of, numbered_tracks, playlists_of
 from tunetable.plans.events.filters import PAIR
-from tunetable.session import use_all_cores
+from tunetable.session import tasks_for
 from tunetable.sources.scratch import materialize
 
 # A playlist's range of chart places is spread over rows of this many before it is spelled out.
 PLACES_PER_ROW = 1000
 
+# A task adds up about this many votes, which it can do in memory.
+VOTES_PER_TASK = 1_000_000
+
 
 def _best(scored: DataFrame, limit: int) -> DataFrame:
     order = [F.desc("score"), "track_id"]
@@ -45,22 +50,54 @@ def most_listed(history: DataFrame, limit: int = 10) -> DataFrame:
     return _best(_popular_candidates(history, _sizes(history), limit), limit)
 
 
+def _count_votes(ballots: DataFrame, limit: int) -> DataFrame:
+    """Each playlist's best `candidate` tracks. A track also names itself, without a vote, to be ruled out."""
+    named = "inline(arrays_zip(array_append(candidates, own), shared)) AS (candidate, shared)"
+    scored = (
+        ballots.selectExpr("playlist_id", "playlists", named)
+        .groupBy("playlist_id", "candidate")
+        .agg(F.expr("round(sum(shared / playlists), 9) AS score"), F.expr("bool_or(shared IS NULL) AS is_held"))
+        .where("NOT is_held OR playlist_id IS NULL")
+    )
+    return top_per_group(scored, ["playlist_id"], [F.desc("score"), "candidate"], limit, "recommendation_rank")
+
+
+def _best_voted(history: DataFrame, limit: int, neighbours: int) -> DataFrame:
+    """Each playlist's best tracks among those with a vote.
+
+    A track's votes travel to its playlists as one row, and are spelled out only in the task that adds them up. Only
+    a playlist that is too large for a task has its single votes shuffled.
+    """
+    spark = history.sparkSession
+    tracks, members = numbered_tracks(history)
+    votes = materialize(
+        top_partners(members, neighbours)
+        .groupBy("item")
+        .agg(F.collect_list(F.struct(id_order_of("partner").alias("candidate"), "shared")).alias("votes"))
+        .selectExpr("item", "votes.candidate AS candidates", "votes.shared AS shared")
+    )
+    members = members.withColumnRenamed("group", "playlist_id")
+    tasks = tasks_for(spark, members.count() * neighbours, VOTES_PER_TASK)
+
+    def best_of(rows: DataFrame, *keys: str) -> DataFrame:
+        ballots = rows.join(votes, "item").repartition(tasks, *keys)
+        return _count_votes(ballots.withColumns({"own": id_order_of("item"), "playlists": playlists_of("item")}), limit)
+
+    large = large_groups(members, ["playlist_id"], task_limit(spark))
+    parts = [best_of(members if large is None else members.join(large, "playlist_id", "left_anti"), "playlist_id")]
+    if large is not None:
+        parts.append(best_of(members.join(large, "playlist_id", "left_semi"), "playlist_id", "item"))
+    names = tracks.select(id_order_of("item").alias("candidate"), "track_id")
+    return union_all(parts).join(names, "candidate").select("playlist_id", "recommendation_rank", "track_id", "score")
+
+
 def recommend(history: DataFrame, limit: int = 10, neighbours: int = 20) -> DataFrame:
     """For each playlist, `limit` tracks that it lacks, by item-based nearest neighbours (Deshpande and Karypis, 2004).
 
     Each of a playlist's tracks votes for its `neighbours` most related tracks, with the share of its own playlists
     that hold them. Tracks without a vote rank below all others, by how often they are listed.
     """
-    related = related_tracks(history, neighbours)
-    votes = materialize(related.selectExpr("track_id", "related_id", "shared_playlists / playlists AS vote"))
-    scored = (
-        use_all_cores(history.select(*PAIR), *PAIR)
-        .join(votes, "track_id")
-        .groupBy("playlist_id", F.col("related_id").alias("track_id"))
-        .agg(F.round(F.sum("vote"), 9).alias("score"))
-        .join(history, PAIR, "left_anti")
-    )
-    voted = materialize(_best(scored, limit))
+    voted = materialize(_best_voted(history, limit, neighbours))
     filled = voted.where(F.col("recommendation_rank") == limit)
     popular = _popular_candidates(history, _sizes(history).join(filled, "playlist_id", "left_anti"), limit)
     return _best(voted.select(*PAIR, "score").unionByName(popular.join(voted, PAIR, "left_anti")), limit)
