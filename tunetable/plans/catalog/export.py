@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tunetable.functions.arrays import collect_in_order, or_empty
 from tunetable.operators.joins import lookup
 from tunetable.operators.ordering import sliced_groups
+from tunetable.session import tasks_for
 from tunetable.sources.schemas import FEATURE_FILES, PLAYLIST_FILES, Table
 from tunetable.sources.scratch import materialize
 from tunetable.sources.store import Store
@@ -17,6 +18,9 @@ _FILES: dict[Table, tuple[str, str]] = {
     FEATURE_FILES: ("features", "feature_body"),
 }
 
+# A task gathers about this many items with their tracks' details, which it can sort in memory.
+ITEMS_PER_TASK = 200_000
+
 
 def _json(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'"})
@@ -46,38 +50,47 @@ def _track_objects(catalog: Catalog) -> DataFrame:
     return tracks.select(F.col("id").alias("track_id"), F.struct(*fields).alias("track"), "entry")
 
 
-def playlist_bodies(catalog: Catalog) -> DataFrame:
-    """Each playlist as the text of a playlist file and of a feature file, with the stored values unchecked.
-
-    Memberships whose track is missing are left out. As a file holds a whole playlist, so does a row.
-    """
+def _bodies(catalog: Catalog, playlists: DataFrame, *kept: str) -> DataFrame:
+    """The bodies of the catalog's playlists, given as rows whose columns `kept` are passed on."""
+    memberships = catalog.playlist_tracks
     member = F.struct(F.expr("struct(added_at, struct(added_by AS id) AS added_by, track) AS item"), "entry")
     contents = (
-        lookup(catalog.playlist_tracks, _track_objects(catalog), "track_id")
+        lookup(memberships, _track_objects(catalog), "track_id")
+        .repartition(tasks_for(playlists.sparkSession, memberships.count(), ITEMS_PER_TASK), "playlist_id")
         .groupBy(F.col("playlist_id").alias("id"))
         .agg(collect_in_order(member, *map(F.col, ["position", "added_at", "track_id"])).alias("members"))
     )
     lists = {"items": or_empty("members.item"), "audio_features": or_empty(F.array_compact("members.entry"))}
     header = ["id", "name", F.expr("struct(owner AS id) AS owner"), F.col("snapshot").alias("snapshot_id")]
-    playlists = catalog.playlists.join(contents, "id", "left").withColumns(lists)
+    playlists = playlists.join(contents, "id", "left").withColumns(lists)
     return playlists.select(
         F.col("id").alias("playlist_id"),
         F.size("items").cast("bigint").alias("item_count"),
         F.size("audio_features").cast("bigint").alias("feature_count"),
         _json(*header, F.struct("items").alias("tracks")).alias("playlist_body"),
         _json("audio_features").alias("feature_body"),
+        *kept,
     )
 
 
+def playlist_bodies(catalog: Catalog) -> DataFrame:
+    """Each playlist as the text of a playlist file and of a feature file, with the stored values unchecked.
+
+    Memberships whose track is missing are left out. As a file holds a whole playlist, so does a row.
+    """
+    return _bodies(catalog, catalog.playlists)
+
+
 def export(catalog: Catalog, output: Store) -> DataFrame:
     """Publish `playlist_bodies` as the two tables of export files, one run per playlist, and return the bodies.
 
     Both tables appear at once and only when they are complete, so a stopped export leaves nothing to load.
     """
-    bodies = materialize(playlist_bodies(catalog))
-    runs = sliced_groups(bodies.select("playlist_id"), [], ["playlist_id"]).row_number("run_id").rows
+    # The runs are numbered before the bodies exist, so that no body is ever shuffled.
+    runs = sliced_groups(catalog.playlists, [], ["id"]).row_number("run_id").rows
+    bodies = materialize(_bodies(catalog, runs, "run_id"), PLAYLIST_FILES.compression)
     with output.publishing():
         for table, (stem, body) in _FILES.items():
             names = {"file_name": F.format_string(f"{stem}-%d.json", "run_id"), "body": F.col(body)}
-            output.replace(table, bodies.join(runs, "playlist_id").withColumns(names))
-    return bodies
+            output.replace(table, bodies.where("playlist_id IS NOT NULL").withColumns(names))
+    return bodies.drop("run_id")

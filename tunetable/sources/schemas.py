@@ -21,6 +21,7 @@ class Table:
         nulls_overwrite: Whether an update replaces a row as a whole. Otherwise a null keeps the stored value.
         partition: The column that splits the table into folders.
         order: The sort order within a file, if it is not the key.
+        compression: The Parquet codec of the files, if it is not the session's.
     """
 
     name: str
@@ -33,6 +34,7 @@ class Table:
     nulls_overwrite: bool = False
     partition: str | None = None
     order: tuple[str, ...] = ()
+    compression: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -161,7 +163,12 @@ TRACK_ARTISTS = Table(
 # Parents come before their children.
 CATALOG_TABLES = (ARTISTS, ALBUMS, TRACKS, PLAYLISTS, PLAYLIST_TRACKS, AUDIO_FEATURES, TRACK_ARTISTS)
 
-PLAYLIST_FILES = Table("playlist_files", {"run_id": "bigint", "file_name": "string", "body": "string"}, key=("run_id",))
+PLAYLIST_FILES = Table(
+    "playlist_files",
+    {"run_id": "bigint", "file_name": "string", "body": "string"},
+    key=("run_id",),
+    compression="zstd",
+)
 
 FEATURE_FILES = replace(PLAYLIST_FILES, name="feature_files")
 

@@ -43,19 +43,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def _write_and_read(rows: DataFrame, parent: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, parent: str, compression: str | None = None) -> DataFrame:
     path = f"{parent}/step-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and it gives the optimizer the true size
-    of the rows for the joins that follow.
+    of the rows for the joins that follow. `compression` names a Parquet codec other than the session's.
     """
-    return _write_and_read(rows, _application_folder(rows.sparkSession))
+    return _write_and_read(rows, _application_folder(rows.sparkSession), compression)
 
 
 @contextmanager

@@ -263,9 +263,9 @@ class Store:
         path = f"{self.location}/{table.name}/{folder}"
         order = table.order or table.key
         if table.partition is None:
-            (rows.sortWithinPartitions(*order) if order else rows).write.parquet(path)
+            (rows.sortWithinPartitions(*order) if order else rows).write.parquet(path, compression=table.compression)
             return [folder]
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         balanced = rows.hint("rebalance", table.partition).sortWithinPartitions(table.partition, *order)
-        balanced.write.partitionBy(table.partition).parquet(path)
+        balanced.write.partitionBy(table.partition).parquet(path, compression=table.compression)
         return [f"{folder}/{name}" for name in self._files.names(f"{path}/{table.partition}=*")]
