@@ -35,6 +35,8 @@ from tunetable.llm.words import Ragged
 TIERS = (512, 1024, 2048)
 POOL_BYTES = 8 << 20
 
+_PIECES_PER_BATCH = 256
+
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "copy long, tier int, step long, rank int, ids binary"
@@ -144,7 +146,10 @@ def _pack_pools(encoder: Broadcast, tiers: Sequence[int], ranks: int, max_bytes:
                         offset += piece.length
                     sequence += 1
                 step += 1
-            yield _piece_rows(part, tokens, placed)
+            for first in range(0, len(placed), _PIECES_PER_BATCH):
+                yield _piece_rows(part, tokens, placed[first : first + _PIECES_PER_BATCH])
+            # These would otherwise be held while the next part is encoded.
+            del tokens, placed
 
 
 def _pooled(texts: DataFrame, pool_bytes: int) -> DataFrame:

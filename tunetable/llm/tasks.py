@@ -1,7 +1,10 @@
 """Running NumPy code in Spark tasks: on pieces of bounded size, with this package and the shared files in reach."""
 
+import ctypes
 import re
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -26,6 +29,9 @@ _SETTINGS = RUNTIME_SETTINGS | {"spark.sql.execution.arrow.maxBytesPerBatch": "4
 # Spark otherwise keeps shuffle files until it happens to collect garbage.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Only the GNU C library has this call.
+_TRIM_HEAP = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Let the executors import this library, and have them receive texts in small batches."""
@@ -33,10 +39,22 @@ def prepare(spark: SparkSession) -> SparkSession:
     return configure(spark, _SETTINGS)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and NumPy otherwise each keep theirs, and cannot use the other's."""
+    pa.default_memory_pool().release_unused()
+    if _TRIM_HEAP:
+        _TRIM_HEAP(ctypes.c_size_t(0))
+
+
+def _run_and_release(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    yield from function(batches)
+    release_memory()
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """`mapInArrow` with a function of this library."""
+    """`mapInArrow` with a function of this library. A Python worker outlives its task, so it is left small."""
     prepare(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(partial(_run_and_release, function), schema)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

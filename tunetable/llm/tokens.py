@@ -11,8 +11,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tunetable.llm.tasks import prepare, text_chunks
-from tunetable.llm.words import Ragged, spans
+from tunetable.llm.tasks import prepare, release_memory, text_chunks
+from tunetable.llm.words import Ragged
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
@@ -23,6 +23,10 @@ CACHE_BYTES = 64 << 20
 _CHUNK_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
 
+# The cache grows by segments of at least this size, so that adding words never copies it.
+_SEGMENT_BYTES = 1 << 20
+_CACHE = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())})
+
 # Words between all kinds of white space, to see whether a tokenizer encodes them as it does each one alone.
 _PROBE = " New York's  a\tb\nc\x0bd\x0ce\r\n(1 2), é of the ́ 中 文 . "
 
@@ -54,11 +58,15 @@ class TokenEncoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The unsigned 32-bit ids of each of some non-null texts. An empty text has only the end id."""
-        encode = self._by_words if self.splits_at_white_space else self._whole
-        parts = [encode(chunk) for chunk in text_chunks(texts, _CHUNK_BYTES)]
-        sizes = np.concatenate([part.sizes for part in parts])
-        ids = np.concatenate([np.insert(part.values, part.offsets[1:], self.end_id) for part in parts])
-        return Ragged(ids, sizes + 1)
+        parts = []
+        for chunk in text_chunks(texts, _CHUNK_BYTES):
+            parts.append(self._with_ends(chunk))
+            release_memory()
+        return Ragged(np.concatenate([part.values for part in parts]), np.concatenate([part.sizes for part in parts]))
+
+    def _with_ends(self, texts: pa.Array) -> Ragged:
+        ids = self._by_words(texts) if self.splits_at_white_space else self._whole(texts)
+        return Ragged(np.insert(ids.values, ids.offsets[1:], self.end_id), ids.sizes + 1)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -68,44 +76,47 @@ class TokenEncoder:
         return Ragged(np.concatenate(encoded), np.array([len(ids) for ids in encoded]))
 
     def _by_words(self, texts: pa.Array) -> Ragged:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        entries = Ragged(self._entries(words.dictionary)[words.indices.to_numpy()], split.value_lengths().to_numpy())
-        starts = self._offsets[entries.values]
-        sizes = self._offsets[entries.values + 1] - starts
-        return Ragged(self._word_ids[spans(starts, sizes)], entries.reduce(np.add, sizes))
+        words, firsts = _numbered_words(texts)
+        ids = self._look_up(words.dictionary).take(words.indices)
+        return Ragged(ids.values.to_numpy(), np.diff(ids.offsets.take(firsts).to_numpy().astype(np.int64)))
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._word_ids = np.zeros(0, "<u4")
-        self._offsets = np.zeros(1, np.int32)
+        self._segments: list[pa.RecordBatch] = []
 
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """The place of each distinct word in the cache, to which the new ones are added."""
-        if self._words.nbytes + self._word_ids.nbytes > self.cache_bytes:
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each distinct word. Words that are not in the cache yet are added to it."""
+        if sum(segment.nbytes for segment in self._segments) > self.cache_bytes:
             self._forget()
-        asked = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked >= 0)
-        entries = np.full(len(words), -1)
-        entries[asked[known]] = known
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._words) + np.arange(len(new))
-        self._learn(words.take(new))
-        return entries
-
-    def _learn(self, words: pa.Array) -> None:
-        ids, offsets = [self._word_ids], [self._offsets]
+        known, ids = self._recall(words)
+        new = np.delete(np.arange(len(words), dtype=np.int32), known)
+        ids.append(self._learn(words.take(new)))
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([known, new])))
+
+    def _recall(self, words: pa.Array) -> tuple[np.ndarray, list[pa.ListArray]]:
+        """The places among `words` of those in the cache, and their ids in the same order."""
+        cache = pa.Table.from_batches(self._segments, _CACHE)
+        places = pc.index_in(cache["word"], value_set=words)
+        return places.drop_null().to_numpy(), cache["ids"].filter(places.is_valid()).chunks
+
+    def _learn(self, words: pa.Array) -> pa.ListArray:
+        """Encode words, add them to the cache and return their ids."""
+        ids, offsets = [np.zeros(0, "<u4")], [np.zeros(1, np.int32)]
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL].to_pylist()
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, "<u4"))
             sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
             offsets.append(offsets[-1][-1] + np.cumsum(sizes, dtype=np.int32))
-        self._words, self._word_ids, self._offsets = (
-            pa.concat_arrays([self._words, words]),
-            np.concatenate(ids),
-            np.concatenate(offsets),
-        )
+        learned = pa.ListArray.from_arrays(np.concatenate(offsets), np.concatenate(ids))
+        short = [self._segments.pop()] if self._segments and self._segments[-1].nbytes < _SEGMENT_BYTES else []
+        self._segments.append(pa.concat_batches([*short, pa.record_batch([words, learned], schema=_CACHE)]))
+        return learned
+
+
+def _numbered_words(texts: pa.Array) -> tuple[pa.DictionaryArray, pa.Array]:
+    """The words of all texts in a row, and where each text's words start and the last one's end."""
+    split = pc.ascii_split_whitespace(texts)
+    return split.flatten().dictionary_encode(), split.offsets
 
 
 def share_encoder(spark: SparkSession, tokenizer_path: str | None, end_id: int) -> Broadcast:
