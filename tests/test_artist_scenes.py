@@ -1,9 +1,13 @@
 """Finding the scenes of artists shuffles the listings a few times, and not in every step."""
 
+from hashlib import sha256
+from unittest.mock import patch
+
 import numpy as np
+import pytest
 
 from tests.support import catalog_of, shuffled, tuples
-from tunetable.plans.learning import embeddings
+from tunetable.plans.learning import embeddings, queries
 from tunetable.session import session_settings
 
 
@@ -21,3 +25,36 @@ def test_listings_are_not_shuffled_in_every_step(spark, tmp_path):
         scenes = tuples(embeddings.artist_scenes(catalog, scenes=2), "artist_id", "community")
     assert len({(key[0], scene) for key, scene in scenes}) == 2 == len({scene for _, scene in scenes})
     assert 0 < moved["rows"] < 4 * len(listed)
+
+
+def test_scenes_and_their_cohesion_share_one_join_of_the_listings(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    pairs = [(f"{scene}{n}", f"{scene}{n}") for scene in "ab" for n in range(100)]
+    listed = [
+        (sha256(f"{scene}{number}".encode()).hexdigest(), f"{scene}{n}")
+        for scene in "ab"
+        for number in range(200)
+        for n in rng.choice(100, 50, replace=False)
+    ]
+    catalog = catalog_of(spark, artists=pairs, track_artists=pairs, playlist_tracks=listed)
+    with (
+        patch.object(queries, "read_catalog", return_value=catalog),
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        shuffled(spark, tmp_path) as moved,
+    ):
+        scenes = tuples(queries.artist_communities(spark, "unused", scenes=2), "artist_id", "community")
+    assert len({(key[0], scene) for key, scene in scenes}) == 2 == len({scene for _, scene in scenes})
+    assert 0 < moved["rows"] < 4 * len(listed)
+
+
+def test_leaders_count_playlists_and_cohesion_counts_each_credit_of_a_listing_once(spark):
+    catalog = catalog_of(
+        spark,
+        artists=[("a", "A"), ("b", "B")],
+        track_artists=[("a1", "a"), ("a1", "a"), ("a2", "a"), ("b1", "b"), ("b1", "unknown")],
+        playlist_tracks=[("p", "a1"), ("p", "a2"), ("p", "a2"), ("p", "b1"), (None, "b1")],
+    )
+    scenes = embeddings.artist_scenes(catalog, scenes=2, dimensions=1)
+    assert tuples(scenes, "artist_id", "community_size", "leader_id") == [("a", 2, "b"), ("b", 2, "b")]
+    apart = scenes.selectExpr("artist_id", "ascii(artist_id) AS community")
+    assert tuples(embeddings.scene_cohesion(catalog, apart)) == [pytest.approx((6 / 12, 8 / 20))]

@@ -8,6 +8,7 @@ exchanges one partial sum per context and block, packed into *pages* of contexts
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from math import ceil
@@ -45,9 +46,10 @@ def _combine(tasks: int, function: Callable[..., Iterable], *inputs: RDD) -> RDD
 
 
 def _pack(rows: pa.Table) -> pa.Table:
-    """A chunk as one row: its `items`, their `lengths` and `weights`, and their distinct cells item by item."""
+    """A chunk as one row: its `items`, their `counts`, `lengths` and `weights`, and their distinct cells in turn."""
     cells = rows.group_by(["item", "context", "copies"]).aggregate([]).sort_by("item")
-    items = cells.group_by("item").aggregate([("context", "count"), ("copies", "sum")]).sort_by("item")
+    totals = [("context", "count"), ("copies", "sum"), ([], "count_all")]
+    items = cells.group_by("item").aggregate(totals).sort_by("item")
     items, cells = items.filter(items["context_count"].to_numpy() > 0), cells.filter(cells["context"].is_valid())
     numbers = {
         "lengths": items["context_count"].to_numpy().astype(np.int32),
@@ -56,8 +58,9 @@ def _pack(rows: pa.Table) -> pa.Table:
         "copies": cells["copies"].to_numpy(),
     }
     packed = {name: [values.tobytes()] for name, values in numbers.items()}
-    names = pa.ListArray.from_arrays([0, len(items)], items["item"].combine_chunks())
-    return pa.table({"chunk": rows["chunk"][:1], "items": names, **packed}).slice(0, min(1, len(items)))
+    lists = {"items": items["item"], "counts": items["count_all"]}
+    listed = {name: pa.ListArray.from_arrays([0, len(items)], own.combine_chunks()) for name, own in lists.items()}
+    return pa.table({"chunk": rows["chunk"][:1], **listed, **packed}).slice(0, min(1, len(items)))
 
 
 def _item_sums(cells: tuple, by_context: np.ndarray) -> np.ndarray:
@@ -92,7 +95,8 @@ def _unit_rows(chunk: pa.Table, bands: pa.Table) -> pa.Table:
     items = chunk["items"].combine_chunks().flatten()
     axes = np.frombuffer(b"".join(bands.sort_by("band")["values"].to_pylist())).reshape(-1, len(items))
     values = (axes / np.maximum(np.linalg.norm(axes, axis=0), 1e-300)).T.astype(np.float32).ravel()
-    return pa.table({"item": items, "vector": pa.ListArray.from_arrays(np.arange(len(items) + 1) * len(axes), values)})
+    vectors = pa.ListArray.from_arrays(np.arange(len(items) + 1) * len(axes), values)
+    return pa.table({"item": items, "vector": vectors, "count": chunk["counts"].combine_chunks().flatten()})
 
 
 @dataclass(frozen=True)
@@ -178,14 +182,23 @@ class _Grid:
         return total
 
 
-def _iterate(packed: DataFrame, grid: _Grid, steps: Sequence[int], seed: int) -> DataFrame:
-    """The `values` of each `chunk` and `band` after the last step."""
-    tiles = grid.blocks * grid.bands
-    chunks = packed.drop("items").rdd.map(lambda row: (row.chunk % grid.blocks, ("chunks", row.chunk, row)))
+@contextmanager
+def _dealt_matrix(packed: DataFrame, grid: _Grid) -> Iterator[tuple[RDD, RDD]]:
+    """Yield the cells by tile and the contexts by page. As far as they fit in memory, no step fetches them again."""
+    chunks = packed.drop("items", "counts").rdd.map(lambda row: (row.chunk % grid.blocks, ("chunks", row.chunk, row)))
     chunks = chunks.partitionBy(grid.blocks)
-    cells = _combine(grid.blocks, grid.index_cells, chunks).partitionBy(tiles)
+    cells = _combine(grid.blocks, grid.index_cells, chunks).partitionBy(grid.blocks * grid.bands)
     contexts = _combine(grid.blocks, grid.list_contexts, chunks).partitionBy(grid.pages)
+    try:
+        yield cells.cache(), contexts.cache()
+    finally:
+        cells.unpersist()
+        contexts.unpersist()
+
 
+def _iterate(packed: DataFrame, cells: RDD, contexts: RDD, grid: _Grid, steps: Sequence[int], seed: int) -> DataFrame:
+    """The `values` of each `chunk` and `band` after the last step."""
+    tiles = grid.blocks * grid.bands
     axes = f"sequence(band * {AXES_PER_BAND} + 1, least((band + 1) * {AXES_PER_BAND}, {grid.dimensions:d}))"
     start = f"transform({axes}, axis -> transform(items, item -> xxhash64({seed:d}, item, axis) / 1e19)) AS values"
     banded = packed.selectExpr("chunk", "items", f"explode(sequence(0, {grid.bands - 1})) AS band")
@@ -205,6 +218,8 @@ def _iterate(packed: DataFrame, grid: _Grid, steps: Sequence[int], seed: int) ->
 def unit_vectors(occurrences: DataFrame, dimensions: int, steps: Sequence[int], seed: int) -> DataFrame:
     """Each `item` with its `vector` of length 1. The weights of the cells damp common items and large contexts.
 
+    An item's `count` is the number of its distinct contexts, among which null counts as one.
+
     Args:
         occurrences: Rows of `item`, `context` and `copies`. A context is a 64-bit hash, and counts as that many
             contexts with the same items. The rows are read twice.
@@ -212,17 +227,19 @@ def unit_vectors(occurrences: DataFrame, dimensions: int, steps: Sequence[int],
     """
     spark, rows = occurrences.sparkSession, occurrences.count()
     item_type, cores = occurrences.schema["item"].dataType.simpleString(), spark.sparkContext.defaultParallelism
-    schema = f"item {item_type}, vector array<float>"
+    schema = f"item {item_type}, vector array<float>, count bigint"
     ship_package(spark)
     blocks = max(FEWEST_BLOCKS, ceil(rows / (CELLS_PER_CHUNK * CHUNKS_PER_BLOCK)))
     chunks = blocks * ceil(max(cores, rows / CELLS_PER_CHUNK) / blocks)
     grid = _Grid(blocks, ceil(chunks / 3), dimensions)
     dealt = occurrences.withColumns({"chunk": F.pmod(F.xxhash64("item"), chunks), "copies": F.expr("tinyint(copies)")})
-    layout = f"chunk bigint, items array<{item_type}>, lengths binary, weights binary, contexts binary, copies binary"
+    lists = f"items array<{item_type}>, counts array<bigint>"
+    layout = f"chunk bigint, {lists}, lengths binary, weights binary, contexts binary, copies binary"
     with staging(spark) as stage:
         packed = stage(dealt.repartition(chunks, "chunk").groupBy("chunk").applyInArrow(_pack, layout))
         if packed.isEmpty():
             return spark.createDataFrame([], schema)
-        sides = packed.select("chunk", "items"), _iterate(packed, grid, steps, seed)
-        items, bands = (side.repartition(chunks, "chunk").groupBy("chunk") for side in sides)
-        return materialize(items.cogroup(bands).applyInArrow(_unit_rows, schema).where("item IS NOT NULL"))
+        with _dealt_matrix(packed, grid) as (cells, contexts):
+            sides = packed.select("chunk", "items", "counts"), _iterate(packed, cells, contexts, grid, steps, seed)
+            items, bands = (side.repartition(chunks, "chunk").groupBy("chunk") for side in sides)
+            return materialize(items.cogroup(bands).applyInArrow(_unit_rows, schema).where("item IS NOT NULL"))

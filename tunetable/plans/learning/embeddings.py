@@ -36,34 +36,43 @@ def track_vectors(memberships: DataFrame, dimensions: int = 32, reach: int = 25,
     contexts = f"slice(array(xxhash64(playlist_id, {own}), xxhash64(playlist_id, {own} + 1)), 1, 3 - copies)"
     windows = placed.selectExpr("track_id AS item", f"explode({contexts}) AS context", "copies")
     with staging(memberships.sparkSession) as stage:
-        vectors = unit_vectors(stage(windows), dimensions, STEPS, seed).toDF("track_id", "embedding")
+        vectors = unit_vectors(stage(windows), dimensions, STEPS, seed)
+    vectors = vectors.selectExpr("item AS track_id", "vector AS embedding")
     return memberships.groupBy("track_id").agg(F.count("*").alias("playlist_count")).join(vectors, "track_id")
 
 
-def artist_scenes(catalog: Catalog, scenes: int = 16, dimensions: int = 16, seed: int = 0) -> DataFrame:
+def artist_listings(catalog: Catalog) -> DataFrame:
+    """A row of `artist_id` and `context`, the hash of the playlist's id, for each stored artist of each listing.
+
+    This is the largest join behind scenes and their cohesion. Its rows are written out, so that both can share them.
+    """
+    known = catalog.artists.selectExpr("id AS artist_id")
+    credits = catalog.track_artists.select("track_id", "artist_id").join(known, "artist_id", "left_semi").distinct()
+    listed = catalog.playlist_tracks.selectExpr("track_id", "nvl2(playlist_id, xxhash64(playlist_id), NULL) AS context")
+    return materialize(listed.join(credits, "track_id").select("artist_id", "context"), "zstd")
+
+
+def artist_scenes(
+    catalog: Catalog, scenes: int = 16, dimensions: int = 16, seed: int = 0, listings: DataFrame | None = None
+) -> DataFrame:
     """Every artist with its `community`, one of at most `scenes` clusters of artists that share whole playlists.
 
     Communities are numbered from 0 by descending size, and each is named after its most listed artist. An artist
-    without a listed track has nulls.
+    without a listed track has nulls. `listings` are the catalog's `artist_listings`, if the caller has them.
     """
     artists = catalog.artists.selectExpr("id AS item", "name")
-    credits = catalog.track_artists.selectExpr("track_id", "artist_id AS item").join(artists, "item", "left_semi")
-    listings = catalog.playlist_tracks.join(credits, "track_id").selectExpr("item", "playlist_id AS context")
-    listings = materialize(listings.distinct())
-    cells = listings.selectExpr("item", "nvl2(context, xxhash64(context), NULL) AS context", "1 AS copies")
-    vectors = unit_vectors(cells, dimensions, STEPS, seed)
-    # A seed fixes the starting centres only if the points always lie in the same partitions and order.
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    points = vectors.repartition(cores, "item").sortWithinPartitions("item")
-    points = points.withColumn("features", array_to_vector("vector"))
+    listings = artist_listings(catalog) if listings is None else listings
+    vectors = unit_vectors(listings.selectExpr("artist_id AS item", "context", "1 AS copies"), dimensions, STEPS, seed)
     if vectors.isEmpty():
-        members = points.withColumn("prediction", F.lit(0))
+        members = vectors.withColumn("prediction", F.lit(0))
     else:
-        members = k_means(scenes, seed).fit(points).transform(points)
+        # A seed fixes the starting centres only if the points always lie in the same partitions and order.
+        cores, features = vectors.sparkSession.sparkContext.defaultParallelism, array_to_vector("vector")
+        points = vectors.repartition(cores, "item").sortWithinPartitions("item").withColumn("features", features)
+        members = k_means(scenes, seed).fit(points).transform(vectors.withColumn("features", features))
     leader = F.min_by(F.struct("item", "name"), F.struct(-F.col("count"), "item"))
     communities = (
         members.join(artists, "item")
-        .join(listings.groupBy("item").count(), "item")
         .groupBy("prediction")
         .agg(F.count("*").alias("community_size"), leader.alias("leader"))
         .withColumn("community", F.row_number().over(single_window([F.desc("community_size"), "leader"])) - 1)
@@ -73,16 +82,19 @@ def artist_scenes(catalog: Catalog, scenes: int = 16, dimensions: int = 16, seed
     )
 
 
-def scene_cohesion(catalog: Catalog, scenes: DataFrame) -> DataFrame:
-    """One row with the chance that two credits in a playlist share a community, and that chance for any two."""
+def scene_cohesion(catalog: Catalog, scenes: DataFrame, listings: DataFrame | None = None) -> DataFrame:
+    """One row with the chance that two credits in a playlist share a community, and that chance for any two.
+
+    `listings` are the catalog's `artist_listings`, if the caller has them.
+    """
+    listings = artist_listings(catalog) if listings is None else listings
     placements = materialize(
-        catalog.playlist_tracks.join(catalog.track_artists.distinct(), "track_id")
-        .join(scenes.where("community IS NOT NULL"), "artist_id")
-        .groupBy("playlist_id", "community")
+        listings.join(scenes.where("community IS NOT NULL"), "artist_id")
+        .groupBy("context", "community")
         .agg(F.count("*").cast("double").alias("n"))
     )
     pairs = [F.expr("sum(n * (n - 1)) AS alike"), F.expr("sum(n) * (sum(n) - 1) AS pairs")]
     share = F.expr("try_divide(sum(alike), sum(pairs))")
     by_chance = placements.groupBy("community").agg(F.sum("n").alias("n")).agg(*pairs).agg(share)
-    within = placements.groupBy("playlist_id").agg(*pairs).agg(share.alias("cohesion"))
+    within = placements.groupBy("context").agg(*pairs).agg(share.alias("cohesion"))
     return within.withColumn("cohesion_by_chance", by_chance.scalar())

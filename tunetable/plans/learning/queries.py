@@ -95,6 +95,7 @@ def track_embeddings(spark: SparkSession, data_dir: str, dimensions: int = 32) -
 def artist_communities(spark: SparkSession, data_dir: str, scenes: int = 16) -> DataFrame:
     """Artists split into scenes that share playlists, to stand in for the genres that the catalog lacks."""
     catalog = read_catalog(spark, data_dir)
-    communities = materialize(embeddings.artist_scenes(catalog, scenes))
-    _report("artist-communities", embeddings.scene_cohesion(catalog, communities))
+    listings = embeddings.artist_listings(catalog)
+    communities = materialize(embeddings.artist_scenes(catalog, scenes, listings=listings))
+    _report("artist-communities", embeddings.scene_cohesion(catalog, communities, listings))
     return communities
